@@ -1,18 +1,17 @@
-"""Fields, missing values and types of CSV text whose columns are not known in advance."""
+"""SQL for the fields, missing values and types of CSV text whose columns are not known in advance."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from ebbcast.functions.sql import sql_string
 
 # The usual spellings of a missing value.
 MISSING_TOKENS = (
     *("", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None"),
     *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )
-NUMERIC_TYPES = ("long", "double")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
@@ -21,46 +20,52 @@ _BOOLEAN = r"\A(?i:true|false)\z"
 _INTEGER_FORM, _DECIMAL_FORM, _BOOLEAN_FORM, _OTHER_FORM = 1, 2, 4, 8
 
 
-def split_fields(line: Column) -> Column:
+def fields_sql(line: str) -> str:
     """A line's fields, still quoted. Null unless each has no quote or is wholly quoted, inner quotes doubled."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted_fields
-    )
+    return f"""case
+        when not contains({line}, '"') then split({line}, ',')
+        when {_is(line, _RECORD)} then regexp_extract_all({line} || ',', {sql_string(f"({_FIELD}),")}) end"""
 
 
-def unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unquote_sql(field: str) -> str:
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
-def cell_text(field: Column) -> Column:
+def unless_missing_sql(text: str) -> str:
+    """Unquoted text, or null if it spells a missing value."""
+    return f"if({text} in ({', '.join(map(sql_string, MISSING_TOKENS))}), null, {text})"
+
+
+def cell_text_sql(field: str) -> str:
     """A field's unquoted text, or null if it spells a missing value."""
     spellings = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
-    return F.when(~field.isin(spellings), unquote(field))
+    return f"if({field} in ({', '.join(map(sql_string, spellings))}), null, {unquote_sql(field)})"
 
 
-def as_long(text: Column) -> Column:
+def long_sql(text: str) -> str:
     """Optionally signed ASCII digits within 64 bits as a number; otherwise null. Nothing is trimmed."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return f"if({_is(text, _INTEGER)}, try_cast({text} as bigint), null)"
 
 
-def as_double(text: Column) -> Column:
+def double_sql(text: str) -> str:
     """A decimal number with optional sign, point and exponent; otherwise null. Nothing is trimmed."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return f"if({_is(text, _DECIMAL)}, try_cast({text} as double), null)"
 
 
-def inferred_type(text: Column) -> Column:
+def inferred_type_sql(text: str) -> str:
     """Aggregate: the first of long, double, boolean and string that fits all cells; double if there is none."""
-    forms = F.bit_or(
-        F.when(as_long(text).isNotNull(), _INTEGER_FORM)
-        .when(text.rlike(_DECIMAL), _DECIMAL_FORM)
-        .when(text.rlike(_BOOLEAN), _BOOLEAN_FORM)
-        .when(text.isNotNull(), _OTHER_FORM)
-    )
-    return (
-        F.when(forms == _INTEGER_FORM, "long")
-        .when(forms == _BOOLEAN_FORM, "boolean")
-        .when(forms > _INTEGER_FORM + _DECIMAL_FORM, "string")
-        .otherwise("double")
-    )
+    forms = f"""bit_or(case
+        when {long_sql(text)} is not null then {_INTEGER_FORM}
+        when {_is(text, _DECIMAL)} then {_DECIMAL_FORM}
+        when {_is(text, _BOOLEAN)} then {_BOOLEAN_FORM}
+        when {text} is not null then {_OTHER_FORM} end)"""
+    return f"""case
+        when {forms} = {_INTEGER_FORM} then 'long'
+        when {forms} = {_BOOLEAN_FORM} then 'boolean'
+        when {forms} > {_INTEGER_FORM | _DECIMAL_FORM} then 'string'
+        else 'double' end"""
+
+
+def _is(text: str, form: str) -> str:
+    return f"{text} rlike {sql_string(form)}"

@@ -1,4 +1,4 @@
-"""Content digests that many tasks can compute together.
+"""SQL for content digests that many tasks can compute together.
 
 A single hash stream is serial. Instead each row is hashed along with its place in the table, and the
 hashes are added up (Bellare and Micciancio, 1997). Sums merge in any order, yet any edit, repeat or swap
@@ -7,33 +7,29 @@ of rows changes them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A row hash is summed as four 60-bit numbers; a 38-digit decimal holds the total of over 10^19 rows.
 _LIMBS, _LIMB_DIGITS = 4, 15
 
 
-def hash_sum(row_hash: str) -> Column:
+def hash_sum_sql(row_hash: str) -> str:
     """Aggregate: the sum of a column of SHA-256 hex strings, as text. It is empty without rows."""
     limbs = (f"conv(substr({row_hash}, {1 + limb * _LIMB_DIGITS}, {_LIMB_DIGITS}), 16, 10)" for limb in range(_LIMBS))
-    return F.concat_ws(",", *(F.expr(f"string(sum(cast(bigint({limb}) as decimal(28))))") for limb in limbs))
+    sums = (f"string(sum(cast(bigint({limb}) as decimal(28))))" for limb in limbs)
+    return f"concat_ws(',', {', '.join(sums)})"
 
 
-def table_digest(header: Column, row_count: Column, row_hashes: Column) -> Column:
-    content = F.to_json(F.struct(header.alias("header"), row_count.alias("rows"), row_hashes.alias("hashes")))
-    return F.concat(F.lit("SHA256:"), F.sha2(content, 256))
+def table_digest_sql(header: str, row_count: str, hash_sum: str) -> str:
+    content = f"named_struct('header', {header}, 'rows', {row_count}, 'hashes', {hash_sum})"
+    return f"'SHA256:' || sha2(to_json({content}), 256)"
 
 
-def canonical_cell(text: Column, column_type: Column) -> Column:
+def canonical_cell_sql(text: str, column_type: str) -> str:
     """One spelling per value: 5, +5 and 5.00 agree, while text is length-prefixed so that cells never blur."""
-    number = text.try_cast("double")
-    whole = (number >= -(2.0**63)) & (number < 2.0**63) & (number == F.rint(number))
-    return (
-        F.when(text.isNull(), "")
-        .when(column_type == "string", F.concat_ws(":", F.octet_length(text), text))
-        .when(column_type == "boolean", text.try_cast("boolean").cast("string"))
-        .when(column_type == "long", text.try_cast("bigint").cast("string"))
-        .when(whole, number.try_cast("bigint").cast("string"))
-        .otherwise(number.cast("string"))
-    )
+    number = f"double({text})"
+    return f"""case
+        when {text} is null then ''
+        when {column_type} = 'string' then octet_length({text}) || ':' || {text}
+        when {column_type} = 'boolean' then string(boolean({text}))
+        when {column_type} = 'long' then string(bigint({text}))
+        when {number} % 1 = 0 and {number} >= -pow(2, 63) and {number} < pow(2, 63) then string(bigint({number}))
+        else string({number}) end"""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ebbcast.functions.roles import quoted
+from ebbcast.functions.sql import quoted, sql_double
 
 Number = TypeVar("Number", float, Column)
 
@@ -20,10 +20,14 @@ MEDIAN = (0.5,)
 FENCE_FACTOR = 1.5
 
 
+def finite_sql(name: str) -> str:
+    """SQL for a column as doubles, with NaN and the infinities turned into null."""
+    value = f"double({quoted(name)})"
+    return f"if(abs({value}) < double('inf'), {value}, null)"
+
+
 def finite(name: str) -> Column:
-    """A column as doubles, with NaN and the infinities turned into null."""
-    value = f"cast({quoted(name)} as double)"
-    return F.expr(f"if(abs({value}) < double('inf'), {value}, null)")
+    return F.expr(finite_sql(name))
 
 
 def fences(q1: Number, q3: Number, factor: float = FENCE_FACTOR) -> tuple[Number, Number]:
@@ -31,33 +35,20 @@ def fences(q1: Number, q3: Number, factor: float = FENCE_FACTOR) -> tuple[Number
     return q1 - reach, q3 + reach
 
 
-def is_typical(value: Column, quartiles: Column, factor: float = FENCE_FACTOR) -> Column:
-    """Whether a value lies on or between the fences of [q1, q3]. Equal quartiles reject nothing."""
-    q1, q3 = quartiles[0], quartiles[1]
-    return (q1 == q3) | value.between(*fences(q1, q3, factor))
-
-
-def min_max(value: Column, low: Number, high: Number) -> Column:
-    """Map ``low`` to 0 and ``high`` to 1, without clipping. A constant gives 0 and null stays null."""
-    span = F.lit(high - low)
-    return F.when(span > 0, (value - low) / span).when(value.isNotNull(), 0.0)
-
-
-def interpolate(place: Column, below: Column, above: Column) -> Column:
-    """The value at a fractional rank, from the values at the whole ranks on either side of it."""
-    return F.when(below == above, below).otherwise((F.ceil(place) - place) * below + (place - F.floor(place)) * above)
-
-
-def sorted_quantiles(values: Column, probabilities: Sequence[float]) -> Column:
-    """Linearly interpolated quantiles of a sorted array."""
+def typical_sql(value: str, quartiles: str, factor: float = FENCE_FACTOR) -> str:
+    """SQL for whether a value lies on or between the fences of [q1, q3]. Equal quartiles reject nothing."""
+    q1, q3 = f"{quartiles}[0]", f"{quartiles}[1]"
+    reach = f"({q3} - {q1}) * {sql_double(factor)}"
+    return f"{q1} = {q3} or ({value} >= {q1} - {reach} and {value} <= {q3} + {reach})"
 
-    def quantile(probability: Column) -> Column:
-        place = (F.size(values) - 1) * probability
-        return interpolate(place, F.get(values, F.floor(place).cast("int")), F.get(values, F.ceil(place).cast("int")))
 
-    return F.transform(F.lit(list(probabilities)), quantile)
+def min_max_sql(value: str, low: str, high: str) -> str:
+    """SQL that maps ``low`` to 0 and ``high`` to 1, without clipping. A constant gives 0 and null stays null."""
+    return f"case when {high} > {low} then ({value} - {low}) / ({high} - {low}) when {value} is not null then 0D end"
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
-    """``part`` as a percentage of ``whole``, null if that is zero."""
-    return F.try_divide(F.try_multiply(part, F.lit(100.0)), whole)
+def interpolation_sql(place: str, value_at: Callable[[str], str]) -> str:
+    """SQL for the value at a fractional rank, from the values at the whole ranks on either side of it."""
+    below, above = value_at(f"floor({place})"), value_at(f"ceil({place})")
+    blend = f"(ceil({place}) - {place}) * {below} + ({place} - floor({place})) * {above}"
+    return f"if({below} = {above}, {below}, {blend})"

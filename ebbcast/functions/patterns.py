@@ -1,9 +1,5 @@
 """Signs that a text column holds addresses, markup or times rather than category labels."""
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-
 # Each pattern may match anywhere in a value. \p{Nd} is a decimal digit of any script. The bracket patterns
 # look only at an innermost pair, which finds the same values and stays linear on long text.
 STRUCTURE_PATTERNS = {
@@ -18,7 +14,4 @@ STRUCTURE_PATTERNS = {
     "date": r"\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}",
     "time": r"\p{Nd}{2}:\p{Nd}{2}:\p{Nd}{2}",
 }
-
-
-def looks_structured(text: Column) -> Column:
-    return text.rlike("|".join(STRUCTURE_PATTERNS.values()))
+ANY_STRUCTURE = "|".join(STRUCTURE_PATTERNS.values())

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
+from ebbcast.functions.sql import quoted, sql_string
+
 # Words that mark a column as a point in time, and as a categorical network attribute.
 TIME_WORDS = ("time", "date")
 STATUS_WORDS = ("status", "state", "flag", "protocol", "type", "service", "port")
@@ -35,11 +37,6 @@ TARGET_WORDS = {word: weight for weight, words in TARGET_WORDS_BY_WEIGHT.items()
 TEMPORAL_TYPES = (DateType, TimestampType, TimestampNTZType)
 
 
-def quoted(name: str) -> str:
-    """A column name as an identifier, so that dots and spaces in it mean nothing special."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def column(name: str) -> Column:
     return F.col(quoted(name))
 
@@ -49,10 +46,10 @@ def has_word(name: str, words: Iterable[str]) -> bool:
     return any(word in name.lower() for word in words)
 
 
-def contains_word(names: Column | str, words: Iterable[str]) -> Column:
-    """``has_word`` for a column of names."""
+def has_word_sql(name: str, words: Iterable[str]) -> str:
+    """SQL for ``has_word`` on a column of names."""
     pattern = "|".join(map(re.escape, words))
-    return F.lower(names).rlike(pattern) if pattern else F.lit(False)
+    return f"lower({name}) rlike {sql_string(pattern)}" if pattern else "false"
 
 
 def columns_of_type(rows: DataFrame, types: type | tuple[type, ...], among: Sequence[str] | None = None) -> list[str]:
@@ -91,8 +88,8 @@ def status_columns(rows: DataFrame, among: Sequence[str] | None = None) -> list[
     return [name for name in (rows.columns if among is None else among) if has_word(name, STATUS_WORDS)]
 
 
-def as_text(rows: DataFrame, name: str) -> Column:
-    """A text column's values as strings. Timestamps are spelt to the second."""
-    if isinstance(rows.schema[name].dataType, (TimestampType, TimestampNTZType)):
-        return F.substring_index(column(name).cast("string"), ".", 1)
-    return F.expr(f"cast({quoted(name)} as string)")
+def text_sql(rows: DataFrame, name: str) -> str:
+    """SQL for a text column's values as strings. Timestamps are spelt to the second."""
+    text = f"string({quoted(name)})"
+    is_timestamp = isinstance(rows.schema[name].dataType, (TimestampType, TimestampNTZType))
+    return f"substring_index({text}, '.', 1)" if is_timestamp else text

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from ebbcast.functions.sql import sql_string
 
 _TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
-# The features that replace a time column, in order. Monday is day 0 of the week.
+# The features that replace a time column, in order, with their SQL. Monday is day 0 of the week.
 CALENDAR_PARTS = {
-    "hour": F.hour,
-    "dayofweek": F.weekday,
-    "is_weekend": lambda time: (F.weekday(time) >= 5).cast("int"),
-    "month": F.month,
-    "day": F.dayofmonth,
+    "hour": "hour({})",
+    "dayofweek": "weekday({})",
+    "is_weekend": "int(weekday({}) >= 5)",
+    "month": "month({})",
+    "day": "day({})",
 }
 
 
-def parse_time(text: Column) -> Column:
-    """The time in ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``. Any other text or impossible date gives null."""
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
+def parse_time_sql(text: str) -> str:
+    """SQL for the time in ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``. Other text and impossible dates give null."""
+    return f"if({text} rlike {sql_string(_TIME_TEXT)}, try_cast({text} as timestamp_ntz), null)"
 
 
-def calendar_features(name: str, time: Column) -> dict[str, Column]:
-    return {f"{name}_{part}": extract(time) for part, extract in CALENDAR_PARTS.items()}
+def calendar_names(name: str) -> list[str]:
+    return [f"{name}_{part}" for part in CALENDAR_PARTS]
 
 
-def hour_start(time: str) -> Column:
-    """The start of the clock hour. Unlike ``date_trunc`` it does not pass through the session's time zone."""
-    return F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0))
+def calendar_sql(time: str) -> list[str]:
+    return [extract.format(time) for extract in CALENDAR_PARTS.values()]
+
+
+def hour_start_sql(time: str) -> str:
+    """SQL for the start of the clock hour. Unlike ``date_trunc`` it ignores the session's time zone."""
+    return f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)"

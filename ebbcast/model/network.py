@@ -95,9 +95,9 @@ class Network:
         def mask(values: np.ndarray) -> np.ndarray:
             return (random.random(values.shape, np.float32) >= dropout) * precision(1 / (1 - dropout))
 
-        lower = _Recurrence(tensors, "gru_1", batch, keep_gates=True)
+        lower = _Recurrence(tensors, "gru_1", batch)
         lower_mask = mask(lower.states)
-        upper = _Recurrence(tensors, "gru_2", lower.states * lower_mask, keep_gates=True)
+        upper = _Recurrence(tensors, "gru_2", lower.states * lower_mask)
         upper_mask = mask(upper.states[-1])
         *inputs, outputs = _dense_activations(tensors, (upper.states[-1] * upper_mask).T)
         errors = outputs[:, 0] - targets
@@ -113,12 +113,12 @@ class Network:
                 signal *= layer_input > 0
 
         upper.signal += signal.T * upper_mask
-        # Once the signal has faded below floating-point resolution, older steps cannot change the sum.
-        resolution = np.abs(upper.signal).max() * np.finfo(precision).eps
+        # Once the signal has lost half of its digits, older steps add far less than the noise of a batch.
+        faded = np.abs(upper.signal).max() * np.sqrt(np.finfo(precision).eps)
         for stop in range(len(batch), 0, -BACKWARD_STEPS):
             steps = slice(max(stop - BACKWARD_STEPS, 0), stop)
             lower.flow_back(steps, upper.flow_back(steps) * lower_mask[steps])
-            if max(np.abs(upper.signal).max(), np.abs(lower.signal).max()) <= resolution:
+            if max(np.abs(upper.signal).max(), np.abs(lower.signal).max()) <= faded:
                 break
         lower.store_slopes(slopes)
         upper.store_slopes(slopes)
@@ -140,7 +140,7 @@ class _Recurrence:
     the update gate, the reset gate, and the input and state terms of the candidate.
     """
 
-    def __init__(self, tensors: Mapping[str, np.ndarray], layer: str, inputs: np.ndarray, keep_gates: bool = False):
+    def __init__(self, tensors: Mapping[str, np.ndarray], layer: str, inputs: np.ndarray):
         kernel, recurrent, bias = (tensors[f"{layer}/{part}"] for part in ("kernel", "recurrent", "bias"))
         steps, fan_in, windows = inputs.shape
         width, precision = len(recurrent), kernel.dtype
@@ -150,6 +150,9 @@ class _Recurrence:
         bands[:3, :, : fan_in + 1] = np.vstack([kernel, bias[0]]).T.reshape(3, width, -1)
         bands[[0, 1, 3], :, fan_in:] += np.vstack([bias[1], recurrent]).T.reshape(3, width, -1)
         self.matrix = bands.reshape(4 * width, -1)
+        # sigmoid(u) = 1 / (1 + exp(-u)) and tanh(u) = 2 / (1 + exp(-2u)) - 1, so exp alone is enough.
+        self.exponents = (bands * np.array([-1, -1, -2, -2], precision)[:, None, None]).reshape(4 * width, -1)
+        self.one, self.two = np.array(1, precision), np.array(2, precision)
         self.slope = np.zeros_like(self.matrix)
         self.signal = np.zeros((width, windows), precision)
 
@@ -158,34 +161,43 @@ class _Recurrence:
         self.stacks[:, fan_in] = 1
         self.stacks[0, -width:] = 0
         self.states = self.stacks[1:, -width:]
-        self.gates = np.empty((steps if keep_gates else 1, 4 * width, windows), precision)
 
-        # sigmoid(u) = 1 / (1 + exp(-u)) and tanh(u) = 2 / (1 + exp(-2u)) - 1, so exp alone is enough.
-        exponents = (bands * np.array([-1, -1, -2, -2], precision)[:, None, None]).reshape(4 * width, -1)
-        one, two = np.array(1, precision), np.array(2, precision)
-        previous = self.stacks[0, -width:]
+        products = np.empty((4 * width, windows), precision)
+        inverse_update, inverse_reset, candidate, recalled = np.split(products, 4)
+        inverse_gates, previous = products[: 2 * width], self.stacks[0, -width:]
         with np.errstate(over="ignore"):
-            for step, state in enumerate(self.states):
-                gates = np.dot(exponents, self.stacks[step], self.gates[step if keep_gates else 0])
-                inverse_gates, candidate, recalled = gates[: 2 * width], gates[2 * width : -width], gates[-width:]
-                np.exp(inverse_gates, inverse_gates)
-                inverse_gates += one
-                recalled /= inverse_gates[width:]
-                candidate += recalled
-                np.exp(candidate, candidate)
-                candidate += one
-                np.divide(two, candidate, candidate)
-                candidate -= one
+            for stack, state in zip(self.stacks, self.states):
+                self.exponents.dot(stack, products)
+                self._activate(inverse_gates, inverse_reset, candidate, recalled)
                 np.subtract(previous, candidate, state)
-                state /= inverse_gates[:width]
+                state /= inverse_update
                 state += candidate
                 previous = state
 
+    def _activate(
+        self, gates: np.ndarray, inverse_reset: np.ndarray, candidate: np.ndarray, recalled: np.ndarray
+    ) -> None:
+        """In place, turn exponents into the inverse gates, the reset state term, and the candidate state."""
+        np.exp(gates, gates)
+        gates += self.one
+        recalled /= inverse_reset
+        candidate += recalled
+        np.exp(candidate, candidate)
+        candidate += self.one
+        np.divide(self.two, candidate, candidate)
+        candidate -= self.one
+
     def flow_back(self, steps: slice, from_above: np.ndarray | None = None) -> np.ndarray:
-        """Carry ``signal`` back over ``steps``, add to ``slope``, and return the signal at their inputs."""
+        """Carry ``signal`` back over ``steps``, add to ``slope``, and return the signal at their inputs.
+
+        The gates are computed again, for all these steps at once, which is cheaper than having kept them.
+        """
         width, windows = self.signal.shape
         stacks = self.stacks[steps]
-        inverse_update, inverse_reset, candidate, recalled = np.split(self.gates[steps], 4, axis=1)
+        products = self.exponents @ stacks
+        inverse_update, inverse_reset, candidate, recalled = np.split(products, 4, axis=1)
+        with np.errstate(over="ignore"):
+            self._activate(products[:, : 2 * width], inverse_reset, candidate, recalled)
         renewal = 1 - 1 / inverse_update
         reset = 1 / inverse_reset
         at_candidate = renewal * (1 - candidate * candidate)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.functions.roles import quoted
+from ebbcast.functions.sql import quoted
 from ebbcast.limits import task_count
 from ebbcast.model.learner import SCORING_BATCH, BlockWindows
 from ebbcast.model.network import Network

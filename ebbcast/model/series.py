@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.functions.roles import quoted
+from ebbcast.functions.sql import quoted
 from ebbcast.operators.cleaning import Cleaning
 from ebbcast.operators.ordering import number_rows
 from ebbcast.operators.pruning import PruningRules

@@ -9,14 +9,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbcast.functions.sql import aggregate, sql_string, sql_strings
 from ebbcast.model.network import DENSE_LAYERS, Network, tensor_shapes
 
 TENSOR_NAMES = tuple(tensor_shapes(1, (1, 1, 1, 1)))
+_IN_NETWORK = f"tensor_name in ({', '.join(map(sql_string, TENSOR_NAMES))})"
 
 
 def network_tensors(tensors: DataFrame) -> DataFrame:
     """Only the twelve tensors that make up a network."""
-    return tensors.where(F.col("tensor_name").isin(*TENSOR_NAMES)).select("model_id", "tensor_name", "shape", "weights")
+    return tensors.where(_IN_NETWORK).select("model_id", "tensor_name", "shape", "weights")
 
 
 def validate_models(tensors: DataFrame, feature_count: int) -> DataFrame:
@@ -25,24 +27,18 @@ def validate_models(tensors: DataFrame, feature_count: int) -> DataFrame:
     The verdict is the first of 'missing_tensor', 'bad_shape', 'bad_length', 'bad_value' and 'loadable'.
     Weights are checked where they are read; only shapes and flags are shuffled.
     """
-    check = F.expr(
-        """struct(
-            tensor_name,
-            cast(shape as array<bigint>) as shape,
-            array_size(weights) as size,
-            (array_size(weights) = aggregate(shape, 1D, (product, side) -> product * side)) is true as complete,
-            forall(weights, weight -> (abs(weight) < float('inf')) is true) as finite)"""
-    )
-    models = (
-        tensors.groupBy("model_id")
-        .agg(F.collect_list(F.when(F.col("tensor_name").isin(*TENSOR_NAMES), check)).alias("checks"))
-        .withColumn("checks", F.array_distinct("checks"))
-        .withColumn("shapes", F.expr("map_from_arrays(checks.tensor_name, checks.shape)"))
-    )
+    check = """struct(
+        tensor_name,
+        cast(shape as array<bigint>) as shape,
+        array_size(weights) as size,
+        (array_size(weights) = aggregate(shape, 1D, (product, side) -> product * side)) is true as complete,
+        forall(weights, weight -> (abs(weight) < float('inf')) is true) as finite)"""
+    models = aggregate(tensors, ["model_id"], checks=f"array_distinct(collect_list(if({_IN_NETWORK}, {check}, null)))")
+    models = models.selectExpr("*", "map_from_arrays(checks.tensor_name, checks.shape) as shapes")
     # Each width is the number of rows in the next layer's kernel.
     widths = [F.expr(f"get(shapes['{layer}/kernel'], 0)") for layer in ("gru_2", *DENSE_LAYERS)]
     expected = F.array(*(F.array(*map(F.lit, shape)) for shape in tensor_shapes(feature_count, widths).values()))
-    found = F.array(*(F.expr(f"shapes['{name}']") for name in TENSOR_NAMES))
+    found = F.expr(f"transform({sql_strings(TENSOR_NAMES)}, name -> shapes[name])")
     well_shaped = (found == expected) & (F.least(*widths) > 0)
     verdict = (
         F.when(F.size("checks") < len(TENSOR_NAMES), "missing_tensor")

@@ -12,16 +12,18 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
+from ebbcast.concurrency import side_by_side
 from ebbcast.functions.numbers import FENCE_FACTOR
-from ebbcast.functions.roles import column, numeric_columns, quoted, time_columns
-from ebbcast.functions.times import CALENDAR_PARTS, calendar_features, parse_time
+from ebbcast.functions.roles import numeric_columns, text_columns, time_columns
+from ebbcast.functions.sql import aggregate, quoted, replace_columns, sql_strings
+from ebbcast.functions.times import CALENDAR_PARTS, calendar_names, calendar_sql, parse_time_sql
 from ebbcast.operators.encoding import LabelDictionary, expand_times
 from ebbcast.operators.imputation import Fill, fill_missing, fit_medians
 from ebbcast.operators.outliers import Fence, drop_outliers, fit_fences, outlier_column
+from ebbcast.operators.profiling import text_cells, text_counts, text_profile
 from ebbcast.operators.pruning import PruningRules, judge_columns
-from ebbcast.operators.scaling import Range, extremes
+from ebbcast.operators.scaling import Range, fit_ranges
 from ebbcast.sources.files import Journal
 from ebbcast.sources.saved_table import SavedTable
 
@@ -64,22 +66,28 @@ class Cleaning:
 
         ``exact=False`` estimates medians and quartiles, which halves the scans of a large table.
         """
-        verdicts, profiles = _judge(rows, columns, rules)
-        input_rows = next(iter(profiles.values())).row_count if profiles else rows.count()
+        # Text plays no part in finding outliers, so the two kinds of column are examined side by side.
+        (number_verdicts, number_fills, fences, input_rows), (text_verdicts, text_fills, few) = side_by_side(
+            rows.sparkSession,
+            lambda: _fit_numbers(rows, numeric_columns(rows, columns), rules, fence_factor, exact),
+            lambda: _fit_text(rows, text_columns(rows, columns), rules),
+        )
+        judged = {verdict.column: verdict for verdict in number_verdicts + text_verdicts}
+        verdicts = [judged.get(name, Verdict(name, False, "unsupported_type")) for name in columns]
         kept = [verdict.column for verdict in verdicts if verdict.kept]
-        numeric, times = numeric_columns(rows, kept), time_columns(rows, kept)
-        text = [name for name in kept if name not in numeric]
-
-        fills = fit_medians(rows, numeric, input_rows, exact) + [Fill.of_text_profile(profiles[name]) for name in text]
-        filled = fill_missing(rows.select(*map(quoted, kept)), fills)
-        fences = fit_fences(filled, numeric, input_rows, fence_factor, exact)
-        survivors = drop_outliers(filled, fences)
-
-        labelled = [name for name in text if name not in times]
-        few = [name for name in labelled if _has_few_labels(profiles[name])]
-        many = [name for name in labelled if name not in few]
-        clean_rows, ranges, labels, calendars = _measure(survivors, numeric, few, times)
-        dictionary = LabelDictionary.fit(survivors, many) if many else None
+        fills = number_fills + text_fills
+        survivors = drop_outliers(fill_missing(rows, fills), fences)
+
+        times = time_columns(rows, kept)
+        labelled = [fill.column for fill in text_fills if fill.column not in times]
+        inlined, joined = [name for name in labelled if name in few], [name for name in labelled if name not in few]
+        (number_ranges, clean_rows), (labels, calendars), dictionary = side_by_side(
+            rows.sparkSession,
+            lambda: fit_ranges(survivors, [fill.column for fill in number_fills]),
+            lambda: _fit_labels_and_times(survivors, inlined, times),
+            lambda: LabelDictionary.fit(survivors, joined) if joined else None,
+        )
+        ranges = {span.column: span for span in number_ranges}
         for name in labelled:
             label_count = len(labels[name]) if name in labels else dictionary.label_counts[name]
             ranges[name] = Range(name, 0.0, max(label_count - 1.0, 0.0))
@@ -111,19 +119,22 @@ class Cleaning:
         return self._features(marked, [*keep, "outlier_column"])
 
     def _filled(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return fill_missing(rows.select(*map(quoted, [*keep, *(fill.column for fill in self.fills)])), self.fills)
+        needed = [*keep, *(fill.column for fill in self.fills)]
+        return fill_missing(rows.selectExpr(*map(quoted, needed)), self.fills)
 
     def _features(self, filled: DataFrame, keep: Sequence[str]) -> DataFrame:
-        codes = {}
-        for name, labels in self.labels.items():
-            # The place is 0 for an unseen label, which wraps around to the code after the last known one.
-            place = F.array_position(F.lit(labels).cast("array<string>"), column(name))
-            codes[name] = F.pmod(place - 1, F.lit(len(labels) + 1))
-        encoded = expand_times(filled, self.expanded).withColumns(codes)
+        # The position is 0 for an unseen label, which wraps around to the code after the last known one.
+        codes = {
+            name: f"pmod(array_position({sql_strings(labels)}, {quoted(name)}) - 1, {len(labels) + 1})"
+            for name, labels in self.labels.items()
+        }
+        encoded = replace_columns(filled, codes)
+        if self.expanded:
+            encoded = expand_times(encoded, self.expanded)
         if self.dictionary:
             encoded = self.dictionary.encode(encoded, sorted(self.dictionary.label_counts))
-        scaled = (span.scale(column(span.column)).alias(span.column) for span in self.ranges)
-        return encoded.select(*map(quoted, keep), *scaled)
+        scaled = (f"{span.scale_sql(quoted(span.column))} as {quoted(span.column)}" for span in self.ranges)
+        return encoded.selectExpr(*map(quoted, keep), *scaled)
 
     def shapes(self) -> list[tuple[str, int, int]]:
         """The name, rows and columns of the table at each stage."""
@@ -173,37 +184,64 @@ _PLAIN_FIELDS = ("input_rows", "clean_rows", "expanded", "labels")
 _RECORD_FIELDS = {"verdicts": Verdict, "fills": Fill, "fences": Fence, "ranges": Range}
 
 
-def _judge(rows: DataFrame, columns: Sequence[str], rules: PruningRules) -> tuple[list[Verdict], dict[str, Row]]:
-    """A verdict on every column, and the profiles of those that had to be examined."""
-    by_name = {name: rules.keeps_number_by_name(name) for name in numeric_columns(rows, columns)}
-    verdicts = {name: Verdict(name, True, reason) for name, reason in by_name.items() if reason}
-    examined = [name for name in columns if name not in verdicts]
-    profiles = {row.column_name: row for row in judge_columns(rows, examined, rules).collect()} if examined else {}
-    verdicts.update({name: Verdict(name, row.kept, row.reason) for name, row in profiles.items()})
-    return [verdicts.get(name, Verdict(name, False, "unsupported_type")) for name in columns], profiles
-
-
-def _has_few_labels(profile: Row) -> bool:
-    return profile.distinct_count <= INLINE_LABELS and profile.label_bytes <= INLINE_LABEL_BYTES
-
-
-def _measure(
-    survivors: DataFrame, numeric: Sequence[str], labelled: Sequence[str], times: Sequence[str]
-) -> tuple[int, dict[str, Range], dict[str, list[str]], dict[str, list[Range]]]:
-    """In one scan: the row count, numeric ranges, small dictionaries, and calendar ranges of sound times."""
-    parsed = survivors.withColumns({name: parse_time(column(name)) for name in times})
-    parts = [calendar_features(name, column(name)) for name in times]
-    row_count, spans, labels, parsed_counts, part_spans = parsed.agg(
-        F.count("*"),
-        F.array(*(extremes(column(name)) for name in numeric)),
-        F.array(*(F.sort_array(F.collect_set(column(name))) for name in labelled)),
-        F.array(*(F.count(column(name)) for name in times)),
-        F.array(*(F.array(*map(extremes, features.values())).cast("array<array<double>>") for features in parts)),
-    ).first()
+def _fit_numbers(
+    rows: DataFrame, columns: Sequence[str], rules: PruningRules, fence_factor: float, exact: bool
+) -> tuple[list[Verdict], list[Fill], list[Fence], int]:
+    """Verdicts on the numeric columns, the fills and fences of those that stay, and the number of rows."""
+    verdicts, profiles = _judge(rows, columns, rules, is_numeric=True)
+    row_count = profiles[0].row_count if profiles else rows.count()
+    kept = [verdict.column for verdict in verdicts if verdict.kept]
+    fills = fit_medians(rows, kept, row_count, exact)
+    filled = fill_missing(rows.selectExpr(*map(quoted, kept)), fills)
+    return verdicts, fills, fit_fences(filled, kept, row_count, fence_factor, exact), row_count
+
+
+def _fit_text(
+    rows: DataFrame, columns: Sequence[str], rules: PruningRules
+) -> tuple[list[Verdict], list[Fill], set[str]]:
+    """Verdicts on the text columns, the fills of those that stay, and which of them have few labels."""
+    verdicts, profiles = _judge(rows, columns, rules, is_numeric=False)
+    kept = [verdict.column for verdict in verdicts if verdict.kept]
+    found = {profile.column_name: profile for profile in profiles}
+    if unseen := [name for name in kept if name not in found]:
+        needed = ("column_name", "commonest", "null_count", "distinct_count", "label_bytes")
+        profiles = text_profile(text_cells(rows, unseen), ["column_name"]).selectExpr(*needed).collect()
+        found.update({profile.column_name: profile for profile in profiles})
+    many = {
+        name
+        for name, profile in found.items()
+        if profile.distinct_count > INLINE_LABELS or profile.label_bytes > INLINE_LABEL_BYTES
+    }
+    return verdicts, [Fill.of_text(name, found.get(name)) for name in kept], set(kept) - many
+
+
+def _judge(
+    rows: DataFrame, columns: Sequence[str], rules: PruningRules, is_numeric: bool
+) -> tuple[list[Verdict], list[Row]]:
+    """A verdict on each column, and the profiles of those whose content had to be tested."""
+    reasons = {name: rules.reason_by_name(name, is_numeric) for name in columns}
+    doubtful = [name for name, reason in reasons.items() if reason is None]
+    profiles = judge_columns(rows, doubtful, rules).collect() if doubtful else []
+    tested = {row.column_name: Verdict(row.column_name, row.kept, row.reason) for row in profiles}
+    return [tested.get(name) or Verdict(name, True, reasons[name]) for name in columns], profiles
+
+
+def _fit_labels_and_times(
+    survivors: DataFrame, labelled: Sequence[str], times: Sequence[str]
+) -> tuple[dict[str, list[str]], dict[str, list[Range]]]:
+    """The sorted labels of columns known to have few, and the calendar ranges of times that all parse."""
+    is_time = f"array_contains({sql_strings(times)}, column_name)"
+    values = text_counts(text_cells(survivors, [*labelled, *times])).selectExpr(
+        "column_name", f"if({is_time}, null, text) as label", f"{parse_time_sql('text')} as time"
+    )
+    measures = {"labels": "sort_array(collect_list(label))"}
+    if times:
+        spans = ", ".join(f"array(min({part}), max({part}))" for part in calendar_sql("time"))
+        measures.update(all_parse="count(time) = count(*)", spans=f"array({spans})")
+    found = {row.column_name: row for row in aggregate(values, ["column_name"], **measures).collect()}
     calendars = {
-        name: [Range(feature, *span) for feature, span in zip(features, found)]
-        for name, features, found, parsed_count in zip(times, parts, part_spans, parsed_counts)
-        if parsed_count == row_count
+        name: [Range(feature, *span) for feature, span in zip(calendar_names(name), found[name].spans)]
+        for name in times
+        if name in found and found[name].all_parse
     }
-    ranges = {name: Range(name, *span) for name, span in zip(numeric, spans)}
-    return row_count, ranges, dict(zip(labelled, labels)), calendars
+    return {name: found[name].labels if name in found else [] for name in labelled}, calendars

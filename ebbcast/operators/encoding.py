@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.functions.roles import as_text, column, quoted
-from ebbcast.functions.times import calendar_features, parse_time
+from ebbcast.functions.roles import column, text_sql
+from ebbcast.functions.sql import quoted, replace_columns
+from ebbcast.functions.times import calendar_names, calendar_sql, parse_time_sql
 from ebbcast.operators.groups import Groups, join_dictionary
 from ebbcast.operators.joins import ROW_OVERHEAD_BYTES, Lookup
 from ebbcast.operators.profiling import text_cells
@@ -46,33 +47,33 @@ class LabelDictionary:
 
     def encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace labels by codes. Null stays null, and a label missing from k known ones gets code k."""
-        encoded = rows.withColumns({name: as_text(rows, name) for name in columns})
+        rows = replace_columns(rows, {name: text_sql(rows, name) for name in columns})
         for name in columns:
-            unseen = F.when(column(name).isNotNull(), self.label_counts.get(name, 0))
-            encoded = self._look_up(encoded, name, "label", "code").withColumn(name, F.coalesce("_found", unseen))
-            encoded = encoded.select(*map(quoted, rows.columns))
-        return encoded
+            unseen = f"if({quoted(name)} is null, null, {self.label_counts.get(name, 0)})"
+            rows = self._replace(rows, name, "label", "code", unseen)
+        return rows
 
     def decode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace codes by their labels."""
         for name in columns:
-            found = self._look_up(rows, name, "code", "label")
-            rows = found.withColumn(name, F.col("_found")).select(*map(quoted, rows.columns))
+            rows = self._replace(rows, name, "code", "label", "null")
         return rows
 
-    def _look_up(self, rows: DataFrame, name: str, given: str, wanted: str) -> DataFrame:
+    def _replace(self, rows: DataFrame, name: str, given: str, wanted: str, otherwise: str) -> DataFrame:
         entries = self.table.where(F.col("column_name") == name).selectExpr(f"{given} as _given", f"{wanted} as _found")
         measured = Lookup(entries, ["_given"], self.sizes.get(name, 0))
-        return join_dictionary(rows.withColumn("_given", column(name)), measured)
+        joined = join_dictionary(rows.withColumn("_given", column(name)), measured)
+        return replace_columns(joined, {name: f"coalesce(_found, {otherwise})"}).drop("_given", "_found")
 
 
 def expand_times(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each time column by its five calendar features, which are null where it does not parse."""
     features = {}
     for name in columns:
-        features.update(calendar_features(name, column(name)))
+        features.update(zip(calendar_names(name), calendar_sql(quoted(name))))
     taken = sorted(set(map(str.lower, features)) & set(map(str.lower, rows.columns)))
     if taken:
         raise ValueError(f"Calendar features would replace the existing columns {taken}; rename those first")
-    parsed = rows.withColumns({name: parse_time(as_text(rows, name)) for name in columns})
-    return parsed.withColumns(features).drop(*columns)
+    parsed = replace_columns(rows, {name: parse_time_sql(text_sql(rows, name)) for name in columns})
+    others = (quoted(name) for name in rows.columns if name not in columns)
+    return parsed.selectExpr(*others, *(f"{extract} as {quoted(name)}" for name, extract in features.items()))

@@ -114,7 +114,7 @@ def bin_residuals(points: DataFrame, keys: Sequence[str] = (), bins: int = 50) -
             "if(least = most, least - 0.5D, least) as low",
             "if(least = most, most + 0.5D, most) as high",
         )
-        .withColumn("bin_no", F.expr(f"int(least(floor(try_divide({bins} * (residual - low), high - low)), {bins - 1}))"))
+        .selectExpr("*", f"int(least(floor(try_divide({bins} * (residual - low), high - low)), {bins - 1})) as bin_no")
         .groupBy(*keys, "low", "high", "bin_no")
         .count()
     )

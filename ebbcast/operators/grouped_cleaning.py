@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.functions.csv_text import NUMERIC_TYPES, cell_text
-from ebbcast.functions.numbers import MEDIAN, OUTER_QUARTILES, finite, is_typical, min_max
-from ebbcast.functions.roles import TIME_WORDS, as_text, contains_word, numeric_columns, quoted
-from ebbcast.functions.times import CALENDAR_PARTS, parse_time
+from ebbcast.functions.csv_text import cell_text_sql
+from ebbcast.functions.numbers import MEDIAN, OUTER_QUARTILES, finite_sql, min_max_sql, typical_sql
+from ebbcast.functions.roles import TIME_WORDS, has_word_sql, numeric_columns, text_sql
+from ebbcast.functions.sql import aggregate, quoted, sql_double, sql_string, sql_strings
+from ebbcast.functions.times import CALENDAR_PARTS, calendar_sql, parse_time_sql
 from ebbcast.operators.groups import Groups, GroupSteps
 from ebbcast.operators.imputation import NO_NUMBER, NO_TEXT
 from ebbcast.operators.profiling import cell_profile
@@ -18,6 +19,13 @@ from ebbcast.operators.pruning import PruningRules
 from ebbcast.operators.uploads import UploadedFiles
 from ebbcast.sources.scratch import stage
 
+# A cell's text as a finite number or as a label, according to the type of its column.
+_TYPED_CELL = """struct(
+    type in ('long', 'double') as is_number,
+    if(type in ('long', 'double') and abs(double(text)) < double('inf'), double(text), null) as number,
+    if(type = 'long', bigint(text), 0L) as whole,
+    case type when 'string' then text when 'boolean' then string(boolean(text)) end as text)"""
+
 
 def clean_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Fill, filter, encode and scale the same ``features`` within each group, and add the survivors' ``pos``."""
@@ -30,24 +38,22 @@ def clean_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fea
             part = steps.with_quantiles(part, f"{slot}_fill", F.col(slot), MEDIAN)
         for slot in text:
             part = steps.with_mode(part, f"{slot}_fill", slot)
-        part = part.select(
+        part = part.selectExpr(
             *keys,
             *order,
-            *(F.coalesce(slot, F.get(f"{slot}_fill", 0), F.lit(NO_NUMBER)).alias(slot) for slot in numeric),
-            *(F.coalesce(slot, f"{slot}_fill", F.lit(NO_TEXT)).alias(slot) for slot in text),
+            *(f"coalesce({slot}, {slot}_fill[0], {sql_double(NO_NUMBER)}) as {slot}" for slot in numeric),
+            *(f"coalesce({slot}, {slot}_fill, {sql_string(NO_TEXT)}) as {slot}" for slot in text),
         )
-        part = _drop_outliers(part, steps, [F.col(slot) for slot in numeric])
+        part = _drop_outliers(part, steps, numeric)
         for slot in text:
-            part = steps.with_code(part, "_code", slot).withColumn(slot, F.col("_code")).drop("_code")
-        ends = {f"{slot}_{end}": extreme(slot) for slot in slots for end, extreme in (("low", F.min), ("high", F.max))}
+            part = steps.with_code(part, "_code", slot).drop(slot).withColumnRenamed("_code", slot)
+        ends = {f"{slot}_{end}": F.expr(f"{end}({slot})") for slot in slots for end in ("min", "max")}
         part = steps.with_totals(steps.with_position(part, order), **ends)
-        scaled = (
-            min_max(F.col(slot), F.col(f"{slot}_low"), F.col(f"{slot}_high")).alias(name) for slot, name in slots.items()
-        )
-        return part.select(*keys, "pos", *order, *scaled)
+        scaled = (f"{min_max_sql(slot, f'{slot}_min', f'{slot}_max')} as {quoted(slots[slot])}" for slot in slots)
+        return part.selectExpr(*keys, "pos", *order, *scaled)
 
-    values = ((finite(name) if slot in numeric else as_text(rows, name)).alias(slot) for slot, name in slots.items())
-    narrow = rows.select(*map(quoted, [*keys, *order]), *values)
+    values = (finite_sql(name) if slot in numeric else text_sql(rows, name) for slot, name in slots.items())
+    narrow = rows.selectExpr(*keys, *order, *values).toDF(*keys, *order, *slots)
     return Groups.measure(narrow, keys).apply(narrow, clean)
 
 
@@ -57,9 +63,9 @@ def clean_files(uploaded: UploadedFiles, rules: PruningRules = PruningRules()) -
     The result has one row per surviving line and feature: ``dataset_id``, ``upload_id``, ``pos``,
     ``line_no``, ``feature_no``, ``feature_name``, ``is_calendar`` and ``scaled``.
     """
+    cells = f"zip_with(transform(fields, field -> {cell_text_sql('field')}), types, (text, type) -> {_TYPED_CELL})"
     records = uploaded.records("dataset_id", "types")
-    cells = F.zip_with(F.transform("fields", cell_text), "types", _typed_cell)
-    rows = stage(records.select("dataset_id", "upload_id", "line_no", cells.alias("cells")))
+    rows = stage(records.selectExpr("dataset_id", "upload_id", "line_no", f"{cells} as cells"))
     layouts = stage(_fit_layouts(rows, uploaded, rules))
     most_numbers = layouts.agg(F.expr("max(size(filter(layout, entry -> entry.is_number)))")).first()[0] or 0
 
@@ -76,82 +82,64 @@ def clean_files(uploaded: UploadedFiles, rules: PruningRules = PruningRules()) -
 
     def clean(part: DataFrame, steps: GroupSteps) -> DataFrame:
         # A file with fewer numeric columns sees a constant in the later steps, which drops nothing.
-        values = [F.expr(f"coalesce(get(numbers, {step}), 0D)") for step in range(most_numbers)]
+        values = [f"coalesce(get(numbers, {step}), 0D)" for step in range(most_numbers)]
         survivors = steps.with_position(_drop_outliers(part, steps, values).drop("numbers"), ["line_no"])
         return _scale_cells(survivors, steps)
 
     return uploaded.groups.apply(filled, clean)
 
 
-def _drop_outliers(rows: DataFrame, steps: GroupSteps, values: Sequence[Column]) -> DataFrame:
+def _drop_outliers(rows: DataFrame, steps: GroupSteps, values: Sequence[str]) -> DataFrame:
     for value in values:
-        fenced = steps.with_quantiles(rows, "_quartiles", value, OUTER_QUARTILES)
-        rows = fenced.where(is_typical(value, F.col("_quartiles"))).drop("_quartiles")
+        fenced = steps.with_quantiles(rows, "_quartiles", F.expr(value), OUTER_QUARTILES)
+        rows = fenced.where(typical_sql(value, "_quartiles")).drop("_quartiles")
     return rows
 
 
-def _typed_cell(text: Column, column_type: Column) -> Column:
-    is_number = column_type.isin(*NUMERIC_TYPES)
-    number = text.try_cast("double")
-    label = F.when(column_type == "string", text).when(column_type == "boolean", text.try_cast("boolean").cast("string"))
-    return F.struct(
-        is_number.alias("is_number"),
-        F.when(is_number & (F.abs(number) < float("inf")), number).alias("number"),
-        F.when(column_type == "long", text.try_cast("bigint")).otherwise(0).alias("whole"),
-        label.alias("text"),
-    )
-
-
 def _fit_layouts(rows: DataFrame, uploaded: UploadedFiles, rules: PruningRules) -> DataFrame:
     """One row per file with a ``layout``: its kept columns and their fills, in the order of the features."""
     keys = ["upload_id", "place"]
-    cells = rows.select("upload_id", F.posexplode("cells").alias("place", "cell")).select(*keys, "cell.*")
+    cells = rows.selectExpr("upload_id", "posexplode(cells) as (place, cell)").selectExpr(*keys, "cell.*")
     numbers = cells.where("is_number")
-    names = uploaded.files.select("upload_id", F.posexplode("header").alias("place", "column_name"))
+    names = uploaded.files.selectExpr("upload_id", "posexplode(header) as (place, column_name)")
     profile = cell_profile(numbers, cells.where("not is_number"), keys).join(names, keys)
-    medians = uploaded.groups.quantiles(numbers, keys, MEDIAN)
-
-    is_number = F.col("column_kind") == "numeric"
-    entry = F.struct(
-        (~is_number & contains_word("column_name", TIME_WORDS)).alias("is_time"),
-        "place",
-        "column_name",
-        is_number.alias("is_number"),
-        F.when(is_number, F.coalesce(F.get("quantiles", 0), F.lit(NO_NUMBER))).alias("number"),
-        F.when(~is_number, F.coalesce("commonest", F.lit(NO_TEXT))).alias("text"),
-    )
-    kept = rules.judge(profile).where("kept").join(medians, keys, "left")
-    return kept.groupBy("upload_id").agg(F.sort_array(F.collect_list(entry)).alias("layout"))
+    kept = rules.judge(profile).where("kept").join(uploaded.groups.quantiles(numbers, keys, MEDIAN), keys, "left")
+    entry = f"""struct(
+        column_kind = 'text' and {has_word_sql("column_name", TIME_WORDS)} as is_time,
+        place,
+        column_name,
+        column_kind = 'numeric' as is_number,
+        if(column_kind = 'numeric', coalesce(quantiles[0], {sql_double(NO_NUMBER)}), null) as number,
+        if(column_kind = 'text', coalesce(commonest, {sql_string(NO_TEXT)}), null) as text)"""
+    return aggregate(kept, ["upload_id"], layout=f"sort_array(collect_list({entry}))")
 
 
 def _scale_cells(survivors: DataFrame, steps: GroupSteps) -> DataFrame:
     """Expand times, encode labels and scale, working on one row per cell."""
     line = ["dataset_id", "upload_id", "pos", "line_no"]
-    cells = survivors.select(*line, F.posexplode("cells").alias("column_no", "cell")).select(
+    cells = survivors.selectExpr(*line, "posexplode_outer(cells) as (column_no, cell)").selectExpr(
         *line,
         "column_no",
         "cell.column_name",
         "cell.is_time",
         "cell.number",
-        F.expr("if(cell.is_time, null, cell.text) as label"),
-        F.when(F.col("cell.is_time"), parse_time(F.col("cell.text"))).alias("time"),
+        "if(cell.is_time, null, cell.text) as label",
+        f"if(cell.is_time, {parse_time_sql('cell.text')}, null) as time",
     )
     columns = steps.within("column_no")
     cells = columns.with_code(cells, "code", "label")
     cells = columns.with_totals(cells, unparsed=F.expr("count_if(is_time and time is null)")).where("unparsed = 0")
 
-    calendar = F.array(*(extract("time") for extract in CALENDAR_PARTS.values())).cast("array<double>")
-    values = F.when(F.col("is_time"), calendar).otherwise(F.expr("array(coalesce(number, code))"))
-    features = cells.select(*line, "column_no", "column_name", "is_time", F.posexplode(values).alias("part", "value"))
-    features = features.withColumn("slot", F.expr(f"column_no * {len(CALENDAR_PARTS)} + part"))
+    calendar = f"cast(array({', '.join(calendar_sql('time'))}) as array<double>)"
+    values = f"posexplode(if(is_time, {calendar}, array(coalesce(number, code)))) as (part, value)"
+    features = cells.selectExpr(*line, "column_no", "column_name", "is_time", values)
+    features = features.selectExpr("*", f"column_no * {len(CALENDAR_PARTS)} + part as slot")
     features = steps.with_code(features, "feature_no", "slot")
     features = steps.within("slot").with_totals(features, low=F.min("value"), high=F.max("value"))
-
-    suffix = F.when(F.col("is_time"), F.get(F.lit(list(CALENDAR_PARTS)), "part"))
-    return features.select(
+    return features.selectExpr(
         *line,
-        F.expr("int(feature_no + 1) as feature_no"),
-        F.concat_ws("_", "column_name", suffix).alias("feature_name"),
-        F.col("is_time").alias("is_calendar"),
-        min_max(F.col("value"), F.col("low"), F.col("high")).alias("scaled"),
+        "int(feature_no + 1) as feature_no",
+        f"concat_ws('_', column_name, if(is_time, {sql_strings(CALENDAR_PARTS)}[part], null)) as feature_name",
+        "is_time as is_calendar",
+        f"{min_max_sql('value', 'low', 'high')} as scaled",
     )

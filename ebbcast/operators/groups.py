@@ -168,7 +168,8 @@ class Groups:
         if self.large is None:
             return exact_quantiles(cells, keys, probabilities, self.largest)
         small = exact_quantiles(self.large.join(cells, "left_anti"), keys, probabilities, self.limit)
-        return small.unionByName(exact_quantiles(self.large.join(cells, "left_semi"), keys, probabilities, self.largest))
+        large = exact_quantiles(self.large.join(cells, "left_semi"), keys, probabilities, self.largest)
+        return small.unionByName(large)
 
     def with_numeric_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add numeric aggregates of its group to each row. With few enough groups no row is shuffled."""

@@ -6,10 +6,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from ebbcast.functions.numbers import MEDIAN, finite
-from ebbcast.functions.roles import as_text
+from ebbcast.functions.numbers import MEDIAN, finite_sql
+from ebbcast.functions.roles import text_sql
+from ebbcast.functions.sql import replace_columns, sql_double, sql_string
 from ebbcast.operators.profiling import text_cells, text_profile
 from ebbcast.operators.quantiles import column_quantiles
 
@@ -25,14 +25,16 @@ class Fill:
     filled_count: int
 
     @classmethod
-    def of_text_profile(cls, profile: Row) -> Fill:
-        value = NO_TEXT if profile.commonest is None else profile.commonest
-        return cls(profile.column_name, value, profile.null_count)
+    def of_text(cls, column: str, profile: Row | None) -> Fill:
+        """From a column's text profile. A table without rows has none."""
+        if profile is None:
+            return cls(column, NO_TEXT, 0)
+        return cls(column, NO_TEXT if profile.commonest is None else profile.commonest, profile.null_count)
 
 
 def fit_medians(rows: DataFrame, columns: Sequence[str], row_count: int, exact: bool = True) -> list[Fill]:
     """Null, NaN and infinite values are missing. ``row_count`` is the number of ``rows``."""
-    medians = column_quantiles(rows, {name: finite(name) for name in columns}, MEDIAN, row_count, exact)
+    medians = column_quantiles(rows, columns, MEDIAN, row_count, exact)
     return [
         Fill(name, median if value_count else NO_NUMBER, row_count - value_count)
         for name, (value_count, (median,)) in medians.items()
@@ -42,14 +44,16 @@ def fit_medians(rows: DataFrame, columns: Sequence[str], row_count: int, exact:
 def fit_modes(rows: DataFrame, columns: Sequence[str]) -> list[Fill]:
     """Only null is missing. Ties go to the smallest text in code-point order."""
     profile = text_profile(text_cells(rows, columns), ["column_name"]).select("column_name", "commonest", "null_count")
-    found = {row.column_name: Fill.of_text_profile(row) for row in profile.collect()}
-    return [found.get(name, Fill(name, NO_TEXT, 0)) for name in columns]
+    found = {row.column_name: row for row in profile.collect()}
+    return [Fill.of_text(name, found.get(name)) for name in columns]
 
 
 def fill_missing(rows: DataFrame, fills: Iterable[Fill]) -> DataFrame:
     """Fill the columns in place. Numbers come out as doubles and text as strings."""
     filled = {}
     for fill in fills:
-        present = as_text(rows, fill.column) if isinstance(fill.value, str) else finite(fill.column)
-        filled[fill.column] = F.coalesce(present, F.lit(fill.value))
-    return rows.withColumns(filled)
+        if isinstance(fill.value, str):
+            filled[fill.column] = f"coalesce({text_sql(rows, fill.column)}, {sql_string(fill.value)})"
+        else:
+            filled[fill.column] = f"coalesce({finite_sql(fill.column)}, {sql_double(fill.value)})"
+    return replace_columns(rows, filled)

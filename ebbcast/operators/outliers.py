@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.functions.numbers import FENCE_FACTOR, OUTER_QUARTILES, fences, finite
+from ebbcast.functions.numbers import FENCE_FACTOR, OUTER_QUARTILES, fences
+from ebbcast.functions.sql import quoted, sql_double, sql_string
 from ebbcast.operators.quantiles import column_quantiles
 from ebbcast.sources.tables import small_table
 
@@ -27,11 +28,14 @@ class Fence:
     lower: float | None = None
     upper: float | None = None
 
-    def rejects(self) -> Column:
-        """True for a value strictly outside the limits. Missing values pass."""
+    @property
+    def rejects_sql(self) -> str:
+        """SQL that is true for a value strictly outside the limits, and false for any other or missing one."""
         if self.lower is None:
-            return F.lit(False)
-        return finite(self.column).between(self.lower, self.upper).eqNullSafe(False)
+            return "false"
+        value = f"double({quoted(self.column)})"
+        outside = f"{value} < {sql_double(self.lower)} or {value} > {sql_double(self.upper)}"
+        return f"if({outside}, abs({value}) < double('inf'), false)"
 
 
 def fit_fences(
@@ -44,7 +48,7 @@ def fit_fences(
     """
     fitted = []
     for name in columns:
-        q1, q3 = column_quantiles(rows, {name: finite(name)}, OUTER_QUARTILES, row_count, exact)[name].values
+        q1, q3 = column_quantiles(rows, [name], OUTER_QUARTILES, row_count, exact)[name].values
         fence = Fence(name, q1, q3) if q1 == q3 else Fence(name, q1, q3, *fences(q1, q3, factor))
         fitted.append(fence)
         rows = drop_outliers(rows, [fence])
@@ -52,14 +56,13 @@ def fit_fences(
 
 
 def drop_outliers(rows: DataFrame, fitted: Sequence[Fence]) -> DataFrame:
-    for fence in fitted:
-        rows = rows.where(~fence.rejects())
-    return rows
+    return rows.where(" and ".join(f"not {fence.rejects_sql}" for fence in fitted)) if fitted else rows
 
 
 def outlier_column(fitted: Sequence[Fence]) -> Column:
     """The name of the first column whose fence rejects the row, or null."""
-    return F.coalesce(*(F.when(fence.rejects(), fence.column) for fence in fitted), F.lit(None).cast("string"))
+    names = [f"if({fence.rejects_sql}, {sql_string(fence.column)}, null)" for fence in fitted]
+    return F.expr(f"coalesce({', '.join([*names, 'string(null)'])})")
 
 
 def report_outliers(rows: DataFrame, fitted: Sequence[Fence]) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ebbcast.functions.numbers import QUARTILES, finite, percent
-from ebbcast.functions.patterns import STRUCTURE_PATTERNS, looks_structured
-from ebbcast.functions.roles import as_text, column, columns_of_type, numeric_columns, quoted, text_columns
-from ebbcast.functions.times import parse_time
+from ebbcast.functions.numbers import QUARTILES, finite_sql
+from ebbcast.functions.patterns import ANY_STRUCTURE, STRUCTURE_PATTERNS
+from ebbcast.functions.roles import columns_of_type, numeric_columns, text_columns, text_sql
+from ebbcast.functions.sql import aggregate, quoted, replace_columns, sql_string, sql_strings
+from ebbcast.functions.times import parse_time_sql
 from ebbcast.operators.groups import COMMONEST_TEXT
 from ebbcast.operators.quantiles import exact_quantiles
-from ebbcast.sources.tables import small_table
 
 # In a mean text length, a null counts as the three characters of "nan".
 NULL_TEXT_LENGTH = 3
@@ -40,58 +40,62 @@ def number_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     neighbours, and is 0 elsewhere.
     """
     longs = columns_of_type(rows, LongType, columns)
-    values = [
-        F.expr(f"named_struct('number', double({quoted(name)}), 'whole', {whole})")
-        for name in columns
-        for whole in [f"coalesce({quoted(name)}, 0L)" if name in longs else "0L"]
-    ]
-    cells = _cells(rows, columns, values, "struct<number: double, whole: bigint>", keep)
-    return cells.select(*keep, "column_no", "column_name", "value.*").withColumn("number", finite("number"))
+    wholes = (f"coalesce({quoted(name)}, 0L)" if name in longs else "0L" for name in columns)
+    values = [f"{finite_sql(name)}, {whole}" for name, whole in zip(columns, wholes)]
+    return _cells(rows, columns, values or ["0D, 0L"], "number, whole", keep)
 
 
 def text_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per value: ``keep``, ``column_no``, ``column_name`` and ``text``."""
-    values = [as_text(rows, name) for name in columns]
-    return _cells(rows, columns, values, "string", keep).withColumnRenamed("value", "text")
+    return _cells(rows, columns, [text_sql(rows, name) for name in columns] or ["''"], "text", keep)
 
 
-def _cells(rows: DataFrame, columns: Sequence[str], values: list[Column], kind: str, keep: Sequence[str]) -> DataFrame:
-    cells = rows.select(*keep, F.posexplode(F.array(*values).cast(f"array<{kind}>")).alias("column_no", "value"))
-    return cells.withColumn("column_name", F.get(F.lit(list(columns)).cast("array<string>"), "column_no"))
+def _cells(rows: DataFrame, columns: Sequence[str], values: list[str], fields: str, keep: Sequence[str]) -> DataFrame:
+    names = map(sql_string, columns or [""])
+    stacked = ", ".join(f"{number}, {name}, {value}" for number, (name, value) in enumerate(zip(names, values)))
+    cells = rows.selectExpr(*keep, f"stack({len(values)}, {stacked}) as (column_no, column_name, {fields})")
+    return cells if columns else cells.limit(0)
 
 
 def number_profile(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return cells.groupBy(*keys).agg(
-        F.lit("numeric").alias("column_kind"),
-        F.count("*").alias("row_count"),
-        F.expr("count_if(number is null) as null_count"),
-        F.expr("count(distinct number, whole) as distinct_count"),
-        F.expr("max(number) - min(number) as value_range"),
-        F.expr("try_divide(stddev_samp(number), max(number) - min(number)) as std_over_range"),
+    return aggregate(
+        cells,
+        keys,
+        column_kind="'numeric'",
+        row_count="count(*)",
+        null_count="count_if(number is null)",
+        distinct_count="count(distinct number, whole)",
+        value_range="max(number) - min(number)",
+        std_over_range="try_divide(stddev_samp(number), max(number) - min(number))",
     )
 
 
 def text_profile(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _text_counts(cells, keys).agg(
-        F.lit("text").alias("column_kind"),
-        F.sum("count").alias("row_count"),
-        _rows_where(F.isnull("text")).alias("null_count"),
-        F.count("text").alias("distinct_count"),
-        F.expr(f"sum(count * coalesce(length(text), {NULL_TEXT_LENGTH})) / sum(count) as mean_length"),
-        F.try_divide(_rows_where(looks_structured(F.col("text"))), _rows_where(F.isnotnull("text"))).alias(
-            "structured_share"
-        ),
-        F.expr(f"{COMMONEST_TEXT} as commonest"),
-        F.expr("coalesce(sum(octet_length(text)), 0) as label_bytes"),
+    return aggregate(
+        text_counts(cells, keys),
+        keys,
+        column_kind="'text'",
+        row_count="sum(count)",
+        null_count=_rows_where("text is null"),
+        distinct_count="count(text)",
+        mean_length=f"sum(count * coalesce(length(text), {NULL_TEXT_LENGTH})) / sum(count)",
+        structured_share=f"try_divide({_rows_where(_matches(ANY_STRUCTURE))}, {_rows_where('text is not null')})",
+        commonest=COMMONEST_TEXT,
+        label_bytes="coalesce(sum(octet_length(text)), 0)",
     )
 
 
-def _text_counts(cells: DataFrame, keys: Sequence[str]):
-    return cells.groupBy(*keys, "text").count().groupBy(*keys)
+def text_counts(cells: DataFrame, keys: Sequence[str] = ("column_name",)) -> DataFrame:
+    """Each different ``text`` of a column once, with its ``count``."""
+    return cells.groupBy(*keys, "text").count()
+
+
+def _rows_where(condition: str) -> str:
+    return f"sum(if({condition}, count, 0))"
 
 
-def _rows_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+def _matches(pattern: str) -> str:
+    return f"text rlike {sql_string(pattern)}"
 
 
 def cell_profile(numbers: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,26 +111,30 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     numeric, text = numeric_columns(rows, columns), text_columns(rows, columns)
     profile = cell_profile(number_cells(rows, numeric), text_cells(rows, text), ["column_name"])
     listed = _for_every_column(profile, [*numeric, *text], "row_count", "null_count", "distinct_count", "label_bytes")
-    return listed.withColumn("column_kind", F.when(F.col("column_name").isin(numeric), "numeric").otherwise("text"))
+    kind = f"if(array_contains({sql_strings(numeric)}, column_name), 'numeric', 'text')"
+    return replace_columns(listed, {"column_kind": kind})
 
 
 def _for_every_column(report: DataFrame, columns: Sequence[str], *counts: str) -> DataFrame:
     """Give the columns of a table without rows a line too, with ``counts`` at zero."""
-    names = small_table(report.sparkSession, zip(columns), "column_name string")
-    return names.join(F.broadcast(report), "column_name", "left").fillna(0, list(counts))
+    names = report.sparkSession.sql(f"select explode({sql_strings(columns)}) as column_name")
+    # The report has at most one row per column.
+    listed = names.join(F.broadcast(report), "column_name", "left")
+    return replace_columns(listed, {name: f"coalesce({quoted(name)}, 0)" for name in counts})
 
 
 def scan_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column and pattern, and for 'any' of them: the matching rows and their share of values."""
-    text = F.col("text")
-    tests = {**{name: text.rlike(pattern) for name, pattern in STRUCTURE_PATTERNS.items()}, "any": looks_structured(text)}
-    matches = _text_counts(text_cells(rows, columns), ["column_name"]).agg(
-        _rows_where(text.isNotNull()).alias("value_count"),
-        *(_rows_where(test).alias(name) for name, test in tests.items()),
+    patterns = {**STRUCTURE_PATTERNS, "any": ANY_STRUCTURE}
+    matches = aggregate(
+        text_counts(text_cells(rows, columns)),
+        ["column_name"],
+        value_count=_rows_where("text is not null"),
+        **{name: _rows_where(_matches(pattern)) for name, pattern in patterns.items()},
     )
     return (
-        _for_every_column(matches, columns, *tests)
-        .unpivot(["column_name", "value_count"], list(tests), "pattern_name", "match_count")
+        _for_every_column(matches, columns, *patterns)
+        .unpivot(["column_name", "value_count"], list(patterns), "pattern_name", "match_count")
         .selectExpr("column_name", "pattern_name", "match_count", "try_divide(match_count, value_count) as match_share")
     )
 
@@ -138,44 +146,42 @@ def sample_patterns(rows: DataFrame, columns: Sequence[str], row_id: str, size:
     """
 
     def draw(name: str) -> DataFrame:
-        values = rows.select(F.col(row_id).alias("id"), column(name).alias("text")).where("text is not null")
-        return (
-            values.orderBy(F.xxhash64(F.lit(seed), F.lit(name), "id"), "id")
-            .limit(size)
-            .agg(F.lit(name).alias("column_name"), *summary)
-        )
-
-    summary = [
-        F.expr("int(count(*)) as sample_count"),
-        F.expr("sort_array(collect_list(id)) as row_ids"),
-        (F.count_if(looks_structured(F.col("text"))) > 0).alias("flagged"),
-    ]
-    return reduce(DataFrame.unionByName, map(draw, columns))
+        values = text_cells(rows, [name], [f"{quoted(row_id)} as id"]).where("text is not null")
+        return values.orderBy(F.expr(f"xxhash64({seed}, column_name, id)"), "id").limit(size)
+
+    drawn = aggregate(
+        reduce(DataFrame.unionByName, map(draw, columns)),
+        ["column_name"],
+        sample_count="int(count(*))",
+        row_ids="sort_array(collect_list(id))",
+        flagged=f"bool_or({_matches(ANY_STRUCTURE)})",
+    )
+    listed = _for_every_column(drawn, columns, "sample_count")
+    return replace_columns(listed, {"row_ids": "coalesce(row_ids, array())", "flagged": "flagged is true"})
 
 
-def _present_values(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Each column with its own type, but with null for NaN and the infinities."""
+def _present_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """SQL for each column in its own type, but with null for NaN and the infinities."""
     numeric = numeric_columns(rows, columns)
-    return [F.when(finite(name).isNotNull(), column(name)) if name in numeric else column(name) for name in columns]
+    return {
+        name: f"if({finite_sql(name)} is null, null, {quoted(name)})" if name in numeric else quoted(name)
+        for name in columns
+    }
 
 
 def report_missing(rows: DataFrame, columns: Sequence[str], high_pct: float = HIGH_MISSING_PCT) -> DataFrame:
     """One row per column that has null, NaN or infinite values, with the total over all columns."""
-    row_count = F.count("*")
-    counts = rows.agg(
-        row_count.alias("row_count"),
-        F.lit(list(columns)).alias("column_name"),
-        F.array(*(row_count - F.count(value) for value in _present_values(rows, columns))).alias("null_count"),
+    counts = ", ".join(
+        f"struct({sql_string(name)} as column_name, count(*) - count({value}) as null_count)"
+        for name, value in _present_values(rows, columns).items()
     )
-    per_column = counts.selectExpr(
-        "inline(arrays_zip(column_name, null_count))",
-        "row_count",
-        "aggregate(null_count, 0L, (total, count) -> total + count) as total_missing",
+    per_column = rows.selectExpr("count(*) as row_count", f"array({counts}) as counts").selectExpr(
+        "inline(counts)", "row_count", "aggregate(counts.null_count, 0L, (sum, count) -> sum + count) as total_missing"
     )
     return per_column.where("null_count > 0").select(
         "column_name",
         "null_count",
-        percent("null_count", "row_count").alias("null_pct"),
+        F.expr("100D * null_count / row_count as null_pct"),
         is_high_missing(high_pct).alias("high_missing"),
         "total_missing",
     )
@@ -194,26 +200,25 @@ def report_cardinality(rows: DataFrame, columns: Sequence[str], high: int = HIGH
 
 def estimate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct counts from HyperLogLog sketches, in one scan that shuffles no value. The rest is exact."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS).alias("sketch"),
-            F.min(value).eqNullSafe(F.max(value)).alias("is_constant"),
-        )
-        for name, value in zip(columns, _present_values(rows, columns))
-    ]
+    summaries = ", ".join(
+        f"""struct(
+            {sql_string(name)} as column_name,
+            count({value}) as value_count,
+            hll_sketch_estimate(hll_sketch_agg(if({value} is null, null, xxhash64({value})), {SKETCH_BITS})) as guess,
+            min({value}) <=> max({value}) as is_constant)"""
+        for name, value in _present_values(rows, columns).items()
+    )
     return (
-        rows.agg(F.count("*").alias("row_count"), F.array(*summaries).alias("summaries"))
-        .select("row_count", F.inline("summaries"))
+        rows.selectExpr("count(*) as row_count", f"array({summaries}) as summaries")
+        .selectExpr("row_count", "inline(summaries)")
         .selectExpr(
             "column_name",
             "row_count",
             "row_count - value_count as null_count",
-            "least(hll_sketch_estimate(sketch), value_count) as distinct_estimate",
+            "least(guess, value_count) as distinct_estimate",
             "is_constant",
         )
-        .withColumn("id_like", F.expr(f"coalesce(try_divide(distinct_estimate, row_count) > {ID_LIKE_RATIO}D, false)"))
+        .selectExpr("*", f"(try_divide(distinct_estimate, row_count) > {ID_LIKE_RATIO}D) is true as id_like")
     )
 
 
@@ -242,13 +247,15 @@ def summarize(rows: DataFrame, columns: Sequence[str], row_count: int | None = N
 
 def report_time_parsing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many values of each text column parse as times. A column is ``kept`` only if none fails."""
-    time = parse_time(F.col("text"))
-    report = _text_counts(text_cells(rows, columns), ["column_name"]).agg(
-        _rows_where(F.isnull("text")).alias("null_count"),
-        _rows_where(time.isNotNull()).alias("parsed_count"),
-        _rows_where(F.isnotnull("text") & time.isNull()).alias("failed_count"),
-        F.min(time).alias("earliest"),
-        F.max(time).alias("latest"),
+    time = parse_time_sql("text")
+    report = aggregate(
+        text_counts(text_cells(rows, columns)).selectExpr("*", f"{time} as time"),
+        ["column_name"],
+        null_count=_rows_where("text is null"),
+        parsed_count=_rows_where("time is not null"),
+        failed_count=_rows_where("text is not null and time is null"),
+        earliest="min(time)",
+        latest="max(time)",
     )
     counts = ("null_count", "parsed_count", "failed_count")
     listed = _for_every_column(report, columns, *counts)

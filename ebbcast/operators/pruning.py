@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ebbcast.functions.roles import (
     STATUS_WORDS,
@@ -14,9 +13,10 @@ from ebbcast.functions.roles import (
     TEMPORAL_TYPES,
     TIME_WORDS,
     columns_of_type,
-    contains_word,
     has_word,
+    has_word_sql,
 )
+from ebbcast.functions.sql import sql_double, sql_strings
 from ebbcast.operators.profiling import ID_LIKE_RATIO, profile_columns
 
 REASONS_TO_KEEP = ("requested", "time_name", "traffic_name", "status_name", "default")
@@ -41,31 +41,35 @@ class PruningRules:
         """The same rules with further columns exempt."""
         return replace(self, keep=(*self.keep, *(name for name in names if name is not None)))
 
-    def keeps_number_by_name(self, name: str) -> str | None:
-        """The reason to keep a numeric column unseen, which spares counting its distinct values."""
+    def reason_by_name(self, name: str, is_numeric: bool) -> str | None:
+        """The reason to keep a column unseen, which spares testing its content."""
         if name in self.keep:
             return "requested"
-        named = {"time_name": TIME_WORDS, "traffic_name": self.traffic_words, "status_name": self.status_words}
+        traffic_words = self.traffic_words if is_numeric else ()
+        named = {"time_name": TIME_WORDS, "traffic_name": traffic_words, "status_name": self.status_words}
         return next((reason for reason, words in named.items() if has_word(name, words)), None)
 
     def judge(self, profile: DataFrame, temporal: Sequence[str] = ()) -> DataFrame:
         """Add ``kept`` and the first ``reason`` that applies. ``temporal`` names date and timestamp columns."""
-        name = F.col("column_name")
-        nearly_unique = F.col("distinct_ratio") > self.max_distinct_ratio
-        reason = (
-            F.when(name.isin(list(self.keep)), "requested")
-            .when(contains_word(name, TIME_WORDS) | name.isin(list(temporal)), "time_name")
-            .when(contains_word(name, self.traffic_words) & F.expr("column_kind = 'numeric'"), "traffic_name")
-            .when(contains_word(name, self.status_words), "status_name")
-            .when(F.col("distinct_count") <= 1, "constant")
-            .when(F.col("null_ratio") > self.max_null_ratio, "mostly_null")
-            .when(F.col("std_over_range") < self.min_std_over_range, "low_variation")
-            .when(nearly_unique & ~contains_word(name, self.unique_label_words), "id_like")
-            .when(F.col("mean_length") > self.max_mean_length, "long_text")
-            .when(F.col("structured_share") >= self.structured_share, "structured_text")
-            .otherwise("default")
-        )
-        return profile.withColumn("reason", reason).withColumn("kept", F.col("reason").isin(*REASONS_TO_KEEP))
+
+        def named(words: Sequence[str]) -> str:
+            return has_word_sql("column_name", words)
+
+        reason = f"""case
+            when array_contains({sql_strings(self.keep)}, column_name) then 'requested'
+            when {named(TIME_WORDS)} or array_contains({sql_strings(temporal)}, column_name) then 'time_name'
+            when column_kind = 'numeric' and {named(self.traffic_words)} then 'traffic_name'
+            when {named(self.status_words)} then 'status_name'
+            when distinct_count <= 1 then 'constant'
+            when null_ratio > {sql_double(self.max_null_ratio)} then 'mostly_null'
+            when std_over_range < {sql_double(self.min_std_over_range)} then 'low_variation'
+            when distinct_ratio > {sql_double(self.max_distinct_ratio)}
+                and not {named(self.unique_label_words)} then 'id_like'
+            when mean_length > {sql_double(self.max_mean_length)} then 'long_text'
+            when structured_share >= {sql_double(self.structured_share)} then 'structured_text'
+            else 'default' end"""
+        judged = profile.selectExpr("*", f"{reason} as reason")
+        return judged.selectExpr("*", f"array_contains({sql_strings(REASONS_TO_KEEP)}, reason) as kept")
 
 
 def judge_columns(rows: DataFrame, columns: Sequence[str], rules: PruningRules = PruningRules()) -> DataFrame:

@@ -7,13 +7,14 @@ outside the bracket, so under one percent of the values are shuffled and ranked.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.functions.numbers import interpolate, sorted_quantiles
+from ebbcast.functions.numbers import finite_sql, interpolation_sql
+from ebbcast.functions.sql import sql_double
 from ebbcast.limits import max_group_rows
 from ebbcast.operators.joins import Lookup
 from ebbcast.operators.ordering import accumulate_long_series, earlier_rows, number_long_series
@@ -36,15 +37,18 @@ def exact_quantiles(cells: DataFrame, keys: Sequence[str], probabilities: Sequen
 
     ``largest`` is an upper bound on the rows of any one group.
     """
-    values = cells.where("number is not null").select(*keys, "number")
+    values = cells.where("number is not null")
     if largest <= max_group_rows(cells.sparkSession):
-        ordered = values.groupBy(*keys).agg(
-            F.count("*").alias("value_count"), F.sort_array(F.collect_list("number")).alias("quantiles")
+        places = ", ".join(f"(value_count - 1) * {sql_double(probability)}" for probability in probabilities)
+        quantile = interpolation_sql("place", lambda rank: f"ordered[int({rank})]")
+        return (
+            values.groupBy(*keys)
+            .agg(F.expr("count(*) as value_count"), F.expr("sort_array(collect_list(number)) as ordered"))
+            .selectExpr(*keys, "value_count", f"transform(array({places}), place -> {quantile}) as quantiles")
         )
-        return ordered.withColumn("quantiles", sorted_quantiles(F.col("quantiles"), probabilities))
 
     slots = [*keys, "value_count", "slot", "place"]
-    counts = _bracket_counts(values, keys, probabilities, slots)
+    counts = _bracket_counts(values.select(*keys, "number"), keys, probabilities, slots)
     bracket_rows = max(largest * 3 * BRACKET_REACH, BRACKET_ACCURACY)
     if bracket_rows <= max_group_rows(cells.sparkSession):
         ranked = counts.withColumn("before", F.sum("count").over(earlier_rows(slots, "number")))
@@ -52,12 +56,11 @@ def exact_quantiles(cells: DataFrame, keys: Sequence[str], probabilities: Sequen
         numbered = number_long_series(counts, slots, ["number"])
         ranked = accumulate_long_series(numbered, slots, {"before": (F.sum, F.col("count"))})
 
-    def value_at(rank: str) -> Column:
+    def value_at(rank: str) -> str:
         found = f"max(if(coalesce(before, 0) <= {rank}, number, null))"
-        return F.expr(f"if(abs({found}) < double('inf'), {found}, raise_error('A quantile left its bracket'))")
+        return f"if(abs({found}) < double('inf'), {found}, raise_error('A quantile left its bracket'))"
 
-    value = interpolate(F.col("place"), value_at("floor(place)"), value_at("ceil(place)"))
-    picked = ranked.groupBy(*slots).agg(value.alias("value"))
+    picked = ranked.groupBy(*slots).agg(F.expr(f"{interpolation_sql('place', value_at)} as value"))
     return picked.groupBy(*keys, "value_count").agg(
         F.expr("sort_array(collect_list(struct(slot, value))).value").alias("quantiles")
     )
@@ -85,21 +88,20 @@ def _bracket_counts(
 
 
 def column_quantiles(
-    rows: DataFrame, values: Mapping[str, Column], probabilities: Sequence[float], row_count: int, exact: bool = True
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], row_count: int, exact: bool = True
 ) -> dict[str, Quantiles]:
-    """The quantiles of several columns of finite or null doubles. ``row_count`` may be an upper bound.
+    """The quantiles of the finite values of several columns. ``row_count`` may be an upper bound.
 
     With ``exact=False`` one scan gives values within a ten-thousandth of the wanted ranks.
     """
-    found = dict.fromkeys(values, Quantiles(0, [None] * len(probabilities)))
-    if not values:
+    found = dict.fromkeys(columns, Quantiles(0, [None] * len(probabilities)))
+    if not columns:
         return found
-    names = list(values)
-    cells = rows.select(F.posexplode(F.array(*values.values())).alias("column_no", "number"))
+    cells = rows.selectExpr(f"posexplode(array({', '.join(map(finite_sql, columns))})) as (column_no, number)")
     if exact:
         table = exact_quantiles(cells, ["column_no"], probabilities, row_count)
     else:
         estimates = F.percentile_approx("number", list(probabilities), ESTIMATE_ACCURACY)
         table = cells.where("number is not null").groupBy("column_no").agg(F.count("*"), estimates)
-    found.update({names[column_no]: Quantiles(count, quantiles) for column_no, count, quantiles in table.collect()})
+    found.update({columns[column_no]: Quantiles(count, quantiles) for column_no, count, quantiles in table.collect()})
     return found

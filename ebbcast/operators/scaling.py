@@ -6,9 +6,9 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from ebbcast.functions.numbers import finite, min_max
+from ebbcast.functions.numbers import finite_sql, min_max_sql
+from ebbcast.functions.sql import replace_columns, sql_double
 
 
 @dataclass(frozen=True)
@@ -19,24 +19,21 @@ class Range:
     low: float | None
     high: float | None
 
-    def scale(self, value: Column) -> Column:
-        return min_max(value, self.low or 0.0, self.high or 0.0)
+    def scale_sql(self, value: str) -> str:
+        return min_max_sql(value, sql_double(self.low or 0), sql_double(self.high or 0))
 
     def unscale(self, scaled: Column) -> Column:
         """Back from scaled units to the column's own."""
         return scaled * (self.high - self.low) + self.low
 
 
-def extremes(value: Column) -> Column:
-    """Aggregate: the least and the greatest value, as an array."""
-    return F.array(F.min(value), F.max(value))
-
-
-def fit_ranges(rows: DataFrame, columns: Sequence[str]) -> list[Range]:
-    found = rows.agg(F.array(*(extremes(finite(name)) for name in columns))).first()[0]
-    return [Range(name, *pair) for name, pair in zip(columns, found)]
+def fit_ranges(rows: DataFrame, columns: Sequence[str]) -> tuple[list[Range], int]:
+    """The range of each column's finite values, and the number of rows."""
+    extremes = (f"array(min({value}), max({value}))" for value in map(finite_sql, columns))
+    row_count, *found = rows.selectExpr("count(*)", *extremes).collect()[0]
+    return [Range(name, *pair) for name, pair in zip(columns, found)], row_count
 
 
 def scale_columns(rows: DataFrame, ranges: Iterable[Range]) -> DataFrame:
     """Scale the columns in place. NaN and the infinities become null."""
-    return rows.withColumns({span.column: span.scale(finite(span.column)) for span in ranges})
+    return replace_columns(rows, {span.column: span.scale_sql(finite_sql(span.column)) for span in ranges})

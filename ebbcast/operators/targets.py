@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ebbcast.functions.roles import TARGET_WORDS, contains_word
+from ebbcast.functions.roles import TARGET_WORDS, has_word_sql
+from ebbcast.functions.sql import sql_strings
 from ebbcast.operators.profiling import number_cells, number_profile
 from ebbcast.sources.tables import small_table
 
@@ -28,33 +29,23 @@ def score_cells(cells: DataFrame, keys: Sequence[str] = (), words: Mapping[str,
 
     Missing values together count as one more distinct value.
     """
-    profile = number_profile(cells, [*keys, "column_no", "column_name"]).withColumns(
-        {"varies": F.expr("distinct_count > 1"), "distinct_count": F.expr("distinct_count + least(null_count, 1)")}
+    column = [*keys, "column_no", "column_name"]
+    profile = number_profile(cells, column).selectExpr(
+        *column, "row_count", "distinct_count > 1 as varies", "distinct_count + least(null_count, 1) as distinct_count"
     )
-    name = F.lower("column_name")
-    weights = F.zip_with(
-        F.lit(list(words)).cast("array<string>"),
-        F.lit(list(words.values())).cast("array<int>"),
-        lambda word, weight: name.contains(word).cast("int") * weight,
-    )
-    ratio = F.expr("distinct_count / row_count")
-    variety = (
-        F.when(F.col("distinct_count") < 20, -2000)
-        .when(ratio.between(0.1, 0.7), 200)
-        .when(ratio > 0.95, F.when(contains_word("column_name", MEASUREMENT_WORDS), 200).otherwise(-1000))
-        .otherwise(50)
-    )
-    scored = profile.withColumns(
-        {"keyword_score": F.aggregate(weights, F.lit(0), lambda total, weight: total + weight), "variety_score": variety}
-    )
-    return scored.select(
-        *keys,
-        "column_no",
-        "column_name",
+    weights = f"""zip_with({sql_strings(words)}, array({", ".join(map(str, words.values()))}),
+        (word, weight) -> if(contains(lower(column_name), word), weight, 0))"""
+    variety = f"""case
+        when distinct_count < 20 then -2000
+        when distinct_count / row_count between 0.1D and 0.7D then 200
+        when distinct_count / row_count > 0.95D then if({has_word_sql("column_name", MEASUREMENT_WORDS)}, 200, -1000)
+        else 50 end"""
+    return profile.selectExpr(
+        *column,
         "distinct_count",
-        "keyword_score",
-        "variety_score",
-        F.expr(f"keyword_score + variety_score + if(varies, {VARYING_BONUS}, 0) as score"),
+        f"aggregate({weights}, 0, (total, weight) -> total + weight) as keyword_score",
+        f"{variety} as variety_score",
+        f"keyword_score + variety_score + if(varies, {VARYING_BONUS}, 0) as score",
     )
 
 
@@ -72,10 +63,10 @@ def rank_targets(scores: DataFrame, keys: Sequence[str] = (), target: str | None
 
     The selected column is ``target`` if one is given, otherwise the first in rank.
     """
-    best_first = F.expr("sort_array(collect_list(struct(-score as cost, column_no, column_name, distinct_count, score)))")
+    candidate = F.expr("struct(-score as cost, column_no, column_name, distinct_count, score)")
     ranked = (
         scores.groupBy(*keys)
-        .agg(best_first.alias("candidates"), F.max("score").alias("best"))
+        .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"), F.max("score").alias("best"))
         .select(*keys, "best", F.posexplode("candidates").alias("place", "candidate"))
         .select(*keys, "best", "candidate.*", F.expr("place + 1 as rank_no"))
     )

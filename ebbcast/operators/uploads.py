@@ -9,20 +9,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from ebbcast.functions.csv_text import as_double, as_long, cell_text, inferred_type, split_fields, unquote
-from ebbcast.functions.digests import canonical_cell, hash_sum, table_digest
+from ebbcast.functions.csv_text import cell_text_sql, double_sql, fields_sql, inferred_type_sql, long_sql, unquote_sql
+from ebbcast.functions.digests import canonical_cell_sql, hash_sum_sql, table_digest_sql
+from ebbcast.functions.sql import aggregate, sql_strings
 from ebbcast.operators.groups import Groups
 from ebbcast.sources.scratch import stage
 from ebbcast.sources.tables import on_all_cores
 
-_PARSERS = {"long": as_long, "double": as_double, "string": lambda text: text}
+_PARSERS = {"long": long_sql, "double": double_sql, "string": str}
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields(F.col("line_text")))
+def _with_width(lines: DataFrame) -> DataFrame:
+    """Add each line's number of fields, which is null if its quoting is broken."""
+    return on_all_cores(lines).selectExpr("*", f"array_size({fields_sql('line_text')}) as width")
 
 
 def _non_empty(lines: DataFrame) -> DataFrame:
@@ -36,18 +37,18 @@ def validate_files(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     Lines are reduced to one count per file and width before the shuffle.
     """
     widths = (
-        _with_fields(on_all_cores(_non_empty(lines)))
-        .groupBy("upload_id", F.array_size("fields").alias("width"))
-        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
-        .withColumn("column_count", F.first("width").over(Window.partitionBy("upload_id").orderBy("first_line")))
-        .withColumn("bad", F.expr("coalesce(width > column_count, true)"))
+        aggregate(_with_width(_non_empty(lines)), ["upload_id", "width"], lines="count(*)", first_line="min(line_no)")
+        .selectExpr("*", "first(width) over (partition by upload_id order by first_line) as column_count")
+        .selectExpr("*", "coalesce(width > column_count, true) as bad")
     )
-    files = widths.groupBy("upload_id", "column_count").agg(
-        F.expr("if(bool_or(bad), 'malformed', 'readable') as verdict"),
-        F.expr("sum(lines) - 1 as row_count"),
-        F.expr("sum(if(bad, lines, 0)) as bad_lines"),
-        F.expr("sum(if(width < column_count, lines, 0)) as short_lines"),
-        F.expr("min(if(bad, first_line, null)) as first_bad_line"),
+    files = aggregate(
+        widths,
+        ["upload_id", "column_count"],
+        verdict="if(bool_or(bad), 'malformed', 'readable')",
+        row_count="sum(lines) - 1",
+        bad_lines="sum(if(bad, lines, 0))",
+        short_lines="sum(if(width < column_count, lines, 0))",
+        first_bad_line="min(if(bad, first_line, null))",
     )
     return (
         uploads.join(files, "upload_id", "left")
@@ -72,20 +73,13 @@ class UploadedFiles:
     def scan(cls, uploads: DataFrame, lines: DataFrame) -> UploadedFiles:
         """Catalogue every upload in one pass over the lines."""
         lines = _non_empty(lines)
-        width = F.col("width")
-        header = F.transform(split_fields(F.col("header_text")), unquote)
-        found = (
-            _with_fields(on_all_cores(lines))
-            .withColumn("width", F.array_size("fields"))
-            .groupBy("upload_id")
-            .agg(
-                F.min("line_no").alias("header_line"),
-                F.min_by("line_text", "line_no").alias("header_text"),
-                F.expr("count(*) - 1 as row_count"),
-                (F.bool_and(width.isNotNull()) & (F.max(width) == F.min_by(width, "line_no"))).alias("readable"),
-            )
-            .withColumn("header", header)
-            .drop("header_text")
+        found = aggregate(
+            _with_width(lines),
+            ["upload_id"],
+            header_line="min(line_no)",
+            header=f"transform({fields_sql('min_by(line_text, line_no)')}, field -> {unquote_sql('field')})",
+            row_count="count(*) - 1",
+            readable="count(width) = count(*) and max(width) = min_by(width, line_no)",
         )
         known = uploads.select("upload_id", "dataset_id", "received_at").join(found, "upload_id", "full")
         catalogue = stage(known.fillna({"readable": False, "row_count": 0}))
@@ -110,55 +104,54 @@ class UploadedFiles:
 
     def latest(self) -> UploadedFiles:
         """Each dataset's newest readable file, by ``received_at`` and then ``upload_id``."""
-        newest = F.max_by(F.struct(*self.files.columns), F.struct("received_at", "upload_id")).alias("file")
-        return replace(self, files=stage(self.readable().files.groupBy("dataset_id").agg(newest).select("file.*")))
+        newest = f"max_by(struct({', '.join(self.files.columns)}), struct(received_at, upload_id))"
+        chosen = aggregate(self.readable().files, ["dataset_id"], file=newest)
+        return replace(self, files=stage(chosen.select("file.*")))
 
     def records(self, *file_columns: str) -> DataFrame:
         """The lines after each header, with their raw ``fields`` and the named columns of ``files``."""
-        joined = self.groups.join(on_all_cores(self.lines), self.files.select("upload_id", "header_line", *file_columns))
-        return _with_fields(joined.where("line_no > header_line").drop("header_line"))
+        headers = self.files.select("upload_id", "header_line", *file_columns)
+        after_header = self.groups.join(on_all_cores(self.lines), headers).where("line_no > header_line")
+        return after_header.selectExpr("*", f"{fields_sql('line_text')} as fields")
 
     def columns(self) -> DataFrame:
         """One row per header field of each readable file, with its inferred type and ``null_count``."""
-        readable = self.readable()
-        cells = readable.records().select("upload_id", F.posexplode_outer("fields").alias("place", "field"))
-        found = (
-            cells.withColumn("text", cell_text(F.col("field")))
-            .groupBy("upload_id", "place")
-            .agg(inferred_type(F.col("text")).alias("column_type"), F.count("text").alias("value_count"))
-        )
-        named = readable.files.select("upload_id", "row_count", F.posexplode("header").alias("place", "column_name"))
-        return named.join(found, ["upload_id", "place"], "left").selectExpr(
+        return self._with_types().selectExpr("*", "posexplode(header) as (place, column_name)").selectExpr(
             "upload_id",
             "place + 1 as column_no",
             "column_name",
-            "coalesce(column_type, 'double') as column_type",
-            "row_count - coalesce(value_count, 0) as null_count",
+            "types[place] as column_type",
+            "row_count - coalesce(get(found, place).value_count, 0) as null_count",
         )
 
     def typed(self) -> UploadedFiles:
         """The readable files, each with the array ``types`` beside its header."""
-        in_order = F.expr("sort_array(collect_list(struct(column_no, column_type))).column_type")
-        types = self.columns().groupBy("upload_id").agg(in_order.alias("types"))
-        return replace(self, files=stage(self.files.join(types, "upload_id")))
+        return replace(self, files=stage(self._with_types().drop("found")))
+
+    def _with_types(self) -> DataFrame:
+        readable = self.readable()
+        fields = readable.records().selectExpr("upload_id", "posexplode_outer(fields) as (place, field)")
+        cells = fields.selectExpr("upload_id", "place", f"{cell_text_sql('field')} as text")
+        columns = aggregate(cells, ["upload_id", "place"], type=inferred_type_sql("text"), value_count="count(text)")
+        found = aggregate(columns, ["upload_id"], found="sort_array(collect_list(struct(place, type, value_count)))")
+        # Columns that no line reaches come last, and have no value.
+        types = "transform(header, (name, place) -> coalesce(get(found, place).type, 'double'))"
+        return readable.files.join(found, "upload_id", "left").selectExpr("*", f"{types} as types")
 
     def digests(self) -> DataFrame:
-        """``files`` of typed files, each with a ``digest`` of its header and its rows of values, in order.
+        """One row per typed file, with a ``digest`` of its header and its rows of values, in order.
 
         Quoting, empty lines, line numbers and the spelling of numbers and missing values play no part.
         """
-        records = self.records("types").select("upload_id", "line_no", "fields", "types")
-        cells = F.zip_with(F.transform("fields", cell_text), "types", canonical_cell)
-        spelt = records.select("upload_id", "line_no", F.array_join(cells, ",").alias("content"))
+        texts = f"transform(fields, field -> {cell_text_sql('field')})"
+        cells = f"zip_with({texts}, types, (text, type) -> {canonical_cell_sql('text', 'type')})"
+        spelt = self.records("types").selectExpr("upload_id", "line_no", f"array_join({cells}, ',') as content")
         numbered = self.groups.apply(spelt, lambda part, steps: steps.with_position(part, ["line_no"]))
-        sums = (
-            numbered.withColumn("row_hash", F.expr("sha2(concat_ws(',', pos, content), 256)"))
-            .groupBy("upload_id")
-            .agg(hash_sum("row_hash").alias("row_hashes"))
-        )
-        digest = table_digest(F.col("header"), F.col("row_count"), F.col("row_hashes"))
-        return self.files.join(sums, "upload_id", "left").select(
-            "upload_id", "dataset_id", "received_at", "row_count", digest.alias("digest")
+        hashed = numbered.selectExpr("upload_id", "sha2(pos || ',' || content, 256) as row_hash")
+        sums = aggregate(hashed, ["upload_id"], hash_sum=hash_sum_sql("row_hash"))
+        digest = table_digest_sql("header", "row_count", "hash_sum")
+        return self.files.join(sums, "upload_id", "left").selectExpr(
+            "upload_id", "dataset_id", "received_at", "row_count", f"{digest} as digest"
         )
 
     def load(self, layout: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -167,20 +160,16 @@ class UploadedFiles:
         ``layout`` gives each field's column name and type. A line's ``outcome`` is 'malformed', 'bad_number'
         or 'loaded'; loaded lines have values, ending in nulls if short, and the others keep ``line_text``.
         """
-        same_name = F.zip_with(
-            "header", F.lit([rf"\A(?i)\Q{field}\E\z" for field in layout]), lambda name, form: F.rlike(name, form)
-        )
-        matching = self.where(F.forall(same_name, lambda same: same))
-        texts = {name: cell_text(F.get("fields", place)) for place, (name, _) in enumerate(layout.values())}
-        values = {name: _PARSERS[kind](F.col(name)) for name, kind in layout.values()}
-        unparsed = F.array(*(F.isnotnull(name) & value.isNull() for name, value in values.items()))
-        outcome = (
-            F.when(F.expr(f"fields is null or size(fields) > {len(layout)}"), "malformed")
-            .when(F.array_contains(unparsed, True), "bad_number")
-            .otherwise("loaded")
-        )
-        judged = matching.records().withColumns(texts).withColumn("outcome", outcome)
-        loaded = F.col("outcome") == "loaded"
-        typed = (F.when(loaded, value).alias(name) for name, value in values.items())
-        rejected_text = F.when(~loaded, F.col("line_text")).alias("line_text")
-        return judged.select("upload_id", "line_no", "outcome", *typed, rejected_text)
+        forms = sql_strings(rf"\A(?i)\Q{field}\E\z" for field in layout)
+        matching = self.where(f"forall(zip_with(header, {forms}, (name, form) -> name rlike form), same -> same)")
+        values = {name: _PARSERS[kind](name) for name, kind in layout.values()}
+        texts = (f"{cell_text_sql(f'get(fields, {place})')} as {name}" for place, name in enumerate(values))
+        unparsed = " or ".join(f"({name} is not null and {value} is null)" for name, value in values.items())
+        outcome = f"""case
+            when fields is null or size(fields) > {len(layout)} then 'malformed'
+            when {unparsed} then 'bad_number'
+            else 'loaded' end"""
+        judged = matching.records().selectExpr("*", *texts).selectExpr("*", f"{outcome} as outcome")
+        typed = (f"if(outcome = 'loaded', {value}, null) as {name}" for name, value in values.items())
+        rejected_text = "if(outcome = 'loaded', null, line_text) as line_text"
+        return judged.selectExpr("upload_id", "line_no", "outcome", *typed, rejected_text)

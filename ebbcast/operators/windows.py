@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.functions.roles import quoted
+from ebbcast.functions.sql import quoted
 from ebbcast.limits import task_count
 from ebbcast.operators.groups import Groups, GroupSteps, first_rows
 
@@ -89,7 +89,7 @@ def hold_out(span: range, pct: int) -> tuple[range, range]:
 
 def feature_vector(features: Sequence[str]) -> Column:
     """The features of a row as one array of 32-bit floats."""
-    return F.array(*map(quoted, features)).cast("array<float>")
+    return F.expr(f"cast(array({', '.join(map(quoted, features))}) as array<float>)")
 
 
 def number_series(rows: DataFrame, steps: GroupSteps, order: Sequence[str]) -> DataFrame:

@@ -7,7 +7,8 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbcast.functions.roles import numeric_columns, quoted
+from ebbcast.functions.roles import numeric_columns
+from ebbcast.functions.sql import quoted
 from ebbcast.operators.encoding import LabelDictionary, expand_times
 from ebbcast.operators.imputation import fill_missing, fit_medians, fit_modes
 from ebbcast.operators.outliers import drop_outliers, fit_fences, report_outliers
@@ -103,7 +104,7 @@ def label_encode_addresses(spark: SparkSession, data_dir: str, output_dir: str |
 def minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale every numeric data column to the range 0 to 1, and save the ranges in the report."""
     numbers, numeric = _numbers(spark, data_dir)
-    ranges = fit_ranges(numbers, numeric)
+    ranges, _ = fit_ranges(numbers, numeric)
     Output(spark, output_dir).reports.add({"ranges": [asdict(span) for span in ranges]})
     return scale_columns(numbers, ranges)
 

@@ -115,7 +115,8 @@ def window_mean_backtest(spark: SparkSession, data_dir: str, windowing: Windowin
     values = events.select("ts", "event_id", finite("value").alias("actual")).dropna(subset=["ts", "actual"])
     typical = drop_outliers(values, fit_fences(values, ["actual"], events.count()))
     numbered, length = number_rows(typical, ["ts", "event_id", "actual"])
-    scaled = scale_columns(numbered.select("pos", "actual"), fit_ranges(typical, ["actual"]))
+    ranges, _ = fit_ranges(typical, ["actual"])
+    scaled = scale_columns(numbered.select("pos", "actual"), ranges)
 
     _, test = hold_out(range(windowing.look_back, length), windowing.test_pct)
     covered = scaled.where(F.col("pos") >= test.start - windowing.look_back)

@@ -147,7 +147,7 @@ class SavedTable:
     def _write(self, rows: DataFrame, file_format: str = "parquet", folder_per: Sequence[str] = ()) -> str:
         name = f"data-{uuid.uuid4().hex}"
         writer = rows.write.partitionBy(*folder_per) if folder_per else rows.write
-        writer.save(f"{self.path}/{name}", file_format, **FORMAT_OPTIONS[file_format])
+        writer.options(**FORMAT_OPTIONS[file_format]).save(f"{self.path}/{name}", file_format)
         return name
 
     def _commit(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbcast.functions.roles import numeric_columns
-from ebbcast.functions.times import hour_start
+from ebbcast.functions.times import hour_start_sql
 from ebbcast.operators.evaluation import with_residuals
 from ebbcast.operators.profiling import is_high_missing, number_cells
 from ebbcast.sources.saved_table import SavedTable, id_ranges
@@ -85,16 +85,13 @@ class ErrorMonitor(RunningTotals):
     days_per_part = 8
 
     def contributions(self, batch: DataFrame) -> DataFrame:
-        return (
-            with_residuals(batch)
-            .withColumn("hour_start", hour_start("logged_at"))
-            .selectExpr(
-                *self.keys,
-                "1L as sample_count",
-                "residual * residual as squared_error",
-                "abs(residual) as absolute_error",
-                "abs(residual) as max_error",
-            )
+        return with_residuals(batch).selectExpr(
+            "run_id",
+            f"{hour_start_sql('logged_at')} as hour_start",
+            "1L as sample_count",
+            "residual * residual as squared_error",
+            "abs(residual) as absolute_error",
+            "abs(residual) as max_error",
         )
 
     def result(self) -> DataFrame:
