@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import Column
@@ -45,10 +44,3 @@ def typical_sql(value: str, quartiles: str, factor: float = FENCE_FACTOR) -> str
 def min_max_sql(value: str, low: str, high: str) -> str:
     """SQL that maps ``low`` to 0 and ``high`` to 1, without clipping. A constant gives 0 and null stays null."""
     return f"case when {high} > {low} then ({value} - {low}) / ({high} - {low}) when {value} is not null then 0D end"
-
-
-def interpolation_sql(place: str, value_at: Callable[[str], str]) -> str:
-    """SQL for the value at a fractional rank, from the values at the whole ranks on either side of it."""
-    below, above = value_at(f"floor({place})"), value_at(f"ceil({place})")
-    blend = f"(ceil({place}) - {place}) * {below} + ({place} - floor({place})) * {above}"
-    return f"if({below} = {above}, {below}, {blend})"

@@ -39,7 +39,7 @@ def validate_models(tensors: DataFrame, feature_count: int) -> DataFrame:
     widths = [F.expr(f"get(shapes['{layer}/kernel'], 0)") for layer in ("gru_2", *DENSE_LAYERS)]
     expected = F.array(*(F.array(*map(F.lit, shape)) for shape in tensor_shapes(feature_count, widths).values()))
     found = F.expr(f"transform({sql_strings(TENSOR_NAMES)}, name -> shapes[name])")
-    well_shaped = (found == expected) & (F.least(*widths) > 0)
+    well_shaped = (found == expected) & F.forall(F.array(*widths), lambda width: width > 0)
     verdict = (
         F.when(F.size("checks") < len(TENSOR_NAMES), "missing_tensor")
         .when(~well_shaped.eqNullSafe(True), "bad_shape")

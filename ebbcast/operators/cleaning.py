@@ -64,10 +64,10 @@ class Cleaning:
     ) -> Cleaning:
         """Fit on ``columns`` of ``rows``, which is scanned several times; stage it first if it is costly.
 
-        ``exact=False`` estimates medians and quartiles, which halves the scans of a large table.
+        ``exact=False`` estimates medians and quartiles, with one scan for each.
         """
         # Text plays no part in finding outliers, so the two kinds of column are examined side by side.
-        (number_verdicts, number_fills, fences, input_rows), (text_verdicts, text_fills, few) = side_by_side(
+        (number_verdicts, number_fills, fences), (text_verdicts, text_fills, few) = side_by_side(
             rows.sparkSession,
             lambda: _fit_numbers(rows, numeric_columns(rows, columns), rules, fence_factor, exact),
             lambda: _fit_text(rows, text_columns(rows, columns), rules),
@@ -94,6 +94,7 @@ class Cleaning:
 
         in_order = [ranges[name] for name in kept if name in ranges]
         in_order += [part for parts in calendars.values() for part in parts]
+        input_rows = fills[0].value_count + fills[0].filled_count if fills else clean_rows
         return cls(input_rows, clean_rows, verdicts, fills, fences, list(calendars), labels, dictionary, in_order)
 
     @property
@@ -186,14 +187,13 @@ _RECORD_FIELDS = {"verdicts": Verdict, "fills": Fill, "fences": Fence, "ranges":
 
 def _fit_numbers(
     rows: DataFrame, columns: Sequence[str], rules: PruningRules, fence_factor: float, exact: bool
-) -> tuple[list[Verdict], list[Fill], list[Fence], int]:
-    """Verdicts on the numeric columns, the fills and fences of those that stay, and the number of rows."""
-    verdicts, profiles = _judge(rows, columns, rules, is_numeric=True)
-    row_count = profiles[0].row_count if profiles else rows.count()
+) -> tuple[list[Verdict], list[Fill], list[Fence]]:
+    """Verdicts on the numeric columns, and the fills and fences of those that stay."""
+    verdicts, _ = _judge(rows, columns, rules, is_numeric=True)
     kept = [verdict.column for verdict in verdicts if verdict.kept]
-    fills = fit_medians(rows, kept, row_count, exact)
+    fills = fit_medians(rows, kept, exact)
     filled = fill_missing(rows.selectExpr(*map(quoted, kept)), fills)
-    return verdicts, fills, fit_fences(filled, kept, row_count, fence_factor, exact), row_count
+    return verdicts, fills, fit_fences(filled, kept, fence_factor, exact)
 
 
 def _fit_text(
@@ -204,7 +204,7 @@ def _fit_text(
     kept = [verdict.column for verdict in verdicts if verdict.kept]
     found = {profile.column_name: profile for profile in profiles}
     if unseen := [name for name in kept if name not in found]:
-        needed = ("column_name", "commonest", "null_count", "distinct_count", "label_bytes")
+        needed = ("column_name", "commonest", "row_count", "null_count", "distinct_count", "label_bytes")
         profiles = text_profile(text_cells(rows, unseen), ["column_name"]).selectExpr(*needed).collect()
         found.update({profile.column_name: profile for profile in profiles})
     many = {

@@ -2,7 +2,7 @@
 
 Most groups are small and best served by one shuffle and window functions. A few may be too large for any
 one task. ``Groups`` finds those, and runs the same recipe on both kinds: ``SmallGroups`` answers each step
-with a window, ``LargeGroups`` with partial aggregates, sketches and range sorts. The results are equal.
+with a window, ``LargeGroups`` with partial aggregates, histograms and range sorts. The results are equal.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ebbcast.limits import max_broadcast_bytes, max_group_rows
 from ebbcast.operators.joins import ROW_OVERHEAD_BYTES, Lookup, join_on_keys
 from ebbcast.operators.ordering import Running, accumulate_long_series, earlier_rows, number_long_series
-from ebbcast.operators.quantiles import exact_quantiles
+from ebbcast.operators.quantiles import large_group_quantiles, small_group_quantiles
 from ebbcast.sources.scratch import stage
 
 # Aggregate over (text, count) rows: the commonest text, the smallest on ties.
@@ -29,6 +29,7 @@ class GroupSteps(ABC):
     """Steps that each add columns, computed from the row's group, to every row."""
 
     keys: Sequence[str]
+    max_groups: int | None = None
 
     def within(self, *keys: str) -> GroupSteps:
         """The same steps for subgroups."""
@@ -86,30 +87,42 @@ class SmallGroups(GroupSteps):
 
 
 class LargeGroups(GroupSteps):
-    """For groups of any size. Rows stay spread out, and only staged summaries are joined to them."""
+    """For groups of any size. Rows stay spread out, and only summaries are joined to them."""
 
     def with_totals(self, rows, **aggregates):
-        return Lookup.of(_totals(rows, self.keys, aggregates), self.keys).join(rows)
+        return self._attach(rows, _totals(rows, self.keys, aggregates))
 
     def with_quantiles(self, rows, name, value, probabilities):
-        largest = rows.groupBy(*self.keys).count().agg(F.max("count")).first()[0] or 0
-        found = exact_quantiles(rows.select(*self.keys, value.alias("number")), self.keys, probabilities, largest)
-        return Lookup.of(found.select(*self.keys, F.col("quantiles").alias(name)), self.keys).join(rows, "left")
+        cells = rows.select(*self.keys, value.alias("number"))
+        found = large_group_quantiles(cells, self.keys, probabilities, self.max_groups)
+        return self._attach(rows, found.selectExpr(*self.keys, f"quantiles as {name}"))
 
     def with_mode(self, rows, name, text):
         counts = rows.groupBy(*self.keys, F.col(text).alias("text")).count()
-        return Lookup.of(_totals(counts, self.keys, {name: F.expr(COMMONEST_TEXT)}), self.keys).join(rows)
+        return self._attach(rows, _totals(counts, self.keys, {name: F.expr(COMMONEST_TEXT)}))
 
     def with_code(self, rows, name, label):
-        entry = [*self.keys, label]
-        labels = rows.where(F.isnotnull(label)).select(*entry).distinct()
-        return join_dictionary(rows, Lookup.of(number_long_series(labels, self.keys, [label], name), entry))
+        labels = rows.where(F.isnotnull(label)).select(*self.keys, label).distinct()
+        numbered = number_long_series(labels, self.keys, [label], name, self.max_groups)
+        # Inside a struct, a null key equals itself.
+        entry = F.struct(*self.keys, label).alias("_entry")
+        codes = Lookup.of(numbered.select(entry, name), ["_entry"])
+        return _settled(join_dictionary(rows.select("*", entry), codes).drop("_entry"), codes)
 
     def with_position(self, rows, order):
-        return number_long_series(rows, self.keys, order)
+        return number_long_series(rows, self.keys, order, max_series=self.max_groups)
 
     def with_earlier(self, rows, **running):
-        return accumulate_long_series(rows, self.keys, running)
+        return stage(accumulate_long_series(rows, self.keys, running))
+
+    def _attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
+        lookup = Lookup.of(summary, self.keys, self.max_groups)
+        return _settled(lookup.join(rows, "left"), lookup)
+
+
+def _settled(joined: DataFrame, lookup: Lookup) -> DataFrame:
+    """Later steps scan a join's result again, so it is staged if the join took a shuffle."""
+    return joined if lookup.may_broadcast else stage(joined)
 
 
 @dataclass(frozen=True)
@@ -120,8 +133,7 @@ class Groups:
     count: int
     row_count: int
     key_bytes: int
-    largest: int
-    limit: int
+    large_count: int
     large: Lookup | None
 
     @classmethod
@@ -132,14 +144,11 @@ class Groups:
     def of_sizes(cls, sizes: DataFrame, keys: Sequence[str], limit: int | None = None) -> Groups:
         """From one row per group with its ``size``. A group is large beyond ``limit`` rows."""
         limit = limit or max_group_rows(sizes.sparkSession)
-        count, row_count, largest, key_bytes = sizes.agg(
-            F.count("*"), F.sum("size"), F.max("size"), F.sum(F.octet_length(F.to_json(F.struct(*keys))))
-        ).first()
-        large = None
-        if count and largest > limit:
-            shares = F.expr(f"ceil(size / {limit})").alias("_shares")
-            large = Lookup.of(sizes.where(f"size > {limit}").select(*keys, shares), keys)
-        return cls(keys, count, row_count or 0, key_bytes or 0, largest or 0, limit, large)
+        key_bytes = f"octet_length(to_json(struct({', '.join(keys)})))"
+        totals = sizes.selectExpr("count(*)", "sum(size)", f"sum({key_bytes})", f"count_if(size > {limit})").first()
+        *measures, large_count = (total or 0 for total in totals)
+        shares = sizes.where(f"size > {limit}").selectExpr(*keys, f"ceil(size / {limit}) as _shares")
+        return cls(keys, *measures, large_count, Lookup.of(shares, keys, large_count) if large_count else None)
 
     def apply(self, rows: DataFrame, recipe: Callable[[DataFrame, GroupSteps], DataFrame]) -> DataFrame:
         """Run ``recipe`` on the small groups and on the large ones, and unite the results.
@@ -149,7 +158,8 @@ class Groups:
         if self.large is None:
             return recipe(rows, SmallGroups(self.keys))
         small = recipe(self.large.join(rows, "left_anti"), SmallGroups(self.keys))
-        return small.unionByName(recipe(stage(self.large.join(rows, "left_semi")), LargeGroups(self.keys)))
+        large = recipe(stage(self.large.join(rows, "left_semi")), LargeGroups(self.keys, self.large_count))
+        return small.unionByName(large)
 
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table of any size with at most one row per group, salting only the large groups."""
@@ -164,12 +174,11 @@ class Groups:
         return salted.join(copies, [*self.keys, "_shares"], how).drop("_shares")
 
     def quantiles(self, cells: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-        """``exact_quantiles`` for the groups, or for their subgroups if ``keys`` names further columns."""
+        """The ``quantiles`` of column ``number`` per group, or per subgroup if ``keys`` names further columns."""
         if self.large is None:
-            return exact_quantiles(cells, keys, probabilities, self.largest)
-        small = exact_quantiles(self.large.join(cells, "left_anti"), keys, probabilities, self.limit)
-        large = exact_quantiles(self.large.join(cells, "left_semi"), keys, probabilities, self.largest)
-        return small.unionByName(large)
+            return small_group_quantiles(cells, keys, probabilities)
+        small = small_group_quantiles(self.large.join(cells, "left_anti"), keys, probabilities)
+        return small.unionByName(large_group_quantiles(self.large.join(cells, "left_semi"), keys, probabilities))
 
     def with_numeric_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add numeric aggregates of its group to each row. With few enough groups no row is shuffled."""

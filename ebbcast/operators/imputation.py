@@ -22,29 +22,30 @@ NO_TEXT = "Unknown"
 class Fill:
     column: str
     value: float | str
+    value_count: int
     filled_count: int
 
     @classmethod
     def of_text(cls, column: str, profile: Row | None) -> Fill:
         """From a column's text profile. A table without rows has none."""
         if profile is None:
-            return cls(column, NO_TEXT, 0)
-        return cls(column, NO_TEXT if profile.commonest is None else profile.commonest, profile.null_count)
+            return cls(column, NO_TEXT, 0, 0)
+        value = NO_TEXT if profile.commonest is None else profile.commonest
+        return cls(column, value, profile.row_count - profile.null_count, profile.null_count)
 
 
-def fit_medians(rows: DataFrame, columns: Sequence[str], row_count: int, exact: bool = True) -> list[Fill]:
-    """Null, NaN and infinite values are missing. ``row_count`` is the number of ``rows``."""
-    medians = column_quantiles(rows, columns, MEDIAN, row_count, exact)
+def fit_medians(rows: DataFrame, columns: Sequence[str], exact: bool = True) -> list[Fill]:
+    """Null, NaN and infinite values are missing."""
     return [
-        Fill(name, median if value_count else NO_NUMBER, row_count - value_count)
-        for name, (value_count, (median,)) in medians.items()
+        Fill(name, found.values[0] if found.value_count else NO_NUMBER, found.value_count, found.missing_count)
+        for name, found in column_quantiles(rows, columns, MEDIAN, exact).items()
     ]
 
 
 def fit_modes(rows: DataFrame, columns: Sequence[str]) -> list[Fill]:
     """Only null is missing. Ties go to the smallest text in code-point order."""
-    profile = text_profile(text_cells(rows, columns), ["column_name"]).select("column_name", "commonest", "null_count")
-    found = {row.column_name: row for row in profile.collect()}
+    profile = text_profile(text_cells(rows, columns), ["column_name"])
+    found = {row[0]: row for row in profile.select("column_name", "commonest", "row_count", "null_count").collect()}
     return [Fill.of_text(name, found.get(name)) for name in columns]
 
 

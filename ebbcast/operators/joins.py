@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ ROW_OVERHEAD_BYTES = 64
 
 MAX_SALTS = 1024
 
+# A summary known to have no more rows than this is kept in the plan itself.
+TINY_ROWS = 256
+
 
 def join_on_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other, as it is in ``groupBy``."""
@@ -26,18 +29,26 @@ def join_on_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 @dataclass(frozen=True)
 class Lookup:
-    """A staged table of measured size, to be joined to rows on ``keys``."""
+    """A computed table of measured size, to be joined to rows on ``keys``."""
 
     table: DataFrame
     keys: Sequence[str]
     size_bytes: int
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+    def of(cls, table: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Lookup:
+        """Compute the table once and measure it. It is staged, unless ``max_rows`` shows it to be tiny."""
+        if max_rows is not None and max_rows <= TINY_ROWS:
+            fetched = table.toArrow()
+            held = table.sparkSession.createDataFrame(fetched, table.schema)
+            return cls(held, keys, fetched.nbytes + fetched.num_rows * ROW_OVERHEAD_BYTES)
         staged = stage(table)
         size = staged.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)).first()[0]
         return cls(staged, keys, size or 0)
 
+    def where(self, condition: str) -> Lookup:
+        return replace(self, table=self.table.where(condition))
+
     @property
     def may_broadcast(self) -> bool:
         return self.size_bytes <= max_broadcast_bytes(self.table.sparkSession)

@@ -42,10 +42,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "pos") -> tup
     return numbered.withColumn(name, F.expr("_serial + _shift")).drop("_slice", "_serial", "_shift"), total
 
 
-def number_long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "pos") -> DataFrame:
-    """Add each row's position from 0 within its series."""
+def number_long_series(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "pos", max_series: int | None = None
+) -> DataFrame:
+    """Add each row's position from 0 within its series. ``max_series`` bounds their number, if it is known."""
     numbered, _ = number_rows(rows, [*keys, *order], name)
-    firsts = Lookup.of(numbered.groupBy(*keys).agg(F.min(name).alias("_first")), keys)
+    firsts = Lookup.of(numbered.groupBy(*keys).agg(F.min(name).alias("_first")), keys, max_series)
     return firsts.join(numbered).withColumn(name, F.col(name) - F.col("_first")).drop("_first")
 
 

@@ -39,7 +39,7 @@ class Fence:
 
 
 def fit_fences(
-    rows: DataFrame, columns: Sequence[str], row_count: int, factor: float = FENCE_FACTOR, exact: bool = True
+    rows: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR, exact: bool = True
 ) -> list[Fence]:
     """Fit each column's fence on the rows that the earlier fences let through.
 
@@ -48,7 +48,7 @@ def fit_fences(
     """
     fitted = []
     for name in columns:
-        q1, q3 = column_quantiles(rows, [name], OUTER_QUARTILES, row_count, exact)[name].values
+        q1, q3 = column_quantiles(rows, [name], OUTER_QUARTILES, exact)[name].values
         fence = Fence(name, q1, q3) if q1 == q3 else Fence(name, q1, q3, *fences(q1, q3, factor))
         fitted.append(fence)
         rows = drop_outliers(rows, [fence])

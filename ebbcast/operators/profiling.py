@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from ebbcast.concurrency import side_by_side
 from ebbcast.functions.numbers import QUARTILES, finite_sql
 from ebbcast.functions.patterns import ANY_STRUCTURE, STRUCTURE_PATTERNS
 from ebbcast.functions.roles import columns_of_type, numeric_columns, text_columns, text_sql
 from ebbcast.functions.sql import aggregate, quoted, replace_columns, sql_string, sql_strings
 from ebbcast.functions.times import parse_time_sql
 from ebbcast.operators.groups import COMMONEST_TEXT
-from ebbcast.operators.quantiles import exact_quantiles
+from ebbcast.operators.quantiles import column_quantiles
+from ebbcast.sources.tables import small_table
 
 # In a mean text length, a null counts as the three characters of "nan".
 NULL_TEXT_LENGTH = 3
@@ -32,6 +34,10 @@ ID_LIKE_RATIO = 0.95
 # A sketch of 2^15 registers has a standard error of 0.6 percent.
 SKETCH_BITS = 15
 
+SUMMARY_SCHEMA = """
+    column_name string, value_count bigint, mean_value double, std_value double,
+    min_value double, q1 double, q2 double, q3 double, max_value double"""
+
 
 def number_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per value: ``keep``, ``column_no``, ``column_name``, a finite or null ``number``, and ``whole``.
@@ -222,27 +228,19 @@ def estimate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def summarize(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> DataFrame:
+def summarize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each numeric column."""
-    cells = number_cells(rows, columns)
-    moments = cells.groupBy("column_name").agg(
-        F.avg("number").alias("mean_value"),
-        F.stddev_samp("number").alias("std_value"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
-    )
-    quartiles = exact_quantiles(cells, ["column_name"], QUARTILES, rows.count() if row_count is None else row_count)
-    return _for_every_column(moments.join(quartiles, "column_name"), columns, "value_count").selectExpr(
-        "column_name",
-        "value_count",
-        "mean_value",
-        "std_value",
-        "min_value",
-        "quantiles[0] as q1",
-        "quantiles[1] as q2",
-        "quantiles[2] as q3",
-        "max_value",
+    measures = (f"array(avg({x}), stddev_samp({x}), min({x}), max({x}))" for x in map(finite_sql, columns))
+    moments, quartiles = side_by_side(
+        rows.sparkSession,
+        lambda: rows.selectExpr("count(*)", *measures).first()[1:],
+        lambda: column_quantiles(rows, columns, QUARTILES),
     )
+    summary = [
+        (name, quartiles[name].value_count, mean, deviation, least, *quartiles[name].values, most)
+        for name, (mean, deviation, least, most) in zip(columns, moments)
+    ]
+    return small_table(rows.sparkSession, summary, SUMMARY_SCHEMA)
 
 
 def report_time_parsing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

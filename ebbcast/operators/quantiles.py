@@ -1,107 +1,187 @@
-"""Exact, linearly interpolated quantiles of groups of any size, in at most two scans.
+"""Exact, linearly interpolated quantiles of any number of values, without sorting them.
 
-Spark's ``percentile`` merges all distinct values of a group in one task. Here a sketch with a guaranteed
-rank error (Greenwald and Khanna, 2001) first brackets each quantile. The second scan only counts what lies
-outside the bracket, so under one percent of the values are shuffled and ranked.
+Spark's ``percentile`` merges all distinct values in one task. Here a scan only counts values into a bounded
+number of ordered buckets and notes each bucket's extremes, which shows in which bucket a wanted rank lies.
+If that bucket holds one value, as it does for most counters, one scan is all it takes. Otherwise the next
+scan looks at that bucket alone, in finer steps; three scans resolve some hundred billion different values.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ebbcast.functions.numbers import finite_sql, interpolation_sql
-from ebbcast.functions.sql import sql_double
-from ebbcast.limits import max_group_rows
+from ebbcast.functions.numbers import finite_sql
+from ebbcast.functions.sql import aggregate, sql_double
 from ebbcast.operators.joins import Lookup
-from ebbcast.operators.ordering import accumulate_long_series, earlier_rows, number_long_series
 
-# A sketch of accuracy k errs by at most n / k ranks. A bracket reaches three such errors either way.
-BRACKET_ACCURACY = 1000
-BRACKET_REACH = 3 / BRACKET_ACCURACY
-
-# The accuracy of quantiles for which the caller accepts an estimate.
+# The accuracy of quantiles for which the caller accepts an estimate: one part in this many ranks.
 ESTIMATE_ACCURACY = 10_000
 
+# These two bound the histograms that one scan brings back.
+FINE_BUCKETS = 1 << 14
+COLUMNS_PER_SCAN = 64
+
+# The first buckets keep a value's sign, magnitude and 11 leading bits, by Veltkamp's splitting.
+_CLAMPED = "double(float(if(abs(number) > 1e38D, signum(number) * 1e38D, number)))"
+_SPLIT = f"{_CLAMPED} * {sql_double(2**42 + 1)}"
+_COARSE_BUCKET = f"{_SPLIT} - ({_SPLIT} - {_CLAMPED})"
+_FINE_BUCKET = f"if(count <= {FINE_BUCKETS}, number, floor((number - low) / (high - low) * {FINE_BUCKETS}))"
+
 
 class Quantiles(NamedTuple):
     value_count: int
+    missing_count: int
     values: Sequence[float | None]
 
 
-def exact_quantiles(cells: DataFrame, keys: Sequence[str], probabilities: Sequence[float], largest: int) -> DataFrame:
-    """``value_count`` and ``quantiles`` of the finite ``number`` column, for each group that has a value.
+class _Bucket(NamedTuple):
+    """The ``size`` values of a column from ``low`` to ``high``, with ``before`` smaller ones."""
+
+    column: str
+    before: int
+    size: int
+    low: float
+    high: float
 
-    ``largest`` is an upper bound on the rows of any one group.
+    def value_at(self, rank: int) -> float | None:
+        if self.low == self.high or rank == self.before:
+            return self.low
+        return self.high if rank == self.before + self.size - 1 else None
+
+
+def column_quantiles(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], exact: bool = True
+) -> dict[str, Quantiles]:
+    """The quantiles of the finite values of each column; ``None`` for a column without any.
+
+    With ``exact=False`` a sketch gives values within a ten-thousandth of the wanted ranks, always in one scan.
     """
+    find, found = _exact_columns if exact else _estimated_columns, {}
+    for first in range(0, len(columns), COLUMNS_PER_SCAN):
+        found.update(find(rows, columns[first : first + COLUMNS_PER_SCAN], probabilities))
+    return found
+
+
+def small_group_quantiles(cells: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """The ``quantiles`` of column ``number`` for each group that has a value. Every group must fit in a task."""
     values = cells.where("number is not null")
-    if largest <= max_group_rows(cells.sparkSession):
-        places = ", ".join(f"(value_count - 1) * {sql_double(probability)}" for probability in probabilities)
-        quantile = interpolation_sql("place", lambda rank: f"ordered[int({rank})]")
-        return (
-            values.groupBy(*keys)
-            .agg(F.expr("count(*) as value_count"), F.expr("sort_array(collect_list(number)) as ordered"))
-            .selectExpr(*keys, "value_count", f"transform(array({places}), place -> {quantile}) as quantiles")
-        )
-
-    slots = [*keys, "value_count", "slot", "place"]
-    counts = _bracket_counts(values.select(*keys, "number"), keys, probabilities, slots)
-    bracket_rows = max(largest * 3 * BRACKET_REACH, BRACKET_ACCURACY)
-    if bracket_rows <= max_group_rows(cells.sparkSession):
-        ranked = counts.withColumn("before", F.sum("count").over(earlier_rows(slots, "number")))
-    else:
-        numbered = number_long_series(counts, slots, ["number"])
-        ranked = accumulate_long_series(numbered, slots, {"before": (F.sum, F.col("count"))})
-
-    def value_at(rank: str) -> str:
-        found = f"max(if(coalesce(before, 0) <= {rank}, number, null))"
-        return f"if(abs({found}) < double('inf'), {found}, raise_error('A quantile left its bracket'))"
-
-    picked = ranked.groupBy(*slots).agg(F.expr(f"{interpolation_sql('place', value_at)} as value"))
-    return picked.groupBy(*keys, "value_count").agg(
-        F.expr("sort_array(collect_list(struct(slot, value))).value").alias("quantiles")
-    )
+    ordered = aggregate(values, keys, value_count="count(*)", by_rank="sort_array(collect_list(number))")
+    return _interpolated(ordered, keys, probabilities, rank_type="int")
 
 
-def _bracket_counts(
-    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], slots: Sequence[str]
+def large_group_quantiles(
+    cells: DataFrame, keys: Sequence[str], probabilities: Sequence[float], max_groups: int | None = None
 ) -> DataFrame:
-    """For each quantile, count every value inside its bracket, and the rest as minus or plus infinity."""
-    edges = [min(max(p + side * BRACKET_REACH, 0.0), 1.0) for p in probabilities for side in (-1, 1)]
-    sketches = values.groupBy(*keys).agg(
-        F.count("*").alias("value_count"), F.percentile_approx("number", edges, BRACKET_ACCURACY).alias("edges")
+    """The same for groups of any size and number. The buckets still to be examined are a table here."""
+    values = cells.where("number is not null").select(*keys, "number")
+    max_ranks = max_groups and max_groups * 2 * len(probabilities)
+    ranks = ", ".join(f"{side}({place})" for place in _places(probabilities) for side in ("floor", "ceil"))
+
+    def earlier(group: Sequence[str]) -> str:
+        return f"sum(count) over (partition by {', '.join(group)} order by low) - count"
+
+    buckets = (
+        _histogram(values, keys, _COARSE_BUCKET)
+        .selectExpr("*", f"{earlier(keys)} as before", f"sum(count) over (partition by {', '.join(keys)}) value_count")
+        .selectExpr("*", f"explode(array_distinct(array({ranks}))) as _rank")
     )
-    # In a short group one rank is more than the bracket's reach, so its bracket stays open.
-    brackets = sketches.select("*", F.posexplode(F.lit(list(probabilities))).alias("slot", "probability")).selectExpr(
-        *keys,
-        "value_count",
-        "slot",
-        "(value_count - 1) * probability as place",
-        f"if(value_count >= {BRACKET_ACCURACY}, edges[2 * slot], null) as low",
-        f"if(value_count >= {BRACKET_ACCURACY}, edges[2 * slot + 1], null) as high",
-    )
-    clamped = F.expr("case when number < low then double('-inf') when number > high then double('inf') else number end")
-    return Lookup.of(brackets, keys).join(values).groupBy(*slots, clamped.alias("number")).count()
+    value = "case when low = high or _rank = before then low when _rank = before + count - 1 then high end"
+    search, resolved = [*keys, "value_count", "_rank", "before"], []
+    while True:
+        holding = buckets.where("_rank >= before and _rank < before + count").selectExpr("*", f"{value} as value")
+        located = Lookup.of(holding, keys, max_ranks)
+        resolved.append(located.table.where("value is not null"))
+        unresolved = located.where("value is null")
+        if unresolved.table.isEmpty():
+            break
+        finer = _histogram(unresolved.join(values).where("number between low and high"), search, _FINE_BUCKET)
+        buckets = finer.selectExpr("* except (before)", f"before + {earlier(search)} as before")
 
+    ranked = reduce(DataFrame.unionByName, resolved)
+    by_rank = aggregate(ranked, [*keys, "value_count"], by_rank="map_from_entries(collect_list(struct(_rank, value)))")
+    return _interpolated(by_rank, keys, probabilities, rank_type="bigint")
 
-def column_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], row_count: int, exact: bool = True
-) -> dict[str, Quantiles]:
-    """The quantiles of the finite values of several columns. ``row_count`` may be an upper bound.
 
-    With ``exact=False`` one scan gives values within a ten-thousandth of the wanted ranks.
-    """
-    found = dict.fromkeys(columns, Quantiles(0, [None] * len(probabilities)))
-    if not columns:
-        return found
-    cells = rows.selectExpr(f"posexplode(array({', '.join(map(finite_sql, columns))})) as (column_no, number)")
-    if exact:
-        table = exact_quantiles(cells, ["column_no"], probabilities, row_count)
-    else:
-        estimates = F.percentile_approx("number", list(probabilities), ESTIMATE_ACCURACY)
-        table = cells.where("number is not null").groupBy("column_no").agg(F.count("*"), estimates)
-    found.update({columns[column_no]: Quantiles(count, quantiles) for column_no, count, quantiles in table.collect()})
-    return found
+def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    bucketed = values.selectExpr(*keys, "number", f"{bucket} as bucket")
+    return aggregate(bucketed, [*keys, "bucket"], count="count(*)", low="min(number)", high="max(number)")
+
+
+def _places(probabilities: Sequence[float]) -> list[str]:
+    return [f"(value_count - 1) * {sql_double(probability)}" for probability in probabilities]
+
+
+def _interpolated(groups: DataFrame, keys: Sequence[str], probabilities: Sequence[float], rank_type: str) -> DataFrame:
+    """Blend the values of ``by_rank`` on either side of each place, just as Spark's ``percentile`` does."""
+    below, above = (f"by_rank[{rank_type}({side}(at))]" for side in ("floor", "ceil"))
+    blend = f"if({below} = {above}, {below}, (ceil(at) - at) * {below} + (at - floor(at)) * {above})"
+    places = ", ".join(_places(probabilities))
+    return groups.selectExpr(*keys, f"transform(array({places}), at -> {blend}) as quantiles")
+
+
+def _estimated_columns(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, Quantiles]:
+    wanted = f"array({', '.join(map(sql_double, probabilities))})"
+    sketches = (
+        f"struct(count({value}), count(*) - count({value}), percentile_approx({value}, {wanted}, {ESTIMATE_ACCURACY}))"
+        for value in map(finite_sql, columns)
+    )
+    return {
+        name: Quantiles(value_count, missing_count, values or [None] * len(probabilities))
+        for name, (value_count, missing_count, values) in zip(columns, rows.selectExpr(*sketches).collect()[0])
+    }
+
+
+def _exact_columns(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, Quantiles]:
+    counts, located = {}, {}
+    cells = _stacked(rows, [finite_sql(name) for name in columns], "number")
+    for name, histogram in zip(columns, _fetch_histograms(cells, _COARSE_BUCKET, len(columns))):
+        present = histogram.drop_null()
+        value_count, row_count = (pc.sum(part["count"], min_count=0).as_py() for part in (present, histogram))
+        counts[name] = value_count, row_count - value_count
+        places = [(value_count - 1) * probability for probability in probabilities if value_count]
+        for rank in {side(place) for place in places for side in (math.floor, math.ceil)}:
+            located[name, rank] = _locate(present, name, 0, rank)
+
+    while searches := {key: bucket for key, bucket in located.items() if bucket.value_at(key[1]) is None}:
+        wide = sorted(set(searches.values()))
+        bounds = [f"{finite_sql(at.column)}, {at.size}L, {sql_double(at.low)}, {sql_double(at.high)}" for at in wide]
+        cells = _stacked(rows, bounds, "number, count, low, high").where("number >= low and number <= high")
+        histograms = dict(zip(wide, _fetch_histograms(cells, _FINE_BUCKET, len(wide))))
+        for (name, rank), bucket in searches.items():
+            located[name, rank] = _locate(histograms[bucket], name, bucket.before, rank)
+
+    def quantile(name: str, probability: float) -> float | None:
+        if not counts[name][0]:
+            return None
+        place = (counts[name][0] - 1) * probability
+        lower, upper = math.floor(place), math.ceil(place)
+        below, above = (located[name, rank].value_at(rank) for rank in (lower, upper))
+        return below if below == above else (upper - place) * below + (place - lower) * above
+
+    return {name: Quantiles(*counts[name], [quantile(name, share) for share in probabilities]) for name in columns}
+
+
+def _stacked(rows: DataFrame, cells: Sequence[str], fields: str) -> DataFrame:
+    numbered = ", ".join(f"{number}, {cell}" for number, cell in enumerate(cells))
+    return rows.selectExpr(f"stack({len(cells)}, {numbered}) as (histogram_no, {fields})")
+
+
+def _fetch_histograms(cells: DataFrame, bucket: str, count: int) -> list[pa.Table]:
+    buckets = _histogram(cells, ["histogram_no"], bucket).toArrow().sort_by("low")
+    return [buckets.filter(pc.equal(buckets["histogram_no"], number)) for number in range(count)]
+
+
+def _locate(histogram: pa.Table, column: str, before: int, rank: int) -> _Bucket:
+    """The bucket that holds ``rank``, in a histogram of values that have ``before`` smaller ones."""
+    ends = before + np.cumsum(histogram["count"].to_numpy())
+    place = int(np.searchsorted(ends, rank, side="right"))
+    size, low, high = (histogram[field][place].as_py() for field in ("count", "low", "high"))
+    return _Bucket(column, int(ends[place]) - size, size, low, high)

@@ -111,7 +111,9 @@ class UploadedFiles:
     def records(self, *file_columns: str) -> DataFrame:
         """The lines after each header, with their raw ``fields`` and the named columns of ``files``."""
         headers = self.files.select("upload_id", "header_line", *file_columns)
-        after_header = self.groups.join(on_all_cores(self.lines), headers).where("line_no > header_line")
+        # If no file is large, spreading by file also spares the later steps their shuffles.
+        lines = on_all_cores(self.lines) if self.groups.large else on_all_cores(self.lines, "upload_id")
+        after_header = self.groups.join(lines, headers).where("line_no > header_line")
         return after_header.selectExpr("*", f"{fields_sql('line_text')} as fields")
 
     def columns(self) -> DataFrame:

@@ -18,18 +18,20 @@ from ebbcast.sources.tables import read_readings, read_table, small_table
 def clean_packet_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn a raw capture into the numbered, all-numeric table that forecasting starts from.
 
-    It is saved as headed CSV in ``clean_packets``, and the report gives its size and summary statistics.
+    It is saved as headed CSV in ``clean_packets`` and the fitted state in ``cleaning``. The report gives the
+    table's size and summary statistics.
     """
     output = Output(spark, output_dir)
     packets = read_table(spark, data_dir, "packets")
     cleaning = PACKET_SERIES.fit_cleaning(packets)
     features = cleaning.feature_names
-    numbered, row_count = number_rows(cleaning.transform(packets, ["frame_no"]), ["frame_no"])
+    numbered, _ = number_rows(cleaning.transform(packets, ["frame_no"]), ["frame_no"])
     saved, statistics = side_by_side(
         spark,
         lambda: output.table("clean_packets").replace(numbered.select("pos", "frame_no", *features), "csv"),
-        lambda: summarize(numbered, features, row_count).collect(),
+        lambda: summarize(numbered, features).collect(),
     )
+    cleaning.save(spark, output.folder("cleaning"))
     output.reports.add({**cleaning.report(), "statistics": [row.asDict() for row in statistics]})
     return saved
 

@@ -42,10 +42,9 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_impute_median(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill missing numbers with estimated medians, save the table as ``filled``, and report the fills."""
     readings, columns = read_readings(spark, data_dir)
-    row_count = readings.count()
-    fills = fit_medians(readings, numeric_columns(readings, columns), row_count, exact=False)
+    fills = fit_medians(readings, numeric_columns(readings, columns), exact=False)
     Output(spark, output_dir).table("filled").replace(fill_missing(readings, fills))
-    report = [(fill.column, row_count - fill.filled_count, fill.filled_count, fill.value) for fill in fills]
+    report = [(fill.column, fill.value_count, fill.filled_count, fill.value) for fill in fills]
     return small_table(spark, report, "column_name string, value_count bigint, filled_count bigint, fill_value double")
 
 
@@ -57,14 +56,14 @@ def impute_mode(spark: SparkSession, data_dir: str, columns: Sequence[str] = TEX
 
 def iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the numeric data columns, then drop outliers one column after another."""
-    filled, numeric, row_count = _filled_numbers(spark, data_dir)
-    return drop_outliers(filled, fit_fences(filled, numeric, row_count))
+    filled, numeric = _filled_numbers(spark, data_dir)
+    return drop_outliers(filled, fit_fences(filled, numeric))
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fences of the outlier filter and how many rows each column removes."""
-    filled, numeric, row_count = _filled_numbers(spark, data_dir)
-    return report_outliers(filled, fit_fences(filled, numeric, row_count))
+    filled, numeric = _filled_numbers(spark, data_dir)
+    return report_outliers(filled, fit_fences(filled, numeric))
 
 
 def approx_iqr_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,7 +72,7 @@ def approx_iqr_filter(spark: SparkSession, data_dir: str, output_dir: str | None
     Nothing is filled here: a missing value passes its column's fence.
     """
     readings, columns = read_readings(spark, data_dir)
-    fences = fit_fences(readings, numeric_columns(readings, columns), readings.count(), exact=False)
+    fences = fit_fences(readings, numeric_columns(readings, columns), exact=False)
     Output(spark, output_dir).table("survivors").replace(drop_outliers(readings, fences))
     return report_outliers(readings, fences).select("step_no", "column_name", "rows_before", "q1", "q3", "removed")
 
@@ -115,7 +114,6 @@ def _numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     return readings.select("reading_id", *map(quoted, numeric)), numeric
 
 
-def _filled_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], int]:
+def _filled_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     numbers, numeric = _numbers(spark, data_dir)
-    row_count = numbers.count()
-    return fill_missing(numbers, fit_medians(numbers, numeric, row_count)), numeric, row_count
+    return fill_missing(numbers, fit_medians(numbers, numeric)), numeric

@@ -113,7 +113,7 @@ def window_mean_backtest(spark: SparkSession, data_dir: str, windowing: Windowin
     """Score the mean of the preceding events as a forecast of the next value: a yardstick for real models."""
     events = read_table(spark, data_dir, "events")
     values = events.select("ts", "event_id", finite("value").alias("actual")).dropna(subset=["ts", "actual"])
-    typical = drop_outliers(values, fit_fences(values, ["actual"], events.count()))
+    typical = drop_outliers(values, fit_fences(values, ["actual"]))
     numbered, length = number_rows(typical, ["ts", "event_id", "actual"])
     ranges, _ = fit_ranges(typical, ["actual"])
     scaled = scale_columns(numbered.select("pos", "actual"), ranges)

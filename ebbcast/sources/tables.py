@@ -60,7 +60,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan with too few splits before costly per-row work. A large input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows
