@@ -88,6 +88,22 @@ def status_columns(rows: DataFrame, among: Sequence[str] | None = None) -> list[
     return [name for name in (rows.columns if among is None else among) if has_word(name, STATUS_WORDS)]
 
 
+ROLES = {
+    "numeric": numeric_columns,
+    "text": text_columns,
+    "categorical": categorical_columns,
+    "time": time_columns,
+    "traffic": traffic_columns,
+    "status": status_columns,
+}
+
+
+def columns_with_roles(rows: DataFrame, roles: Iterable[str], among: Sequence[str] | None = None) -> list[str]:
+    """The columns that have any of the named ``ROLES``, in table order."""
+    chosen = {name for role in roles for name in ROLES[role](rows, among)}
+    return [name for name in rows.columns if name in chosen]
+
+
 def text_sql(rows: DataFrame, name: str) -> str:
     """SQL for a text column's values as strings. Timestamps are spelt to the second."""
     text = f"string({quoted(name)})"

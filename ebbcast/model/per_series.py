@@ -20,13 +20,17 @@ from ebbcast.model.learner import BlockWindows, Learner
 from ebbcast.model.network import Network
 from ebbcast.model.scoring import unpack_forecasts
 from ebbcast.model.settings import TrainingSettings
-from ebbcast.operators.windows import BLOCK_ROWS, Windowing, overlapping_blocks
+from ebbcast.operators.windows import BLOCK_ROWS, Windowing, deal, overlapping_blocks
 from ebbcast.sources.scratch import stage
 
 # Shards of a long series are averaged this often. Each cycle is one pass, at half the rate of the one before.
 AVERAGING_CYCLES = 3
 
-MAX_TASK_ROWS = 100_000
+# Training costs far more per row than a window function, so a task takes fewer rows here.
+MAX_TASK_ROWS = 50_000
+
+# Batches grow up to this size where a pass would otherwise take more steps than it needs.
+MAX_BATCH, ENOUGH_STEPS = 256, 100
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class SeriesSet:
     def of(cls, rows: DataFrame, keys: Sequence[str], windowing: Windowing = Windowing()) -> SeriesSet:
         """``rows`` has ``pos``, ``series_rows``, the vector ``features`` and its index ``target_no``."""
         spark = rows.sparkSession
-        shard_rows = max(max_group_rows(spark), 2 * max(BLOCK_ROWS, windowing.look_back))
+        shard_rows = max(min(max_group_rows(spark), MAX_TASK_ROWS), 2 * max(BLOCK_ROWS, windowing.look_back))
         sized = {"feature_count": F.size("features"), "shards": F.expr(f"ceil(series_rows / {shard_rows})")}
         staged = stage(windowing.with_split_starts(rows).withColumns(sized))
         row_count, most_shards = staged.agg(F.count("*"), F.max("shards")).first()
@@ -82,7 +86,7 @@ class SeriesSet:
         blocks = self._blocks(self.rows.where(f"pos >= test_start - {look_back}"), carry=carry)
         paired = self._with_model(blocks, models.select(*self.keys, "shards", "widths", "weights"))
         predicted = forecast_blocks("values", "feature_count", "widths", F.col("weights").cast("array<double>"))
-        scored = paired.repartition(self.tasks, *self.keys, "block").withColumn("predicted", predicted)
+        scored = deal(paired, self.keys, "block", self.tasks).withColumn("predicted", predicted)
         return unpack_forecasts(scored, self.keys, look_back, carry, ["predicted"])
 
     @property
@@ -122,7 +126,7 @@ class SeriesSet:
             return model.append_column("weights", pa.array([network.weights], pa.list_(pa.float32())))
 
         schema = blocks.selectExpr(*model_keys, "0L as window_count", "weights").schema.toNullable()
-        shards = blocks.repartition(self.tasks, *self.keys, "shard").groupBy(*self.keys, "shard")
+        shards = deal(blocks, self.keys, "shard", self.tasks).groupBy("_task", *self.keys, "shard")
         return shards.applyInArrow(train_shard, schema)
 
 
@@ -137,6 +141,7 @@ def _fit_shard(shard: pa.Table, look_back: int, settings: TrainingSettings, cycl
     if not len(training):
         return best, 0
 
+    settings = replace(settings, batch_size=max(settings.batch_size, min(len(training) // ENOUGH_STEPS, MAX_BATCH)))
     learner, progress = Learner(best), settings.schedule.start()
     while settings.schedule.goes_on(progress, settings.epoch_limit(len(training), tuning=False)):
         seed = [cycle, shard_no, progress.epoch_no]

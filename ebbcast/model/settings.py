@@ -5,9 +5,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-# A step budget never cuts a training from fresh weights below this many epochs.
-MIN_FRESH_EPOCHS = 3
-
 
 @dataclass(frozen=True)
 class Progress:
@@ -61,7 +58,8 @@ class Schedule:
 class TrainingSettings:
     """The defaults are the full network and schedule.
 
-    ``step_budget`` lowers the epoch limit to the whole epochs in which each shard makes that many updates.
+    ``step_budget`` lowers the epoch limit to the whole epochs in which each shard makes that many updates,
+    though not below ``min_epochs``.
     ``shards`` fixes how many tasks share an epoch, and so makes the weights independent of cluster size.
     """
 
@@ -73,6 +71,7 @@ class TrainingSettings:
     seed: int = 42
     schedule: Schedule = Schedule()
     step_budget: int | None = None
+    min_epochs: int = 1
     shards: int | None = None
 
     def epoch_limit(self, shard_windows: float, tuning: bool) -> int:
@@ -80,7 +79,7 @@ class TrainingSettings:
         if self.step_budget is None:
             return limit
         needed = math.ceil(self.step_budget / math.ceil(shard_windows / self.batch_size))
-        return min(limit, needed if tuning else max(needed, MIN_FRESH_EPOCHS))
+        return min(limit, max(needed, self.min_epochs))
 
 
 FULL = TrainingSettings()

@@ -22,7 +22,7 @@ from ebbcast.operators.encoding import LabelDictionary, expand_times
 from ebbcast.operators.imputation import Fill, fill_missing, fit_medians
 from ebbcast.operators.outliers import Fence, drop_outliers, fit_fences, outlier_column
 from ebbcast.operators.profiling import text_cells, text_counts, text_profile
-from ebbcast.operators.pruning import PruningRules, judge_columns
+from ebbcast.operators.pruning import PruningRules, Verdict, judge_columns
 from ebbcast.operators.scaling import Range, fit_ranges
 from ebbcast.sources.files import Journal
 from ebbcast.sources.saved_table import SavedTable
@@ -32,13 +32,6 @@ INLINE_LABELS = 256
 INLINE_LABEL_BYTES = 64 << 10
 
 
-@dataclass(frozen=True)
-class Verdict:
-    column: str
-    kept: bool
-    reason: str
-
-
 @dataclass(frozen=True)
 class Cleaning:
     """The fitted state of all six stages."""
@@ -76,7 +69,7 @@ class Cleaning:
         verdicts = [judged.get(name, Verdict(name, False, "unsupported_type")) for name in columns]
         kept = [verdict.column for verdict in verdicts if verdict.kept]
         fills = number_fills + text_fills
-        survivors = drop_outliers(fill_missing(rows, fills), fences)
+        survivors = fill_missing(drop_outliers(rows, fences), fills)
 
         times = time_columns(rows, kept)
         labelled = [fill.column for fill in text_fills if fill.column not in times]
@@ -112,7 +105,7 @@ class Cleaning:
 
     def transform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns unchanged and the clean features, for every row that is no outlier."""
-        return self._features(drop_outliers(self._filled(rows, keep), self.fences), keep)
+        return self._features(self._filled(drop_outliers(rows, self.fences), keep), keep)
 
     def transform_all(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Like ``transform``, but outliers stay, with the first fence they fail in ``outlier_column``."""
@@ -189,20 +182,18 @@ def _fit_numbers(
     rows: DataFrame, columns: Sequence[str], rules: PruningRules, fence_factor: float, exact: bool
 ) -> tuple[list[Verdict], list[Fill], list[Fence]]:
     """Verdicts on the numeric columns, and the fills and fences of those that stay."""
-    verdicts, _ = _judge(rows, columns, rules, is_numeric=True)
+    verdicts, _ = judge_columns(rows, columns, rules)
     kept = [verdict.column for verdict in verdicts if verdict.kept]
     fills = fit_medians(rows, kept, exact)
-    filled = fill_missing(rows.selectExpr(*map(quoted, kept)), fills)
-    return verdicts, fills, fit_fences(filled, kept, fence_factor, exact)
+    return verdicts, fills, fit_fences(rows, kept, fills, fence_factor, exact)
 
 
 def _fit_text(
     rows: DataFrame, columns: Sequence[str], rules: PruningRules
 ) -> tuple[list[Verdict], list[Fill], set[str]]:
     """Verdicts on the text columns, the fills of those that stay, and which of them have few labels."""
-    verdicts, profiles = _judge(rows, columns, rules, is_numeric=False)
+    verdicts, found = judge_columns(rows, columns, rules)
     kept = [verdict.column for verdict in verdicts if verdict.kept]
-    found = {profile.column_name: profile for profile in profiles}
     if unseen := [name for name in kept if name not in found]:
         needed = ("column_name", "commonest", "row_count", "null_count", "distinct_count", "label_bytes")
         profiles = text_profile(text_cells(rows, unseen), ["column_name"]).selectExpr(*needed).collect()
@@ -215,17 +206,6 @@ def _fit_text(
     return verdicts, [Fill.of_text(name, found.get(name)) for name in kept], set(kept) - many
 
 
-def _judge(
-    rows: DataFrame, columns: Sequence[str], rules: PruningRules, is_numeric: bool
-) -> tuple[list[Verdict], list[Row]]:
-    """A verdict on each column, and the profiles of those whose content had to be tested."""
-    reasons = {name: rules.reason_by_name(name, is_numeric) for name in columns}
-    doubtful = [name for name, reason in reasons.items() if reason is None]
-    profiles = judge_columns(rows, doubtful, rules).collect() if doubtful else []
-    tested = {row.column_name: Verdict(row.column_name, row.kept, row.reason) for row in profiles}
-    return [tested.get(name) or Verdict(name, True, reasons[name]) for name in columns], profiles
-
-
 def _fit_labels_and_times(
     survivors: DataFrame, labelled: Sequence[str], times: Sequence[str]
 ) -> tuple[dict[str, list[str]], dict[str, list[Range]]]:

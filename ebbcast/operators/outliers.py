@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbcast.functions.numbers import FENCE_FACTOR, OUTER_QUARTILES, fences
 from ebbcast.functions.sql import quoted, sql_double, sql_string
+from ebbcast.operators.imputation import Fill, fill_missing
 from ebbcast.operators.quantiles import column_quantiles
 from ebbcast.sources.tables import small_table
 
@@ -20,38 +21,53 @@ REPORT_SCHEMA = """
 
 @dataclass(frozen=True)
 class Fence:
-    """A column's quartiles and limits. It has no limits if the quartiles are equal or there is no value."""
+    """A column's quartiles and limits. It has no limits if the quartiles are equal or there is no value.
+
+    A missing value shares the fate of the value that fills it, so rows can be judged before they are filled.
+    """
 
     column: str
     q1: float | None
     q3: float | None
     lower: float | None = None
     upper: float | None = None
+    rejects_missing: bool = False
 
     @property
     def rejects_sql(self) -> str:
-        """SQL that is true for a value strictly outside the limits, and false for any other or missing one."""
+        """SQL for whether the row is an outlier; it is never null. A value on a limit passes."""
         if self.lower is None:
             return "false"
         value = f"double({quoted(self.column)})"
         outside = f"{value} < {sql_double(self.lower)} or {value} > {sql_double(self.upper)}"
+        if self.rejects_missing:
+            return f"coalesce({outside}, true)"
         return f"if({outside}, abs({value}) < double('inf'), false)"
 
 
 def fit_fences(
-    rows: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR, exact: bool = True
+    rows: DataFrame,
+    columns: Sequence[str],
+    fills: Sequence[Fill] = (),
+    factor: float = FENCE_FACTOR,
+    exact: bool = True,
 ) -> list[Fence]:
     """Fit each column's fence on the rows that the earlier fences let through.
 
-    The steps depend on each other, so there is one aggregation per column. Fences enter the next step as
-    constants, which keeps every plan flat and reading only the columns seen so far.
+    Missing values count as their column's fill; without one they are ignored and pass. The steps depend on
+    each other, so there is one aggregation per column. Fences enter the next step as constants, which keeps
+    every plan flat and reading only the columns seen so far.
     """
     fitted = []
     for name in columns:
-        q1, q3 = column_quantiles(rows, [name], OUTER_QUARTILES, exact)[name].values
-        fence = Fence(name, q1, q3) if q1 == q3 else Fence(name, q1, q3, *fences(q1, q3, factor))
-        fitted.append(fence)
-        rows = drop_outliers(rows, [fence])
+        own = [fill for fill in fills if fill.column == name]
+        values = fill_missing(drop_outliers(rows, fitted).selectExpr(quoted(name)), own)
+        q1, q3 = column_quantiles(values, [name], OUTER_QUARTILES, exact)[name].values
+        if q1 == q3:
+            fitted.append(Fence(name, q1, q3))
+        else:
+            lower, upper = fences(q1, q3, factor)
+            fitted.append(Fence(name, q1, q3, lower, upper, any(not lower <= fill.value <= upper for fill in own)))
     return fitted
 
 

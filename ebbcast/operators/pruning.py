@@ -5,23 +5,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from ebbcast.functions.roles import (
     STATUS_WORDS,
     TARGET_WORDS,
-    TEMPORAL_TYPES,
     TIME_WORDS,
-    columns_of_type,
     has_word,
     has_word_sql,
+    numeric_columns,
+    text_columns,
+    time_columns,
 )
 from ebbcast.functions.sql import sql_double, sql_strings
-from ebbcast.operators.profiling import ID_LIKE_RATIO, profile_columns
+from ebbcast.operators.profiling import ID_LIKE_RATIO, cell_profile, number_cells, text_cells
 
 REASONS_TO_KEEP = ("requested", "time_name", "traffic_name", "status_name", "default")
 
 
+@dataclass(frozen=True)
+class Verdict:
+    column: str
+    kind: str
+    kept: bool
+    reason: str
+
+
 @dataclass(frozen=True)
 class PruningRules:
     """A telling name keeps a column whatever it holds. Other columns must pass every test of content."""
@@ -41,23 +50,25 @@ class PruningRules:
         """The same rules with further columns exempt."""
         return replace(self, keep=(*self.keep, *(name for name in names if name is not None)))
 
-    def reason_by_name(self, name: str, is_numeric: bool) -> str | None:
+    def reason_by_name(self, name: str, kind: str, is_time: bool) -> str | None:
         """The reason to keep a column unseen, which spares testing its content."""
-        if name in self.keep:
-            return "requested"
-        traffic_words = self.traffic_words if is_numeric else ()
-        named = {"time_name": TIME_WORDS, "traffic_name": traffic_words, "status_name": self.status_words}
-        return next((reason for reason, words in named.items() if has_word(name, words)), None)
+        applies = {
+            "requested": name in self.keep,
+            "time_name": is_time or has_word(name, TIME_WORDS),
+            "traffic_name": kind == "numeric" and has_word(name, self.traffic_words),
+            "status_name": has_word(name, self.status_words),
+        }
+        return next(filter(applies.get, applies), None)
 
-    def judge(self, profile: DataFrame, temporal: Sequence[str] = ()) -> DataFrame:
-        """Add ``kept`` and the first ``reason`` that applies. ``temporal`` names date and timestamp columns."""
+    def judge(self, profile: DataFrame) -> DataFrame:
+        """Add ``kept`` and the first ``reason`` that applies to a table of column profiles."""
 
         def named(words: Sequence[str]) -> str:
             return has_word_sql("column_name", words)
 
         reason = f"""case
             when array_contains({sql_strings(self.keep)}, column_name) then 'requested'
-            when {named(TIME_WORDS)} or array_contains({sql_strings(temporal)}, column_name) then 'time_name'
+            when {named(TIME_WORDS)} then 'time_name'
             when column_kind = 'numeric' and {named(self.traffic_words)} then 'traffic_name'
             when {named(self.status_words)} then 'status_name'
             when distinct_count <= 1 then 'constant'
@@ -72,6 +83,23 @@ class PruningRules:
         return judged.selectExpr("*", f"array_contains({sql_strings(REASONS_TO_KEEP)}, reason) as kept")
 
 
-def judge_columns(rows: DataFrame, columns: Sequence[str], rules: PruningRules = PruningRules()) -> DataFrame:
-    """The profile of each numeric or text column, with ``kept`` and its ``reason``."""
-    return rules.judge(profile_columns(rows, columns), columns_of_type(rows, TEMPORAL_TYPES, columns))
+def judge_columns(
+    rows: DataFrame, columns: Sequence[str], rules: PruningRules = PruningRules()
+) -> tuple[list[Verdict], dict[str, Row]]:
+    """A verdict on each column of one table, and the profiles of those whose content had to be tested."""
+    kinds = {name: "numeric" for name in numeric_columns(rows, columns)}
+    kinds.update({name: "text" for name in text_columns(rows, columns)})
+    times = time_columns(rows, columns)
+    reasons = {name: rules.reason_by_name(name, kind, name in times) for name, kind in kinds.items()}
+    profiles = {}
+    if doubtful := [name for name, reason in reasons.items() if reason is None]:
+        cells = number_cells(rows, numeric_columns(rows, doubtful)), text_cells(rows, text_columns(rows, doubtful))
+        profiles = {row.column_name: row for row in rules.judge(cell_profile(*cells, ["column_name"])).collect()}
+        reasons.update({name: profile.reason for name, profile in profiles.items()})
+
+    def verdict(name: str) -> Verdict:
+        # The columns of a table without rows have no profile.
+        reason = reasons.get(name, "unsupported_type") or "constant"
+        return Verdict(name, kinds.get(name, "other"), reason in REASONS_TO_KEEP, reason)
+
+    return [verdict(name) for name in columns], profiles

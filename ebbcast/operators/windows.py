@@ -107,6 +107,15 @@ def short_series(rows: DataFrame, keys: Sequence[str], min_rows: int, counted: s
     return rows.groupBy(*keys).agg(F.count(counted).alias("row_count")).where(f"row_count < {min_rows}")
 
 
+def deal(rows: DataFrame, keys: Sequence[str], piece: str, tasks: int) -> DataFrame:
+    """Partition by a new column ``_task``, giving the numbered pieces of each series to the tasks in turn.
+
+    Hashing a few dozen costly pieces would leave some tasks with twice the work of others.
+    """
+    first_task = f"pmod(xxhash64({', '.join(keys)}), {tasks})" if keys else "0"
+    return rows.withColumn("_task", F.expr(f"int(({first_task} + {piece}) % {tasks})")).repartitionById(tasks, "_task")
+
+
 def overlapping_blocks(rows: DataFrame, keys: Sequence[str], look_back: int, tasks: int) -> DataFrame:
     """Pack rows with consecutive ``pos`` into arrays of ``steps``, dealt evenly to ``tasks`` partitions.
 
@@ -115,11 +124,9 @@ def overlapping_blocks(rows: DataFrame, keys: Sequence[str], look_back: int, tas
     """
     size = max(BLOCK_ROWS, look_back)
     step = F.struct("pos", *(quoted(name) for name in rows.columns if name not in (*keys, "pos")))
-    first_task = F.pmod(F.xxhash64(*keys), F.lit(tasks)) if keys else F.lit(0)
+    copies = rows.selectExpr("*", f"explode(sequence(pos div {size}, (pos + {look_back}) div {size})) as block")
     return (
-        rows.withColumn("block", F.expr(f"explode(sequence(pos div {size}, (pos + {look_back}) div {size}))"))
-        .withColumn("_task", ((first_task + F.col("block")) % tasks).cast("int"))
-        .repartitionById(tasks, "_task")
+        deal(copies, keys, "block", tasks)
         .groupBy("_task", *keys, "block")
         .agg(F.sort_array(F.collect_list(step)).alias("steps"), F.count("*").alias("_step_count"))
         .where(f"_step_count > {look_back}")

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbcast.functions.roles import numeric_columns
+from ebbcast.functions.roles import columns_with_roles, numeric_columns
 from ebbcast.functions.sql import quoted
 from ebbcast.operators.encoding import LabelDictionary, expand_times
 from ebbcast.operators.imputation import fill_missing, fit_medians, fit_modes
 from ebbcast.operators.outliers import drop_outliers, fit_fences, report_outliers
-from ebbcast.operators.pruning import PruningRules, judge_columns
+from ebbcast.operators.pruning import PruningRules, Verdict, judge_columns
 from ebbcast.operators.scaling import fit_ranges, scale_columns
 from ebbcast.sources.saved_table import Output
 from ebbcast.sources.tables import READING_KEYS, read_readings, read_table, small_table
@@ -20,23 +20,36 @@ from ebbcast.sources.tables import READING_KEYS, read_readings, read_table, smal
 TEXT_TO_FILL = ("reading_time", "connection_status", "device_type", "service", "peer_zone", "remark")
 TEXT_TO_ENCODE = ("connection_status", "device_type", "peer_zone", "remark")
 
+VERDICT_SCHEMA = "column_name string, column_kind string, kept boolean, reason string"
+
+
+def select_by_role(spark: SparkSession, data_dir: str, roles: Sequence[str] = ("time", "traffic")) -> DataFrame:
+    """Keep the data columns that have one of the roles, judged by type and name alone.
+
+    The roles are 'numeric', 'text', 'categorical', 'time', 'traffic' and 'status'.
+    """
+    readings, columns = read_readings(spark, data_dir)
+    return readings.select(*READING_KEYS, *map(quoted, columns_with_roles(readings, roles, columns)))
+
+
+def prune_columns(spark: SparkSession, data_dir: str, rules: PruningRules = PruningRules()) -> DataFrame:
+    """Drop the data columns that cannot help a forecast, and keep the others in their order."""
+    return _prune(spark, data_dir, rules)[0]
+
 
 def column_verdicts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: PruningRules = PruningRules()
 ) -> DataFrame:
     """Decide which data columns to keep and why, and save the readings without the others as ``pruned``."""
-    readings, columns = read_readings(spark, data_dir)
-    judged = judge_columns(readings, columns, rules).select("column_name", "column_kind", "kept", "reason")
-    verdicts = judged.collect()
-    kept = {*READING_KEYS, *(verdict.column_name for verdict in verdicts if verdict.kept)}
-    pruned = readings.select(*(quoted(name) for name in readings.columns if name in kept))
+    pruned, verdicts = _prune(spark, data_dir, rules)
     Output(spark, output_dir).table("pruned").replace(pruned)
-    return small_table(spark, verdicts, judged.schema)
+    return small_table(spark, map(astuple, verdicts), VERDICT_SCHEMA)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the missing values of every numeric data column with its exact median."""
-    return _filled_numbers(spark, data_dir)[0]
+    numbers, numeric = _numbers(spark, data_dir)
+    return fill_missing(numbers, fit_medians(numbers, numeric))
 
 
 def approx_impute_median(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,14 +69,15 @@ def impute_mode(spark: SparkSession, data_dir: str, columns: Sequence[str] = TEX
 
 def iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the numeric data columns, then drop outliers one column after another."""
-    filled, numeric = _filled_numbers(spark, data_dir)
-    return drop_outliers(filled, fit_fences(filled, numeric))
+    numbers, numeric = _numbers(spark, data_dir)
+    fills = fit_medians(numbers, numeric)
+    return fill_missing(drop_outliers(numbers, fit_fences(numbers, numeric, fills)), fills)
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fences of the outlier filter and how many rows each column removes."""
-    filled, numeric = _filled_numbers(spark, data_dir)
-    return report_outliers(filled, fit_fences(filled, numeric))
+    numbers, numeric = _numbers(spark, data_dir)
+    return report_outliers(numbers, fit_fences(numbers, numeric, fit_medians(numbers, numeric)))
 
 
 def approx_iqr_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,12 +122,13 @@ def minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return scale_columns(numbers, ranges)
 
 
+def _prune(spark: SparkSession, data_dir: str, rules: PruningRules) -> tuple[DataFrame, list[Verdict]]:
+    readings, columns = read_readings(spark, data_dir)
+    verdicts, _ = judge_columns(readings, columns, rules)
+    return readings.drop(*(verdict.column for verdict in verdicts if not verdict.kept)), verdicts
+
+
 def _numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     readings, columns = read_readings(spark, data_dir)
     numeric = numeric_columns(readings, columns)
     return readings.select("reading_id", *map(quoted, numeric)), numeric
-
-
-def _filled_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    numbers, numeric = _numbers(spark, data_dir)
-    return fill_missing(numbers, fit_medians(numbers, numeric)), numeric

@@ -20,6 +20,11 @@ _STEPS = " union all ".join(
     for step in range(1, len(READING_NUMBERS) + 1)
 )
 
+SELECT_BY_ROLE = """
+select reading_id, link_id, arrived_at, reading_time, renewal_date, website_visits, bytes_sent, bytes_received,
+    bandwidth_usage, latency_ms, packet_loss
+from link_readings"""
+
 COLUMN_VERDICTS = f"with {READINGS}, {VERDICTS} select column_name, column_kind, kept, reason from verdicts"
 
 IMPUTE_MEDIAN = f"""

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Parsing and hashing cost much per byte, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM does not compile longer methods, so the stages of a very wide table are better left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Iterative jobs and micro-batches run the same plans again and again. These two let them reuse
     # compiled code and Python workers.
     "spark.sql.codegen.cache.maxEntries": "2000",

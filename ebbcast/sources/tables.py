@@ -61,6 +61,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan with too few splits before costly per-row work. A large input is left as it is."""
+    """Even out a scan of at most one split per core before costly per-row work. A larger one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() <= cores else rows

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ebbcast.concurrency import side_by_side
 from ebbcast.operators.cleaning import Cleaning
-from ebbcast.operators.imputation import fill_missing
 from ebbcast.operators.outliers import outlier_column
 from ebbcast.streaming.job import StreamJob
 
@@ -35,7 +34,7 @@ class PacketIngest(StreamJob):
 class PacketCleaning(StreamJob):
     """Applies the cleaning saved in ``cleaning_dir``, appending to the tables ``clean`` and ``outliers``.
 
-    Outliers are saved in their own units, with the column whose fence they fail.
+    Outliers are saved as they arrived, with the column whose fence they fail.
     """
 
     source = "packets"
@@ -46,11 +45,8 @@ class PacketCleaning(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clean = self.cleaning.transform(batch, ["frame_no"])
-        outliers = (
-            fill_missing(batch, self.cleaning.fills)
-            .withColumn("outlier_column", outlier_column(self.cleaning.fences))
-            .dropna(subset="outlier_column")
-        )
+        marked = batch.withColumn("outlier_column", outlier_column(self.cleaning.fences))
+        outliers = marked.dropna(subset="outlier_column")
         side_by_side(
             batch.sparkSession,
             lambda: self.output.table("clean").append(clean, batch_id),

@@ -5,8 +5,9 @@ from ebbcast.functions import roles
 from ebbcast.operators.cleaning import INLINE_LABELS, Cleaning
 from ebbcast.operators.encoding import LabelDictionary, expand_times
 from ebbcast.operators.grouped_cleaning import clean_groups
-from ebbcast.operators.imputation import fill_missing, fit_medians, fit_modes
+from ebbcast.operators.imputation import Fill, fill_missing, fit_medians, fit_modes
 from ebbcast.operators.outliers import drop_outliers, fit_fences, report_outliers
+from ebbcast.operators.profiling import profile_columns
 from ebbcast.operators.pruning import PruningRules, judge_columns
 from ebbcast.operators.scaling import fit_ranges, scale_columns
 from ebbcast.sources.tables import small_table
@@ -52,13 +53,15 @@ def values(rows, name):
 
 def test_every_pruning_rule(dirty, fitted):
     reasons = {name: reason for name, (_, reason) in DIRTY_COLUMNS.items()}
-    assert dict(judge_columns(dirty, list(reasons)).select("column_name", "reason").collect()) == reasons
+    # A table of profiles knows no types, so it cannot tell that a column without a time name holds dates.
+    in_sql = PruningRules().judge(profile_columns(dirty, list(reasons))).select("column_name", "reason")
+    assert dict(in_sql.collect()) == {**reasons, "seen": "id_like"}
     assert {verdict.column: verdict.reason for verdict in fitted.verdicts} == {**reasons, "nested": "unsupported_type"}
 
 
 def test_thresholds_and_exemptions_are_settings(dirty):
-    judged = judge_columns(dirty, ["seq_a", "site"], PruningRules(keep=["site"], min_std_over_range=0.5))
-    assert dict(judged.select("column_name", "reason").collect()) == {"seq_a": "low_variation", "site": "requested"}
+    verdicts, _ = judge_columns(dirty, ["seq_a", "site"], PruningRules(keep=["site"], min_std_over_range=0.5))
+    assert [verdict.reason for verdict in verdicts] == ["low_variation", "requested"]
 
 
 def test_columns_are_picked_by_role(dirty):
@@ -148,6 +151,11 @@ def test_values_on_a_fence_and_missing_ones_pass(spark):
     assert values(drop_outliers(rows, fit_fences(rows, ["x"])), "id") == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_a_missing_value_is_an_outlier_if_its_fill_is(spark):
+    rows = small_table(spark, enumerate([1.0, 2.0, 3.0, 4.0] * 3 + [None, NAN, -INF]), "id int, x double")
+    assert values(drop_outliers(rows, fit_fences(rows, ["x"], [Fill("x", 50.0, 12, 3)])), "id") == list(range(12))
+
+
 def test_scaling_keeps_nulls_and_turns_a_constant_into_0(spark):
     rows = small_table(spark, [(10.0, 3), (20.0, 3), (30.0, None), (INF, 3)], "x double, same int")
     scaled = scale_columns(rows, fit_ranges(rows, ["x", "same"])[0])

@@ -4,8 +4,8 @@ from importlib import import_module
 
 import pytest
 
-from ebbcast.plans import uploads, uploads_sql
-from tests.comparing import assert_matches_sql
+from ebbcast.plans import stages, stages_sql, uploads, uploads_sql
+from tests.comparing import assert_matches_sql, run_sql
 
 FAMILIES = ("profiling", "stages", "cleaning", "targets", "windows", "uploads", "scoring", "evaluation")
 
@@ -27,6 +27,12 @@ def test_job(spark, tables, job, statement, capsys):
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InArrow") if step in plan]
 
 
+def test_pruning_keeps_every_row_and_the_order_of_the_columns(spark, tables):
+    verdicts = run_sql(stages_sql.COLUMN_VERDICTS, tables).to_pylist()
+    dropped = ", ".join(verdict["column_name"] for verdict in verdicts if not verdict["kept"])
+    assert_matches_sql(stages.prune_columns(spark, tables), f"select * exclude ({dropped}) from link_readings", tables)
+
+
 def test_equal_digests_mean_equal_content(spark, tables):
     digests = uploads.dataset_fingerprint(spark, tables)
     assert_matches_sql(digests.drop("digest"), uploads_sql.FIRST_EQUAL_UPLOADS, tables)

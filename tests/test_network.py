@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -47,4 +49,5 @@ def test_the_gradient_matches_finite_differences(network, steps, dropout):
 
 def test_a_step_budget_lowers_the_epoch_limit_only_for_long_epochs():
     assert (FULL.epoch_limit(10**6, tuning=False), FULL.epoch_limit(10**6, tuning=True)) == (100, 20)
-    assert [COMPACT.epoch_limit(windows, tuning=False) for windows in (10, 1280, 10**6)] == [100, 20, 3]
+    assert [COMPACT.epoch_limit(windows, tuning=False) for windows in (10, 1280, 10**6)] == [100, 20, 1]
+    assert replace(COMPACT, min_epochs=3).epoch_limit(10**6, tuning=False) == 3

@@ -59,6 +59,16 @@ def test_adding_in_a_tree_gives_the_same_average(splits, trained, monkeypatch):
     assert train(*splits[:2], replace(SETTINGS, max_epochs=1)).history[0] == pytest.approx(trained.history[0])
 
 
+def test_a_long_epoch_is_averaged_in_legs_that_cover_each_window_once(splits, monkeypatch):
+    monkeypatch.setattr(training, "MAX_LEG_STEPS", 1)
+    settings = replace(TINY, shards=1, max_epochs=1, dropout=0.0, schedule=Schedule(learning_rate=0.0))
+    with Training(splits[0], splits[0], settings) as run:
+        (epoch,) = run.epochs()
+        assert run._training.legs == 3
+    # Weights that never move meet the same errors in training as in validation on the same windows.
+    assert (epoch.loss, epoch.mae) == pytest.approx((epoch.val_loss, epoch.val_mae))
+
+
 def test_a_resumed_training_ends_where_an_unbroken_one_does(spark, splits, trained, tmp_path):
     with Training(*splits[:2], SETTINGS, checkpoints=ModelStore(spark, tmp_path)) as stopped:
         first = list(islice(stopped.epochs(), 1))
