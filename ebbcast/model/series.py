@@ -118,12 +118,15 @@ class SeriesSpec:
     def prepare(self, rows: DataFrame, keep: Sequence[str] = (), cleaning: Cleaning | None = None) -> Series:
         """Clean ``rows``, choose the target, number the survivors and split them. A short series is an error."""
         cleaning = cleaning or self.fit_cleaning(rows)
-        clean = cleaning.transform(rows, [self.order, *keep])
-        choice = TargetChoice(self.target, []) if self.target else choose_target(clean, cleaning.target_candidates)
+        if self.target:
+            choice = TargetChoice(self.target, ranking=[])
+        else:
+            choice = choose_target(cleaning.transform(rows), cleaning.target_candidates)
         signature = Signature(tuple(cleaning.feature_names), choice.target, self.windowing.look_back)
 
         # Flat columns are cheaper to sort and stage than arrays, and neutral names cannot clash with pos.
         slots = [f"_feature_{number}" for number in range(len(signature.features))]
-        numbered, length = number_rows(clean.toDF(self.order, *keep, *slots), [quoted(self.order)])
+        clean = cleaning.transform(rows, [self.order, *keep]).toDF(self.order, *keep, *slots)
+        numbered, length = number_rows(clean, [quoted(self.order)])
         vectors = numbered.withColumns({"features": feature_vector(slots), "actual": F.col(slots[signature.target_no])})
         return Series(vectors.drop(*slots), signature, self.windowing.split(length), cleaning, choice)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ebbcast.concurrency import side_by_side
 from ebbcast.functions.numbers import FENCE_FACTOR
@@ -66,7 +66,7 @@ class Cleaning:
             lambda: _fit_text(rows, text_columns(rows, columns), rules),
         )
         judged = {verdict.column: verdict for verdict in number_verdicts + text_verdicts}
-        verdicts = [judged.get(name, Verdict(name, False, "unsupported_type")) for name in columns]
+        verdicts = [judged.get(name) or Verdict(name) for name in columns]
         kept = [verdict.column for verdict in verdicts if verdict.kept]
         fills = number_fills + text_fills
         survivors = fill_missing(drop_outliers(rows, fences), fills)
@@ -105,30 +105,29 @@ class Cleaning:
 
     def transform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns unchanged and the clean features, for every row that is no outlier."""
-        return self._features(self._filled(drop_outliers(rows, self.fences), keep), keep)
+        return self._features(drop_outliers(rows, self.fences), keep)
 
     def transform_all(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Like ``transform``, but outliers stay, with the first fence they fail in ``outlier_column``."""
-        marked = self._filled(rows, keep).withColumn("outlier_column", outlier_column(self.fences))
-        return self._features(marked, [*keep, "outlier_column"])
+        return self._features(rows.withColumn("outlier_column", outlier_column(self.fences)), [*keep, "outlier_column"])
 
-    def _filled(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        needed = [*keep, *(fill.column for fill in self.fills)]
-        return fill_missing(rows.selectExpr(*map(quoted, needed)), self.fills)
-
-    def _features(self, filled: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def _features(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        # A kept column may be the source of features too, so its untouched copy travels under another name.
+        copies = {f"_kept_{number}": quoted(name) for number, name in enumerate(keep)}
+        sources = (quoted(fill.column) for fill in self.fills)
+        needed = rows.selectExpr(*(f"{name} as {copy}" for copy, name in copies.items()), *sources)
         # The position is 0 for an unseen label, which wraps around to the code after the last known one.
         codes = {
             name: f"pmod(array_position({sql_strings(labels)}, {quoted(name)}) - 1, {len(labels) + 1})"
             for name, labels in self.labels.items()
         }
-        encoded = replace_columns(filled, codes)
+        encoded = replace_columns(fill_missing(needed, self.fills), codes)
         if self.expanded:
             encoded = expand_times(encoded, self.expanded)
         if self.dictionary:
             encoded = self.dictionary.encode(encoded, sorted(self.dictionary.label_counts))
         scaled = (f"{span.scale_sql(quoted(span.column))} as {quoted(span.column)}" for span in self.ranges)
-        return encoded.selectExpr(*map(quoted, keep), *scaled)
+        return encoded.selectExpr(*(f"{copy} as {name}" for copy, name in copies.items()), *scaled)
 
     def shapes(self) -> list[tuple[str, int, int]]:
         """The name, rows and columns of the table at each stage."""

@@ -25,10 +25,12 @@ REASONS_TO_KEEP = ("requested", "time_name", "traffic_name", "status_name", "def
 
 @dataclass(frozen=True)
 class Verdict:
+    """Whether a column stays, and why. The defaults describe a type that cannot be cleaned, such as an array."""
+
     column: str
-    kind: str
-    kept: bool
-    reason: str
+    kind: str = "other"
+    kept: bool = False
+    reason: str = "unsupported_type"
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ def judge_columns(
 
     def verdict(name: str) -> Verdict:
         # The columns of a table without rows have no profile.
-        reason = reasons.get(name, "unsupported_type") or "constant"
-        return Verdict(name, kinds.get(name, "other"), reason in REASONS_TO_KEEP, reason)
+        reason = reasons[name] or "constant"
+        return Verdict(name, kinds[name], reason in REASONS_TO_KEEP, reason)
 
-    return [verdict(name) for name in columns], profiles
+    return [verdict(name) if name in kinds else Verdict(name) for name in columns], profiles

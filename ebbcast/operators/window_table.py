@@ -26,10 +26,16 @@ class WindowTable:
         self._readings = output.table("window_readings")
         self._windows = output.table("windows", id_ranges(order, PART_SPAN))
 
+    def version(self) -> int:
+        """How many merges have changed the table."""
+        return self._readings.version()
+
     def read(self) -> DataFrame:
-        """All windows, with the ``merge_action`` of the latest merge that brought a new reading."""
-        latest = self._readings.version()
-        action = f"case {latest} when inserted_in then 'inserted' when changed_in then 'updated' else 'kept' end"
+        return self._windows.read().select(self.order, self.key, "x", "y")
+
+    def changes_since(self, version: int) -> DataFrame:
+        """All windows, each with a ``merge_action`` of 'inserted', 'updated' or 'kept' since that version."""
+        action = f"if(inserted_in > {version}, 'inserted', if(changed_in > {version}, 'updated', 'kept'))"
         return self._windows.read().selectExpr(self.order, self.key, "x", "y", f"{action} as merge_action")
 
     def merge(self, readings: DataFrame) -> None:
@@ -38,8 +44,8 @@ class WindowTable:
         Windows are cut only from each series' earliest arriving reading onwards. The readings are recorded
         last, so a merge that stops midway is completed by running it again.
         """
-        arriving = readings.select(self.key, self.order, F.col(self.value).alias("y")).dropna(subset="y")
-        merge_no = self._readings.version() + 1
+        arriving = readings.select(self.key, self.order, F.col(self.value).alias("y")).where("y is not null")
+        merge_no = self.version() + 1
         with staging_scope():
             context = stage(self._with_context(arriving))
             unseen = context.where("is_new").select(*arriving.columns)

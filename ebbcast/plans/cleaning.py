@@ -38,7 +38,7 @@ def clean_packet_log(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def clean_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the packets of each source address as a dataset of their own, however unequal the sources are."""
-    packets = read_table(spark, data_dir, "packets").dropna(subset="src_addr")
+    packets = read_table(spark, data_dir, "packets").where("src_addr is not null")
     return clean_groups(packets, ["src_addr"], ["frame_no"], PACKET_SERIES.features)
 
 

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbcast.concurrency import side_by_side
 from ebbcast.operators import evaluation
 from ebbcast.operators.groups import Groups
 from ebbcast.operators.history import replay_schedule, summarize_epochs
@@ -78,14 +75,16 @@ def publish_evaluation_report(spark: SparkSession, data_dir: str, output_dir: st
         logged = read_table(spark, data_dir, name)
         return Groups.measure(logged, RUN).join(logged, runs.select("run_id"), "left_semi")
 
-    points, epochs = side_by_side(spark, *(partial(of_known_runs, name) for name in ("forecast_points", "epoch_logs")))
-    saved = Output(spark, output_dir).replace_tables(
-        report=lambda: _run_report(runs, points, epochs),
-        pairs=lambda: evaluation.with_residuals(points).select("run_id", "sample_no", "actual", "predicted"),
-        curves=lambda: epochs.dropDuplicates(["run_id", "epoch_no"]),
-        **evaluation.error_charts(points, RUN, "sample_no"),
+    output = Output(spark, output_dir)
+    logs = output.replace_tables(
+        pairs=lambda: evaluation.with_residuals(of_known_runs("forecast_points")).drop("logged_at", "residual"),
+        curves=lambda: of_known_runs("epoch_logs").dropDuplicates(["run_id", "epoch_no"]),
+    )
+    summaries = output.replace_tables(
+        report=lambda: _run_report(runs, logs["pairs"], logs["curves"]),
+        **evaluation.error_charts(logs["pairs"], RUN, "sample_no"),
     )
-    return saved["report"]
+    return summaries["report"]
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:

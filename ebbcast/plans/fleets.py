@@ -87,7 +87,7 @@ def train_per_link(
         value = "array(float(coalesce(try_divide(asinh(actual) - center, spread), 0)))"
         return scaled.withColumns({"features": F.expr(value), "target_no": F.lit(0)})
 
-    visits = readings.selectExpr("link_id", "reading_id", "website_visits as actual").dropna(subset="actual")
+    visits = readings.selectExpr("link_id", "reading_id", "website_visits as actual").where("actual is not null")
     links = SeriesSet.of(Groups.measure(visits, ["link_id"]).apply(visits, standardise), ["link_id"], windowing)
     scalings = links.rows.where("pos = 0").select("link_id", "center", "spread")
     models = output.table("models").replace(links.train(settings).join(scalings, "link_id"))

@@ -121,7 +121,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) ->
 def _continue_sources(spark: SparkSession, data_dir: str, network: Network, horizon: int) -> DataFrame:
     packets = read_table(spark, data_dir, "packets")
     cleaning = PACKET_SERIES.fit_cleaning(packets)
-    vectors = packet_vectors(packets.dropna(subset="src_addr"), cleaning, ["src_addr"])
+    vectors = packet_vectors(packets.where("src_addr is not null"), cleaning, ["src_addr"])
     look_back = PACKET_SIGNATURE.look_back
     tails = latest_steps(vectors, ["src_addr"], "frame_no", look_back).where(F.size("steps") == look_back)
     ahead = forecast_ahead(F.col("steps.features"), network, PACKET_SIGNATURE, horizon)

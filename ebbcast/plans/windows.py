@@ -90,9 +90,9 @@ def sliding_windows_per_source(
 ) -> DataFrame:
     """Cut windows of packet sizes from each source's own series. Sources without one go to ``short_sources``."""
     packets = read_table(spark, data_dir, "packets").selectExpr("src_addr", "frame_no", "frame_length as y")
-    packets = packets.dropna(subset="src_addr")
+    packets = packets.where("src_addr is not null")
     Output(spark, output_dir).table("short_sources").replace(short_series(packets, ["src_addr"], look_back + 1, "y"))
-    sized = packets.dropna(subset="y")
+    sized = packets.where("y is not null")
     sources = Groups.measure(sized, ["src_addr"])
     numbered = in_series_order(sized, sources, ["frame_no"]).where(f"series_rows > {look_back}").drop("series_rows")
     windows = sliding_windows(numbered, ["src_addr"], "y", look_back, sources.row_count)
@@ -111,8 +111,8 @@ def chronological_split(
 
 def window_mean_backtest(spark: SparkSession, data_dir: str, windowing: Windowing = Windowing()) -> DataFrame:
     """Score the mean of the preceding events as a forecast of the next value: a yardstick for real models."""
-    events = read_table(spark, data_dir, "events")
-    values = events.select("ts", "event_id", finite("value").alias("actual")).dropna(subset=["ts", "actual"])
+    events = read_table(spark, data_dir, "events").where("ts is not null")
+    values = events.select("ts", "event_id", finite("value").alias("actual")).where("actual is not null")
     typical = drop_outliers(values, fit_fences(values, ["actual"]))
     numbered, length = number_rows(typical, ["ts", "event_id", "actual"])
     ranges, _ = fit_ranges(typical, ["actual"])

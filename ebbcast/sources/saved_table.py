@@ -33,7 +33,7 @@ FORMAT_OPTIONS = {
 }
 
 # A merge that touches more parts than this first gathers each part's rows, to avoid many tiny files.
-FEW_PARTS = 4
+FEW_PARTS = 16
 
 
 def id_ranges(column: str, span: int, parts: int = 4096) -> Column:

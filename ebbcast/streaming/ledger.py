@@ -35,7 +35,8 @@ class DatasetLedger(StreamJob):
         notices = Lookup.of(batch.dropDuplicates(["upload_id"]), ["upload_id"])
         first, last = notices.table.agg(F.min("upload_id"), F.max("upload_id")).first()
         lines = read_table(self.spark, self.data_dir, "upload_lines").where(F.col("upload_id").between(first, last))
-        digests = stage(UploadedFiles.scan(notices.table, notices.join(lines, "left_semi")).typed().digests())
+        noticed_lines = stage(notices.join(lines, "left_semi"))
+        digests = stage(UploadedFiles.scan(notices.table, noticed_lines).typed().digests())
         self.file_digests.upsert(digests, ["upload_id"], batch_id)
         entries = ledger_entries(with_versions(self.file_digests.read_parts_of(digests)))
         self.ledger.merge(entries, lambda _, current: current, batch_id, keys_from=digests)

@@ -19,7 +19,7 @@ class PacketIngest(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         table = self.output.table("packets")
         # Rows with the same frame number are exact copies.
-        frames = batch.distinct()
+        frames = batch.dropDuplicates(["frame_no"])
         if table.exists():
             # Frames arrive roughly in order, so this range lets Parquet statistics skip most saved files.
             first, last = batch.agg(F.min("frame_no"), F.max("frame_no")).first()
@@ -46,7 +46,7 @@ class PacketCleaning(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clean = self.cleaning.transform(batch, ["frame_no"])
         marked = batch.withColumn("outlier_column", outlier_column(self.cleaning.fences))
-        outliers = marked.dropna(subset="outlier_column")
+        outliers = marked.where("outlier_column is not null")
         side_by_side(
             batch.sparkSession,
             lambda: self.output.table("clean").append(clean, batch_id),

@@ -24,4 +24,4 @@ class LinkWindows(StreamJob):
         self.windows.merge(batch)
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("merge_action")
+        return self.windows.read()

@@ -42,9 +42,10 @@ def test_the_life_of_a_dataset(spark, tmp_path):
     with pytest.raises(Stopped):
         refresh(later, after_epoch=stop)
     assert (home.models.versions(), home.ledger.numbers()) == ([1], [1])
-    restarted, outcome = refresh(later)
+    rerun = []
+    restarted, outcome = refresh(later, after_epoch=lambda _, epoch: rerun.append(epoch.epoch_no))
     assert outcome == ("changed", "fine_tune", 2)
-    assert [epoch.epoch_no for epoch in restarted.history] == [2]
+    assert (rerun, len(restarted.history)) == ([2], 2)
 
     # An older model that still loads was not trained on this data, so it must not be reused as it is.
     next(tmp_path.glob("models/*/version=2/tensors.parquet")).write_bytes(b"made-up junk")
@@ -62,6 +63,13 @@ def test_a_missing_target_or_a_short_series_is_an_error(spark):
         SPEC.prepare(rows)
 
 
+def test_the_order_column_can_supply_calendar_features(spark):
+    rows = spark.range(48).selectExpr("timestamp_ntz'2025-03-01' + make_dt_interval(0, 47 - id) as seen", "id as size")
+    series = SeriesSpec("seen", ("size", "seen"), "size", Windowing(4)).prepare(rows)
+    assert series.signature.features[:2] == ("size", "seen_hour")
+    assert series.rows.where("pos = 47").selectExpr("hour(seen)", "actual", "features[1]").first() == (23, 0, 1)
+
+
 def test_the_command_line_forecasts_a_csv_file_unaided(spark, tmp_path, capsys):
     packet_log(700).to_csv(tmp_path / "capture.csv", index=False)
     options = ["--home", f"{tmp_path}/home", "--look-back", "16", "--max-epochs", "4"]

@@ -36,11 +36,11 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
-    table = SavedTable(spark, str(tmp_path), id_ranges("id", 10))
+    table = SavedTable(spark, str(tmp_path), id_ranges("id", 3))
     table.upsert(spark.range(60).selectExpr("id", "'old' as age"), ["id"])
     before = set(table.folders())
     table.upsert(spark.range(58, 62).selectExpr("id", "'new' as age"), ["id"])
-    assert len(before & set(table.folders())) == 5
+    assert len(before & set(table.folders())) == 19
     assert sorted(table.read().collect()) == [(number, "old" if number < 58 else "new") for number in range(62)]
 
 

@@ -1,5 +1,4 @@
 from dataclasses import replace
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -54,6 +53,12 @@ def test_losing_the_cached_shards_changes_nothing(spark, splits, trained):
     assert again.history == trained.history
 
 
+def test_epochs_read_the_cached_shards(splits, capsys):
+    with Training(*splits[:2], SETTINGS) as run:
+        run._training.blocks.where("leg = 0").explain()
+    assert "InMemoryTableScan" in capsys.readouterr().out
+
+
 def test_adding_in_a_tree_gives_the_same_average(splits, trained, monkeypatch):
     monkeypatch.setattr(training, "FAN_IN", 2)
     assert train(*splits[:2], replace(SETTINGS, max_epochs=1)).history[0] == pytest.approx(trained.history[0])
@@ -71,9 +76,9 @@ def test_a_long_epoch_is_averaged_in_legs_that_cover_each_window_once(splits, mo
 
 def test_a_resumed_training_ends_where_an_unbroken_one_does(spark, splits, trained, tmp_path):
     with Training(*splits[:2], SETTINGS, checkpoints=ModelStore(spark, tmp_path)) as stopped:
-        first = list(islice(stopped.epochs(), 1))
-    resumed = train(*splits[:2], SETTINGS, checkpoints=ModelStore(spark, tmp_path))
-    assert first + resumed.history == trained.history
+        ran = [next(stopped.epochs())]
+    resumed = train(*splits[:2], SETTINGS, checkpoints=ModelStore(spark, tmp_path), after_epoch=ran.append)
+    assert ran == resumed.history == trained.history
     np.testing.assert_array_equal(resumed.network.weights, trained.network.weights)
 
 
@@ -85,7 +90,7 @@ def test_a_stalled_training_decays_stops_and_restores_its_best_epoch(spark, spli
     checkpoints = ModelStore(spark, tmp_path)
     result = train(*splits[:2], settings, checkpoints=checkpoints)
     assert [epoch.learning_rate for epoch in result.history] == [0.01, 0.01, 0.01, 0.01, 0.005]
-    assert (checkpoints.versions(), checkpoints.current().notes["epoch_no"]) == ([1, 2], 2)
+    assert (checkpoints.versions(), checkpoints.current().notes["progress"]["epoch_no"]) == ([1, 2], 2)
     np.testing.assert_array_equal(result.network.weights, checkpoints.current().network.weights)
 
 

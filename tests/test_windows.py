@@ -71,10 +71,11 @@ def test_merged_windows_equal_a_rebuild(spark, tmp_path, any_group_size):
     table = WindowTable(Output(spark, str(tmp_path)), "link", "id", "visits", look_back=3)
     for load in (first, late, late):
         table.merge(small_table(spark, load, READINGS))
-    merged = table.read().collect()
+    merged = table.changes_since(1).collect()
     assert sorted(row[:4] for row in merged) == sorted(rebuilt(first + late))
     assert sorted(row.id for row in merged if row.merge_action == "inserted") == [30, 35, 205, 3_000_000]
     assert sorted(row.id for row in merged if row.merge_action == "updated") == [210, 220, 230]
+    assert table.version() == 2
 
 
 def test_a_merge_stopped_between_its_writes_is_completed_by_a_rerun(spark, tmp_path, monkeypatch):
@@ -85,6 +86,6 @@ def test_a_merge_stopped_between_its_writes_is_completed_by_a_rerun(spark, tmp_p
         patch.setattr(SavedTable, "append", None)
         table.merge(small_table(spark, later, READINGS))
     table.merge(small_table(spark, later, READINGS))
-    merged = table.read().collect()
+    merged = table.changes_since(1).collect()
     assert sorted(row[:4] for row in merged) == sorted(rebuilt(first + later))
     assert Counter(row.merge_action for row in merged) == {"kept": 1, "inserted": 2, "updated": 2}
