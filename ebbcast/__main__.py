@@ -77,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--network", choices=NETWORKS, default="full")
     command.add_argument("--max-epochs", type=int)
     command.add_argument("--multi-line", action="store_true", help="quoted fields may hold line feeds")
+    command.add_argument("--time-format", help="a Spark datetime pattern, for times that are not ISO 8601")
     command.set_defaults(command=_refresh)
 
     command = commands.add_parser("run", help="run a batch job on a folder of tables")
@@ -107,9 +108,9 @@ def _refresh(options: argparse.Namespace) -> None:
     settings = NETWORKS[options.network]
     if limit := options.max_epochs:
         settings = replace(settings, max_epochs=limit, max_tuning_epochs=min(limit, settings.max_tuning_epochs))
-    windowing = Windowing(options.look_back)
+    spark, windowing = get_session(), Windowing(options.look_back)
     run = refresh.refresh_from_csv(
-        get_session(), options.csv, options.home, options.target, settings, windowing, options.multi_line
+        spark, options.csv, options.home, options.target, settings, windowing, options.multi_line, options.time_format
     )
     outcome = {"data_status": run.plan.data_status, "run_action": run.plan.run_action, "epochs": len(run.history)}
     print(json.dumps({**outcome, "target": run.plan.series.signature.target, **run.metrics}, indent=1))

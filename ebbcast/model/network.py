@@ -13,6 +13,9 @@ import numpy as np
 
 DENSE_LAYERS = ("dense_1", "dense_2", "output")
 
+# Factors on the starting weights of the target and of every other feature.
+TARGET_GAIN, OTHER_GAIN = 3.0, 0.1
+
 # Gradients flow back this many steps at a time, which keeps the working set in the processor's cache.
 BACKWARD_STEPS = 16
 
@@ -45,8 +48,14 @@ class Network:
         self.weights = weights
 
     @classmethod
-    def fresh(cls, feature_count: int, widths: Sequence[int], seed: int, level: float = 0.0) -> Network:
-        """Glorot-uniform kernels, orthogonal recurrences, and an output that starts near ``level``."""
+    def fresh(
+        cls, feature_count: int, widths: Sequence[int], seed: int, level: float = 0.0, target_no: int | None = None
+    ) -> Network:
+        """Glorot-uniform kernels, orthogonal recurrences, and an output that starts near ``level``.
+
+        Given ``target_no``, it starts by listening mostly to the target's own past. The other features must
+        earn their weight, which spares a short training from first unlearning their noise.
+        """
         random = np.random.default_rng(seed)
         tensors = {}
         for name, shape in tensor_shapes(feature_count, widths).items():
@@ -56,6 +65,9 @@ class Network:
                 tensors[name] = np.linalg.svd(random.normal(size=shape), full_matrices=False)[2]
             else:
                 tensors[name] = np.full(shape, level if name == "output/bias" else 0.0)
+        if target_no is not None:
+            gains = np.where(np.arange(feature_count) == target_no, TARGET_GAIN, OTHER_GAIN)
+            tensors["gru_1/kernel"] *= gains[:, None]
         return cls.from_tensors(tensors)
 
     @classmethod

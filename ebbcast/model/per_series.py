@@ -135,7 +135,7 @@ def _fit_shard(shard: pa.Table, look_back: int, settings: TrainingSettings, cycl
     feature_count, target_no, shard_no = (shard[name][0].as_py() for name in ("feature_count", "target_no", "shard"))
     training = BlockWindows(shard["values"].filter(pc.invert(shard["held_out"])), feature_count, look_back)
     validation = BlockWindows(shard["values"].filter(shard["held_out"]), feature_count, look_back)
-    best = Network.fresh(feature_count, settings.widths, settings.seed)
+    best = Network.fresh(feature_count, settings.widths, settings.seed, target_no=target_no)
     if shard["weights"][0].is_valid:
         best = best.with_weights(shard["weights"][0].values.to_numpy())
     if not len(training):

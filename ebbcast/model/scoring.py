@@ -47,7 +47,7 @@ def unpack_forecasts(
 def forecast_ahead(
     window: Column, network: Network, signature: Signature, horizon: int = 1, precision: type = np.float64
 ) -> Column:
-    """An array of the next ``horizon`` values after a full ``window`` of feature vectors; empty for null.
+    """An array of the next ``horizon`` values after a full ``window``, whose feature vectors lie end to end.
 
     Each forecast is appended as a new row, which repeats the newest row's other features.
     """
@@ -65,10 +65,9 @@ def forecast_ahead(
             for step in range(horizon):
                 steps[look_back + step, target_no] = network.predict(steps[step : look_back + step])
             ahead[chosen] = steps[look_back:, target_no].T
-        given = np.cumsum(values.is_valid().to_numpy(zero_copy_only=False))
-        return pa.ListArray.from_arrays(np.append(0, given) * horizon, ahead.ravel())
+        return pa.ListArray.from_arrays(np.arange(len(ahead) + 1) * horizon, ahead.ravel())
 
-    return continue_series(F.flatten(window))
+    return continue_series(window)
 
 
 def _block_forecasts(network: Network, look_back: int) -> Column:

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ebbcast.concurrency import side_by_side
 from ebbcast.functions.numbers import FENCE_FACTOR
@@ -21,7 +21,7 @@ from ebbcast.functions.times import CALENDAR_PARTS, calendar_names, calendar_sql
 from ebbcast.operators.encoding import LabelDictionary, expand_times
 from ebbcast.operators.imputation import Fill, fill_missing, fit_medians
 from ebbcast.operators.outliers import Fence, drop_outliers, fit_fences, outlier_column
-from ebbcast.operators.profiling import text_cells, text_counts, text_profile
+from ebbcast.operators.profiling import profile_labels, text_cells, text_counts
 from ebbcast.operators.pruning import PruningRules, Verdict, judge_columns
 from ebbcast.operators.scaling import Range, fit_ranges
 from ebbcast.sources.files import Journal
@@ -34,7 +34,11 @@ INLINE_LABEL_BYTES = 64 << 10
 
 @dataclass(frozen=True)
 class Cleaning:
-    """The fitted state of all six stages."""
+    """The fitted state of all six stages.
+
+    ``expanded`` names the time columns that become calendar features. ``labels`` holds the small dictionaries
+    and ``dictionary`` the large ones. ``ranges`` has one entry per feature, in the order of the features.
+    """
 
     input_rows: int
     clean_rows: int
@@ -60,35 +64,35 @@ class Cleaning:
         ``exact=False`` estimates medians and quartiles, with one scan for each.
         """
         # Text plays no part in finding outliers, so the two kinds of column are examined side by side.
-        (number_verdicts, number_fills, fences), (text_verdicts, text_fills, few) = side_by_side(
+        numbers, text = side_by_side(
             rows.sparkSession,
-            lambda: _fit_numbers(rows, numeric_columns(rows, columns), rules, fence_factor, exact),
-            lambda: _fit_text(rows, text_columns(rows, columns), rules),
+            lambda: _examine_numbers(rows, numeric_columns(rows, columns), rules, fence_factor, exact),
+            lambda: _examine_text(rows, text_columns(rows, columns), rules),
         )
-        judged = {verdict.column: verdict for verdict in number_verdicts + text_verdicts}
-        verdicts = [judged.get(name) or Verdict(name) for name in columns]
-        kept = [verdict.column for verdict in verdicts if verdict.kept]
-        fills = number_fills + text_fills
-        survivors = fill_missing(drop_outliers(rows, fences), fills)
-
-        times = time_columns(rows, kept)
-        labelled = [fill.column for fill in text_fills if fill.column not in times]
-        inlined, joined = [name for name in labelled if name in few], [name for name in labelled if name not in few]
+        verdicts = {verdict.column: verdict for verdict in numbers.verdicts + text.verdicts}
+        fills = numbers.fills + text.fills
+
+        survivors = fill_missing(drop_outliers(rows, numbers.fences), fills)
         (number_ranges, clean_rows), (labels, calendars), dictionary = side_by_side(
             rows.sparkSession,
-            lambda: fit_ranges(survivors, [fill.column for fill in number_fills]),
-            lambda: _fit_labels_and_times(survivors, inlined, times),
-            lambda: LabelDictionary.fit(survivors, joined) if joined else None,
+            lambda: fit_ranges(survivors, [fill.column for fill in numbers.fills]),
+            lambda: _fit_labels_and_times(survivors, text.with_few_labels, text.times),
+            lambda: LabelDictionary.fit(survivors, text.with_many_labels) if text.with_many_labels else None,
+        )
+        counts = {name: len(own) for name, own in labels.items()} | (dictionary.label_counts if dictionary else {})
+        code_ranges = [Range(name, 0.0, max(count - 1.0, 0.0)) for name, count in counts.items()]
+        in_place = sorted(number_ranges + code_ranges, key=lambda span: columns.index(span.column))
+        return cls(
+            input_rows=fills[0].value_count + fills[0].filled_count if fills else clean_rows,
+            clean_rows=clean_rows,
+            verdicts=[verdicts.get(name) or Verdict(name) for name in columns],
+            fills=fills,
+            fences=numbers.fences,
+            expanded=list(calendars),
+            labels=labels,
+            dictionary=dictionary,
+            ranges=in_place + [part for parts in calendars.values() for part in parts],
         )
-        ranges = {span.column: span for span in number_ranges}
-        for name in labelled:
-            label_count = len(labels[name]) if name in labels else dictionary.label_counts[name]
-            ranges[name] = Range(name, 0.0, max(label_count - 1.0, 0.0))
-
-        in_order = [ranges[name] for name in kept if name in ranges]
-        in_order += [part for parts in calendars.values() for part in parts]
-        input_rows = fills[0].value_count + fills[0].filled_count if fills else clean_rows
-        return cls(input_rows, clean_rows, verdicts, fills, fences, list(calendars), labels, dictionary, in_order)
 
     @property
     def feature_names(self) -> list[str]:
@@ -177,32 +181,42 @@ _PLAIN_FIELDS = ("input_rows", "clean_rows", "expanded", "labels")
 _RECORD_FIELDS = {"verdicts": Verdict, "fills": Fill, "fences": Fence, "ranges": Range}
 
 
-def _fit_numbers(
+class _Numbers(NamedTuple):
+    verdicts: list[Verdict]
+    fills: list[Fill]
+    fences: list[Fence]
+
+
+class _Text(NamedTuple):
+    verdicts: list[Verdict]
+    fills: list[Fill]
+    times: list[str]
+    with_few_labels: list[str]
+    with_many_labels: list[str]
+
+
+def _examine_numbers(
     rows: DataFrame, columns: Sequence[str], rules: PruningRules, fence_factor: float, exact: bool
-) -> tuple[list[Verdict], list[Fill], list[Fence]]:
-    """Verdicts on the numeric columns, and the fills and fences of those that stay."""
+) -> _Numbers:
     verdicts, _ = judge_columns(rows, columns, rules)
     kept = [verdict.column for verdict in verdicts if verdict.kept]
     fills = fit_medians(rows, kept, exact)
-    return verdicts, fills, fit_fences(rows, kept, fills, fence_factor, exact)
+    return _Numbers(verdicts, fills, fit_fences(rows, kept, fills, fence_factor, exact))
 
 
-def _fit_text(
-    rows: DataFrame, columns: Sequence[str], rules: PruningRules
-) -> tuple[list[Verdict], list[Fill], set[str]]:
-    """Verdicts on the text columns, the fills of those that stay, and which of them have few labels."""
-    verdicts, found = judge_columns(rows, columns, rules)
+def _examine_text(rows: DataFrame, columns: Sequence[str], rules: PruningRules) -> _Text:
+    verdicts, profiles = judge_columns(rows, columns, rules)
     kept = [verdict.column for verdict in verdicts if verdict.kept]
-    if unseen := [name for name in kept if name not in found]:
-        needed = ("column_name", "commonest", "row_count", "null_count", "distinct_count", "label_bytes")
-        profiles = text_profile(text_cells(rows, unseen), ["column_name"]).selectExpr(*needed).collect()
-        found.update({profile.column_name: profile for profile in profiles})
-    many = {
-        name
-        for name, profile in found.items()
-        if profile.distinct_count > INLINE_LABELS or profile.label_bytes > INLINE_LABEL_BYTES
-    }
-    return verdicts, [Fill.of_text(name, found.get(name)) for name in kept], set(kept) - many
+    profiles |= profile_labels(rows, [name for name in kept if name not in profiles])
+    times = time_columns(rows, kept)
+    labelled = [name for name in kept if name not in times]
+    few = [name for name in labelled if name not in profiles or _has_few_labels(profiles[name])]
+    fills = [Fill.of_text(name, profiles.get(name)) for name in kept]
+    return _Text(verdicts, fills, times, few, [name for name in labelled if name not in few])
+
+
+def _has_few_labels(profile: Row) -> bool:
+    return profile.distinct_count <= INLINE_LABELS and profile.label_bytes <= INLINE_LABEL_BYTES
 
 
 def _fit_labels_and_times(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from ebbcast.functions.numbers import MEDIAN, finite_sql
 from ebbcast.functions.roles import text_sql
 from ebbcast.functions.sql import replace_columns, sql_double, sql_string
-from ebbcast.operators.profiling import text_cells, text_profile
+from ebbcast.operators.profiling import profile_labels
 from ebbcast.operators.quantiles import column_quantiles
 
 # What fills a column that has no value at all.
@@ -44,9 +44,8 @@ def fit_medians(rows: DataFrame, columns: Sequence[str], exact: bool = True) ->
 
 def fit_modes(rows: DataFrame, columns: Sequence[str]) -> list[Fill]:
     """Only null is missing. Ties go to the smallest text in code-point order."""
-    profile = text_profile(text_cells(rows, columns), ["column_name"])
-    found = {row[0]: row for row in profile.select("column_name", "commonest", "row_count", "null_count").collect()}
-    return [Fill.of_text(name, found.get(name)) for name in columns]
+    profiles = profile_labels(rows, columns)
+    return [Fill.of_text(name, profiles.get(name)) for name in columns]
 
 
 def fill_missing(rows: DataFrame, fills: Iterable[Fill]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -121,6 +121,15 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return replace_columns(listed, {"column_kind": kind})
 
 
+def profile_labels(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    """By name, just the part of each text column's profile that filling and encoding need."""
+    if not columns:
+        return {}
+    profile = text_profile(text_cells(rows, columns), ["column_name"])
+    needed = profile.selectExpr("column_name", "commonest", "row_count", "null_count", "distinct_count", "label_bytes")
+    return {row.column_name: row for row in needed.collect()}
+
+
 def _for_every_column(report: DataFrame, columns: Sequence[str], *counts: str) -> DataFrame:
     """Give the columns of a table without rows a line too, with ``counts`` at zero."""
     names = report.sparkSession.sql(f"select explode({sql_strings(columns)}) as column_name")

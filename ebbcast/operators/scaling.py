@@ -24,7 +24,8 @@ class Range:
 
     def unscale(self, scaled: Column) -> Column:
         """Back from scaled units to the column's own."""
-        return scaled * (self.high - self.low) + self.low
+        low, high = self.low or 0.0, self.high or 0.0
+        return scaled * (high - low) + low
 
 
 def fit_ranges(rows: DataFrame, columns: Sequence[str]) -> tuple[list[Range], int]:

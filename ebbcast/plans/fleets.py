@@ -105,7 +105,8 @@ def forecast_all_datasets(
     """Run from raw lines to an evaluated model on each dataset's newest file, with its own schema and target.
 
     A dataset ends as 'trained', 'too_short' or 'no_target', and none stops another. The ``ledger`` records
-    a trained dataset's digest only after its row in ``models`` is saved.
+    a trained dataset's digest only after its row in ``models`` is saved. These models read and forecast clean
+    values stretched to the range -1 to 1; the errors are in the usual units of 0 to 1.
     """
     output = Output(spark, output_dir)
     latest = scan_uploads(spark, data_dir).latest().typed()

@@ -124,7 +124,7 @@ def _continue_sources(spark: SparkSession, data_dir: str, network: Network, hori
     vectors = packet_vectors(packets.where("src_addr is not null"), cleaning, ["src_addr"])
     look_back = PACKET_SIGNATURE.look_back
     tails = latest_steps(vectors, ["src_addr"], "frame_no", look_back).where(F.size("steps") == look_back)
-    ahead = forecast_ahead(F.col("steps.features"), network, PACKET_SIGNATURE, horizon)
+    ahead = forecast_ahead(F.flatten("steps.features"), network, PACKET_SIGNATURE, horizon)
     steps = tails.select("src_addr", F.array_max("steps.frame_no").alias("last_frame_no"), ahead.alias("ahead")).select(
         "src_addr", "last_frame_no", F.posexplode_outer("ahead").alias("step_no", "predicted")
     )

@@ -8,7 +8,8 @@ from ebbcast.session import get_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    # Tasks get a second attempt, as they do on a cluster.
+    session = get_session("local[4, 2]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -127,14 +127,19 @@ def test_a_late_notice_takes_its_place_in_the_history(spark, deliver, tmp_path):
     assert job.result().drop("digest").collect() == [(1, 4, 3, 4, 3)]
 
 
-def test_each_source_is_forecast_from_its_newest_frames_whenever_they_came(deliver, saved, clean_packets):
-    deliveries = [PACKETS[596:], PACKETS[1:596:2], PACKETS[0:596:2]]
+def test_each_source_is_forecast_from_its_newest_frames_whenever_they_came(deliver, saved, clean_packets, monkeypatch):
+    monkeypatch.setattr("ebbcast.streaming.forecasts.COMPACT_EVERY", 2)
+    # Frame numbers may lie beyond the reach of a double.
+    offset = 2**60
+    packets = [(frame_no + offset, *fields) for frame_no, *fields in PACKETS]
+    deliveries = [packets[596:], packets[1:596:2], packets[0:596:2]]
     found = sorted(deliver(NextPacketForecast, deliveries, **saved).result().collect())
     assert [row.src_addr for row in found] == ["a", "b"]
-    for source, *state in found:
+    for source, packet_count, last_frame_no, predicted in found:
         own = [row for row in clean_packets if row.src_addr == source]
         window = np.array([row[2:] for row in own[-LOOK_BACK:]], np.float32)
-        assert state == pytest.approx([len(own), own[-1].frame_no, plain_forecasts(NETWORK.tensors(), [window])[0]])
+        assert (packet_count, last_frame_no) == (len(own), own[-1].frame_no + offset)
+        assert predicted == pytest.approx(plain_forecasts(NETWORK.tensors(), [window])[0])
 
 
 def test_a_better_model_is_swapped_in_once_per_batch(deliver, saved, clean_packets):

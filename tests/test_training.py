@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ebbcast.limits import MAX_GROUP_ROWS
@@ -53,6 +54,16 @@ def test_losing_the_cached_shards_changes_nothing(spark, splits, trained):
     assert again.history == trained.history
 
 
+def test_tasks_that_fail_at_their_end_are_repeated_without_a_trace(splits, trained, monkeypatch):
+    def fail_once(shard, sums, deliver=training._sums_row):
+        if TaskContext.get().attemptNumber() == 0 and shard == 1:
+            raise OSError("made-up loss of an executor")
+        return deliver(shard, sums)
+
+    monkeypatch.setattr(training, "_sums_row", fail_once)
+    assert train(*splits[:2], replace(SETTINGS, max_epochs=1)).history == trained.history[:1]
+
+
 def test_epochs_read_the_cached_shards(splits, capsys):
     with Training(*splits[:2], SETTINGS) as run:
         run._training.blocks.where("leg = 0").explain()

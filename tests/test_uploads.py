@@ -168,6 +168,14 @@ def test_a_csv_file_keeps_its_row_order_across_splits(spark, configure, tmp_path
     ]
 
 
+def test_time_columns_of_a_csv_file_may_be_spelt_in_other_ways(spark, tmp_path):
+    lines = ["Time,start date,end date,uptime,note", "2025-03-01T10:20:30.5,02/03/2025 04:05,soon,2024,2025-03-01"]
+    (tmp_path / "a.csv").write_text("\n".join([*lines, "NA,,2025-03-01"]))
+    first, _ = read_csv(spark, str(tmp_path), time_format="dd/MM/yyyy HH:mm").orderBy(ROW_NO).collect()
+    assert first[1:3] == (datetime(2025, 3, 1, 10, 20, 30, 500_000), datetime(2025, 3, 2, 4, 5))
+    assert first[3:] == ("soon", 2024, "2025-03-01")
+
+
 def test_a_record_longer_than_the_header_fails_the_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text('a,b\n1,"two\nlines"\n1,2,3\n')
     with pytest.raises(ValueError, match="Record 2"):
