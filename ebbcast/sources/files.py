@@ -15,6 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self.location = self._hadoop_path(self.path)
         self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,7 +23,11 @@ class Folder:
     def names(self) -> list[str]:
         if not self.file_system.exists(self.location):
             return []
-        return [status.getPath().getName() for status in self.file_system.listStatus(self.location)]
+        # Joined inside the JVM, so that a long listing takes no more calls than a short one.
+        statuses = self.file_system.listStatus(self.location)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def read(self, name: str) -> bytes:
         stream = self.file_system.open(self._hadoop_path(self.location, name))

@@ -82,16 +82,23 @@ class SavedTable:
         self, rows: DataFrame, file_format: str = "parquet", folder_per: Sequence[str] = (), batch_id: int | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
+        self._require_no_parts()
         name = self._write(rows, file_format, folder_per)
         return self._read(self._commit(rows.schema, {name: name}, batch_id, file_format))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A ``batch_id`` that the table already holds is skipped."""
+        self._require_no_parts()
         version = self._versions.latest()
         if not _holds(version, batch_id):
             name = self._write(rows)
             self._commit(rows.schema, {**(version["folders"] if version else {}), name: name}, batch_id)
 
+    def compact(self) -> None:
+        """Rewrite a table that grew by many appends as one folder. It keeps its place in its stream."""
+        version = self._current()
+        self.replace(self._read(version), batch_id=version["batch_id"])
+
     def merge(
         self,
         rows: DataFrame,
@@ -126,6 +133,10 @@ class SavedTable:
 
         self.merge(rows, newer_wins, batch_id)
 
+    def _require_no_parts(self) -> None:
+        if self._part is not None:
+            raise ValueError(f"The table at {self.path} has parts, so it is written by merge or upsert")
+
     def _parts_of(self, rows: DataFrame) -> set[str]:
         if self._part is None:
             raise ValueError(f"The table at {self.path} was opened without a part expression")

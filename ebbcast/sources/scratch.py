@@ -41,12 +41,13 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a table that lasts until the application ends."""
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "stage"))
-    rows.write.parquet(folder.path)
+    folder.file_system.mkdirs(folder.location)
     scope = _staged_in_scope.get()
     if scope is None:
         folder.file_system.deleteOnExit(folder.location)
     else:
         scope.append(folder)
+    rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

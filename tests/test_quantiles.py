@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from ebbcast.operators.quantiles import column_quantiles, large_group_quantiles, small_group_quantiles
+from ebbcast.sources.scratch import stage
 from ebbcast.sources.tables import small_table
 
 SHARES = (0.0, 0.25, 0.5, 0.75, 0.999, 1.0)
@@ -28,7 +29,7 @@ def expected(values):
 
 @pytest.fixture(scope="module")
 def wide(spark):
-    return spark.createDataFrame(pa.table(SHAPES)).repartition(3).checkpoint()
+    return stage(spark.createDataFrame(pa.table(SHAPES)).repartition(3))
 
 
 def test_column_quantiles_are_exact_for_any_distribution(wide):

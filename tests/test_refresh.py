@@ -7,6 +7,7 @@ from ebbcast.__main__ import main
 from ebbcast.model.runs import ForecastHome
 from ebbcast.model.series import SeriesSpec
 from ebbcast.operators.windows import Windowing
+from ebbcast.plans.refresh import refresh_capture
 from ebbcast.sources.saved_table import Output
 from tests.samples import TINY, frame, packet_log
 
@@ -55,6 +56,12 @@ def test_the_life_of_a_dataset(spark, tmp_path):
     assert home.reports.latest()["run_action"] == "train"
 
 
+def test_a_capture_is_trained_on_once_and_then_reused(spark, tables, tmp_path):
+    first, second = (refresh_capture(spark, tables, str(tmp_path), TINY).orderBy("pos").collect() for _ in range(2))
+    assert ({row.run_action for row in first}, {row.run_action for row in second}) == ({"train"}, {"reuse"})
+    assert [row.predicted for row in first] == [row.predicted for row in second]
+
+
 def test_a_missing_target_or_a_short_series_is_an_error(spark):
     rows = frame(spark, packet_log(18))
     with pytest.raises(ValueError, match="no column named"):

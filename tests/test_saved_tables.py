@@ -44,11 +44,13 @@ def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
     assert sorted(table.read().collect()) == [(number, "old" if number < 58 else "new") for number in range(62)]
 
 
-def test_a_batch_is_applied_once(spark, tmp_path):
+def test_a_batch_is_applied_once_even_after_compaction(spark, tmp_path):
     table = SavedTable(spark, str(tmp_path))
     for batch_id in (0, 1, 1):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert ids(table) == [0, 1]
+    table.compact()
+    table.append(spark.range(1, 2), 1)
+    assert (ids(table), len(table.folders())) == ([0, 1], 1)
 
 
 def test_a_journal_entry_is_never_replaced(spark, tmp_path):

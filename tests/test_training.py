@@ -16,6 +16,7 @@ from ebbcast.model.store import ModelStore
 from ebbcast.model.training import Training, train
 from ebbcast.operators.evaluation import error_summary
 from ebbcast.operators.windows import Windowing
+from ebbcast.sources.scratch import stage
 from tests.samples import TINY, frame, wave
 
 SIGNATURE = Signature(("actual",), "actual", 16)
@@ -120,7 +121,7 @@ def test_each_series_gets_a_model_and_a_long_one_is_sharded(spark, configure):
     configure({MAX_GROUP_ROWS: 1000})
     lengths = {1: 300, 2: 9000, 3: 19, 4: 18}
     series = many_series(spark, {key: (wave(length, key) - 700) / 240 for key, length in lengths.items()})
-    models = series.train(PER_SERIES).checkpoint()
+    models = stage(series.train(PER_SERIES))
     assert sorted(models.select("key", "feature_count", "shards").collect()) == [(1, 2, 1), (2, 1, 5), (3, 2, 1)]
     scores = {row.key: row for row in error_summary(series.forecast(models, ["actual"]), ["key"]).collect()}
     assert {key: row.sample_count for key, row in scores.items()} == {1: 57, 2: 1797, 3: 1}
