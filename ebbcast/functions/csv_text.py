@@ -53,13 +53,18 @@ def double_sql(text: str) -> str:
     return f"if({_is(text, _DECIMAL)}, try_cast({text} as double), null)"
 
 
-def inferred_type_sql(text: str) -> str:
-    """Aggregate: the first of long, double, boolean and string that fits all cells; double if there is none."""
-    forms = f"""bit_or(case
+def form_sql(text: str) -> str:
+    """The bit of a cell's form; null for a missing cell."""
+    return f"""case
         when {long_sql(text)} is not null then {_INTEGER_FORM}
         when {_is(text, _DECIMAL)} then {_DECIMAL_FORM}
         when {_is(text, _BOOLEAN)} then {_BOOLEAN_FORM}
-        when {text} is not null then {_OTHER_FORM} end)"""
+        when {text} is not null then {_OTHER_FORM} end"""
+
+
+def inferred_type_sql(form: str) -> str:
+    """Aggregate: the first of long, double, boolean and string that fits all forms; double if there is none."""
+    forms = f"bit_or({form})"
     return f"""case
         when {forms} = {_INTEGER_FORM} then 'long'
         when {forms} = {_BOOLEAN_FORM} then 'boolean'

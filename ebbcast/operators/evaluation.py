@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbcast.functions.numbers import QUARTILES, fences, finite
-from ebbcast.operators.groups import Groups, GroupSteps, first_rows
+from ebbcast.operators.groups import Groups, GroupSteps, first_rows, with_group_totals
 
 # A run earns the first grade whose R-squared it exceeds.
 GRADES = {"EXCELLENT": 0.8, "GOOD": 0.6, "FAIR": 0.4, "POOR": 0.0}
@@ -82,7 +82,7 @@ def _measure(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> D
 
 def _with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     if keys:
-        return Groups.measure(rows, keys).with_numeric_totals(rows, **aggregates)
+        return with_group_totals(rows, keys, **aggregates)
     totals = rows.agg(*aggregates.values()).first()
     return rows.withColumns({name: F.lit(total).cast("double") for name, total in zip(aggregates, totals)})
 
@@ -145,8 +145,7 @@ def box_statistics(points: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.count_if(~inside).alias("outlier_count"),
         )
 
-    errors = _errors(points, keys)
-    return Groups.measure(errors, keys).apply(errors, describe)
+    return Groups.measure(points, keys).apply(_errors(points, keys), describe)
 
 
 def error_charts(points: DataFrame, keys: Sequence[str], order: str) -> dict[str, Callable[[], DataFrame]]:

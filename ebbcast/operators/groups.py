@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbcast.limits import max_broadcast_bytes, max_group_rows
-from ebbcast.operators.joins import ROW_OVERHEAD_BYTES, Lookup, join_on_keys
+from ebbcast.limits import max_group_rows
+from ebbcast.operators.joins import Lookup
 from ebbcast.operators.ordering import Running, accumulate_long_series, earlier_rows, number_long_series
 from ebbcast.operators.quantiles import large_group_quantiles, small_group_quantiles
 from ebbcast.sources.scratch import stage
@@ -130,25 +130,23 @@ class Groups:
     """The measured groups of a table. They stay valid for any subset of its rows."""
 
     keys: Sequence[str]
-    count: int
     row_count: int
-    key_bytes: int
     large_count: int
     large: Lookup | None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Groups:
-        return cls.of_sizes(rows.groupBy(*keys).agg(F.count("*").alias("size")), keys, limit)
+        return cls.of_sizes(rows.groupBy(*keys).agg(F.count("*").alias("row_count")), keys, limit)
 
     @classmethod
     def of_sizes(cls, sizes: DataFrame, keys: Sequence[str], limit: int | None = None) -> Groups:
-        """From one row per group with its ``size``. A group is large beyond ``limit`` rows."""
+        """From one row per group with its ``row_count``. A group is large beyond ``limit`` rows."""
         limit = limit or max_group_rows(sizes.sparkSession)
-        key_bytes = f"octet_length(to_json(struct({', '.join(keys)})))"
-        totals = sizes.selectExpr("count(*)", "sum(size)", f"sum({key_bytes})", f"count_if(size > {limit})").first()
-        *measures, large_count = (total or 0 for total in totals)
-        shares = sizes.where(f"size > {limit}").selectExpr(*keys, f"ceil(size / {limit}) as _shares")
-        return cls(keys, *measures, large_count, Lookup.of(shares, keys, large_count) if large_count else None)
+        row_count, large_count = sizes.selectExpr("sum(row_count)", f"count_if(row_count > {limit})").first()
+        if not large_count:
+            return cls(keys, row_count or 0, 0, None)
+        shares = sizes.where(f"row_count > {limit}").selectExpr(*keys, f"ceil(row_count / {limit}) as _shares")
+        return cls(keys, row_count, large_count, Lookup.of(shares, keys, large_count))
 
     def apply(self, rows: DataFrame, recipe: Callable[[DataFrame, GroupSteps], DataFrame]) -> DataFrame:
         """Run ``recipe`` on the small groups and on the large ones, and unite the results.
@@ -180,12 +178,14 @@ class Groups:
         small = small_group_quantiles(self.large.join(cells, "left_anti"), keys, probabilities)
         return small.unionByName(large_group_quantiles(self.large.join(cells, "left_semi"), keys, probabilities))
 
-    def with_numeric_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add numeric aggregates of its group to each row. With few enough groups no row is shuffled."""
-        size = self.key_bytes + self.count * (ROW_OVERHEAD_BYTES + 8 * len(aggregates))
-        if size <= max_broadcast_bytes(rows.sparkSession):
-            return join_on_keys(rows, F.broadcast(_totals(rows, self.keys, aggregates)), self.keys)
-        return self.apply(rows, lambda part, steps: steps.with_totals(part, **aggregates))
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates of its group to each row. Unless the groups are very many, no row is shuffled."""
+    totals = Lookup.of(_totals(rows, keys, {**aggregates, "_size": F.count("*")}), keys)
+    if totals.may_broadcast:
+        return totals.join(rows).drop("_size")
+    groups = Groups.of_sizes(totals.table.selectExpr(*keys, "_size as row_count"), keys)
+    return groups.apply(rows, lambda part, steps: steps.with_totals(part, **aggregates))
 
 
 def join_dictionary(rows: DataFrame, entries: Lookup) -> DataFrame:

@@ -11,7 +11,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
-from ebbcast.functions.csv_text import cell_text_sql, double_sql, fields_sql, inferred_type_sql, long_sql, unquote_sql
+from ebbcast.functions.csv_text import (
+    cell_text_sql,
+    double_sql,
+    fields_sql,
+    form_sql,
+    inferred_type_sql,
+    long_sql,
+    unquote_sql,
+)
 from ebbcast.functions.digests import canonical_cell_sql, hash_sum_sql, table_digest_sql
 from ebbcast.functions.sql import aggregate, sql_strings
 from ebbcast.operators.groups import Groups
@@ -84,14 +92,14 @@ class UploadedFiles:
         known = uploads.select("upload_id", "dataset_id", "received_at").join(found, "upload_id", "full")
         catalogue = stage(known.fillna({"readable": False, "row_count": 0}))
         # Files are weighed by their cells. Lines of unknown uploads count too, since joins must pass them by.
-        sizes = catalogue.selectExpr("upload_id", "row_count * coalesce(array_size(header), 1) as size")
+        sizes = catalogue.selectExpr("upload_id", "row_count * coalesce(array_size(header), 1) as row_count")
         return cls(catalogue.where("dataset_id is not null"), lines, Groups.of_sizes(sizes, ["upload_id"]))
 
     def where(self, condition: Column | str) -> UploadedFiles:
         return replace(self, files=self.files.where(condition))
 
     def among(self, upload_ids: DataFrame) -> UploadedFiles:
-        return replace(self, files=self.files.join(upload_ids, "upload_id", "left_semi"))
+        return self._narrowed(self.files.join(upload_ids, "upload_id", "left_semi"))
 
     def readable(self) -> UploadedFiles:
         return self.where("readable")
@@ -106,7 +114,7 @@ class UploadedFiles:
         """Each dataset's newest readable file, by ``received_at`` and then ``upload_id``."""
         newest = f"max_by(struct({', '.join(self.files.columns)}), struct(received_at, upload_id))"
         chosen = aggregate(self.readable().files, ["dataset_id"], file=newest)
-        return replace(self, files=stage(chosen.select("file.*")))
+        return self._narrowed(chosen.select("file.*"))
 
     def records(self, *file_columns: str) -> DataFrame:
         """The lines after each header, with their raw ``fields`` and the named columns of ``files``."""
@@ -118,28 +126,19 @@ class UploadedFiles:
 
     def columns(self) -> DataFrame:
         """One row per header field of each readable file, with its inferred type and ``null_count``."""
-        return self._with_types().selectExpr("*", "posexplode(header) as (place, column_name)").selectExpr(
+        named = self._with_types().selectExpr("*", "posexplode(header) as (place, column_name)")
+        return named.selectExpr(
             "upload_id",
             "place + 1 as column_no",
             "column_name",
             "types[place] as column_type",
-            "row_count - coalesce(get(found, place).value_count, 0) as null_count",
+            "row_count - found[place].value_count as null_count",
         )
 
     def typed(self) -> UploadedFiles:
         """The readable files, each with the array ``types`` beside its header."""
         return replace(self, files=stage(self._with_types().drop("found")))
 
-    def _with_types(self) -> DataFrame:
-        readable = self.readable()
-        fields = readable.records().selectExpr("upload_id", "posexplode_outer(fields) as (place, field)")
-        cells = fields.selectExpr("upload_id", "place", f"{cell_text_sql('field')} as text")
-        columns = aggregate(cells, ["upload_id", "place"], type=inferred_type_sql("text"), value_count="count(text)")
-        found = aggregate(columns, ["upload_id"], found="sort_array(collect_list(struct(place, type, value_count)))")
-        # Columns that no line reaches come last, and have no value.
-        types = "transform(header, (name, place) -> coalesce(get(found, place).type, 'double'))"
-        return readable.files.join(found, "upload_id", "left").selectExpr("*", f"{types} as types")
-
     def digests(self) -> DataFrame:
         """One row per typed file, with a ``digest`` of its header and its rows of values, in order.
 
@@ -175,3 +174,24 @@ class UploadedFiles:
         typed = (f"if(outcome = 'loaded', {value}, null) as {name}" for name, value in values.items())
         rejected_text = "if(outcome = 'loaded', null, line_text) as line_text"
         return judged.selectExpr("upload_id", "line_no", "outcome", *typed, rejected_text)
+
+    def _narrowed(self, files: DataFrame) -> UploadedFiles:
+        """Set some files and their lines apart, so that later passes need not read the others."""
+        files = stage(files)
+        lines = self.groups.join(self.lines, files.select("upload_id"), "left_semi")
+        return replace(self, files=files, lines=stage(lines))
+
+    def _with_types(self) -> DataFrame:
+        """Lines are reduced to counts per column and form before any shuffle; the header is then taken out."""
+        fields = on_all_cores(self.lines).selectExpr("*", f"posexplode({fields_sql('line_text')}) as (place, field)")
+        cells = fields.selectExpr("*", f"{cell_text_sql('field')} as text", f"{form_sql('text')} as form")
+        forms = aggregate(cells, ["upload_id", "place", "form"], count="count(*)", first_line="min(line_no)")
+        in_header = "first_line = min(first_line) over (partition by upload_id)"
+        columns = aggregate(
+            forms.selectExpr("*", f"count - int({in_header}) as cell_count"),
+            ["upload_id", "place"],
+            type=inferred_type_sql("if(cell_count > 0, form, null)"),
+            value_count="sum(if(form is null, 0, cell_count))",
+        )
+        found = aggregate(columns, ["upload_id"], found="sort_array(collect_list(struct(place, type, value_count)))")
+        return self.readable().files.join(found, "upload_id").selectExpr("*", "found.type as types")

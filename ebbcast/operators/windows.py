@@ -56,6 +56,10 @@ class Windowing:
         """The length of the shortest series that can be split."""
         return self.look_back + MIN_WINDOWS
 
+    def too_short(self, lengths: DataFrame) -> DataFrame:
+        """Those ``series_lengths`` that cannot be split."""
+        return lengths.where(f"row_count < {self.min_rows}")
+
     def split(self, series_rows: int) -> Split:
         if series_rows < self.min_rows:
             raise ValueError(f"A series of {series_rows} rows is too short: {self.min_rows} are needed")
@@ -102,9 +106,9 @@ def in_series_order(rows: DataFrame, series: Groups, order: Sequence[str]) -> Da
     return series.apply(rows, lambda part, steps: number_series(part, steps, order))
 
 
-def short_series(rows: DataFrame, keys: Sequence[str], min_rows: int, counted: str = "*") -> DataFrame:
-    """The series with fewer than ``min_rows`` values in column ``counted``, and their ``row_count``."""
-    return rows.groupBy(*keys).agg(F.count(counted).alias("row_count")).where(f"row_count < {min_rows}")
+def series_lengths(rows: DataFrame, keys: Sequence[str], counted: str = "*") -> DataFrame:
+    """Each series with the ``row_count`` of its values in column ``counted``, which may be 0."""
+    return rows.groupBy(*keys).agg(F.count(counted).alias("row_count"))
 
 
 def deal(rows: DataFrame, keys: Sequence[str], piece: str, tasks: int) -> DataFrame:

@@ -18,7 +18,7 @@ from ebbcast.operators.grouped_cleaning import clean_files
 from ebbcast.operators.groups import Groups, GroupSteps
 from ebbcast.operators.pruning import PruningRules
 from ebbcast.operators.targets import choose_target, rank_targets, score_cells
-from ebbcast.operators.windows import Windowing, feature_vector, in_series_order, number_series, short_series
+from ebbcast.operators.windows import Windowing, feature_vector, in_series_order, number_series, series_lengths
 from ebbcast.plans.deliveries import dataset_table, scan_uploads
 from ebbcast.sources.saved_table import Output
 from ebbcast.sources.scratch import stage
@@ -49,7 +49,7 @@ def forecast_traffic_table(
     every_link = ordered.select("link_id", "pos").unionByName(readings.select("link_id"), allowMissingColumns=True)
     home.replace_tables(
         target_ranking=lambda: choice.table(spark).coalesce(1),
-        short_links=lambda: short_series(every_link, ["link_id"], windowing.min_rows, "pos"),
+        short_links=lambda: windowing.too_short(series_lengths(every_link, ["link_id"], "pos")),
     )
 
     signature = Signature(tuple(cleaning.feature_names), choice.target, windowing.look_back)
@@ -78,7 +78,8 @@ def train_per_link(
     """
     output = Output(spark, output_dir)
     readings = read_table(spark, data_dir, "link_readings")
-    output.table("short_links").replace(short_series(readings, ["link_id"], windowing.min_rows, "website_visits"))
+    lengths = stage(series_lengths(readings, ["link_id"], "website_visits"))
+    output.table("short_links").replace(windowing.too_short(lengths))
 
     def standardise(part: DataFrame, steps: GroupSteps) -> DataFrame:
         part = windowing.with_split_starts(number_series(part, steps, ["reading_id"]))
@@ -88,7 +89,7 @@ def train_per_link(
         return scaled.withColumns({"features": F.expr(value), "target_no": F.lit(0)})
 
     visits = readings.selectExpr("link_id", "reading_id", "website_visits as actual").where("actual is not null")
-    links = SeriesSet.of(Groups.measure(visits, ["link_id"]).apply(visits, standardise), ["link_id"], windowing)
+    links = SeriesSet.of(Groups.of_sizes(lengths, ["link_id"]).apply(visits, standardise), ["link_id"], windowing)
     scalings = links.rows.where("pos = 0").select("link_id", "center", "spread")
     models = output.table("models").replace(links.train(settings).join(scalings, "link_id"))
     forecasts = links.forecast(models, ["reading_id", "actual", "center", "spread"])
@@ -131,10 +132,10 @@ def forecast_all_datasets(
     models, digests = side_by_side(
         spark,
         lambda: stage(datasets.train(settings).join(described, "upload_id")),
-        lambda: stage(latest.among(described).digests()),
+        lambda: stage(latest.where(f"row_count >= {windowing.min_rows}").digests()),
     )
     dataset_table(output, "models").upsert(models, ["dataset_id"])
-    dataset_table(output, "ledger").upsert(digests, ["dataset_id"])
+    dataset_table(output, "ledger").upsert(digests.join(models, "upload_id", "left_semi"), ["dataset_id"])
 
     forecasts = datasets.forecast(models, ["actual"]).withColumn("predicted", F.expr("(predicted + 1) / 2"))
     scores = scorecard(output.table("test_forecasts").replace(forecasts), ["upload_id"])

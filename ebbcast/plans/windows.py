@@ -21,7 +21,7 @@ from ebbcast.operators.windows import (
     feature_vector,
     hold_out,
     in_series_order,
-    short_series,
+    series_lengths,
     sliding_windows,
     window_means,
 )
@@ -91,9 +91,9 @@ def sliding_windows_per_source(
     """Cut windows of packet sizes from each source's own series. Sources without one go to ``short_sources``."""
     packets = read_table(spark, data_dir, "packets").selectExpr("src_addr", "frame_no", "frame_length as y")
     packets = packets.where("src_addr is not null")
-    Output(spark, output_dir).table("short_sources").replace(short_series(packets, ["src_addr"], look_back + 1, "y"))
-    sized = packets.where("y is not null")
-    sources = Groups.measure(sized, ["src_addr"])
+    lengths = stage(series_lengths(packets, ["src_addr"], "y"))
+    Output(spark, output_dir).table("short_sources").replace(lengths.where(f"row_count <= {look_back}"))
+    sized, sources = packets.where("y is not null"), Groups.of_sizes(lengths, ["src_addr"])
     numbered = in_series_order(sized, sources, ["frame_no"]).where(f"series_rows > {look_back}").drop("series_rows")
     windows = sliding_windows(numbered, ["src_addr"], "y", look_back, sources.row_count)
     return windows.select("src_addr", "pos", "frame_no", "x", "y")
@@ -104,8 +104,9 @@ def chronological_split(
 ) -> DataFrame:
     """Split each link's windows into train, validation and test. Links with too few go to ``short_links``."""
     readings = read_table(spark, data_dir, "link_readings").select("reading_id", "link_id")
-    Output(spark, output_dir).table("short_links").replace(short_series(readings, ["link_id"], windowing.min_rows))
-    numbered = in_series_order(readings, Groups.measure(readings, ["link_id"]), ["reading_id"])
+    lengths = stage(series_lengths(readings, ["link_id"]))
+    Output(spark, output_dir).table("short_links").replace(windowing.too_short(lengths))
+    numbered = in_series_order(readings, Groups.of_sizes(lengths, ["link_id"]), ["reading_id"])
     return windowing.with_split_name(numbered).select("reading_id", "link_id", "pos", "split_name")
 
 
