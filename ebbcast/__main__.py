@@ -100,8 +100,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in batch_jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in batch_jobs().items()))
 
 
 def _refresh(options: argparse.Namespace) -> None:

@@ -1 +1,4 @@
-"""Column expressions and naming rules. Nothing here starts a Spark job or leaves the JVM."""
+"""Expressions and naming rules. Nothing here starts a Spark job or leaves the JVM.
+
+A function whose name ends in ``_sql`` returns Spark SQL text, for ``selectExpr``, ``where`` or ``F.expr``.
+"""

@@ -54,6 +54,8 @@ class StoredModel:
 
 
 class ModelStore:
+    """The numbered versions under ``path``. A training keeps its checkpoints in a store of its own."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)

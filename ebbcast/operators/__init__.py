@@ -1 +1 @@
-"""Composable operators from DataFrames to DataFrames or to fitted state. They know no table or path."""
+"""Composable operators from DataFrames to DataFrames or to fitted state. They name no input table."""

@@ -12,6 +12,8 @@ RUNS_PER_PART, SAMPLES_PER_PART, PARTS = 1 << 10, 1 << 22, 4096
 
 
 class ForecastTable:
+    """The table ``forecast_points`` in an output folder. A load rewrites only the runs near its own."""
+
     def __init__(self, output: Output):
         part = F.expr(f"pmod(run_id div {RUNS_PER_PART} + sample_no div {SAMPLES_PER_PART}, {PARTS})")
         self._table = output.table("forecast_points", part)

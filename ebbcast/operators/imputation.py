@@ -6,10 +6,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import IntegralType
 
 from ebbcast.functions.numbers import MEDIAN, finite_sql
-from ebbcast.functions.roles import text_sql
-from ebbcast.functions.sql import replace_columns, sql_double, sql_string
+from ebbcast.functions.roles import columns_of_type, text_sql
+from ebbcast.functions.sql import quoted, replace_columns, sql_double, sql_string
 from ebbcast.operators.profiling import profile_labels
 from ebbcast.operators.quantiles import column_quantiles
 
@@ -48,12 +49,19 @@ def fit_modes(rows: DataFrame, columns: Sequence[str]) -> list[Fill]:
     return [Fill.of_text(name, profiles.get(name)) for name in columns]
 
 
-def fill_missing(rows: DataFrame, fills: Iterable[Fill]) -> DataFrame:
-    """Fill the columns in place. Numbers come out as doubles and text as strings."""
+def fill_missing(rows: DataFrame, fills: Iterable[Fill], keep_integers: bool = False) -> DataFrame:
+    """Fill the columns in place. Numbers come out as doubles and text as strings.
+
+    With ``keep_integers``, an integer column whose fill is a whole number keeps its type.
+    """
+    integers = columns_of_type(rows, IntegralType) if keep_integers else []
     filled = {}
     for fill in fills:
         if isinstance(fill.value, str):
             filled[fill.column] = f"coalesce({text_sql(rows, fill.column)}, {sql_string(fill.value)})"
+        elif fill.column in integers and fill.value.is_integer():
+            kind = rows.schema[fill.column].dataType.simpleString()
+            filled[fill.column] = f"coalesce({quoted(fill.column)}, cast({sql_double(fill.value)} as {kind}))"
         else:
             filled[fill.column] = f"coalesce({finite_sql(fill.column)}, {sql_double(fill.value)})"
     return replace_columns(rows, filled)

@@ -11,9 +11,10 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbcast.limits import max_group_rows
-from ebbcast.operators.joins import Lookup
+from ebbcast.operators.joins import ROW_OVERHEAD_BYTES, Lookup
 from ebbcast.sources.scratch import stage
 from ebbcast.sources.tables import small_table
 
@@ -29,17 +30,24 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "pos") -> tup
     """
     # Ranging over the input partition as well lets even a huge run of ties span many slices.
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    ordered = stage(
-        ranged.drop("_origin")
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    # One row per shuffle partition, which bounds both this list and the broadcast below.
-    slices = sorted(ordered.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
-    *starts, total = accumulate((size for _, size, _ in slices), initial=0)
-    shifts = [(slice_no, start - first_serial) for (slice_no, _, first_serial), start in zip(slices, starts)]
-    numbered = ordered.join(F.broadcast(small_table(rows.sparkSession, shifts, "_slice int, _shift bigint")), "_slice")
-    return numbered.withColumn(name, F.expr("_serial + _shift")).drop("_slice", "_serial", "_shift"), total
+    ordered = ranged.drop("_origin").sortWithinPartitions(*order).withColumn("_slice", F.spark_partition_id())
+    return number_slices(ordered, ["_slice"], name)
+
+
+def number_slices(rows: DataFrame, slice_keys: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """``number_rows`` without a sort, for rows that arrive in slices, each in order and within one task.
+
+    ``slice_keys`` identify and order the slices, and are dropped. A slice is a partition or a file split, so
+    fetching a row for each takes no more room than planning the tasks did.
+    """
+    staged = stage(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    slices = sorted(staged.groupBy(*slice_keys).agg(F.count("*"), F.min("_serial")).collect())
+    *starts, total = accumulate((size for *_, size, _ in slices), initial=0)
+    shifts = [(*key, start - first_serial) for (*key, _, first_serial), start in zip(slices, starts)]
+    schema = StructType([staged.schema[key] for key in slice_keys]).add("_shift", "long")
+    size_bytes = sum(len(repr(shift)) + ROW_OVERHEAD_BYTES for shift in shifts)
+    numbered = Lookup(small_table(rows.sparkSession, shifts, schema), slice_keys, size_bytes).join(staged)
+    return numbered.withColumn(name, F.expr("_serial + _shift")).drop(*slice_keys, "_serial", "_shift"), total
 
 
 def number_long_series(

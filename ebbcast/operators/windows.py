@@ -1,6 +1,6 @@
 """Look-back windows and chronological splits.
 
-A window is many times larger than the row it belongs to, so windows are never shuffled. Rows are shuffled
+A window is many times larger than the row it belongs to, so windows are cut last. Rows are shuffled
 once into blocks of consecutive positions, each preceded by a copy of the rows it looks back on. Windows are
 then slices of a block, and a long series is simply many blocks on many tasks.
 """

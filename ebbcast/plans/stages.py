@@ -56,7 +56,7 @@ def approx_impute_median(spark: SparkSession, data_dir: str, output_dir: str | N
     """Fill missing numbers with estimated medians, save the table as ``filled``, and report the fills."""
     readings, columns = read_readings(spark, data_dir)
     fills = fit_medians(readings, numeric_columns(readings, columns), exact=False)
-    Output(spark, output_dir).table("filled").replace(fill_missing(readings, fills))
+    Output(spark, output_dir).table("filled").replace(fill_missing(readings, fills, keep_integers=True))
     report = [(fill.column, fill.value_count, fill.filled_count, fill.value) for fill in fills]
     return small_table(spark, report, "column_name string, value_count bigint, filled_count bigint, fill_value double")
 

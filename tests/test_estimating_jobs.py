@@ -22,7 +22,7 @@ def readings(tables):
 def test_estimated_medians(spark, tables, readings, tmp_path):
     fills = stages.approx_impute_median(spark, tables, str(tmp_path)).collect()
     saved = Output(spark, str(tmp_path)).table("filled").read().toArrow().to_pandas().set_index("reading_id")
-    assert len(fills) == 9
+    assert (len(fills), saved.bytes_sent.dtype, saved.top_port.dtype) == (9, "int64", "int32")
     for name, value_count, filled_count, value in fills:
         assert (value_count, filled_count) == (readings[name].count(), readings[name].isna().sum())
         assert_near_rank(readings[name].dropna(), value, 0.5, 0.001)
