@@ -19,6 +19,9 @@ from ebbcast.operators.pruning import PruningRules
 from ebbcast.operators.uploads import UploadedFiles
 from ebbcast.sources.scratch import stage
 
+# The outlier steps of a very wide dataset are staged this often, so that no plan grows too deep.
+STEPS_PER_PLAN = 16
+
 # A cell's text as a finite number or as a label, according to the type of its column.
 _TYPED_CELL = """struct(
     type in ('long', 'double') as is_number,
@@ -90,7 +93,9 @@ def clean_files(uploaded: UploadedFiles, rules: PruningRules = PruningRules()) -
 
 
 def _drop_outliers(rows: DataFrame, steps: GroupSteps, values: Sequence[str]) -> DataFrame:
-    for value in values:
+    for step, value in enumerate(values):
+        if step and step % STEPS_PER_PLAN == 0:
+            rows = stage(rows)
         fenced = steps.with_quantiles(rows, "_quartiles", F.expr(value), OUTER_QUARTILES)
         rows = fenced.where(typical_sql(value, "_quartiles")).drop("_quartiles")
     return rows

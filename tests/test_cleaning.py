@@ -1,16 +1,19 @@
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ebbcast.functions import roles
 from ebbcast.operators.cleaning import INLINE_LABELS, Cleaning
 from ebbcast.operators.encoding import LabelDictionary, expand_times
-from ebbcast.operators.grouped_cleaning import clean_groups
+from ebbcast.operators.grouped_cleaning import STEPS_PER_PLAN, clean_groups
 from ebbcast.operators.imputation import Fill, fill_missing, fit_medians, fit_modes
 from ebbcast.operators.outliers import drop_outliers, fit_fences, report_outliers
 from ebbcast.operators.profiling import profile_columns
 from ebbcast.operators.pruning import PruningRules, judge_columns
 from ebbcast.operators.scaling import fit_ranges, scale_columns
 from ebbcast.sources.tables import small_table
+from tests.samples import frame
 
 NAN, INF = float("nan"), float("inf")
 
@@ -207,3 +210,14 @@ def test_cleaning_by_group_equals_cleaning_each_group_alone(spark, any_group_siz
         alone = Cleaning.fit(own, ["size", "kind"], PruningRules(keep=["size", "kind"])).transform(own, ["id"])
         expected = [(source, pos, *row) for pos, row in enumerate(sorted(alone.collect()))]
         assert sorted(row for row in together if row.source == source) == expected
+
+
+def test_a_wide_group_is_filtered_column_after_column(spark):
+    table = pd.DataFrame(np.random.default_rng(0).normal(size=(300, STEPS_PER_PLAN + 3))).add_prefix("counter ")
+    clean = clean_groups(frame(spark, table.assign(source=1, id=table.index)), ["source"], ["id"], list(table))
+    for name in table:
+        q1, q3 = table[name].quantile([0.25, 0.75])
+        table = table[table[name].between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
+    found = clean.toArrow().to_pandas().sort_values("pos")
+    assert list(found.id) == list(table.index)
+    np.testing.assert_allclose(found[list(table)], (table - table.min()) / (table.max() - table.min()))

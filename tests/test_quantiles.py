@@ -32,7 +32,8 @@ def wide(spark):
     return stage(spark.createDataFrame(pa.table(SHAPES)).repartition(3))
 
 
-def test_column_quantiles_are_exact_for_any_distribution(wide):
+def test_column_quantiles_are_exact_for_any_distribution(wide, monkeypatch):
+    monkeypatch.setattr("ebbcast.operators.quantiles.COLUMNS_PER_SCAN", 5)
     found = column_quantiles(wide, list(SHAPES), SHARES)
     for name, values in SHAPES.items():
         np.testing.assert_allclose(found[name].values, expected(values), rtol=1e-15, err_msg=name)
