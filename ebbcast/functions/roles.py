@@ -16,23 +16,44 @@ TIME_WORDS = ("time", "date")
 STATUS_WORDS = ("status", "state", "flag", "protocol", "type", "service", "port")
 
 # How strongly a word in a column's name speaks for or against forecasting that column.
-TARGET_WORDS_BY_WEIGHT = {
-    250: ("visits", "website_visits"),
-    200: ("traffic_volume",),
-    180: ("total_bytes",),
-    150: ("bytes_sent", "bytes_received", "packets_count", "bandwidth_usage", "throughput"),
-    100: ("traffic_rate", "bit_rate", "request_rate"),
-    90: ("upload_speed", "download_speed"),
-    80: ("load", "utilization"),
-    50: ("latency", "delay", "jitter"),
-    40: ("packet_loss",),
-    30: ("traffic",),
-    20: ("network", "usage"),
-    -300: ("is_", "_flag"),
-    -400: ("status", "category", "protocol", "index", "name", "address", "ip", "mac"),
-    -500: ("type", "mode", "id"),
+TARGET_WORDS = {
+    "visits": 250,
+    "website_visits": 250,
+    "traffic_volume": 200,
+    "total_bytes": 180,
+    "bytes_sent": 150,
+    "bytes_received": 150,
+    "packets_count": 150,
+    "bandwidth_usage": 150,
+    "throughput": 150,
+    "traffic_rate": 100,
+    "bit_rate": 100,
+    "request_rate": 100,
+    "upload_speed": 90,
+    "download_speed": 90,
+    "load": 80,
+    "utilization": 80,
+    "latency": 50,
+    "delay": 50,
+    "jitter": 50,
+    "packet_loss": 40,
+    "traffic": 30,
+    "network": 20,
+    "usage": 20,
+    "type": -500,
+    "mode": -500,
+    "id": -500,
+    "status": -400,
+    "category": -400,
+    "protocol": -400,
+    "index": -400,
+    "name": -400,
+    "address": -400,
+    "ip": -400,
+    "mac": -400,
+    "is_": -300,
+    "_flag": -300,
 }
-TARGET_WORDS = {word: weight for weight, words in TARGET_WORDS_BY_WEIGHT.items() for word in words}
 
 TEMPORAL_TYPES = (DateType, TimestampType, TimestampNTZType)
 

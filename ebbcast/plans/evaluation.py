@@ -99,7 +99,13 @@ def _run_report(runs: DataFrame, points: DataFrame, epochs: DataFrame) -> DataFr
             "run_id",
             "target_name",
             F.coalesce("sample_count", F.lit(0)).alias("sample_count"),
-            *("mse", "mae", "r2", "grade", "improvement_pct", "residual_std", "within_pct"),
+            "mse",
+            "mae",
+            "r2",
+            "grade",
+            "improvement_pct",
+            "residual_std",
+            "within_pct",
             F.coalesce("epoch_count", F.lit(0)).alias("epoch_count"),
             "best_epoch",
         )

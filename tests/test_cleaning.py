@@ -17,7 +17,7 @@ from tests.samples import frame
 
 NAN, INF = float("nan"), float("inf")
 
-# Each column of a 200-row table, as SQL over its row number, and why it is kept or dropped.
+# Each column of a made-up 200-row table, as SQL over its row number, and why it is kept or dropped.
 DIRTY_COLUMNS = {
     "timestamp": ("string(timestamp_ntz'2024-01-05' + make_dt_interval(0, id))", "time_name"),
     "end_date": ("if(id = 9, 'junk', '2024-03-01')", "time_name"),

@@ -13,7 +13,7 @@ from ebbcast.sources.tables import SCHEMAS, small_table
 SIGNATURE = Signature(("a", "b", "c"), "c", 8)
 NETWORK = Network.fresh(3, (2, 2, 2, 1), seed=0)
 
-# By model id: the tensors that differ from the whole network, damaged on purpose, and the verdict.
+# By model id: the tensors that differ from the whole network, with made-up damage, and the verdict.
 VARIANTS = {
     -1: ({}, "loadable"),
     2: ({"notes": (None, [math.nan])}, "loadable"),
@@ -83,6 +83,7 @@ def test_half_written_and_damaged_versions_are_passed_over(spark, tmp_path, monk
         patch.setattr(store, "_publish", None)
         store.save(Learner(NETWORK), SIGNATURE)
     assert store.current().version == 2
+    # The damage is made up for the test.
     next(tmp_path.glob("*/version=2/tensors.parquet")).write_bytes(b"made-up junk")
     assert store.current().version == 1
     assert store.save(Learner(NETWORK), SIGNATURE) == 3

@@ -48,7 +48,7 @@ def test_the_life_of_a_dataset(spark, tmp_path):
     assert outcome == ("changed", "fine_tune", 2)
     assert (rerun, len(restarted.history)) == ([2], 2)
 
-    # An older model that still loads was not trained on this data, so it must not be reused as it is.
+    # After this made-up damage an older model loads. It was not trained on this data, so it must not be reused.
     next(tmp_path.glob("models/*/version=2/tensors.parquet")).write_bytes(b"made-up junk")
     assert refresh(later)[1] == ("unchanged", "fine_tune", 3)
 
