@@ -140,33 +140,38 @@ def _estimated_columns(rows: DataFrame, columns: Sequence[str], probabilities: S
 
 
 def _exact_columns(rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, Quantiles]:
-    counts, located = {}, {}
+    counts, places, located = {}, {}, {}
     cells = _stacked(rows, [finite_sql(name) for name in columns], "number")
     for name, histogram in zip(columns, _fetch_histograms(cells, _COARSE_BUCKET, len(columns))):
         present = histogram.drop_null()
         value_count, row_count = (pc.sum(part["count"], min_count=0).as_py() for part in (present, histogram))
         counts[name] = value_count, row_count - value_count
-        places = [(value_count - 1) * probability for probability in probabilities if value_count]
-        for rank in {side(place) for place in places for side in (math.floor, math.ceil)}:
+        places[name] = [(value_count - 1) * probability for probability in probabilities] if value_count else []
+        for rank in {side(place) for place in places[name] for side in (math.floor, math.ceil)}:
             located[name, rank] = _locate(present, name, 0, rank)
+    values = _resolve(rows, located)
 
-    while searches := {key: bucket for key, bucket in located.items() if bucket.value_at(key[1]) is None}:
-        wide = sorted(set(searches.values()))
-        bounds = [f"{finite_sql(at.column)}, {at.size}L, {sql_double(at.low)}, {sql_double(at.high)}" for at in wide]
-        cells = _stacked(rows, bounds, "number, count, low, high").where("number >= low and number <= high")
-        histograms = dict(zip(wide, _fetch_histograms(cells, _FINE_BUCKET, len(wide))))
-        for (name, rank), bucket in searches.items():
-            located[name, rank] = _locate(histograms[bucket], name, bucket.before, rank)
-
-    def quantile(name: str, probability: float) -> float | None:
-        if not counts[name][0]:
-            return None
-        place = (counts[name][0] - 1) * probability
+    def blend(name: str, place: float) -> float:
         lower, upper = math.floor(place), math.ceil(place)
-        below, above = (located[name, rank].value_at(rank) for rank in (lower, upper))
+        below, above = values[name, lower], values[name, upper]
         return below if below == above else (upper - place) * below + (place - lower) * above
 
-    return {name: Quantiles(*counts[name], [quantile(name, share) for share in probabilities]) for name in columns}
+    unknown = [None] * len(probabilities)
+    return {name: Quantiles(*counts[name], [blend(name, at) for at in places[name]] or unknown) for name in columns}
+
+
+def _resolve(rows: DataFrame, located: dict[tuple[str, int], _Bucket]) -> dict[tuple[str, int], float]:
+    """Narrow the bucket of each column and rank, all in the same scans, until it shows the value."""
+    values = {(name, rank): bucket.value_at(rank) for (name, rank), bucket in located.items()}
+    unresolved = {key: located[key] for key, value in values.items() if value is None}
+    if not unresolved:
+        return values
+    buckets = sorted(set(unresolved.values()))
+    bounds = [f"{finite_sql(at.column)}, {at.size}L, {sql_double(at.low)}, {sql_double(at.high)}" for at in buckets]
+    cells = _stacked(rows, bounds, "number, count, low, high").where("number >= low and number <= high")
+    finer = dict(zip(buckets, _fetch_histograms(cells, _FINE_BUCKET, len(buckets))))
+    narrowed = {(name, rank): _locate(finer[at], name, at.before, rank) for (name, rank), at in unresolved.items()}
+    return values | _resolve(rows, narrowed)
 
 
 def _stacked(rows: DataFrame, cells: Sequence[str], fields: str) -> DataFrame:
