@@ -33,7 +33,9 @@ FORMAT_OPTIONS = {
 }
 
 # A merge that touches more parts than this first gathers each part's rows, to avoid many tiny files.
+# It gathers them in several lanes, since rows that compress well would otherwise all go to one writer.
 FEW_PARTS = 16
+LANES_PER_PART = 8
 
 
 def id_ranges(column: str, span: int, parts: int = 4096) -> Column:
@@ -118,7 +120,8 @@ class SavedTable:
         merged = combine(self._read(version, touched) if version else rows.limit(0), rows)
         parted = merged.withColumn("part", self._part)
         if len(touched) > FEW_PARTS:
-            parted = parted.hint("rebalance", "part")
+            laned = parted.withColumn("_lane", F.spark_partition_id() % LANES_PER_PART)
+            parted = laned.hint("rebalance", "part", "_lane").drop("_lane")
         name = self._write(parted, folder_per=["part"])
         folders = {part: at for part, at in version["folders"].items() if part not in touched} if version else {}
         written = Folder(self.spark, f"{self.path}/{name}").names()
