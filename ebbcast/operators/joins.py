@@ -8,14 +8,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.limits import max_broadcast_bytes
+from ebbcast.limits import max_broadcast_bytes, max_group_rows
 from ebbcast.sources.scratch import stage
 
 # Allowance for the hash table entry around each broadcast row.
 ROW_OVERHEAD_BYTES = 64
 
-MAX_SALTS = 1024
-
 # A summary known to have no more rows than this is kept in the plan itself.
 TINY_ROWS = 256
 
@@ -53,15 +51,32 @@ class Lookup:
     def may_broadcast(self) -> bool:
         return self.size_bytes <= max_broadcast_bytes(self.table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Broadcast the table if it is small enough; otherwise copy it under many salts and shuffle.
+    def join(self, rows: DataFrame, how: str = "inner", rows_per_key: str | None = None) -> DataFrame:
+        """Broadcast the table if it is small enough; otherwise shuffle, salting only the keys with many rows.
 
-        Copying suits a table with far fewer entries than there are rows.
+        Those keys are found by counting ``rows``, unless ``rows_per_key``, an expression over the table, tells.
         """
         if self.may_broadcast:
             return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
-        salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+        large = self._large_keys(rows, rows_per_key)
+        if not large.size_bytes:
+            return join_on_keys(rows, self.table, self.keys, how)
+        salts = F.broadcast(large.table) if large.may_broadcast else large.table
         # Unlike a random salt, the partition number is the same when a lost task runs again.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-        return join_on_keys(salted, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        salted = join_on_keys(rows, salts, self.keys, "left").withColumn(
+            "_salt", F.expr("spark_partition_id() % coalesce(_salt, 1)")
+        )
+        copies = join_on_keys(self.table, salts, self.keys, "left").withColumn(
+            "_salt", F.expr("explode(sequence(0L, coalesce(_salt, 1) - 1))")
+        )
+        return join_on_keys(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _large_keys(self, rows: DataFrame, rows_per_key: str | None) -> Lookup:
+        """The keys with more rows than one task should get, each with its number of salts."""
+        limit = max_group_rows(rows.sparkSession)
+        if rows_per_key is None:
+            sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
+        else:
+            sizes = self.table.select(*self.keys, F.expr(rows_per_key).alias("_rows"))
+        large = sizes.where(f"_rows > {limit}").select(*self.keys, F.expr(f"ceil(_rows / {limit}) as _salt"))
+        return Lookup.of(large, self.keys)
