@@ -1,0 +1,115 @@
+"""An exact unigram model with additive smoothing: the yardstick for other language models.
+
+Tokens are the words of a text, split at white space and with A to Z lower-cased, and then one end token.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import repeat
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ebbcast.functions.sql import aggregate, sql_double
+from ebbcast.llm.arrays import owners, text_chunks
+from ebbcast.llm.corpus import identified_texts
+from ebbcast.llm.words import split_words
+from ebbcast.operators.joins import Lookup
+from ebbcast.sources.scratch import stage
+
+CHUNK_BYTES = 4 << 20
+
+# The commonest words, up to this many of up to this length, are sent to every task. The others are joined.
+COMMON_WORDS = 300_000
+COMMON_WORD_BYTES = 40
+
+_PARTLY_SCORED = """
+    doc_id long, n_words long, n_known long, log_counts double, rare array<struct<word string, uses long>>"""
+
+
+@dataclass(frozen=True)
+class UnigramModel:
+    """``counts`` has each training ``word`` with its ``count``. There was one end token for each of the ``texts``."""
+
+    counts: Lookup
+    texts: int
+    tokens: int
+    distinct_tokens: int
+
+    @classmethod
+    def fit(cls, documents: DataFrame) -> UnigramModel:
+        """Count the tokens in the ``text`` of every row; null is the empty text."""
+        texts = documents.selectExpr("string(text) as text")
+        tallies = texts.mapInArrow(_count_words, "word string, count long")
+        counts = Lookup.of(aggregate(tallies, ["word"], count="sum(count)"), ["word"])
+        words, distinct = counts.table.selectExpr("nvl(sum(count), 0)", "count(*)").first()
+        ends = texts.count()
+        return cls(counts, ends, words + ends, distinct + (ends > 0))
+
+    def score(self, documents: DataFrame, smoothing: float = 0.1, common_words: int = COMMON_WORDS) -> DataFrame:
+        """Per ``doc_id``: ``n_tokens``, the ``n_known`` of them seen in training, and their ``log10_probability``.
+
+        All unseen words share one extra entry of the vocabulary. Rows that repeat an id are one document, and
+        rows without one are left out.
+        """
+        short = self.counts.table.where(F.octet_length("word") <= COMMON_WORD_BYTES)
+        # No more than ``common_words`` words can lie above this count.
+        common = short.where(F.col("count") > _count_at_rank(short, common_words + 1)).toArrow()
+        sent = documents.sparkSession.sparkContext.broadcast(common)
+        score_common = partial(_score_common, common=sent, smoothing=smoothing)
+        partly = stage(identified_texts(documents).mapInArrow(score_common, _PARTLY_SCORED).dropDuplicates(["doc_id"]))
+
+        added = sql_double(smoothing)
+        rare = self.counts.join(partly.selectExpr("doc_id", "inline(rare)"), "left").selectExpr(
+            "doc_id", "0L", "nvl2(count, uses, 0)", f"uses * log10(nvl(count, 0) + {added})"
+        )
+        mass = sql_double(self.tokens + smoothing * (self.distinct_tokens + 1))
+        return aggregate(
+            partly.drop("rare").union(rare),
+            ["doc_id"],
+            n_tokens="sum(n_words) + 1",
+            n_known=f"sum(n_known) + {int(self.texts > 0)}",
+            log10_probability=f"sum(log_counts) + log10({self.texts} + {added}) - (sum(n_words) + 1) * log10({mass})",
+        )
+
+
+def _count_at_rank(counts: DataFrame, rank: int) -> int:
+    """The count of the word of that rank, or 0. N tokens have fewer than the root of 2N different counts."""
+    histogram = aggregate(counts, ["count"], words="count(*)").orderBy(F.desc("count")).limit(rank).toArrow()
+    beyond = np.cumsum(histogram["words"].to_numpy()) >= rank
+    return int(histogram["count"].to_numpy()[beyond].max(initial=0))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, CHUNK_BYTES):
+        words = split_words(chunk["text"])
+        yield pa.record_batch({"word": words.vocabulary.cast(pa.string()), "count": np.bincount(words.codes)})
+
+
+def _score_common(batches: Iterator[pa.RecordBatch], common: Broadcast, smoothing: float) -> Iterator[pa.RecordBatch]:
+    """Sum the log counts of each text's common words, and list its other words with their numbers of uses."""
+    known = dict(zip(common.value["word"].to_numpy(), common.value["count"].to_numpy().tolist()))
+    for chunk in text_chunks(batches, CHUNK_BYTES):
+        words = split_words(chunk["text"])
+        counts = np.fromiter(map(known.get, words.vocabulary.to_numpy(zero_copy_only=False), repeat(0)), np.int64)
+        text, is_common = owners(words.counts), (counts > 0)[words.codes]
+        logs = np.where(counts > 0, np.log10(counts + smoothing), 0)
+        pairs, uses = np.unique(text[~is_common] << 32 | words.codes[~is_common], return_counts=True)
+        spellings = words.vocabulary.take(pairs & 0xFFFFFFFF).cast(pa.string())
+        rare = pa.StructArray.from_arrays([spellings, uses], ["word", "uses"])
+        bounds = np.searchsorted(pairs >> 32, np.arange(len(chunk) + 1)).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "n_words": words.counts,
+                "n_known": np.bincount(text[is_common], minlength=len(chunk)),
+                "log_counts": np.bincount(text, logs[words.codes], len(chunk)).astype(np.float64),
+                "rare": pa.ListArray.from_arrays(bounds, rare),
+            }
+        )
