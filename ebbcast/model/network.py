@@ -13,7 +13,7 @@ import numpy as np
 
 DENSE_LAYERS = ("dense_1", "dense_2", "output")
 
-# Factors on the starting weights of the target and of every other feature.
+# Factors on the starting weights of the target and of every other feature, chosen by validation loss.
 TARGET_GAIN, OTHER_GAIN = 3.0, 0.1
 
 # Gradients flow back this many steps at a time, which keeps the working set in the processor's cache.
@@ -125,13 +125,9 @@ class Network:
                 signal *= layer_input > 0
 
         upper.signal += signal.T * upper_mask
-        # Once the signal has lost half of its digits, older steps add far less than the noise of a batch.
-        faded = np.abs(upper.signal).max() * np.sqrt(np.finfo(precision).eps)
         for stop in range(len(batch), 0, -BACKWARD_STEPS):
             steps = slice(max(stop - BACKWARD_STEPS, 0), stop)
             lower.flow_back(steps, upper.flow_back(steps) * lower_mask[steps])
-            if max(np.abs(upper.signal).max(), np.abs(lower.signal).max()) <= faded:
-                break
         lower.store_slopes(slopes)
         upper.store_slopes(slopes)
         return errors, gradient

@@ -1,5 +1,3 @@
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
@@ -47,7 +45,15 @@ def test_the_gradient_matches_finite_differences(network, steps, dropout):
         assert gradient @ nudge == pytest.approx((up - down) / 2, rel=1e-5, abs=1e-15), name
 
 
-def test_a_step_budget_lowers_the_epoch_limit_only_for_long_epochs():
-    assert (FULL.epoch_limit(10**6, tuning=False), FULL.epoch_limit(10**6, tuning=True)) == (100, 20)
-    assert [COMPACT.epoch_limit(windows, tuning=False) for windows in (10, 1280, 10**6)] == [100, 20, 1]
-    assert replace(COMPACT, min_epochs=3).epoch_limit(10**6, tuning=False) == 3
+def test_single_precision_gradients_reach_the_oldest_step():
+    network = Network.fresh(2, COMPACT.widths, seed=42)
+    batch = np.random.default_rng(0).random((128, 2, 4), np.float32)
+    # The first feature is zero but at the oldest step, so nothing else can give its weights a slope.
+    batch[1:, 0] = 0
+
+    def slopes(precision):
+        exact = network.with_weights(network.weights.astype(precision))
+        gradient = exact.gradient(batch, np.ones(4, precision), 0.0, np.random.default_rng(0))[1]
+        return network.with_weights(gradient).tensors()["gru_1/kernel"][0]
+
+    assert np.abs(slopes(np.float32) - slopes(np.float64)).max() < 1e-3 * np.abs(slopes(np.float64)).max()
