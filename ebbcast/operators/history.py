@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,17 +65,22 @@ def _gains_of_short_runs(epochs: DataFrame, min_gain: float) -> DataFrame:
 
 
 def _gains_of_long_runs(epochs: DataFrame, min_gain: float) -> DataFrame:
-    """The same marks. Each depends on the one before, so a run's checkpoints stream by in order, unheld."""
+    """The same marks. Each depends on the one before, so a run's checkpoints stream by in order, unheld.
+
+    Their losses only fall, so a binary search leads from each gain straight to the next.
+    """
 
     def keep_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, level = None, math.inf
         for batch in batches:
-            gained = []
-            for run_id, loss in zip(batch["run_id"].to_pylist(), batch["value"].to_pylist()):
-                gained.append(run_id != run or loss < level - min_gain)
-                if gained[-1]:
-                    run, level = run_id, loss
-            yield batch.filter(gained).select(["run_id", "pos"])
+            rising, gains = -batch["value"].to_numpy(), []
+            run_ids, starts, counts = np.unique(batch["run_id"].to_numpy(), return_index=True, return_counts=True)
+            for run_id, place, stop in zip(run_ids, starts, starts + counts):
+                run, level = run_id, level if run_id == run else math.inf
+                while (place := place + np.searchsorted(rising[place:stop], min_gain - level, "right")) < stop:
+                    gains.append(place)
+                    level = -rising[place]
+            yield batch.take(pa.array(gains, pa.int64())).select(["run_id", "pos"])
 
     checkpoints = epochs.where("is_checkpoint").select("run_id", "pos", "value")
     ordered = checkpoints.repartition("run_id").sortWithinPartitions("run_id", "pos")
