@@ -127,6 +127,6 @@ class SeriesSpec:
         # Flat columns are cheaper to sort and stage than arrays, and neutral names cannot clash with pos.
         slots = [f"_feature_{number}" for number in range(len(signature.features))]
         clean = cleaning.transform(rows, [self.order, *keep]).toDF(self.order, *keep, *slots)
-        numbered, length = number_rows(clean, [quoted(self.order)])
+        numbered, length = number_rows(clean, [quoted(self.order)], row_count=cleaning.clean_rows)
         vectors = numbered.withColumns({"features": feature_vector(slots), "actual": F.col(slots[signature.target_no])})
         return Series(vectors.drop(*slots), signature, self.windowing.split(length), cleaning, choice)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbcast.limits import max_group_rows
+from ebbcast.limits import max_group_rows, task_count
 from ebbcast.operators.joins import ROW_OVERHEAD_BYTES, Lookup
 from ebbcast.sources.scratch import stage
 from ebbcast.sources.tables import small_table
@@ -21,15 +21,21 @@ from ebbcast.sources.tables import small_table
 # An aggregate that can merge its own partial results (sum, min or max), and the value to apply it to.
 Running = tuple[Callable[[Column | str], Column], Column]
 
+# The rows that one task of a sort should get.
+MIN_SORT_ROWS, MAX_SORT_ROWS = 50_000, 2_000_000
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str = "pos") -> tuple[DataFrame, int]:
+
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str = "pos", row_count: int | None = None
+) -> tuple[DataFrame, int]:
     """Add each row's position from 0, without gaps, and also return the number of rows.
 
     Rows that tie in ``order`` take neighbouring positions. The sorted rows are staged, so the numbers do
-    not change when an executor is lost.
+    not change when an executor is lost. ``row_count``, which may be rough, sizes the sort.
     """
+    tasks = [] if row_count is None else [task_count(rows.sparkSession, row_count, MIN_SORT_ROWS, MAX_SORT_ROWS)]
     # Ranging over the input partition as well lets even a huge run of ties span many slices.
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*tasks, *order, "_origin")
     ordered = ranged.drop("_origin").sortWithinPartitions(*order).withColumn("_slice", F.spark_partition_id())
     return number_slices(ordered, ["_slice"], name)
 

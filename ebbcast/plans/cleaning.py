@@ -25,7 +25,7 @@ def clean_packet_log(spark: SparkSession, data_dir: str, output_dir: str | None
     packets = read_table(spark, data_dir, "packets")
     cleaning = PACKET_SERIES.fit_cleaning(packets)
     features = cleaning.feature_names
-    numbered, _ = number_rows(cleaning.transform(packets, ["frame_no"]), ["frame_no"])
+    numbered, _ = number_rows(cleaning.transform(packets, ["frame_no"]), ["frame_no"], row_count=cleaning.clean_rows)
     saved, statistics = side_by_side(
         spark,
         lambda: output.table("clean_packets").replace(numbered.select("pos", "frame_no", *features), "csv"),
