@@ -1,10 +1,13 @@
 """Made-up inputs, and a plain statement of the network's arithmetic to compare with."""
 
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 from ebbcast.model.settings import Schedule, TrainingSettings
+from ebbcast.sources.tables import SCHEMAS, small_table
 
 TINY = TrainingSettings((6, 4, 8, 8), max_epochs=3, max_tuning_epochs=2, batch_size=16, schedule=Schedule(0.01))
 
@@ -14,6 +17,33 @@ def frame(spark, table: pd.DataFrame):
     return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
 
 
+def table_of(spark, name: str, rows):
+    """Rows of an input table, as tuples or as dictionaries that leave the other columns null."""
+    schema = small_table(spark, [], SCHEMAS[name]).schema
+    whole = [[row.get(column) for column in schema.names] if isinstance(row, dict) else row for row in rows]
+    return small_table(spark, whole, schema)
+
+
+def save_tables(spark, folder, **tables) -> str:
+    for name, rows in tables.items():
+        table_of(spark, name, rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def unreadable(files):
+    """Put made-up junk in place of the data of Parquet files for a while, so that reading one would fail."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        # The footer stays, so a file can still be skipped by its statistics.
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4] + b"\xff" * (len(content) - 4 - footer) + content[-footer:])
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def wave(length: int, seed: int = 0) -> np.ndarray:
     step = np.arange(length)
     return 700 + 300 * np.sin(step / 4) + 150 * np.cos(step / 11) + np.random.default_rng(seed).normal(0, 15, length)
