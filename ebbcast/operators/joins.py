@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbcast.limits import max_broadcast_bytes, max_group_rows
@@ -17,6 +19,9 @@ ROW_OVERHEAD_BYTES = 64
 # A summary known to have no more rows than this is kept in the plan itself.
 TINY_ROWS = 256
 
+# Ids are located on a grid of this many cells, and then covered by at most this many ranges.
+ID_CELLS, ID_RANGES = 4096, 32
+
 
 def join_on_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other, as it is in ``groupBy``."""
@@ -25,6 +30,19 @@ def join_on_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def near_ids(rows: DataFrame, column: str) -> Column:
+    """A filter of a few ranges that cover all of the rows' ids, with which a scan can skip the files between."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    if first is None:
+        return F.lit(False)
+    cells = rows.groupBy(F.expr(f"{column} div {(last - first) // ID_CELLS + 1}")).agg(F.min(column), F.max(column))
+    spans = sorted(cell[1:] for cell in cells.collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(nlargest(ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [first, *(end for gap in widest for end in gap), last]
+    return F.expr(" or ".join(f"{column} >= {low} and {column} <= {high}" for low, high in zip(ends[::2], ends[1::2])))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A computed table of measured size, to be joined to rows on ``keys``."""

@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.operators.groups import Groups, first_rows, join_dictionary
+from ebbcast.operators.groups import Groups, first_rows
 from ebbcast.operators.joins import Lookup
 from ebbcast.operators.windows import LOOK_BACK, sliding_windows
 from ebbcast.sources.saved_table import Output, id_ranges
 from ebbcast.sources.scratch import stage, staging_scope
 
-# Windows are stored in parts of this many neighbouring reading ids.
+# Windows are stored in parts of this many neighbouring reading ids, and readings in parts of this many series.
 PART_SPAN = 1 << 20
+PART_SERIES = 1 << 10
 
 
 class WindowTable:
-    """Windows over the non-null ``value`` of each series ``key``, ordered by the unique integer ``order``.
+    """Windows over the non-null ``value`` of each integer ``key``, ordered by the unique integer ``order``.
 
     Beside the windows it keeps the bare readings, from which a late arrival's neighbours are found.
     """
 
     def __init__(self, output: Output, key: str, order: str, value: str, look_back: int = LOOK_BACK):
         self.key, self.order, self.value, self.look_back = key, order, value, look_back
-        self._readings = output.table("window_readings")
+        self._readings = output.table("window_readings", id_ranges(key, PART_SERIES))
         self._windows = output.table("windows", id_ranges(order, PART_SPAN))
 
     def version(self) -> int:
@@ -66,7 +67,7 @@ class WindowTable:
         affected, earlier = arriving.withColumn("is_new", F.lit(True)), None
         if self._readings.exists():
             starts = Lookup.of(arriving.groupBy(self.key).agg(F.min(self.order).alias("start")), [self.key])
-            saved = join_dictionary(self._readings.read(), starts).withColumn("is_new", F.lit(False))
+            saved = starts.join(self._readings.read_parts_of(starts.table)).withColumn("is_new", F.lit(False))
             affected = affected.unionByName(saved.where(f"{self.order} >= start").drop("start"))
             before = saved.where(f"{self.order} < start").drop("start")
             earlier = first_rows(before, [self.key], [F.desc(self.order)], self.look_back, "age").drop("age")

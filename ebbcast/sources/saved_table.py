@@ -37,6 +37,8 @@ FORMAT_OPTIONS = {
 FEW_PARTS = 16
 LANES_PER_PART = 8
 
+APPENDS_PER_FOLDER = 8
+
 
 def id_ranges(column: str, span: int, parts: int = 4096) -> Column:
     """Parts that each hold runs of ``span`` neighbouring ids, so that recent ids touch few parts."""
@@ -86,18 +88,38 @@ class SavedTable:
         """Make ``rows`` the whole table, and return them as read back."""
         self._require_no_parts()
         name = self._write(rows, file_format, folder_per)
-        return self._read(self._commit(rows.schema, {name: name}, batch_id, file_format))
+        return self._read(self._commit(rows.schema, {name: name}, batch_id, format=file_format))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A ``batch_id`` that the table already holds is skipped."""
-        self._require_no_parts()
-        version = self._versions.latest()
-        if not _holds(version, batch_id):
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows, as a rule without reading or rewriting any. A ``batch_id`` that the table holds is skipped.
+
+        Like the digits of a counter, eight appends become one folder, eight of those one again, and so on. So
+        folders stay few and a row is rewritten rarely. ``fold`` may condense the rows that are rewritten together.
+        """
+        version = self._versions.latest() or {"folders": {}, "batch_id": None}
+        if _holds(version, batch_id):
+            return
+        levels, level, absorbed = version.get("levels", {}), 0, set()
+        while len(peers := {name for name in levels if levels[name] == level}) + 1 >= APPENDS_PER_FOLDER:
+            level, absorbed = level + 1, absorbed | peers
+        kept = {key: at for key, at in version["folders"].items() if at.split("/")[0] not in absorbed}
+        if absorbed:
+            earlier = {key: at for key, at in version["folders"].items() if key not in kept}
+            rows = rows.unionByName(self._read(version | {"folders": earlier}))
+            rows = fold(rows) if fold else rows
+        if self._part is None:
             name = self._write(rows)
-            self._commit(rows.schema, {**(version["folders"] if version else {}), name: name}, batch_id)
+            added = [name]
+        else:
+            name, parts = self._write_parts(rows.withColumn("part", self._part).hint("rebalance", "part"))
+            added = list(parts.values())
+        levels = {name: level} | {other: levels[other] for other in levels.keys() - absorbed}
+        self._commit(rows.schema, kept | dict(zip(added, added)), batch_id, levels=levels)
 
     def compact(self) -> None:
-        """Rewrite a table that grew by many appends as one folder. It keeps its place in its stream."""
+        """Rewrite a table without parts as one folder. It keeps its place in its stream."""
         version = self._current()
         self.replace(self._read(version), batch_id=version["batch_id"])
 
@@ -122,11 +144,8 @@ class SavedTable:
         if len(touched) > FEW_PARTS:
             laned = parted.withColumn("_lane", F.spark_partition_id() % LANES_PER_PART)
             parted = laned.hint("rebalance", "part", "_lane").drop("_lane")
-        name = self._write(parted, folder_per=["part"])
-        folders = {part: at for part, at in version["folders"].items() if part not in touched} if version else {}
-        written = Folder(self.spark, f"{self.path}/{name}").names()
-        folders.update({part: f"{name}/{part}" for part in written if part.startswith("part=")})
-        self._commit(merged.schema, folders, batch_id)
+        kept = {key: at for key, at in version["folders"].items() if _part_at(at) not in touched} if version else {}
+        self._commit(merged.schema, kept | self._write_parts(parted)[1], batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Insert ``rows``, which hold each key once, in place of saved rows with the same key."""
@@ -138,7 +157,7 @@ class SavedTable:
 
     def _require_no_parts(self) -> None:
         if self._part is not None:
-            raise ValueError(f"The table at {self.path} has parts, so it is written by merge or upsert")
+            raise ValueError(f"The table at {self.path} has parts, so it is written by append, merge or upsert")
 
     def _parts_of(self, rows: DataFrame) -> set[str]:
         if self._part is None:
@@ -153,7 +172,7 @@ class SavedTable:
 
     def _read(self, version: dict[str, Any], parts: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(version["schema"])
-        paths = [f"{self.path}/{at}" for part, at in version["folders"].items() if parts is None or part in parts]
+        paths = [f"{self.path}/{at}" for at in version["folders"].values() if parts is None or _part_at(at) in parts]
         if not paths:
             return small_table(self.spark, [], schema)
         return self.spark.read.load(paths, version["format"], schema, **FORMAT_OPTIONS[version["format"]])
@@ -164,14 +183,22 @@ class SavedTable:
         writer.options(**FORMAT_OPTIONS[file_format]).save(f"{self.path}/{name}", file_format)
         return name
 
-    def _commit(
-        self, schema: StructType, folders: dict[str, str], batch_id: int | None = None, file_format: str = "parquet"
-    ) -> dict[str, Any]:
-        version = {"format": file_format, "folders": folders, "batch_id": batch_id, "schema": schema.jsonValue()}
+    def _write_parts(self, parted: DataFrame) -> tuple[str, dict[str, str]]:
+        """The new folder's name, and where each part with rows lies."""
+        name = self._write(parted, folder_per=["part"])
+        written = Folder(self.spark, f"{self.path}/{name}").names()
+        return name, {part: f"{name}/{part}" for part in written if part.startswith("part=")}
+
+    def _commit(self, schema: StructType, folders: dict[str, str], batch_id: int | None, **more: Any) -> dict[str, Any]:
+        version = {"format": "parquet", "folders": folders, "batch_id": batch_id, "schema": schema.jsonValue(), **more}
         self._versions.add(version)
         return version
 
 
+def _part_at(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 def _holds(version: dict[str, Any] | None, batch_id: int | None) -> bool:
     last = version["batch_id"] if version else None
     return batch_id is not None and last is not None and batch_id <= last

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ebbcast.operators.joins import Lookup
+from ebbcast.operators.joins import Lookup, near_ids
 from ebbcast.operators.uploads import UploadedFiles
 from ebbcast.operators.versions import ledger_entries, with_versions
 from ebbcast.plans.deliveries import dataset_table
@@ -33,8 +32,7 @@ class DatasetLedger(StreamJob):
         if self.ledger.has_batch(batch_id):
             return
         notices = Lookup.of(batch.dropDuplicates(["upload_id"]), ["upload_id"])
-        first, last = notices.table.agg(F.min("upload_id"), F.max("upload_id")).first()
-        lines = read_table(self.spark, self.data_dir, "upload_lines").where(F.col("upload_id").between(first, last))
+        lines = read_table(self.spark, self.data_dir, "upload_lines").where(near_ids(notices.table, "upload_id"))
         noticed_lines = stage(notices.join(lines, "left_semi"))
         digests = stage(UploadedFiles.scan(notices.table, noticed_lines).typed().digests())
         self.file_digests.upsert(digests, ["upload_id"], batch_id)

@@ -3,32 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbcast.concurrency import side_by_side
 from ebbcast.operators.cleaning import Cleaning
 from ebbcast.operators.outliers import outlier_column
+from ebbcast.sources.saved_table import id_ranges
 from ebbcast.streaming.job import StreamJob
 
+# Packets are stored in parts of this many neighbouring frame numbers.
+PART_FRAMES = 1 << 22
+
 
 class PacketIngest(StreamJob):
-    """Appends arriving frames to the table ``packets``, each once however far apart its copies arrive."""
+    """Appends arriving frames to the table ``packets``, each once however far apart its copies arrive.
+
+    A batch reads the frame numbers of only those parts in which its own frames fall.
+    """
 
     source = "packets"
 
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self.packets = self.output.table("packets", id_ranges("frame_no", PART_FRAMES))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.output.table("packets")
         # Rows with the same frame number are exact copies.
         frames = batch.dropDuplicates(["frame_no"])
-        if table.exists():
-            # Frames arrive roughly in order, so this range lets Parquet statistics skip most saved files.
-            first, last = batch.agg(F.min("frame_no"), F.max("frame_no")).first()
-            known = table.read().select("frame_no").where(F.col("frame_no").between(first, last))
-            frames = frames.join(known, "frame_no", "left_anti")
-        table.append(frames, batch_id)
+        if self.packets.exists():
+            frames = frames.join(self.packets.read_parts_of(batch).select("frame_no"), "frame_no", "left_anti")
+        self.packets.append(frames, batch_id)
 
     def result(self) -> DataFrame:
-        return self.output.table("packets").read()
+        return self.packets.read()
 
 
 class PacketCleaning(StreamJob):

@@ -1,6 +1,7 @@
 """Each stream is crashed after it has written a batch but before Spark records it, and then restarted."""
 
 import math
+from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from ebbcast.model.learner import Learner
 from ebbcast.model.network import Network
 from ebbcast.model.series import Signature
+from ebbcast.model.settings import Schedule
 from ebbcast.model.store import ModelStore
 from ebbcast.plans.capture import PACKET_SERIES
 from ebbcast.sources.tables import SCHEMAS, small_table
@@ -18,7 +20,7 @@ from ebbcast.streaming.ledger import DatasetLedger
 from ebbcast.streaming.monitors import ErrorMonitor, MissingValueMonitor
 from ebbcast.streaming.packets import PacketCleaning, PacketIngest
 from ebbcast.streaming.windows import LinkWindows
-from tests.samples import TINY, plain_forecasts, wave
+from tests.samples import TINY, plain_forecasts, table_of, unreadable, wave
 
 NETWORK = Network.fresh(3, TINY.widths, seed=0, level=0.5)
 LOOK_BACK = 8
@@ -39,10 +41,8 @@ def deliver(spark, tmp_path):
                 super().process(batch, batch_id)
                 raise RuntimeError("made-up crash")
 
-        empty = small_table(spark, [], SCHEMAS[kind.source])
         for number, rows in enumerate(deliveries):
-            rows = [[row.get(name) for name in empty.columns] if isinstance(row, dict) else row for row in rows]
-            small_table(spark, rows, empty.schema).coalesce(1).write.parquet(f"{tmp_path}/landing/{number}")
+            table_of(spark, kind.source, rows).coalesce(1).write.parquet(f"{tmp_path}/landing/{number}")
             if number == 1:
                 doomed = Crashing(spark, f"{tmp_path}/output", **options)
                 with pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -128,7 +128,7 @@ def test_a_late_notice_takes_its_place_in_the_history(spark, deliver, tmp_path):
 
 
 def test_each_source_is_forecast_from_its_newest_frames_whenever_they_came(deliver, saved, clean_packets, monkeypatch):
-    monkeypatch.setattr("ebbcast.streaming.forecasts.COMPACT_EVERY", 2)
+    monkeypatch.setattr("ebbcast.sources.saved_table.APPENDS_PER_FOLDER", 2)
     # Frame numbers may lie beyond the reach of a double.
     offset = 2**60
     packets = [(frame_no + offset, *fields) for frame_no, *fields in PACKETS]
@@ -149,3 +149,43 @@ def test_a_better_model_is_swapped_in_once_per_batch(deliver, saved, clean_packe
     assert set(zip(found.batch_no, found.model_version)) == {(0, 1), (1, 2), (2, 3)}
     errors = (found.actual - found.predicted).abs().groupby(found.batch_no).mean()
     assert errors[2] < errors[0]
+
+
+def test_late_packets_get_the_forecasts_that_they_would_have_had_in_order(deliver, saved, clean_packets, monkeypatch):
+    monkeypatch.setattr("ebbcast.streaming.packet_history.RANGE_FRAMES", 5)
+    packets, late = [*PACKETS[:60], PACKETS[600]], [PACKETS[2], *PACKETS[30:33]]
+    deliveries = [[row for row in packets[:45] if row not in late], [*late[1:], *packets[44:]], late[:1] * 2]
+    job = deliver(LiveFineTuning, deliveries, settings=replace(TINY, schedule=Schedule(0.0)), **saved)
+    steps = np.array([row[2:] for row in clean_packets[:60]], np.float32)
+    expected = plain_forecasts(NETWORK.tensors(), [steps[at - LOOK_BACK : at] for at in range(LOOK_BACK, 60)])
+    found = dict(job.result().select("frame_no", "predicted").collect())
+    assert found == pytest.approx(dict(enumerate(expected, LOOK_BACK)))
+
+    rejected = job.rejected.read().collect()
+    assert sorted(row[1:] for row in rejected if row.reason != "short_history") == [
+        (2, "repeated_frame", None),
+        (44, "repeated_frame", None),
+        (600, "outlier", "frame_length"),
+    ]
+    assert job.forecasts.read().where("not revised").count() + len(rejected) == sum(map(len, deliveries))
+
+
+def test_forecasts_go_on_hours_later_and_read_only_recent_history(spark, saved, tmp_path, monkeypatch):
+    monkeypatch.setattr("ebbcast.streaming.packet_history.RANGE_FRAMES", 100)
+    job = LiveFineTuning(spark, f"{tmp_path}/output", settings=replace(TINY, max_tuning_epochs=1), **saved)
+    job.process(table_of(spark, "packets", PACKETS[:600]), 0)
+    later = [(frame_no + 900, seconds + 7200, *fields) for frame_no, seconds, *fields in PACKETS[:50]]
+    with unreadable(tmp_path.glob("output/history/*/part=[0-4]/*.parquet")):
+        job.process(table_of(spark, "packets", later), 1)
+    found = job.result().where("batch_no = 1").collect()
+    assert sorted(row.frame_no for row in found) == list(range(900, 950))
+    assert all(0 < row.predicted < 1 for row in found)
+
+
+def test_a_batch_reads_only_its_own_sources_tails_and_rewrites_no_forecast(spark, saved, tmp_path):
+    job = NextPacketForecast(spark, f"{tmp_path}/output", parts=64, **saved)
+    of_a, of_b = (table_of(spark, "packets", PACKETS[first:40:2]).where("src_addr != 'rare'") for first in (0, 1))
+    job.process(of_a, 0)
+    with unreadable([*tmp_path.glob("output/tails/*/*/*.parquet"), *tmp_path.glob("output/forecasts/*/*.parquet")]):
+        job.process(of_b, 1)
+    assert sorted(row[:2] for row in job.result().collect()) == [("a", 19), ("b", 20)]
