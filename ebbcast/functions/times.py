@@ -2,10 +2,35 @@
 
 from __future__ import annotations
 
-from ebbcast.functions.sql import sql_string
+import re
+
+from ebbcast.functions.sql import sql_string, sql_strings
 
 _TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
+# Everyday ways to write a date, each with an optional time, in order of preference.
+TIME_SPELLINGS = (
+    "yyyy-MM-dd[THH:mm:ss]",
+    "yyyy/MM/dd[ HH:mm]",
+    "MM/dd/yyyy[ HH:mm]",
+    "dd/MM/yyyy[ HH:mm]",
+    "dd-MMM-yyyy[ HH:mm:ss]",
+)
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+# What each part of a spelling matches. Every field is as wide as its letters.
+_PART_SHAPES = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MMM": f"({'|'.join(MONTHS)})",
+    "MM": "[0-9]{2}",
+    "dd": "[0-9]{2}",
+    "HH": "([01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+    "[": "(",
+    "]": ")?",
+}
+
 # The features that replace a time column, in order, with their SQL. Monday is day 0 of the week.
 CALENDAR_PARTS = {
     "hour": "hour({})",
@@ -21,6 +46,22 @@ def parse_time_sql(text: str) -> str:
     return f"if({text} rlike {sql_string(_TIME_TEXT)}, try_cast({text} as timestamp_ntz), null)"
 
 
+def spelt_time_sql(text: str, spelling: str) -> str:
+    """SQL for the time in a spelling like those of ``TIME_SPELLINGS``, by the same strict rules."""
+    shape = re.sub(r"(.)\1*", lambda part: _PART_SHAPES.get(part[0], re.escape(part[0])), spelling)
+    layout = spelling.replace("[", "")
+
+    def field(letters: str) -> str:
+        return f"substr({text}, {layout.index(letters) + 1}, {len(letters)})" if letters in layout else "null"
+
+    year, month, day, *clock = (f"try_cast({field(part)} as int)" for part in ("yyyy", "MM", "dd", "HH", "mm", "ss"))
+    if "MMM" in layout:
+        month = f"int(array_position({sql_strings(MONTHS)}, {field('MMM')}))"
+    fields = ", ".join([year, month, day, *(f"nvl({part}, 0)" for part in clock)])
+    whole = sql_string(rf"\A{shape}\z")
+    return f"if({text} rlike {whole}, try_make_timestamp_ntz({fields}), null)"
+
+
 def calendar_names(name: str) -> list[str]:
     return [f"{name}_{part}" for part in CALENDAR_PARTS]
 
