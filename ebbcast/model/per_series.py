@@ -1,36 +1,38 @@
 """One model for each of many series, all trained by the same few Spark jobs.
 
-A series that fits in one task is trained there from start to end. A longer one is dealt into shards, whose
-weights are averaged after each of several cycles. The models are a table and never leave the executors.
+Every series follows one rule: a pass over all its training windows, then validation, which drives the schedule and
+keeps the best weights. A series that fits in one task does all its epochs there. A longer one is dealt into shards,
+which are averaged after each pass, and the average is what gets validated. The models never leave the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ebbcast.limits import max_group_rows, task_count
+from ebbcast.functions.sql import aggregate
+from ebbcast.limits import task_count
 from ebbcast.model.learner import BlockWindows, Learner
 from ebbcast.model.network import Network
 from ebbcast.model.scoring import unpack_forecasts
-from ebbcast.model.settings import TrainingSettings
+from ebbcast.model.settings import Progress, TrainingSettings
 from ebbcast.operators.windows import BLOCK_ROWS, Windowing, deal, overlapping_blocks
 from ebbcast.sources.scratch import stage
 
-# Shards of a long series are averaged this often. Each cycle is one pass, at half the rate of the one before.
-AVERAGING_CYCLES = 3
-
 # Training costs far more per row than a window function, so a task takes fewer rows here.
-MAX_TASK_ROWS = 50_000
+SHARD_ROWS = 50_000
 
-# Batches grow up to this size where a pass would otherwise take more steps than it needs.
-MAX_BATCH, ENOUGH_STEPS = 256, 100
+_MODEL = "feature_count int, widths array<int>, weights array<float>, epochs int, val_loss double"
+_STATE = f"{_MODEL}, learner array<double>, progress array<double>, tuning boolean, goes_on boolean"
 
 
 @dataclass(frozen=True)
@@ -44,35 +46,42 @@ class SeriesSet:
     has_long_series: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], windowing: Windowing = Windowing()) -> SeriesSet:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], windowing: Windowing = Windowing(), shard_rows: int = SHARD_ROWS
+    ) -> SeriesSet:
         """``rows`` has ``pos``, ``series_rows``, the vector ``features`` and its index ``target_no``."""
-        spark = rows.sparkSession
-        shard_rows = max(min(max_group_rows(spark), MAX_TASK_ROWS), 2 * max(BLOCK_ROWS, windowing.look_back))
+        shard_rows = max(shard_rows, 2 * max(BLOCK_ROWS, windowing.look_back))
         sized = {"feature_count": F.size("features"), "shards": F.expr(f"ceil(series_rows / {shard_rows})")}
         staged = stage(windowing.with_split_starts(rows).withColumns(sized))
         row_count, most_shards = staged.agg(F.count("*"), F.max("shards")).first()
-        tasks = task_count(spark, row_count, windowing.min_rows, MAX_TASK_ROWS)
+        tasks = task_count(rows.sparkSession, row_count, windowing.min_rows, shard_rows)
         return cls(staged, keys, windowing.look_back, tasks, (most_shards or 0) > 1)
 
-    def train(self, settings: TrainingSettings) -> DataFrame:
-        """One row per series: its keys, ``feature_count``, ``shards``, flat ``weights`` and layer ``widths``.
+    def where(self, condition: str) -> SeriesSet:
+        """The series of which the condition holds. It must be the same on all rows of a series."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def train(self, settings: TrainingSettings, starts: DataFrame | None = None) -> DataFrame:
+        """One row per series: its keys, ``shards``, ``widths``, best flat ``weights``, ``epochs`` and ``val_loss``.
 
-        Test rows are filtered out before any task sees the series.
+        A series that has a row of ``widths`` and ``weights`` in ``starts`` continues those, under the shorter
+        fine-tuning limit. Test rows are filtered out before any task sees the series.
         """
-        spans = F.expr(
-            f"""explode(array_compact(array(
-                if(pos < validation_start, false, null),
-                if(pos >= validation_start - {self.look_back} and pos < test_start, true, null))))"""
-        )
-        blocks = self._blocks(self.rows.withColumn("held_out", spans), ["held_out", "target_no"]).drop("steps")
-        unstarted = blocks.withColumn("weights", F.lit(None).cast("array<float>"))
-        models = self._train_shards(unstarted.where("shards = 1"), settings).drop("window_count")
-        if self.has_long_series:
-            models = models.unionByName(self._train_long_series(stage(unstarted.where("shards > 1")), settings))
-        return models.withColumn("widths", F.lit(list(settings.widths)))
+        if starts is None:
+            starts = self.rows.selectExpr(*self.keys, "array(0) as widths", "array(0F) as weights").limit(0)
+        starts = starts.select(*(F.col(key).alias(key) for key in self.keys), "widths", "weights")
+        described = [*self.keys, "shards", "feature_count", "target_no", "validation_start", "pos", "features"]
+        seen = self.rows.where("pos < test_start").select(*described)
+        fit = partial(_fit_whole, look_back=self.look_back, settings=settings)
+        models = self._per_series(seen.where("shards = 1"), starts, fit, _MODEL)
+        if not self.has_long_series:
+            return models
+        begin = partial(_first_state, settings=settings)
+        states = stage(self._per_series(seen.where("shards > 1 and pos = 0"), starts, begin, _STATE))
+        return models.unionByName(self._train_in_shards(states, settings).select(*models.columns))
 
     def forecast(self, models: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """One row per test window: the keys, ``pos``, the ``carry`` columns and ``predicted``."""
+        """One row per test window of each series with a model: the keys, ``pos``, ``carry`` and ``predicted``."""
         look_back = self.look_back
 
         @F.arrow_udf("array<double>")
@@ -84,71 +93,147 @@ class SeriesSet:
             return pa.array(each, pa.list_(pa.float64()))
 
         blocks = self._blocks(self.rows.where(f"pos >= test_start - {look_back}"), carry=carry)
-        paired = self._with_model(blocks, models.select(*self.keys, "shards", "widths", "weights"))
+        copies = _per_shard(models.select(*self.keys, "shards", "widths", "weights")).drop("shards")
         predicted = forecast_blocks("values", "feature_count", "widths", F.col("weights").cast("array<double>"))
-        scored = deal(paired, self.keys, "block", self.tasks).withColumn("predicted", predicted)
-        return unpack_forecasts(scored, self.keys, look_back, carry, ["predicted"])
-
-    @property
-    def _model_keys(self) -> list[str]:
-        return [*self.keys, "feature_count", "shards"]
+        paired = deal(blocks.join(copies, [*self.keys, "shard"]), self.keys, "block", self.tasks)
+        return unpack_forecasts(paired.withColumn("predicted", predicted), self.keys, look_back, carry, ["predicted"])
 
     def _blocks(self, rows: DataFrame, constants: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-        keys = [*self._model_keys, *constants]
+        keys = [*self.keys, "feature_count", "shards", *constants]
         blocks = overlapping_blocks(rows.select(*keys, "pos", "features", *carry), keys, self.look_back, self.tasks)
         return blocks.withColumns({"values": F.flatten("steps.features"), "shard": F.expr("block % shards")})
 
-    def _with_model(self, blocks: DataFrame, models: DataFrame) -> DataFrame:
-        copies = models.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))")).drop("shards")
-        return blocks.join(copies, [*self.keys, "shard"])
-
-    def _train_long_series(self, blocks: DataFrame, settings: TrainingSettings) -> DataFrame:
-        started = blocks
-        for cycle in range(1, AVERAGING_CYCLES + 1):
-            schedule = replace(settings.schedule, learning_rate=settings.schedule.learning_rate / 2**cycle)
-            shards = self._train_shards(started, replace(settings, max_epochs=1, schedule=schedule), cycle)
-            models = stage(
-                shards.select(*self._model_keys, "window_count", F.posexplode("weights").alias("place", "weight"))
-                .groupBy(*self._model_keys, "place")
-                .agg(F.expr("float(sum(double(weight) * window_count) / sum(window_count)) as weight"))
-                .groupBy(*self._model_keys)
-                .agg(F.expr("sort_array(collect_list(struct(place, weight))).weight as weights"))
-            )
-            started = self._with_model(blocks.drop("weights"), models.drop("feature_count"))
-        return models
-
-    def _train_shards(self, blocks: DataFrame, settings: TrainingSettings, cycle: int = 0) -> DataFrame:
-        look_back, model_keys = self.look_back, self._model_keys
-
-        def train_shard(shard: pa.Table) -> pa.Table:
-            network, window_count = _fit_shard(shard.sort_by("block"), look_back, settings, cycle)
-            model = shard.select(model_keys).slice(0, 1).append_column("window_count", [[window_count]])
-            return model.append_column("weights", pa.array([network.weights], pa.list_(pa.float32())))
-
-        schema = blocks.selectExpr(*model_keys, "0L as window_count", "weights").schema.toNullable()
-        shards = deal(blocks, self.keys, "shard", self.tasks).groupBy("_task", *self.keys, "shard")
-        return shards.applyInArrow(train_shard, schema)
-
-
-def _fit_shard(shard: pa.Table, look_back: int, settings: TrainingSettings, cycle: int) -> tuple[Network, int]:
-    """The weights of the best epoch on one shard's blocks, and the number of windows they were trained on."""
-    feature_count, target_no, shard_no = (shard[name][0].as_py() for name in ("feature_count", "target_no", "shard"))
-    training = BlockWindows(shard["values"].filter(pc.invert(shard["held_out"])), feature_count, look_back)
-    validation = BlockWindows(shard["values"].filter(shard["held_out"]), feature_count, look_back)
-    best = Network.fresh(feature_count, settings.widths, settings.seed, target_no=target_no)
-    if shard["weights"][0].is_valid:
-        best = best.with_weights(shard["weights"][0].values.to_numpy())
-    if not len(training):
-        return best, 0
-
-    settings = replace(settings, batch_size=max(settings.batch_size, min(len(training) // ENOUGH_STEPS, MAX_BATCH)))
-    learner, progress = Learner(best), settings.schedule.start()
-    while settings.schedule.goes_on(progress, settings.epoch_limit(len(training), tuning=False)):
-        seed = [cycle, shard_no, progress.epoch_no]
-        learner, errors = learner.after_pass(training, target_no, progress.learning_rate, settings, seed)
-        # A shard of a long series may have been dealt no validation block.
-        errors = validation.errors(learner.network, target_no) if len(validation) else errors
-        progress = settings.schedule.advance(progress, float(np.mean(errors * errors)))
-        if progress.epochs_since_best == 0:
-            best = learner.network
-    return best, len(training)
+    def _train_in_shards(self, states: DataFrame, settings: TrainingSettings) -> DataFrame:
+        spans = "pos < validation_start", f"pos >= validation_start - {self.look_back} and pos < test_start"
+        training, validation = (
+            stage(self._blocks(self.rows.where(f"shards > 1 and {span}"), ["target_no"]).drop("steps"))
+            for span in spans
+        )
+        rule = {"look_back": self.look_back, "settings": settings}
+        while not (active := states.where("goes_on")).isEmpty():
+            passes = self._apply(training, _per_shard(active), partial(_pass, **rule), "count long, sums array<double>")
+            sums = passes.selectExpr(*self.keys, "count", "posexplode(sums) as (place, total)")
+            means = aggregate(sums, [*self.keys, "place"], mean="sum(total) / sum(count)")
+            learners = aggregate(means, self.keys, learner="sort_array(collect_list(struct(place, mean))).mean")
+            averaged = stage(active.drop("learner").join(learners, list(self.keys)))
+            check = partial(_validation_sums, look_back=self.look_back)
+            errors = self._apply(validation, _per_shard(averaged), check, "count long, squares double")
+            advanced = self._per_series(errors, averaged, partial(_next_state, settings=settings), _STATE)
+            states = stage(advanced.unionByName(states.where("not goes_on")))
+        return states
+
+    def _per_series(self, rows: DataFrame, models: DataFrame, step: _Step, result: str) -> DataFrame:
+        return self._apply(*(table.withColumn("shard", F.lit(0)) for table in (rows, models)), step, result)
+
+    def _apply(self, rows: DataFrame, models: DataFrame, step: _Step, result: str) -> DataFrame:
+        """Give each shard that has rows to ``step``, with its row of ``models`` if any, for one row of ``result``."""
+        names = [*self.keys, "shards"]
+        schema = StructType([*rows.select(*names).schema, *StructType.fromDDL(result)]).toNullable()
+        arrow_schema = to_arrow_schema(schema)
+
+        def run_step(shard: pa.Table, model: pa.Table) -> pa.Table:
+            found = [key | step(shard, model) for key in shard.select(names)[:1].to_pylist()]
+            return pa.Table.from_pylist(found, arrow_schema)
+
+        left, right = (
+            deal(table, self.keys, "shard", self.tasks).groupBy("_task", *self.keys, "shard")
+            for table in (rows, models)
+        )
+        return left.cogroup(right).applyInArrow(run_step, schema)
+
+
+_Step = Callable[[pa.Table, pa.Table], dict]
+
+
+def _per_shard(models: DataFrame) -> DataFrame:
+    return models.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
+
+
+@dataclass(frozen=True)
+class _State:
+    """One series' training between two epochs."""
+
+    learner: Learner
+    best: Network
+    progress: Progress
+    tuning: bool
+
+    @classmethod
+    def first(cls, rows: pa.Table, start: pa.Table, settings: TrainingSettings) -> _State:
+        feature_count, target_no = _constants(rows, "feature_count", "target_no")
+        if len(start):
+            network = Network(feature_count, start["widths"][0].as_py(), start["weights"][0].values.to_numpy())
+        else:
+            network = Network.fresh(feature_count, settings.widths, settings.seed, target_no=target_no)
+        return cls(Learner(network), network, settings.schedule.start(), tuning=len(start) > 0)
+
+    @classmethod
+    def of(cls, row: pa.Table) -> _State:
+        feature_count, widths, progress, tuning = _constants(row, "feature_count", "widths", "progress", "tuning")
+        best = Network(feature_count, widths, row["weights"][0].values.to_numpy())
+        return cls(Learner(best).with_vector(row["learner"][0].values.to_numpy()), best, Progress(*progress), tuning)
+
+    def as_row(self, settings: TrainingSettings) -> dict:
+        return {
+            "feature_count": self.best.feature_count,
+            "widths": self.best.widths,
+            "weights": self.best.weights,
+            "epochs": int(self.progress.epoch_no),
+            "val_loss": self.progress.best_loss,
+            "learner": self.learner.as_vector(),
+            "progress": astuple(self.progress),
+            "tuning": self.tuning,
+            "goes_on": self.goes_on(settings),
+        }
+
+    def goes_on(self, settings: TrainingSettings) -> bool:
+        return settings.schedule.goes_on(self.progress, settings.epoch_limit(self.tuning))
+
+    def after_pass(self, windows: BlockWindows, target_no: int, shard: int, settings: TrainingSettings) -> Learner:
+        seed = [int(self.progress.epoch_no), shard]
+        return self.learner.after_pass(windows, target_no, self.progress.learning_rate, settings, seed)[0]
+
+    def validated(self, val_loss: float, settings: TrainingSettings) -> _State:
+        progress = settings.schedule.advance(self.progress, val_loss)
+        return replace(self, progress=progress, best=self.best if progress.epochs_since_best else self.learner.network)
+
+
+def _constants(table: pa.Table, *names: str) -> list:
+    return [table[name][0].as_py() for name in names]
+
+
+def _fit_whole(rows: pa.Table, start: pa.Table, look_back: int, settings: TrainingSettings) -> dict:
+    feature_count, target_no, cut = _constants(rows, "feature_count", "target_no", "validation_start")
+    features = rows.sort_by("pos")["features"]
+    training, validation = (
+        BlockWindows(pa.array([pc.list_flatten(span).to_numpy()]), feature_count, look_back)
+        for span in (features[:cut], features[cut - look_back :])
+    )
+    state = _State.first(rows, start, settings)
+    while state.goes_on(settings):
+        state = replace(state, learner=state.after_pass(training, target_no, 0, settings))
+        state = state.validated(float(np.mean(validation.errors(state.learner.network, target_no) ** 2)), settings)
+    return state.as_row(settings)
+
+
+def _first_state(rows: pa.Table, start: pa.Table, settings: TrainingSettings) -> dict:
+    return _State.first(rows, start, settings).as_row(settings)
+
+
+def _pass(blocks: pa.Table, state: pa.Table, look_back: int, settings: TrainingSettings) -> dict:
+    feature_count, target_no, shard = _constants(blocks, "feature_count", "target_no", "shard")
+    windows = BlockWindows(blocks.sort_by("block")["values"], feature_count, look_back)
+    learner = _State.of(state).after_pass(windows, target_no, shard, settings)
+    return {"count": len(windows), "sums": len(windows) * learner.as_vector()}
+
+
+def _validation_sums(blocks: pa.Table, state: pa.Table, look_back: int) -> dict:
+    feature_count, target_no = _constants(blocks, "feature_count", "target_no")
+    windows = BlockWindows(blocks.sort_by("block")["values"], feature_count, look_back)
+    errors = windows.errors(_State.of(state).learner.network, target_no)
+    return {"count": len(errors), "squares": errors @ errors}
+
+
+def _next_state(errors: pa.Table, state: pa.Table, settings: TrainingSettings) -> dict:
+    val_loss = pc.sum(errors["squares"]).as_py() / pc.sum(errors["count"]).as_py()
+    return _State.of(state).validated(val_loss, settings).as_row(settings)

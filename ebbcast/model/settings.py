@@ -58,8 +58,7 @@ class Schedule:
 class TrainingSettings:
     """The defaults are the full network and schedule.
 
-    ``step_budget`` lowers the epoch limit to the whole epochs in which each shard makes that many updates,
-    though not below ``min_epochs``.
+    An epoch is always a pass over all training windows, and the limits hold at every size of data.
     ``shards`` fixes how many tasks share an epoch, and so makes the weights independent of cluster size.
     """
 
@@ -70,24 +69,21 @@ class TrainingSettings:
     dropout: float = 0.2
     seed: int = 42
     schedule: Schedule = Schedule()
-    step_budget: int | None = None
-    min_epochs: int = 1
     shards: int | None = None
 
-    def epoch_limit(self, shard_windows: float, tuning: bool) -> int:
-        limit = self.max_tuning_epochs if tuning else self.max_epochs
-        if self.step_budget is None:
-            return limit
-        needed = math.ceil(self.step_budget / math.ceil(shard_windows / self.batch_size))
-        return min(limit, max(needed, self.min_epochs))
+    def epoch_limit(self, tuning: bool) -> int:
+        return self.max_tuning_epochs if tuning else self.max_epochs
 
 
 FULL = TrainingSettings()
 
-# Narrow recurrent layers and a short schedule: about a twentieth of the cost per window.
-COMPACT = TrainingSettings(widths=(8, 8, 64, 32), step_budget=200)
+# Narrow recurrent layers, at about a twentieth of the cost per window, and a short schedule.
+COMPACT = TrainingSettings(widths=(8, 8, 64, 32), max_epochs=5, max_tuning_epochs=3)
 
 # For one model per series, most of which have only a few hundred windows: few and large steps.
 PER_SERIES = TrainingSettings(
-    widths=(8, 4, 16, 16), batch_size=32, dropout=0.0, schedule=Schedule(learning_rate=0.02), step_budget=30
+    widths=(8, 4, 16, 16), max_epochs=6, batch_size=32, dropout=0.0, schedule=Schedule(learning_rate=0.02)
 )
+
+# Weights that are already good take smaller steps.
+PER_SERIES_TUNING = TrainingSettings(max_tuning_epochs=3, batch_size=32, dropout=0.0)

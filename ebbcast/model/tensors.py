@@ -58,6 +58,17 @@ def loadable_ids(tensors: DataFrame, feature_count: int) -> DataFrame:
     return validate_models(tensors, feature_count).where("verdict = 'loadable'").select("model_id")
 
 
+def flat_networks(tensors: DataFrame) -> DataFrame:
+    """One row for each of the models, which must be loadable, with its layer ``widths`` and flat ``weights``."""
+    entries = "map_from_entries(collect_set(struct(tensor_name, struct(shape, weights))))"
+    widths = ", ".join(f"tensors['{layer}/kernel'].shape[0]" for layer in ("gru_2", *DENSE_LAYERS))
+    return aggregate(network_tensors(tensors), ["model_id"], tensors=entries).selectExpr(
+        "model_id",
+        f"array({widths}) as widths",
+        f"flatten(transform({sql_strings(TENSOR_NAMES)}, name -> tensors[name].weights)) as weights",
+    )
+
+
 def load_networks(tensors: DataFrame, model_ids: Sequence[int]) -> dict[int, Network]:
     """Fetch the weights of a few loadable models."""
     records = network_tensors(tensors).where(F.col("model_id").isin(list(model_ids))).collect()

@@ -21,7 +21,7 @@ from ebbcast.functions.times import CALENDAR_PARTS, calendar_names, calendar_sql
 from ebbcast.operators.encoding import LabelDictionary, expand_times
 from ebbcast.operators.imputation import Fill, fill_missing, fit_medians
 from ebbcast.operators.outliers import Fence, drop_outliers, fit_fences, outlier_column
-from ebbcast.operators.profiling import profile_labels, text_cells, text_counts
+from ebbcast.operators.profiling import HIGH_MISSING_PCT, profile_labels, text_cells, text_counts
 from ebbcast.operators.pruning import PruningRules, Verdict, judge_columns
 from ebbcast.operators.scaling import Range, fit_ranges
 from ebbcast.sources.files import Journal
@@ -104,6 +104,11 @@ class Cleaning:
         """The features that are not calendar parts."""
         return self.feature_names[: len(self.ranges) - len(CALENDAR_PARTS) * len(self.expanded)]
 
+    @property
+    def high_missing(self) -> list[str]:
+        """The kept columns of which so much had to be filled that they deserve a warning."""
+        return [fill.column for fill in self.fills if 100 * fill.filled_count > HIGH_MISSING_PCT * self.input_rows]
+
     def range_of(self, feature: str) -> Range:
         return self.ranges[self.feature_names.index(feature)]
 
@@ -151,6 +156,7 @@ class Cleaning:
             "shapes": {stage: {"rows": rows, "columns": columns} for stage, rows, columns in self.shapes()},
             "dropped_columns": dropped,
             "filled_values": {fill.column: fill.filled_count for fill in self.fills if fill.filled_count},
+            "high_missing": self.high_missing,
             "removed_rows": self.input_rows - self.clean_rows,
             "features": self.feature_names,
         }
@@ -198,16 +204,16 @@ class _Text(NamedTuple):
 def _examine_numbers(
     rows: DataFrame, columns: Sequence[str], rules: PruningRules, fence_factor: float, exact: bool
 ) -> _Numbers:
-    verdicts, _ = judge_columns(rows, columns, rules)
+    verdicts = judge_columns(rows, columns, rules)
     kept = [verdict.column for verdict in verdicts if verdict.kept]
     fills = fit_medians(rows, kept, exact)
     return _Numbers(verdicts, fills, fit_fences(rows, kept, fills, fence_factor, exact))
 
 
 def _examine_text(rows: DataFrame, columns: Sequence[str], rules: PruningRules) -> _Text:
-    verdicts, profiles = judge_columns(rows, columns, rules)
+    verdicts = judge_columns(rows, columns, rules)
     kept = [verdict.column for verdict in verdicts if verdict.kept]
-    profiles |= profile_labels(rows, [name for name in kept if name not in profiles])
+    profiles = profile_labels(rows, kept)
     times = time_columns(rows, kept)
     labelled = [name for name in kept if name not in times]
     few = [name for name in labelled if name not in profiles or _has_few_labels(profiles[name])]

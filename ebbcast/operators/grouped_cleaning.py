@@ -7,28 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.functions.csv_text import cell_text_sql
 from ebbcast.functions.numbers import MEDIAN, OUTER_QUARTILES, finite_sql, min_max_sql, typical_sql
-from ebbcast.functions.roles import TIME_WORDS, has_word_sql, numeric_columns, text_sql
-from ebbcast.functions.sql import aggregate, quoted, sql_double, sql_string, sql_strings
-from ebbcast.functions.times import CALENDAR_PARTS, calendar_sql, parse_time_sql
+from ebbcast.functions.roles import numeric_columns, text_sql
+from ebbcast.functions.sql import quoted, sql_double, sql_string
 from ebbcast.operators.groups import Groups, GroupSteps
 from ebbcast.operators.imputation import NO_NUMBER, NO_TEXT
-from ebbcast.operators.profiling import cell_profile
-from ebbcast.operators.pruning import PruningRules
-from ebbcast.operators.uploads import UploadedFiles
 from ebbcast.sources.scratch import stage
 
 # The outlier steps of a very wide dataset are staged this often, so that no plan grows too deep.
 STEPS_PER_PLAN = 16
 
-# A cell's text as a finite number or as a label, according to the type of its column.
-_TYPED_CELL = """struct(
-    type in ('long', 'double') as is_number,
-    if(type in ('long', 'double') and abs(double(text)) < double('inf'), double(text), null) as number,
-    if(type = 'long', bigint(text), 0L) as whole,
-    case type when 'string' then text when 'boolean' then string(boolean(text)) end as text)"""
-
 
 def clean_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Fill, filter, encode and scale the same ``features`` within each group, and add the survivors' ``pos``."""
@@ -47,7 +35,7 @@ def clean_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fea
             *(f"coalesce({slot}, {slot}_fill[0], {sql_double(NO_NUMBER)}) as {slot}" for slot in numeric),
             *(f"coalesce({slot}, {slot}_fill, {sql_string(NO_TEXT)}) as {slot}" for slot in text),
         )
-        part = _drop_outliers(part, steps, numeric)
+        part = with_failed_step(part, steps, numeric).where("failed_step is null")
         for slot in text:
             part = steps.with_code(part, "_code", slot).drop(slot).withColumnRenamed("_code", slot)
         ends = {f"{slot}_{end}": F.expr(f"{end}({slot})") for slot in slots for end in ("min", "max")}
@@ -60,91 +48,13 @@ def clean_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fea
     return Groups.measure(narrow, keys).apply(narrow, clean)
 
 
-def clean_files(uploaded: UploadedFiles, rules: PruningRules = PruningRules()) -> DataFrame:
-    """Run all six stages on each of the typed files, whatever its columns.
-
-    The result has one row per surviving line and feature: ``dataset_id``, ``upload_id``, ``pos``,
-    ``line_no``, ``feature_no``, ``feature_name``, ``is_calendar`` and ``scaled``.
-    """
-    cells = f"zip_with(transform(fields, field -> {cell_text_sql('field')}), types, (text, type) -> {_TYPED_CELL})"
-    records = uploaded.records("dataset_id", "types")
-    rows = stage(records.selectExpr("dataset_id", "upload_id", "line_no", f"{cells} as cells"))
-    layouts = stage(_fit_layouts(rows, uploaded, rules))
-    most_numbers = layouts.agg(F.expr("max(size(filter(layout, entry -> entry.is_number)))")).first()[0] or 0
-
-    filled = uploaded.groups.join(rows, layouts).selectExpr(
-        "dataset_id",
-        "upload_id",
-        "line_no",
-        """transform(layout, entry -> struct(
-               entry.column_name, entry.is_time,
-               coalesce(cells[entry.place].number, entry.number) as number,
-               coalesce(cells[entry.place].text, entry.text) as text)) as cells""",
-    )
-    filled = filled.withColumn("numbers", F.expr("array_compact(cells.number)"))
-
-    def clean(part: DataFrame, steps: GroupSteps) -> DataFrame:
-        # A file with fewer numeric columns sees a constant in the later steps, which drops nothing.
-        values = [f"coalesce(get(numbers, {step}), 0D)" for step in range(most_numbers)]
-        survivors = steps.with_position(_drop_outliers(part, steps, values).drop("numbers"), ["line_no"])
-        return _scale_cells(survivors, steps)
-
-    return uploaded.groups.apply(filled, clean)
-
-
-def _drop_outliers(rows: DataFrame, steps: GroupSteps, values: Sequence[str]) -> DataFrame:
+def with_failed_step(rows: DataFrame, steps: GroupSteps, values: Sequence[str]) -> DataFrame:
+    """Add the index of the first value that lies outside its fences, each fitted on the rows that passed so far."""
+    rows = rows.withColumn("failed_step", F.lit(None).cast("int"))
     for step, value in enumerate(values):
         if step and step % STEPS_PER_PLAN == 0:
             rows = stage(rows)
-        fenced = steps.with_quantiles(rows, "_quartiles", F.expr(value), OUTER_QUARTILES)
-        rows = fenced.where(typical_sql(value, "_quartiles")).drop("_quartiles")
+        fenced = steps.with_quantiles(rows, "_quartiles", F.expr(f"nvl2(failed_step, null, {value})"), OUTER_QUARTILES)
+        failed = F.expr(f"nvl(failed_step, if({typical_sql(value, '_quartiles')}, null, {step}))")
+        rows = fenced.withColumn("failed_step", failed).drop("_quartiles")
     return rows
-
-
-def _fit_layouts(rows: DataFrame, uploaded: UploadedFiles, rules: PruningRules) -> DataFrame:
-    """One row per file with a ``layout``: its kept columns and their fills, in the order of the features."""
-    keys = ["upload_id", "place"]
-    cells = rows.selectExpr("upload_id", "posexplode(cells) as (place, cell)").selectExpr(*keys, "cell.*")
-    numbers = cells.where("is_number")
-    names = uploaded.files.selectExpr("upload_id", "posexplode(header) as (place, column_name)")
-    profile = cell_profile(numbers, cells.where("not is_number"), keys).join(names, keys)
-    kept = rules.judge(profile).where("kept").join(uploaded.groups.quantiles(numbers, keys, MEDIAN), keys, "left")
-    entry = f"""struct(
-        column_kind = 'text' and {has_word_sql("column_name", TIME_WORDS)} as is_time,
-        place,
-        column_name,
-        column_kind = 'numeric' as is_number,
-        if(column_kind = 'numeric', coalesce(quantiles[0], {sql_double(NO_NUMBER)}), null) as number,
-        if(column_kind = 'text', coalesce(commonest, {sql_string(NO_TEXT)}), null) as text)"""
-    return aggregate(kept, ["upload_id"], layout=f"sort_array(collect_list({entry}))")
-
-
-def _scale_cells(survivors: DataFrame, steps: GroupSteps) -> DataFrame:
-    """Expand times, encode labels and scale, working on one row per cell."""
-    line = ["dataset_id", "upload_id", "pos", "line_no"]
-    cells = survivors.selectExpr(*line, "posexplode_outer(cells) as (column_no, cell)").selectExpr(
-        *line,
-        "column_no",
-        "cell.column_name",
-        "cell.is_time",
-        "cell.number",
-        "if(cell.is_time, null, cell.text) as label",
-        f"if(cell.is_time, {parse_time_sql('cell.text')}, null) as time",
-    )
-    columns = steps.within("column_no")
-    cells = columns.with_code(cells, "code", "label")
-    cells = columns.with_totals(cells, unparsed=F.expr("count_if(is_time and time is null)")).where("unparsed = 0")
-
-    calendar = f"cast(array({', '.join(calendar_sql('time'))}) as array<double>)"
-    values = f"posexplode(if(is_time, {calendar}, array(coalesce(number, code)))) as (part, value)"
-    features = cells.selectExpr(*line, "column_no", "column_name", "is_time", values)
-    features = features.selectExpr("*", f"column_no * {len(CALENDAR_PARTS)} + part as slot")
-    features = steps.with_code(features, "feature_no", "slot")
-    features = steps.within("slot").with_totals(features, low=F.min("value"), high=F.max("value"))
-    return features.selectExpr(
-        *line,
-        "int(feature_no + 1) as feature_no",
-        f"concat_ws('_', column_name, if(is_time, {sql_strings(CALENDAR_PARTS)}[part], null)) as feature_name",
-        "is_time as is_calendar",
-        f"{min_max_sql('value', 'low', 'high')} as scaled",
-    )

@@ -2,7 +2,7 @@
 
 Wide tables are first turned into cells, one row per value. One aggregation then serves any number of
 columns, and the same code profiles many files with different schemas at once. Repeated values are combined
-before the shuffle, and patterns are tested once per different value.
+before the shuffle, and patterns are tested once per different short value.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from ebbcast.sources.tables import small_table
 # In a mean text length, a null counts as the three characters of "nan".
 NULL_TEXT_LENGTH = 3
 
+LONG_TEXT_BYTES = 128
+
 HIGH_MISSING_PCT = 10
 HIGH_CARDINALITY = 50
 ID_LIKE_RATIO = 0.95
@@ -76,18 +78,28 @@ def number_profile(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def text_profile(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def text_profile(cells: DataFrame, keys: Sequence[str], with_labels: bool = False) -> DataFrame:
+    """``with_labels`` adds the ``commonest`` text and ``label_bytes``. Without it no long text is shuffled.
+
+    A long text is then measured where it is read, and only its digest travels.
+    """
+    is_long = "false" if with_labels else f"octet_length(text) > {LONG_TEXT_BYTES}"
+    traits = f"struct(length(text) as length, {_matches(ANY_STRUCTURE)} as structured)"
+    shortened = cells.selectExpr(
+        *keys, f"if({is_long}, {traits}, null) as traits", f"if({is_long}, sha2(text, 256), text) as text"
+    )
+    counts = text_counts(shortened, [*keys, "traits"]).withColumn("traits", F.expr(f"nvl(traits, {traits})"))
+    labels = {"commonest": COMMONEST_TEXT, "label_bytes": "coalesce(sum(octet_length(text)), 0)"}
     return aggregate(
-        text_counts(cells, keys),
+        counts,
         keys,
         column_kind="'text'",
         row_count="sum(count)",
         null_count=_rows_where("text is null"),
         distinct_count="count(text)",
-        mean_length=f"sum(count * coalesce(length(text), {NULL_TEXT_LENGTH})) / sum(count)",
-        structured_share=f"try_divide({_rows_where(_matches(ANY_STRUCTURE))}, {_rows_where('text is not null')})",
-        commonest=COMMONEST_TEXT,
-        label_bytes="coalesce(sum(octet_length(text)), 0)",
+        mean_length=f"sum(count * coalesce(traits.length, {NULL_TEXT_LENGTH})) / sum(count)",
+        structured_share=f"try_divide({_rows_where('traits.structured')}, {_rows_where('text is not null')})",
+        **(labels if with_labels else {}),
     )
 
 
@@ -104,9 +116,10 @@ def _matches(pattern: str) -> str:
     return f"text rlike {sql_string(pattern)}"
 
 
-def cell_profile(numbers: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def cell_profile(numbers: DataFrame, texts: DataFrame, keys: Sequence[str], with_labels: bool = False) -> DataFrame:
     """The profiles of numeric and of text cells in one table. Both ratios divide by all rows."""
-    profile = number_profile(numbers, keys).unionByName(text_profile(texts, keys), allowMissingColumns=True)
+    of_texts = text_profile(texts, keys, with_labels)
+    profile = number_profile(numbers, keys).unionByName(of_texts, allowMissingColumns=True)
     return profile.selectExpr(
         "*", "null_count / row_count as null_ratio", "distinct_count / row_count as distinct_ratio"
     )
@@ -116,7 +129,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per numeric or text column, with the statistics that decide whether it is worth keeping."""
     numeric, text = numeric_columns(rows, columns), text_columns(rows, columns)
     profile = cell_profile(number_cells(rows, numeric), text_cells(rows, text), ["column_name"])
-    listed = _for_every_column(profile, [*numeric, *text], "row_count", "null_count", "distinct_count", "label_bytes")
+    listed = _for_every_column(profile, [*numeric, *text], "row_count", "null_count", "distinct_count")
     kind = f"if(array_contains({sql_strings(numeric)}, column_name), 'numeric', 'text')"
     return replace_columns(listed, {"column_kind": kind})
 
@@ -125,7 +138,7 @@ def profile_labels(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
     """By name, just the part of each text column's profile that filling and encoding need."""
     if not columns:
         return {}
-    profile = text_profile(text_cells(rows, columns), ["column_name"])
+    profile = text_profile(text_cells(rows, columns), ["column_name"], with_labels=True)
     needed = profile.selectExpr("column_name", "commonest", "row_count", "null_count", "distinct_count", "label_bytes")
     return {row.column_name: row for row in needed.collect()}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from ebbcast.functions.roles import (
     STATUS_WORDS,
@@ -85,23 +85,19 @@ class PruningRules:
         return judged.selectExpr("*", f"array_contains({sql_strings(REASONS_TO_KEEP)}, reason) as kept")
 
 
-def judge_columns(
-    rows: DataFrame, columns: Sequence[str], rules: PruningRules = PruningRules()
-) -> tuple[list[Verdict], dict[str, Row]]:
-    """A verdict on each column of one table, and the profiles of those whose content had to be tested."""
+def judge_columns(rows: DataFrame, columns: Sequence[str], rules: PruningRules = PruningRules()) -> list[Verdict]:
+    """A verdict on each column of one table. Only those that their name does not keep are profiled."""
     kinds = {name: "numeric" for name in numeric_columns(rows, columns)}
     kinds.update({name: "text" for name in text_columns(rows, columns)})
     times = time_columns(rows, columns)
     reasons = {name: rules.reason_by_name(name, kind, name in times) for name, kind in kinds.items()}
-    profiles = {}
     if doubtful := [name for name, reason in reasons.items() if reason is None]:
         cells = number_cells(rows, numeric_columns(rows, doubtful)), text_cells(rows, text_columns(rows, doubtful))
-        profiles = {row.column_name: row for row in rules.judge(cell_profile(*cells, ["column_name"])).collect()}
-        reasons.update({name: profile.reason for name, profile in profiles.items()})
+        reasons.update(rules.judge(cell_profile(*cells, ["column_name"])).select("column_name", "reason").collect())
 
     def verdict(name: str) -> Verdict:
         # The columns of a table without rows have no profile.
         reason = reasons[name] or "constant"
         return Verdict(name, kinds[name], reason in REASONS_TO_KEEP, reason)
 
-    return [verdict(name) if name in kinds else Verdict(name) for name in columns], profiles
+    return [verdict(name) if name in kinds else Verdict(name) for name in columns]

@@ -132,12 +132,12 @@ class UploadedFiles:
             "place + 1 as column_no",
             "column_name",
             "types[place] as column_type",
-            "row_count - found[place].value_count as null_count",
+            "row_count - value_counts[place] as null_count",
         )
 
     def typed(self) -> UploadedFiles:
-        """The readable files, each with the array ``types`` beside its header."""
-        return replace(self, files=stage(self._with_types().drop("found")))
+        """The readable files, each with the arrays ``types`` and ``value_counts`` beside its header."""
+        return replace(self, files=stage(self._with_types()))
 
     def digests(self) -> DataFrame:
         """One row per typed file, with a ``digest`` of its header and its rows of values, in order.
@@ -194,4 +194,5 @@ class UploadedFiles:
             value_count="sum(if(form is null, 0, cell_count))",
         )
         found = aggregate(columns, ["upload_id"], found="sort_array(collect_list(struct(place, type, value_count)))")
-        return self.readable().files.join(found, "upload_id").selectExpr("*", "found.type as types")
+        typed = found.selectExpr("upload_id", "found.type as types", "found.value_count as value_counts")
+        return self.readable().files.join(typed, "upload_id")

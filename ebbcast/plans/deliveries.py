@@ -1,11 +1,17 @@
-"""How the jobs find delivered CSV files, and keep tables with rows per dataset."""
+"""How the jobs find delivered CSV files and their state, and keep tables with rows per dataset."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ebbcast.functions.sql import aggregate
+from ebbcast.model.tensors import validate_models
+from ebbcast.operators.groups import join_dictionary
+from ebbcast.operators.joins import Lookup
 from ebbcast.operators.uploads import UploadedFiles
+from ebbcast.plans.capture import PACKET_SIGNATURE
 from ebbcast.sources.saved_table import Output, SavedTable, id_ranges
+from ebbcast.sources.scratch import stage
 from ebbcast.sources.tables import read_table
 
 DATASETS_PER_PART = 1 << 16
@@ -17,3 +23,46 @@ def scan_uploads(spark: SparkSession, data_dir: str) -> UploadedFiles:
 
 def dataset_table(output: Output, name: str) -> SavedTable:
     return output.table(name, id_ranges("dataset_id", DATASETS_PER_PART))
+
+
+def last_finished_runs(spark: SparkSession, data_dir: str, uploaded: UploadedFiles) -> DataFrame:
+    """For each dataset with a finished run: the ``done_upload_id`` and ``target_name`` of the last one."""
+    finished = read_table(spark, data_dir, "forecast_runs").where("finished_at is not null")
+    per_upload = aggregate(finished, ["upload_id"], run="max(struct(finished_at, run_id, upload_id, target_name))")
+    last = aggregate(uploaded.files.join(per_upload, "upload_id"), ["dataset_id"], run="max(run)")
+    return last.selectExpr("dataset_id", "run.upload_id as done_upload_id", "run.target_name")
+
+
+def refresh_states(spark: SparkSession, data_dir: str, uploaded: UploadedFiles) -> DataFrame:
+    """Every dataset with its ``data_status`` and the ``model_state`` of its ``model_id``.
+
+    The newest readable file is compared with the one of the last finished run; only those two are hashed.
+    """
+    newest = "max_by(upload_id, struct(received_at, upload_id))"
+    latest = aggregate(uploaded.readable().files, ["dataset_id"], latest_upload_id=newest)
+    pairs = stage(latest.join(last_finished_runs(spark, data_dir, uploaded), "dataset_id", "full"))
+    to_compare = pairs.where("latest_upload_id != done_upload_id").selectExpr(
+        "explode(array(latest_upload_id, done_upload_id)) as upload_id"
+    )
+    digests = uploaded.among(to_compare).typed().digests()
+    compared = aggregate(digests, ["dataset_id"], same_content="count(*) = 2 and min(digest) = max(digest)")
+
+    verdicts = validate_models(read_table(spark, data_dir, "model_tensors"), len(PACKET_SIGNATURE.features))
+    datasets = join_dictionary(read_table(spark, data_dir, "datasets"), Lookup.of(verdicts, ["model_id"]))
+    return (
+        datasets.join(pairs, "dataset_id", "left")
+        .join(compared, "dataset_id", "left")
+        .selectExpr(
+            "dataset_id",
+            "model_id",
+            "latest_upload_id",
+            "done_upload_id",
+            """case when latest_upload_id is null then 'no_data'
+                    when done_upload_id is null then 'new'
+                    when latest_upload_id = done_upload_id or same_content then 'unchanged'
+                    else 'changed' end as data_status""",
+            """case when verdict is null then 'absent'
+                    when verdict = 'loadable' then 'loadable'
+                    else 'broken' end as model_state""",
+        )
+    )

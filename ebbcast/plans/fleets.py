@@ -1,11 +1,12 @@
-"""Jobs that forecast many series: all links with one model, or each link or dataset with its own."""
+"""Jobs that forecast many links: all with one model, or each with its own."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbcast.concurrency import side_by_side
 from ebbcast.functions.roles import column
 from ebbcast.model.per_series import SeriesSet
 from ebbcast.model.runs import ForecastHome
@@ -13,17 +14,17 @@ from ebbcast.model.scoring import forecast
 from ebbcast.model.series import Signature, split_series
 from ebbcast.model.settings import COMPACT, PER_SERIES, TrainingSettings
 from ebbcast.operators.cleaning import Cleaning
-from ebbcast.operators.evaluation import scorecard
-from ebbcast.operators.grouped_cleaning import clean_files
 from ebbcast.operators.groups import Groups, GroupSteps
 from ebbcast.operators.pruning import PruningRules
-from ebbcast.operators.targets import choose_target, rank_targets, score_cells
+from ebbcast.operators.targets import choose_target
 from ebbcast.operators.windows import Windowing, feature_vector, in_series_order, number_series, series_lengths
-from ebbcast.plans.deliveries import dataset_table, scan_uploads
 from ebbcast.sources.saved_table import Output
 from ebbcast.sources.scratch import stage
 from ebbcast.sources.tables import read_readings, read_table, small_table
 
+# A wide table takes longer to learn than a capture, because most of its features say little about the target.
+ALL_LINKS = replace(COMPACT, max_epochs=10)
+
 LINK_FORECAST_SCHEMA = "reading_id bigint, link_id bigint, target_name string, actual double, predicted double"
 
 
@@ -31,7 +32,7 @@ def forecast_traffic_table(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: TrainingSettings = COMPACT,
+    settings: TrainingSettings = ALL_LINKS,
     windowing: Windowing = Windowing(),
     target: str | None = None,
 ) -> DataFrame:
@@ -94,76 +95,3 @@ def train_per_link(
     models = output.table("models").replace(links.train(settings).join(scalings, "link_id"))
     forecasts = links.forecast(models, ["reading_id", "actual", "center", "spread"])
     return forecasts.selectExpr("reading_id", "link_id", "actual", "sinh(center + predicted * spread) as predicted")
-
-
-def forecast_all_datasets(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: TrainingSettings = PER_SERIES,
-    windowing: Windowing = Windowing(),
-) -> DataFrame:
-    """Run from raw lines to an evaluated model on each dataset's newest file, with its own schema and target.
-
-    A dataset ends as 'trained', 'too_short' or 'no_target', and none stops another. The ``ledger`` records
-    a trained dataset's digest only after its row in ``models`` is saved. These models read and forecast clean
-    values stretched to the range -1 to 1; the errors are in the usual units of 0 to 1.
-    """
-    output = Output(spark, output_dir)
-    latest = scan_uploads(spark, data_dir).latest().typed()
-    cells = stage(clean_files(latest))
-    outlines = stage(_outline_files(latest.files, cells, windowing))
-
-    vectors = cells.groupBy("upload_id", "pos").agg(
-        F.expr("sort_array(collect_list(struct(feature_no, scaled))).scaled as scaled")
-    )
-    trainable = outlines.where("outcome = 'trained'")
-    rows = latest.groups.join(vectors, trainable.select("upload_id", "series_rows", "target_no")).selectExpr(
-        "upload_id",
-        "pos",
-        "series_rows",
-        "target_no",
-        "scaled[target_no] as actual",
-        # Centred inputs let a small network learn in a few dozen steps.
-        "transform(scaled, value -> float(2 * value - 1)) as features",
-    )
-    datasets = SeriesSet.of(rows, ["upload_id"], windowing)
-    described = trainable.select("upload_id", "dataset_id", "feature_names", "target_name")
-    models, digests = side_by_side(
-        spark,
-        lambda: stage(datasets.train(settings).join(described, "upload_id")),
-        lambda: stage(latest.where(f"row_count >= {windowing.min_rows}").digests()),
-    )
-    dataset_table(output, "models").upsert(models, ["dataset_id"])
-    dataset_table(output, "ledger").upsert(digests.join(models, "upload_id", "left_semi"), ["dataset_id"])
-
-    forecasts = datasets.forecast(models, ["actual"]).withColumn("predicted", F.expr("(predicted + 1) / 2"))
-    scores = scorecard(output.table("test_forecasts").replace(forecasts), ["upload_id"])
-    return outlines.join(scores, "upload_id", "left").selectExpr(
-        "dataset_id", "upload_id", "target_name", "window_count", "outcome", "baseline_mae", "mae as test_mae"
-    )
-
-
-def _outline_files(files: DataFrame, cells: DataFrame, windowing: Windowing) -> DataFrame:
-    """One row per file: its features, its target, its number of windows, and whether it can be trained."""
-    candidates = cells.where("not is_calendar").selectExpr(
-        "upload_id", "feature_no - 1 as column_no", "feature_name as column_name", "scaled as number", "0L as whole"
-    )
-    targets = (
-        rank_targets(score_cells(candidates, ["upload_id"]), ["upload_id"])
-        .where("selected")
-        .selectExpr("upload_id", "column_no as target_no", "column_name as target_name")
-    )
-    names = F.expr("sort_array(collect_list(if(pos = 0, struct(feature_no, feature_name), null))).feature_name")
-    shapes = cells.groupBy("upload_id").agg(F.expr("max(pos) + 1 as series_rows"), names.alias("feature_names"))
-    return (
-        files.select("dataset_id", "upload_id")
-        .join(shapes.join(targets, "upload_id"), "upload_id", "left")
-        .selectExpr(
-            "*",
-            f"greatest(series_rows - {windowing.look_back}, 0L) as window_count",
-            f"""case when target_name is null then 'no_target'
-                     when series_rows < {windowing.min_rows} then 'too_short'
-                     else 'trained' end as outcome""",
-        )
-    )

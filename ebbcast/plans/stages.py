@@ -124,7 +124,7 @@ def minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def _prune(spark: SparkSession, data_dir: str, rules: PruningRules) -> tuple[DataFrame, list[Verdict]]:
     readings, columns = read_readings(spark, data_dir)
-    verdicts, _ = judge_columns(readings, columns, rules)
+    verdicts = judge_columns(readings, columns, rules)
     return readings.drop(*(verdict.column for verdict in verdicts if not verdict.kept)), verdicts
 
 

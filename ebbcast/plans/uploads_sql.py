@@ -1,12 +1,11 @@
 """The jobs on delivered CSV files in DuckDB SQL. Content is compared directly here, without digests."""
 
 from ebbcast.functions.csv_text import MISSING_TOKENS
-from ebbcast.plans.cells_sql import PRUNED, SCORES, cleaned
+from ebbcast.plans.cells_sql import PRUNED, cleaned
 from ebbcast.plans.scoring_sql import VALIDATE_STORED_MODELS
-from ebbcast.plans.targets_sql import CLEAN_CANDIDATES
 
 # The outlier steps are written out, for files with up to this many numeric columns.
-_MAX_NUMERIC_COLUMNS = 10
+MAX_NUMERIC_COLUMNS = 10
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 
@@ -63,13 +62,13 @@ versions as (
     select *, sum((status != 'unchanged')::int) over history::int as version_no
     from statuses window history as (partition by dataset_id order by received_at, upload_id))"""
 
-_CLEAN_FILES = f"""{_FILES},
+CLEAN_FILES = f"""{_FILES},
 cells as materialized (
     select upload_id as grp, line_no as row_id, column_no, column_name, column_type in ('long', 'double') as is_number,
         if(is_number and isfinite(as_double), as_double, null) as number,
         case column_type when 'string' then entry when 'boolean' then lower(entry) end as text
     from entries join types using (upload_id, column_no) semi join latest using (upload_id)),
-{cleaned(PRUNED, _MAX_NUMERIC_COLUMNS)}"""
+{cleaned(PRUNED, MAX_NUMERIC_COLUMNS)}"""
 
 VALIDATE_CSV_UPLOADS = f"""
 with {_FILES}
@@ -95,7 +94,7 @@ where not is_header
     and [lower(name) for name in header] = ['no', 'time', 'source', 'destination', 'protocol', 'length', 'info']"""
 
 CLEAN_CSV_UPLOADS = f"""
-with {_CLEAN_FILES}
+with {CLEAN_FILES}
 select dataset_id, upload_id, pos, row_id as line_no, feature_no, feature_name, scaled
 from clean join latest on upload_id = grp"""
 
@@ -123,17 +122,3 @@ select dataset_id, newest.upload_id as latest_upload_id, done.upload_id as done_
          when data_status = 'unchanged' then 'reuse' else 'fine_tune' end as run_action
 from datasets left join newest using (dataset_id) left join done using (dataset_id)
     left join ({VALIDATE_STORED_MODELS}) models using (model_id)"""
-
-DATASET_TARGETS_AND_BASELINES = f"""
-with {_CLEAN_FILES}, {CLEAN_CANDIDATES}, {SCORES},
-series as (
-    select *, greatest(count(*) over (partition by grp) - 128, 0) as windows,
-        if(pos - 128 >= windows - ceil(windows / 5) and windows >= 3, scaled, null) as tested
-    from clean semi join (from ranked where rank_no = 1) using (grp, column_no)),
-targets as (
-    select grp as upload_id, feature_name as target_name, windows, avg(distance) as baseline_mae
-    from (select *, abs(tested - avg(tested) over (partition by grp)) as distance from series) group by all)
-select dataset_id, upload_id, target_name, coalesce(windows, 0) as window_count,
-    case when target_name is null then 'no_target' when windows < 3 then 'too_short' else 'trained' end as outcome,
-    baseline_mae
-from latest left join targets using (upload_id)"""

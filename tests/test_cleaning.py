@@ -63,7 +63,7 @@ def test_every_pruning_rule(dirty, fitted):
 
 
 def test_thresholds_and_exemptions_are_settings(dirty):
-    verdicts, _ = judge_columns(dirty, ["seq_a", "site"], PruningRules(keep=["site"], min_std_over_range=0.5))
+    verdicts = judge_columns(dirty, ["seq_a", "site"], PruningRules(keep=["site"], min_std_over_range=0.5))
     assert [verdict.reason for verdict in verdicts] == ["low_variation", "requested"]
 
 

@@ -6,11 +6,12 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from ebbcast.model.runs import ForecastHome
-from ebbcast.plans import cleaning_sql, fleets, scoring, scoring_sql, training, uploads_sql
+from ebbcast.model.settings import COMPACT
+from ebbcast.plans import cleaning_sql, fleets, scoring, scoring_sql, training
 from ebbcast.plans.capture import PACKET_SERIES
 from ebbcast.sources.saved_table import Output
-from tests.comparing import assert_same_table, run_sql
-from tests.samples import TINY, plain_forecasts
+from tests.comparing import run_sql
+from tests.samples import plain_forecasts
 
 FEATURES = list(PACKET_SERIES.features)
 
@@ -102,14 +103,26 @@ def test_without_a_loadable_model_there_are_no_rows(spark, tables, tmp_path):
         assert job(spark, str(tmp_path)).select("*").collect() == []
 
 
+def test_training_gives_a_falling_curve_and_stores_its_best_epoch(spark, tables, capture, tmp_path):
+    found = fetch(training.train_forecaster(spark, tables, str(tmp_path)), "epoch_no")
+    held_out = capture.query("split == 'validation'")
+    assert list(found.epoch_no) == [1, 2, 3, 4, 5] and set(found.learning_rate) == {0.001}
+    assert (found >= 0).all(axis=None) and found.val_loss.min() < held_out.frame_length.var(ddof=0)
+    stored = ForecastHome(spark, str(tmp_path)).models.current().network
+    windows = [capture[FEATURES].to_numpy(np.float32)[pos - 128 : pos] for pos in held_out.pos]
+    errors = plain_forecasts(stored.tensors(), windows) - held_out.frame_length
+    assert (errors**2).mean() == pytest.approx(found.val_loss.min(), rel=1e-4)
+
+
 def test_a_first_run_beats_the_mean_and_saves_its_work(spark, tables, capture, tmp_path):
-    found = fetch(training.forecast_from_scratch(spark, tables, str(tmp_path), TINY), "pos")
+    found = fetch(training.forecast_from_scratch(spark, tables, str(tmp_path)), "pos")
     np.testing.assert_allclose(found.iloc[:, :3], capture.query("split == 'test'")[["pos", "frame_no", "frame_length"]])
     home = ForecastHome(spark, str(tmp_path))
     mae = (found.actual - found.predicted).abs().mean()
     assert mae == pytest.approx(home.reports.latest()["test_metrics"]["mae"]) and mae < baseline_mae(found.actual)
+    assert home.reports.latest()["test_metrics"]["r2"] > 0
     assert home.models.current().cleaning.feature_names == FEATURES
-    assert home.table("history").read().count() == TINY.max_epochs
+    assert home.table("history").read().count() == COMPACT.max_epochs
 
 
 def test_fine_tuning_improves_the_stored_model(spark, tables, capture, models, tmp_path):
@@ -122,22 +135,22 @@ def test_fine_tuning_improves_the_stored_model(spark, tables, capture, models, t
 def test_each_block_is_tested_after_its_past(spark, tables, capture):
     targets = capture.frame_length[128:]
     blocks = 5 * np.arange(len(targets)) // len(targets) + 1
-    found = training.walk_forward_backtest(spark, tables, TINY).collect()
+    found = training.walk_forward_backtest(spark, tables).collect()
     assert [row[:3] for row in found] == [(no, (blocks < no).sum(), (blocks == no).sum()) for no in (3, 4, 5)]
     for row in found:
         assert row.test_mae < row.baseline_mae == pytest.approx(baseline_mae(targets[blocks == row.block_no]))
 
 
 def test_only_the_best_look_back_is_tested_and_stored(spark, tables, tmp_path):
-    found = training.look_back_search(spark, tables, str(tmp_path), TINY, (1, 16)).collect()
-    best, other = sorted(found, key=lambda row: row.val_mse)
+    found = training.look_back_search(spark, tables, str(tmp_path)).collect()
+    best, *others = sorted(found, key=lambda row: row.val_mse)
     assert best.selected and best.test_mae < best.baseline_mae
-    assert not other.selected and other.test_mae is None and other.train_count == best.train_count
+    assert {(row.selected, row.test_mae, row.train_count) for row in others} == {(False, None, best.train_count)}
     assert ForecastHome(spark, str(tmp_path)).models.current().signature.look_back == best.look_back
 
 
 def test_one_model_serves_all_links(spark, tables, tmp_path):
-    found = fetch(fleets.forecast_traffic_table(spark, tables, str(tmp_path), TINY), "reading_id")
+    found = fetch(fleets.forecast_traffic_table(spark, tables, str(tmp_path)), "reading_id")
     assert set(found.target_name) == {"website_visits"}
     assert (found.actual - found.predicted).abs().mean() < baseline_mae(found.actual)
     short = [row.link_id for row in Output(spark, str(tmp_path)).table("short_links").read().collect()]
@@ -151,13 +164,3 @@ def test_a_model_per_link_beats_each_link_s_own_mean(spark, tables, tmp_path):
     assert (found.actual - found.predicted).abs().mean() < (found.actual - own_mean).abs().mean()
     saved = Output(spark, str(tmp_path)).table("models").read().where("center is not null").collect()
     assert {model.link_id for model in saved} == set(found.link_id)
-
-
-def test_every_dataset_gets_its_own_target_and_model(spark, tables, tmp_path):
-    found = fleets.forecast_all_datasets(spark, tables, str(tmp_path)).toArrow()
-    assert_same_table(found.drop_columns("test_mae"), run_sql(uploads_sql.DATASET_TARGETS_AND_BASELINES, tables))
-    trained = found.to_pandas().query("outcome == 'trained'")
-    assert len(trained) and np.isfinite(trained.test_mae).all()
-    for name in ("models", "ledger"):
-        saved = Output(spark, str(tmp_path)).table(name).read().collect()
-        assert {row.upload_id for row in saved} == set(trained.upload_id)

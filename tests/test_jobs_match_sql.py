@@ -7,7 +7,7 @@ import pytest
 from ebbcast.plans import stages, stages_sql, uploads, uploads_sql
 from tests.comparing import assert_matches_sql, run_sql
 
-FAMILIES = ("profiling", "stages", "cleaning", "targets", "windows", "uploads", "scoring", "evaluation")
+FAMILIES = ("profiling", "stages", "cleaning", "targets", "windows", "uploads", "datasets", "scoring", "evaluation")
 
 
 def stated_jobs():

@@ -6,18 +6,19 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ebbcast.limits import MAX_GROUP_ROWS
 from ebbcast.model import training
+from ebbcast.model.network import Network
 from ebbcast.model.per_series import SeriesSet
 from ebbcast.model.scoring import forecast
 from ebbcast.model.series import Signature, WindowSet
-from ebbcast.model.settings import PER_SERIES, Schedule
+from ebbcast.model.settings import COMPACT, PER_SERIES, Schedule
 from ebbcast.model.store import ModelStore
 from ebbcast.model.training import Training, train
 from ebbcast.operators.evaluation import error_summary
 from ebbcast.operators.windows import Windowing
 from ebbcast.sources.scratch import stage
-from tests.samples import TINY, frame, wave
+from ebbcast.sources.tables import small_table
+from tests.samples import TINY, frame, plain_forecasts, wave
 
 SIGNATURE = Signature(("actual",), "actual", 16)
 SETTINGS = replace(TINY, shards=3)
@@ -44,6 +45,15 @@ def test_averaged_shards_learn_as_a_single_one_does(splits, trained):
     assert r2(splits[2], train(*splits[:2], replace(TINY, shards=1)).network) > 0.85
 
 
+@pytest.mark.parametrize("shards", [1, 3])
+def test_the_epoch_limit_depends_on_the_settings_alone(splits, trained, shards):
+    assert len(trained.history) == SETTINGS.max_epochs
+    for count in (100, 10**8):
+        for settings, limit in ((COMPACT, 5), (replace(COMPACT, max_epochs=50), 50)):
+            with Training(replace(splits[0], count=count), splits[1], replace(settings, shards=shards)) as run:
+                assert run.epoch_limit == limit
+
+
 def test_the_validation_loss_covers_every_window_without_dropout(splits, trained):
     scores = error_summary(forecast(splits[1], {"predicted": trained.network}, ["actual"])).first()
     assert scores.sample_count == splits[1].count
@@ -114,11 +124,10 @@ def many_series(spark, values_by_key):
     rows = frame(spark, pd.concat(tables)).selectExpr(
         "*", "array_append(array_repeat(0F, int(key % 2)), float(actual)) as features", "int(key % 2) as target_no"
     )
-    return SeriesSet.of(rows, ["key"], Windowing(16))
+    return SeriesSet.of(rows, ["key"], Windowing(16), shard_rows=2048)
 
 
-def test_each_series_gets_a_model_and_a_long_one_is_sharded(spark, configure):
-    configure({MAX_GROUP_ROWS: 1000})
+def test_each_series_gets_a_model_and_a_long_one_is_sharded(spark):
     lengths = {1: 300, 2: 9000, 3: 19, 4: 18}
     series = many_series(spark, {key: (wave(length, key) - 700) / 240 for key, length in lengths.items()})
     models = stage(series.train(PER_SERIES))
@@ -126,6 +135,21 @@ def test_each_series_gets_a_model_and_a_long_one_is_sharded(spark, configure):
     scores = {row.key: row for row in error_summary(series.forecast(models, ["actual"]), ["key"]).collect()}
     assert {key: row.sample_count for key, row in scores.items()} == {1: 57, 2: 1797, 3: 1}
     assert scores[1].r2 > 0.8 and scores[2].r2 > 0.9
+    assert {row.epochs for row in models.collect()} == {PER_SERIES.max_epochs}
+
+
+def test_series_on_either_side_of_the_shard_limit_follow_one_rule(spark):
+    values = {0: (wave(2048) - 700) / 240, 2: (wave(2049) - 700) / 240}
+    start = Network.fresh(1, (4, 4, 4, 4), seed=1)
+    rows = [(key, start.widths, start.weights) for key in values]
+    starts = small_table(spark, rows, "key long, widths array<int>, weights array<float>")
+    # Weights that cannot move never improve, so the schedule must stop both series at the same epoch.
+    frozen = replace(PER_SERIES, schedule=Schedule(learning_rate=0.0, stop_patience=1))
+    for model in many_series(spark, values).train(frozen, starts).collect():
+        series, held_out = values[model.key], Windowing(16).split(len(values[model.key])).validation
+        errors = plain_forecasts(start.tensors(), [series[at - 16 : at, None] for at in held_out]) - series[held_out]
+        assert (model.shards, model.epochs, model.weights) == (1 + model.key // 2, 2, start.weights.tolist())
+        assert model.val_loss == pytest.approx(np.mean(errors**2), rel=1e-5)
 
 
 def test_neither_test_rows_nor_other_series_affect_a_model(spark):
