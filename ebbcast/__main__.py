@@ -15,6 +15,7 @@ from ebbcast.model.settings import COMPACT, FULL
 from ebbcast.operators.windows import LOOK_BACK, Windowing
 from ebbcast.plans import (
     cleaning,
+    datasets,
     evaluation,
     fleets,
     profiling,
@@ -34,7 +35,10 @@ from ebbcast.streaming.monitors import ErrorMonitor, MissingValueMonitor
 from ebbcast.streaming.packets import PacketCleaning, PacketIngest
 from ebbcast.streaming.windows import LinkWindows
 
-JOB_MODULES = (profiling, stages, cleaning, targets, windows, uploads, scoring, training, fleets, refresh, evaluation)
+JOB_MODULES = (
+    *(profiling, stages, cleaning, targets, windows, uploads),
+    *(scoring, training, fleets, datasets, refresh, evaluation),
+)
 STREAMS = {
     "ingest_packets": PacketIngest,
     "clean_packets": PacketCleaning,
@@ -76,8 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--look-back", type=int, default=LOOK_BACK)
     command.add_argument("--network", choices=NETWORKS, default="full")
     command.add_argument("--max-epochs", type=int)
-    command.add_argument("--multi-line", action="store_true", help="quoted fields may hold line feeds")
-    command.add_argument("--time-format", help="a Spark datetime pattern, for times that are not ISO 8601")
+    command.add_argument("--time-format", help="a Spark datetime pattern, for times that are not recognised")
     command.set_defaults(command=_refresh)
 
     command = commands.add_parser("run", help="run a batch job on a folder of tables")
@@ -94,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--cleaning-dir", help="a saved cleaning, for the jobs that clean packets")
     command.add_argument("--models-dir", help="a model store, for the jobs that forecast")
     command.add_argument("--data-dir", help="the folder with upload_lines, for dataset_ledger")
+    command.add_argument("--parts", type=int, help="how many parts next_forecast hashes its sources into")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: catch up)")
     command.set_defaults(command=_stream)
     return parser
@@ -109,7 +113,7 @@ def _refresh(options: argparse.Namespace) -> None:
         settings = replace(settings, max_epochs=limit, max_tuning_epochs=min(limit, settings.max_tuning_epochs))
     spark, windowing = get_session(), Windowing(options.look_back)
     run = refresh.refresh_from_csv(
-        spark, options.csv, options.home, options.target, settings, windowing, options.multi_line, options.time_format
+        spark, options.csv, options.home, options.target, settings, windowing, options.time_format
     )
     outcome = {"data_status": run.plan.data_status, "run_action": run.plan.run_action, "epochs": len(run.history)}
     print(json.dumps({**outcome, "target": run.plan.series.signature.target, **run.metrics}, indent=1))

@@ -49,11 +49,6 @@ def unquote_sql(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
-def unless_missing_sql(text: str) -> str:
-    """Unquoted text, or null if it spells a missing value."""
-    return f"if({text} in ({', '.join(map(sql_string, MISSING_TOKENS))}), null, {text})"
-
-
 def cell_text_sql(field: str) -> str:
     """A field's unquoted text, or null if it spells a missing value."""
     spellings = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]

@@ -1,6 +1,7 @@
 import json
 from dataclasses import replace
 
+import pandas as pd
 import pytest
 
 from ebbcast.__main__ import main
@@ -8,8 +9,10 @@ from ebbcast.model.runs import ForecastHome
 from ebbcast.model.series import SeriesSpec
 from ebbcast.operators.windows import Windowing
 from ebbcast.plans.refresh import refresh_capture
+from ebbcast.sources.files import Folder
 from ebbcast.sources.saved_table import Output
-from tests.samples import TINY, frame, packet_log
+from ebbcast.sources.scratch import shared_folder
+from tests.samples import TINY, frame, packet_log, wave
 
 SPEC = SeriesSpec("No", ("Protocol", "Length"), "Length", Windowing(16))
 
@@ -89,6 +92,26 @@ def test_the_command_line_forecasts_a_csv_file_unaided(spark, tmp_path, capsys):
         assert home.table(chart).read().count() == rows
 
 
+def test_slash_dated_times_become_features_and_the_data_is_reported(spark, tmp_path, caplog):
+    hours = pd.date_range("2025-03-01", periods=200, freq="h").strftime("%Y/%m/%d %H:%M")
+    load = [None if row % 5 == 0 else row % 9 for row in range(200)]
+    counters = pd.DataFrame({"timestamp": hours, "visits": [*wave(199).round(-1), 90_000], "load": load})
+    counters.to_csv(tmp_path / "counters.csv", index=False)
+    staged = Folder(spark, shared_folder(spark)).names()
+    options = ["--home", f"{tmp_path}/home", "--look-back", "4", "--network", "compact", "--target", "load"]
+    main(["refresh", f"{tmp_path}/counters.csv", *options])
+
+    def saved(name, *columns):
+        return sorted(Output(spark, f"{tmp_path}/home").table(name).read().selectExpr(*columns).collect())
+
+    assert ("timestamp_hour", 199, 1.0) in saved("feature_summary", "column_name", "value_count", "max_value")
+    assert saved("outliers", "column_name", "removed") == [("load", 0), ("visits", 1)]
+    assert saved("missing_values", "column_name", "high_missing") == [("load", True)] and "'load'" in caplog.text
+    ranking = saved("feature_ranking", "rank_no", "feature_name", "selected", "std_value > 0")
+    assert ranking == [(1, "visits", False, True), (2, "load", True, True)]
+    assert set(Folder(spark, shared_folder(spark)).names()) == set(staged)
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, tables, tmp_path, capsys):
     main(["jobs"])
     assert "missing_report" in capsys.readouterr().out

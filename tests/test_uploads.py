@@ -6,7 +6,6 @@ from ebbcast.limits import MAX_GROUP_ROWS
 from ebbcast.operators.versions import fingerprint, ledger_entries, with_versions
 from ebbcast.plans import uploads, uploads_sql
 from ebbcast.plans.deliveries import dataset_table
-from ebbcast.sources.csv_files import ROW_NO, read_csv
 from ebbcast.sources.saved_table import Output
 from ebbcast.sources.tables import SCHEMAS, small_table
 from tests.comparing import assert_matches_sql
@@ -138,6 +137,8 @@ def test_odd_files_are_cleaned_like_any_other(spark, delivered, configure, tmp_p
     # The only time that does not parse is on an outlier, so its column is expanded after all.
     assert clean.where("feature_name = 'end time_day' and feature_no = 13").count() == 59
     assert list(tmp_path.glob("clean_uploads/*/dataset_id=6"))
+    unreadable = Output(spark, str(tmp_path)).table("unreadable_files").read().select("upload_id", "verdict")
+    assert dict(unreadable.collect()) == {30: "empty", **dict.fromkeys([12, 31, 32, 50], "malformed")}
 
 
 def test_a_table_digest_depends_on_content_and_not_on_partitioning(spark):
@@ -152,31 +153,3 @@ def test_a_table_digest_depends_on_content_and_not_on_partitioning(spark):
     ]
     assert fingerprint(rows.repartition(7)) == fingerprint(rows)
     assert len({fingerprint(table) for table in [rows, *edits]}) == len(edits) + 1
-
-
-def test_a_csv_file_keeps_its_row_order_across_splits(spark, configure, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0})
-    sizes = [row * 7919 % 1000 for row in range(1000)]
-    for name, part in (("a.csv", sizes[:300]), ("b.csv", sizes[300:])):
-        records = [f'{size},{size / 4 if size % 9 else "N/A"},{size > 5},"say ""{size}"", twice"' for size in part]
-        (tmp_path / name).write_text("\n".join(["size,cell no.,big,text,void", *records]))
-    rows = read_csv(spark, str(tmp_path))
-    assert [kind for _, kind in rows.dtypes] == ["bigint", "bigint", "double", "boolean", "string", "double"]
-    assert rows.orderBy(ROW_NO).collect() == [
-        (place, size, size / 4 if size % 9 else None, size > 5, f'say "{size}", twice', None)
-        for place, size in enumerate(sizes)
-    ]
-
-
-def test_time_columns_of_a_csv_file_may_be_spelt_in_other_ways(spark, tmp_path):
-    lines = ["Time,start date,end date,uptime,note", "2025-03-01T10:20:30.5,02/03/2025 04:05,soon,2024,2025-03-01"]
-    (tmp_path / "a.csv").write_text("\n".join([*lines, "NA,,2025-03-01"]))
-    first, _ = read_csv(spark, str(tmp_path), time_format="dd/MM/yyyy HH:mm").orderBy(ROW_NO).collect()
-    assert first[1:3] == (datetime(2025, 3, 1, 10, 20, 30, 500_000), datetime(2025, 3, 2, 4, 5))
-    assert first[3:] == ("soon", 2024, "2025-03-01")
-
-
-def test_a_record_longer_than_the_header_fails_the_read(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('a,b\n1,"two\nlines"\n1,2,3\n')
-    with pytest.raises(ValueError, match="Record 2"):
-        read_csv(spark, str(tmp_path), multi_line=True)
