@@ -38,6 +38,39 @@ def _non_empty(lines: DataFrame) -> DataFrame:
     return lines.where("length(line_text) > 0").select("upload_id", "line_no", "line_text")
 
 
+def _line_shapes(lines: DataFrame) -> DataFrame:
+    """Each file's ``lines`` counted by the ``forms`` of their fields, which tell both widths and types."""
+    texts = f"transform({fields_sql('line_text')}, field -> {cell_text_sql('field')})"
+    shaped = on_all_cores(lines).selectExpr("*", f"transform({texts}, text -> {form_sql('text')}) as forms")
+    first = {"line_no": "min(line_no)", "line_text": "min_by(line_text, line_no)"}
+    return aggregate(shaped, ["upload_id", "forms"], lines="count(*)", **first)
+
+
+def _column_types(shapes: DataFrame) -> DataFrame:
+    """Each file's arrays of ``types`` and ``value_counts``. The header is taken out of the counts."""
+    rows = "lines - int(line_no = min(line_no) over (partition by upload_id)) as row_count"
+    columns = aggregate(
+        shapes.selectExpr("upload_id", "forms", rows).selectExpr("*", "posexplode(forms) as (place, form)"),
+        ["upload_id", "place"],
+        type=inferred_type_sql("if(row_count > 0, form, null)"),
+        value_count="sum(if(form is null, 0, row_count))",
+    )
+    found = aggregate(columns, ["upload_id"], found="sort_array(collect_list(struct(place, type, value_count)))")
+    return found.selectExpr("upload_id", "found.type as types", "found.value_count as value_counts")
+
+
+def _outlines(widths: DataFrame) -> DataFrame:
+    """Each file's header and size, from rows that each stand for some ``lines`` of one ``width``."""
+    return aggregate(
+        widths,
+        ["upload_id"],
+        header_line="min(line_no)",
+        header=f"transform({fields_sql('min_by(line_text, line_no)')}, field -> {unquote_sql('field')})",
+        row_count="sum(lines) - 1",
+        readable="count(width) = count(*) and max(width) = min_by(width, line_no)",
+    )
+
+
 def validate_files(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per upload: is it 'empty', 'malformed' or 'readable', and where does it first break?
 
@@ -81,14 +114,18 @@ class UploadedFiles:
     def scan(cls, uploads: DataFrame, lines: DataFrame) -> UploadedFiles:
         """Catalogue every upload in one pass over the lines."""
         lines = _non_empty(lines)
-        found = aggregate(
-            _with_width(lines),
-            ["upload_id"],
-            header_line="min(line_no)",
-            header=f"transform({fields_sql('min_by(line_text, line_no)')}, field -> {unquote_sql('field')})",
-            row_count="count(*) - 1",
-            readable="count(width) = count(*) and max(width) = min_by(width, line_no)",
-        )
+        return cls._catalogued(uploads, lines, _outlines(_with_width(lines).selectExpr("*", "1 as lines")))
+
+    @classmethod
+    def scan_typed(cls, uploads: DataFrame, lines: DataFrame) -> UploadedFiles:
+        """Like ``scan``, but the same pass also types the files, for jobs that need the types of all."""
+        lines = _non_empty(lines)
+        shapes = stage(_line_shapes(lines))
+        found = _outlines(shapes.selectExpr("*", "array_size(forms) as width"))
+        return cls._catalogued(uploads, lines, found.join(_column_types(shapes), "upload_id", "left"))
+
+    @classmethod
+    def _catalogued(cls, uploads: DataFrame, lines: DataFrame, found: DataFrame) -> UploadedFiles:
         known = uploads.select("upload_id", "dataset_id", "received_at").join(found, "upload_id", "full")
         catalogue = stage(known.fillna({"readable": False, "row_count": 0}))
         # Files are weighed by their cells. Lines of unknown uploads count too, since joins must pass them by.
@@ -137,7 +174,7 @@ class UploadedFiles:
 
     def typed(self) -> UploadedFiles:
         """The readable files, each with the arrays ``types`` and ``value_counts`` beside its header."""
-        return replace(self, files=stage(self._with_types()))
+        return self.readable() if self._is_typed else replace(self, files=stage(self._with_types()))
 
     def digests(self) -> DataFrame:
         """One row per typed file, with a ``digest`` of its header and its rows of values, in order.
@@ -182,17 +219,9 @@ class UploadedFiles:
         return replace(self, files=files, lines=stage(lines))
 
     def _with_types(self) -> DataFrame:
-        """Lines are reduced to counts per column and form before any shuffle; the header is then taken out."""
-        fields = on_all_cores(self.lines).selectExpr("*", f"posexplode({fields_sql('line_text')}) as (place, field)")
-        cells = fields.selectExpr("*", f"{cell_text_sql('field')} as text", f"{form_sql('text')} as form")
-        forms = aggregate(cells, ["upload_id", "place", "form"], count="count(*)", first_line="min(line_no)")
-        in_header = "first_line = min(first_line) over (partition by upload_id)"
-        columns = aggregate(
-            forms.selectExpr("*", f"count - int({in_header}) as cell_count"),
-            ["upload_id", "place"],
-            type=inferred_type_sql("if(cell_count > 0, form, null)"),
-            value_count="sum(if(form is null, 0, cell_count))",
-        )
-        found = aggregate(columns, ["upload_id"], found="sort_array(collect_list(struct(place, type, value_count)))")
-        typed = found.selectExpr("upload_id", "found.type as types", "found.value_count as value_counts")
-        return self.readable().files.join(typed, "upload_id")
+        files = self.readable().files
+        return files if self._is_typed else files.join(_column_types(_line_shapes(self.lines)), "upload_id")
+
+    @property
+    def _is_typed(self) -> bool:
+        return "types" in self.files.columns

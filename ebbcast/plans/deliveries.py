@@ -17,8 +17,9 @@ from ebbcast.sources.tables import read_table
 DATASETS_PER_PART = 1 << 16
 
 
-def scan_uploads(spark: SparkSession, data_dir: str) -> UploadedFiles:
-    return UploadedFiles.scan(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines"))
+def scan_uploads(spark: SparkSession, data_dir: str, typed: bool = False) -> UploadedFiles:
+    scan = UploadedFiles.scan_typed if typed else UploadedFiles.scan
+    return scan(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines"))
 
 
 def dataset_table(output: Output, name: str) -> SavedTable:

@@ -34,7 +34,7 @@ class DatasetLedger(StreamJob):
         notices = Lookup.of(batch.dropDuplicates(["upload_id"]), ["upload_id"])
         lines = read_table(self.spark, self.data_dir, "upload_lines").where(near_ids(notices.table, "upload_id"))
         noticed_lines = stage(notices.join(lines, "left_semi"))
-        digests = stage(UploadedFiles.scan(notices.table, noticed_lines).typed().digests())
+        digests = stage(UploadedFiles.scan_typed(notices.table, noticed_lines).readable().digests())
         self.file_digests.upsert(digests, ["upload_id"], batch_id)
         entries = ledger_entries(with_versions(self.file_digests.read_parts_of(digests)))
         self.ledger.merge(entries, lambda _, current: current, batch_id, keys_from=digests)
