@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ebbcast.functions.sql import aggregate
 from ebbcast.llm import warc
 from ebbcast.llm.byte_model import ByteModel
+from ebbcast.llm.chat import format_windows
 from ebbcast.llm.corpus import in_fold, read_corpus
 from ebbcast.llm.decontamination import contamination
+from ebbcast.llm.fingerprints import fingerprint
 from ebbcast.llm.jaccard_join import JaccardJoin
 from ebbcast.llm.language import fit_languages
 from ebbcast.llm.licenses import LicenseModel
@@ -48,9 +50,9 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mix.plan(read_corpus(spark, data_dir), repeating_weights(SOURCE_WEIGHTS)).report()
 
 
-def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def archive_pages(spark: SparkSession, data_dir: str, archives: str | None = None) -> DataFrame:
     """Write the pages as WARC archives, and list each page as it reads back, with revisits resolved."""
-    path = output or new_folder(spark, "archives")
+    path = archives or new_folder(spark, "archives")
     warc.write_archives(read_corpus(spark, data_dir, "pages"), path)
     records = stage(
         warc.read_archives(spark, path).select(
@@ -101,6 +103,16 @@ def pseudonymise_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pseudonyms.of(documents, surrogate_key(spark)).rewritten("n_replaced")
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of each document, from which copies and common starts or ends can be told."""
+    return read_corpus(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as training windows, each with the spans of its text that count for the loss."""
+    return format_windows(read_corpus(spark, data_dir, "conversations"))
+
+
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats ten words in a row of a benchmark item, and of which items."""
     index = PositionalIndex.build(on_all_cores(read_corpus(spark, data_dir).select("doc_id", "text")))
