@@ -19,6 +19,9 @@ TARGET_GAIN, OTHER_GAIN = 3.0, 0.1
 # Gradients flow back this many steps at a time, which keeps the working set in the processor's cache.
 BACKWARD_STEPS = 16
 
+# They are magnified on the way, which is exact, because the processor is slow on numbers that are nearly zero.
+SIGNAL_SCALE = 2.0**60
+
 
 def tensor_shapes(feature_count: int, widths: Sequence[int]) -> dict[str, tuple[int, ...]]:
     """The twelve tensors of a network. Recurrent columns come in thirds: update, reset, candidate."""
@@ -116,7 +119,7 @@ class Network:
 
         gradient = np.zeros_like(self.weights)
         slopes = self.with_weights(gradient).tensors()
-        signal = errors[:, None] * precision(2 / len(errors))
+        signal = errors[:, None] * precision(2 * SIGNAL_SCALE / len(errors))
         for layer, layer_input in zip(reversed(DENSE_LAYERS), reversed(inputs)):
             slopes[f"{layer}/kernel"][:] = layer_input.T @ signal
             slopes[f"{layer}/bias"][:] = signal.sum(0)
@@ -130,7 +133,7 @@ class Network:
             lower.flow_back(steps, upper.flow_back(steps) * lower_mask[steps])
         lower.store_slopes(slopes)
         upper.store_slopes(slopes)
-        return errors, gradient
+        return errors, gradient / precision(SIGNAL_SCALE)
 
 
 def _dense_activations(tensors: Mapping[str, np.ndarray], state: np.ndarray) -> list[np.ndarray]:
