@@ -191,7 +191,8 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
 
 def letter_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     """Lower-cased runs of letters, with their marks, in any script."""
-    lettered = pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), texts, None)
+    # Arrow's ``if_else`` misreads a slice of a string array, so the others are made null by their indices.
+    lettered = texts.take(pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), np.arange(len(texts)), None))
     spaced = pc.replace_substring_regex(lettered, r"[^\p{L}\p{M}\x00-\x7F]", " ")
     return split_words(pc.utf8_lower(spaced), NOT_LETTER)
 

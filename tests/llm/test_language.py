@@ -63,6 +63,13 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert all(found[number].verdict.score == 0 and not found[number].verdict.spans for number in range(4))
 
 
+def test_a_batch_that_is_cut_into_chunks_keeps_its_texts_apart(spark, model, monkeypatch):
+    monkeypatch.setattr("ebbcast.llm.language.CHUNK_BYTES", 1000)
+    langs = [*SYLLABLES] * 20
+    texts = texts_table(spark, [speak(lang, number, 10 + number) for number, lang in enumerate(langs)], 1)
+    assert dict(texts.select("doc_id", model.identify("text")["lang"]).collect()) == dict(enumerate(langs))
+
+
 def test_the_model_does_not_depend_on_partitions_or_copies(labelled, model):
     again = fit_languages(labelled.unionAll(labelled).repartition(5), LanguageTraining(updates=60))
     np.testing.assert_array_equal(again.weights, model.weights)
