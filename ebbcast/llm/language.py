@@ -183,8 +183,11 @@ def fit_languages(documents: DataFrame, training: LanguageTraining = LanguageTra
     return model
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose ``text`` has a main language with at least ``min_score`` of its words."""
+def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+    """The rows, unchanged, whose ``text`` has a main language with at least ``min_score`` of its words.
+
+    The default lies below a half, so that a text which is evenly split between two languages stays.
+    """
     verdict = model.identify("text")
     return documents.where((verdict["lang"] != UNDETERMINED) & (verdict["score"] >= min_score))
 

@@ -70,6 +70,12 @@ def test_a_batch_that_is_cut_into_chunks_keeps_its_texts_apart(spark, model, mon
     assert dict(texts.select("doc_id", model.identify("text")["lang"]).collect()) == dict(enumerate(langs))
 
 
+def test_a_bilingual_text_stays_and_a_jumble_goes(spark, model):
+    parts = [speak(lang, 7, 40) for lang in SYLLABLES]
+    kept = keep_identified(texts_table(spark, [" ".join(parts[:2]), " ".join(parts)]), model)
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
 def test_the_model_does_not_depend_on_partitions_or_copies(labelled, model):
     again = fit_languages(labelled.unionAll(labelled).repartition(5), LanguageTraining(updates=60))
     np.testing.assert_array_equal(again.weights, model.weights)
