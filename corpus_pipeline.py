@@ -21,7 +21,7 @@ from ebbcast.sources.scratch import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents in which none of them has half the words."""
+    """Learn the labelled languages, and drop the documents in which none of them stands out."""
     return keep_identified(docs, fit_languages(docs))
 
 
