@@ -61,7 +61,7 @@ class JaccardJoin:
 
     ``membership`` has a row per document: ``doc_id``, the smallest id among its ``copies`` as ``text_id``, and
     their number. A text shorter than an n-gram is one n-gram. A null or wordless text links to nothing. Rows
-    that repeat a ``doc_id`` are one document, and rows without one are left out.
+    that repeat a ``doc_id`` are one document, with any one of their texts, and rows without one are left out.
     """
 
     membership: DataFrame
@@ -73,12 +73,14 @@ class JaccardJoin:
         texts = identified_texts(documents)
         sketch = partial(_sketch, ngram_words=similarity.ngram_words, banding=similarity.banding)
         sketches = texts.mapInArrow(sketch, "doc_id long, digest binary, ngrams long, bands array<long>")
-        sketches = stage(sketches.dropDuplicates(["doc_id"]))
+        longest = aggregate(sketches, ["doc_id"], sketch="max(struct(ngrams, digest, bands))")
+        sketches = stage(longest.select("doc_id", "sketch.*"))
         copied = aggregate(sketches.where("ngrams > 0"), ["digest"], text_id="min(doc_id)", copies="count(*)")
         marked = Lookup.of(copied.where("copies > 1"), ["digest"]).join(sketches, "left")
         marked = marked.withColumns({"text_id": F.coalesce("text_id", "doc_id"), "copies": F.expr("nvl(copies, 1)")})
         routes = _routes(marked.where("doc_id = text_id and ngrams > 0"), similarity)
-        sent = routes.join(texts, rows_per_key="1").withColumn("partner", F.explode("partners"))
+        worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        sent = routes.join(worded, rows_per_key="1").withColumn("partner", F.explode("partners"))
         tiles = sent.selectExpr(
             "least(block, partner) as low", "greatest(block, partner) as high", "block", "doc_id", "copies", "text"
         )

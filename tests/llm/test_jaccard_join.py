@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbcast.llm import jobs
 from ebbcast.llm.components import component_roots
@@ -91,7 +92,8 @@ def test_components_of_long_shuffled_paths(spark):
 def test_awkward_and_empty_tables(spark):
     documents = awkward_documents(spark)
     copied = documents.where("doc_id = 5").withColumn("doc_id", documents.doc_id + 100)
-    kept = drop_near_duplicates(documents.unionByName(copied))
+    blanked = copied.withColumn("text", F.lit(None).cast("string"))
+    kept = drop_near_duplicates(documents.unionByName(copied).unionByName(blanked))
     assert kept.columns == documents.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 1, 2, 3, 4, 5, 6]
     assert drop_near_duplicates(documents.limit(0)).count() == 0
