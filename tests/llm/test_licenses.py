@@ -1,7 +1,10 @@
+import math
+
 import pytest
 
 from ebbcast.llm.corpus import read_corpus
-from ebbcast.llm.licenses import LicenseModel
+from ebbcast.llm.licenses import LicenseModel, _calibration
+from ebbcast.sources.tables import small_table
 from tests.llm.samples import awkward_documents, by_id, prose, texts_table
 
 # Made-up statements in wordings that the classifier was not trained on.
@@ -44,6 +47,13 @@ def test_a_prediction_without_a_template_stays_unconfirmed(spark, model):
     assert row.license == "unknown" and [(found.family, found.confirmed) for found in row.findings] == [("MPL", False)]
 
 
+def test_calibration_undoes_overconfidence_and_a_bias_against_unknown(spark):
+    # The true log odds of the licence are half of the raw ones, less one.
+    shares = {raw: 1 / (1 + math.exp(1 - raw / 2)) for raw in (-4, 0, 2, 6)}
+    rows = [(int(draw < 200 * share), [0, raw]) for raw, share in shares.items() for draw in range(200)]
+    assert _calibration(small_table(spark, rows, "label int, raw array<double>")) == (0.5, 1.0)
+
+
 def test_the_given_documents_are_flagged_where_they_state_a_licence(spark, tables, model):
     telling = {"MIT License": "MIT", "Apache": "Apache", "GNU": "GPL", "BY-NC": "CC-BY-NC", "All rights": "proprietary"}
     documents = read_corpus(spark, tables)
