@@ -23,25 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbcast.functions.sql import aggregate
-from ebbcast.llm.arrays import bounds_of, portions, run_starts, scramble, text_chunks
+from ebbcast.llm.arrays import bounds_of, run_starts, text_chunks
 from ebbcast.llm.context_mixing import (
     FIRST_SLICES,
     SLICE_SLOTS,
-    Evidence,
     Mixer,
     OnlineLearner,
+    Predictors,
     bit_paths,
     byte_events,
     context_keys,
+    slot_states,
     slots_in_slice,
 )
 from ebbcast.sources.scratch import stage, staging_scope
 
 TALLIES = "key long, count long"
 
-CHUNK_BYTES = 1 << 19
-TALLY_KEYS = 1 << 21
-EVENTS_AT_ONCE = 1 << 12
+CHUNK_BYTES = 1 << 18
+TALLY_KEYS = 3 << 19
+EVENTS_AT_ONCE = 1 << 11
 MEMO_BITS = 22
 
 # An online learner sees this many events, in batches. A frequent event comes several times, not as one heavy step.
@@ -84,10 +85,10 @@ def _fit_counters(events: DataFrame) -> np.ndarray:
     """Each slice of the table is summed by one task, from counts that the tasks before it have combined."""
     contexts = events.mapInArrow(_count_contexts, TALLIES).withColumn("slice", F.shiftright("key", 48))
     slices = contexts.repartition("slice").sortWithinPartitions("slice")
-    counters = np.zeros((FIRST_SLICES[-1], 2 * SLICE_SLOTS), np.uint16)
+    counters = np.zeros((FIRST_SLICES[-1], SLICE_SLOTS), np.uint16)
     for number, counts in slices.mapInArrow(_fill_slices, "slice long, counts binary").collect():
         counters[number] = np.frombuffer(counts, "<u2")
-    return counters.reshape(-1, 2)
+    return counters.ravel()
 
 
 def _fit_mixer(events: DataFrame, counters: Broadcast) -> Mixer:
@@ -159,19 +160,16 @@ def _fill_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2 * SLICE_SLOTS, np.int64)
         for keys, counts in tallies:
             nodes, bits = bit_paths(keys)
-            np.add.at(totals, (2 * slots_in_slice(keys, nodes) + bits).ravel(), np.repeat(counts, 8))
-        # Where a count would overflow, both counts of its slot are scaled down, which keeps their odds.
-        pairs = totals.reshape(-1, 2)
-        scale = np.maximum(pairs.max(1, keepdims=True) / np.iinfo(np.uint16).max, 1)
-        yield pa.record_batch({"slice": [number], "counts": [np.rint(pairs / scale).astype("<u2").tobytes()]})
+            np.add.at(totals, (2 * slots_in_slice(keys, nodes) + bits).ravel(), np.tile(counts, 8))
+        yield pa.record_batch({"slice": [number], "counts": [slot_states(totals.reshape(-1, 2)).tobytes()]})
 
 
 def _learn(batches: Iterator[pa.RecordBatch], counters: Broadcast) -> Iterator[pa.RecordBatch]:
-    learner = OnlineLearner(LEARNING_RATE)
+    learner, predictors = OnlineLearner(LEARNING_RATE), Predictors(counters.value)
     for batch in batches:
         for start in range(0, len(batch), BATCH_EVENTS):
             events, weights = _numbers(batch[start : start + BATCH_EVENTS], "weight")
-            learner.learn(Evidence.of(events, counters.value, counted=True), weights)
+            learner.learn(predictors.evidence(events, counted=True), weights)
     values = np.concatenate([learner.mixer.weights.ravel(), learner.mixer.refiner])
     yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
@@ -179,14 +177,24 @@ def _learn(batches: Iterator[pa.RecordBatch], counters: Broadcast) -> Iterator[p
 def _code_lengths(batches: Iterator[pa.RecordBatch], counters: Broadcast, mixer: Mixer) -> Iterator[pa.RecordBatch]:
     # The cost of recent events is remembered. No event is all ones, since UTF-8 has no byte 255.
     remembered, costs = np.full(1 << MEMO_BITS, ~np.uint64(0)), np.zeros(1 << MEMO_BITS, np.float32)
+    predictors = Predictors(counters.value)
+
+    def measure(events: np.ndarray) -> np.ndarray:
+        parts = np.split(events, range(EVENTS_AT_ONCE, len(events), EVENTS_AT_ONCE))
+        return np.concatenate([mixer.code_lengths(predictors.evidence(part)) for part in parts])
+
+    def places_of(events: np.ndarray) -> np.ndarray:
+        return (events * np.uint64(0x9E3779B97F4A7C15) >> 64 - MEMO_BITS).view(np.int64)
+
     for chunk in text_chunks(batches, CHUNK_BYTES):
-        stream, lengths = byte_events(chunk["text"])
-        encoded = pa.array(stream).dictionary_encode()
-        events = encoded.dictionary.to_numpy()
-        places = (scramble(events) >> 64 - MEMO_BITS).view(np.int64)
-        bits, new = costs[places], np.flatnonzero(remembered[places] != events)
-        for part in portions(np.ones_like(new), EVENTS_AT_ONCE):
-            bits[new[part]] = mixer.code_lengths(Evidence.of(events[new[part]], counters.value))
-        remembered[places[new]], costs[places[new]] = events[new], bits[new]
-        totals = np.add.reduceat(bits[encoded.indices.to_numpy()], bounds_of(lengths)[:-1], dtype=np.float64)
+        events, lengths = byte_events(chunk["text"])
+        places = places_of(events)
+        bits, missed = costs.take(places), np.flatnonzero(remembered.take(places) != events)
+        new = np.sort(events[missed])
+        new = new[run_starts(new)]
+        remembered[places_of(new)], costs[places_of(new)] = new, measure(new)
+        bits[missed] = costs[places[missed]]
+        displaced = missed[remembered[places[missed]] != events[missed]]
+        bits[displaced] = measure(events[displaced])
+        totals = np.add.reduceat(bits, bounds_of(lengths)[:-1], dtype=np.float64)
         yield pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": lengths, "bits": totals})

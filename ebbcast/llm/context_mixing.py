@@ -34,6 +34,10 @@ MAX_LOGIT = 12
 EVIDENCE_LEVELS = 8
 REFINER_KNOTS = 25
 
+# A slot's state has one byte for its zeros and one for its ones. Large counts are kept in steps of 6 %.
+EXACT_COUNTS = 32
+COUNTS = np.concatenate([np.arange(EXACT_COUNTS), EXACT_COUNTS * 1.06 ** np.arange(256 - EXACT_COUNTS)])
+
 
 def byte_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The events of all texts end to end, and how many each text has.
@@ -67,72 +71,93 @@ def context_keys(events: np.ndarray) -> np.ndarray:
 
 
 def bit_paths(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the eight bits of each byte, highest first: the bits before it under a leading 1, and the bit itself."""
-    led = (events & 0xFF | 0x100).astype(np.uint32)[:, None] >> np.arange(7, -1, -1, dtype=np.uint32)
+    """A row for each bit of the bytes, highest first: the bits before it under a leading 1, and the bit itself."""
+    led = (events & 0xFF | 0x100).astype(np.uint32) >> np.arange(7, -1, -1, dtype=np.uint32)[:, None]
     return led >> 1, led & 1
 
 
 def slots_in_slice(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Where in its slice each context counts the zeros and ones that follow each of ``nodes``."""
-    mixed = ((keys >> 8).astype(np.uint32)[..., None] ^ nodes * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
+    mixed = (keys >> 8).astype(np.uint32)[..., None, :] ^ nodes * np.uint32(0x9E3779B1)
+    mixed *= np.uint32(0x85EBCA6B)
     return mixed >> 32 - SLICE_BITS
 
 
+def slot_states(totals: np.ndarray) -> np.ndarray:
+    """The state for each pair of counts. Where one is too large, both are scaled down, which keeps their odds."""
+    scaled = totals / np.maximum(totals.max(1, keepdims=True) / COUNTS[-1], 1)
+    zeros, ones = np.searchsorted((COUNTS[:-1] + COUNTS[1:]) / 2, scaled).T
+    return (zeros << 8 | ones).astype("<u2")
+
+
 @dataclass(frozen=True)
 class Evidence:
-    """One row per bit: each predictor's log odds and a bias, the gate that picks their weights, and the outcome."""
+    """For each bit: every predictor's log odds, the gate that picks their weights, the partial byte and the bit."""
 
     inputs: np.ndarray
     gates: np.ndarray
     nodes: np.ndarray
     bits: np.ndarray
 
-    @classmethod
-    def of(cls, events: np.ndarray, counters: np.ndarray, counted: bool = False) -> Evidence:
-        """If the events are ``counted`` in the table, one occurrence is left out, so that they look like new text."""
+
+class Predictors:
+    """Looks up what the table of ``states`` says about each bit of some events."""
+
+    def __init__(self, states: np.ndarray):
+        zeros, ones = COUNTS[:, None], COUNTS
+        self._states = states
+        self._log_odds = np.log((ones + COUNT_PRIOR) / (zeros + COUNT_PRIOR)).astype(np.float32)
+        self._levels = np.minimum(np.log1p(zeros + ones), EVIDENCE_LEVELS - 1).astype(np.uint8)
+
+    def evidence(self, events: np.ndarray, counted: bool = False) -> Evidence:
+        """If the events are ``counted`` in the table, one count is taken off, so that they look like new text."""
         keys, (nodes, bits) = context_keys(events), bit_paths(events)
-        slots = (keys >> 48 << SLICE_BITS).astype(np.uint32)[..., None] | slots_in_slice(keys, nodes)
-        counts = counters.take(slots.reshape(len(keys), -1), axis=0)
-        zeros, ones = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
-        nodes, bits = nodes.ravel().astype(np.int64), bits.ravel().astype(np.float32)
+        states = self._states.take((keys >> 48 << SLICE_BITS).astype(np.uint32)[:, None] | slots_in_slice(keys, nodes))
         if counted:
-            zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
-        inputs = np.ones((len(bits), len(keys) + 1), np.float32)
-        inputs[:, :-1] = np.log((ones + COUNT_PRIOR) / (zeros + COUNT_PRIOR)).T
+            step = np.where(bits, 1, 256).astype(np.uint16)
+            own = states & 255 * step
+            states -= step * ((0 < own) & (own <= EXACT_COUNTS * step))
         # Weights depend on how often the two longest contexts were seen, and on the half of the byte.
-        longest, word = np.minimum(np.log1p(zeros[-2:] + ones[-2:]), EVIDENCE_LEVELS - 1).astype(np.int64)
-        return cls(inputs, (longest * EVIDENCE_LEVELS + word) * 2 + (nodes >= 16), nodes, bits)
+        longest, word = self._levels.take(states[-2:])
+        gates = ((longest * EVIDENCE_LEVELS + word) * 2 + (nodes >= 16)).astype(np.int64)
+        inputs = self._log_odds.take(states).reshape(len(keys), -1)
+        return Evidence(inputs, gates.ravel(), nodes.ravel(), bits.ravel().astype(np.float32))
 
 
 @dataclass(frozen=True)
 class Mixer:
-    """``weights`` has a row per gate. ``refiner`` corrects the mixed log odds, by a curve for each partial byte."""
+    """``weights`` has a row per predictor and one of biases, and a column per gate.
+
+    ``refiner`` corrects the mixed log odds, by a curve for each partial byte.
+    """
 
     weights: np.ndarray
     refiner: np.ndarray
 
     @classmethod
     def untrained(cls) -> Mixer:
-        weights = np.full((2 * EVIDENCE_LEVELS**2, len(PREDICTORS) + 1), 0.25, np.float32)
-        weights[:, [0, 1, -1]] = 0
+        weights = np.full((len(PREDICTORS) + 1, 2 * EVIDENCE_LEVELS**2), 0.25, np.float32)
+        weights[[0, 1, -1]] = 0
         return cls(weights, np.zeros(256 * REFINER_KNOTS + 1, np.float32))
 
     def code_lengths(self, evidence: Evidence) -> np.ndarray:
         """The bits needed for each byte."""
         refined, _, _ = self._refine(self._mix(evidence), evidence.nodes)
-        return np.log1p(np.exp(refined * (1 - 2 * evidence.bits))).reshape(-1, 8).sum(1) / np.float32(np.log(2))
+        return np.log1p(np.exp(refined * (1 - 2 * evidence.bits))).reshape(8, -1).sum(0) / np.float32(np.log(2))
 
     def gradients(self, evidence: Evidence, occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The directions in which the weights shorten the mixed code, and the refiner the refined one."""
-        mixed, weight = self._mix(evidence), np.repeat(occurrences, 8).astype(np.float32)
+        mixed, weight = self._mix(evidence), np.tile(occurrences, 8).astype(np.float32)
         refined, knot, beyond = self._refine(mixed, evidence.nodes)
         error, left = (weight * (evidence.bits - 1 / (1 + np.exp(-logit))) for logit in (mixed, refined))
-        by_input = [np.bincount(evidence.gates, error * column, len(self.weights)) for column in evidence.inputs.T]
+        by_input = [np.bincount(evidence.gates, error * row, self.weights.shape[1]) for row in (*evidence.inputs, 1)]
         knots, shares = np.concatenate([knot, knot + 1]), np.concatenate([left * (1 - beyond), left * beyond])
-        return np.stack(by_input, 1), np.bincount(knots, shares, len(self.refiner))
+        return np.stack(by_input), np.bincount(knots, shares, len(self.refiner))
 
     def _mix(self, evidence: Evidence) -> np.ndarray:
-        mixed = np.einsum("ij,ij->i", evidence.inputs, self.weights.take(evidence.gates, axis=0))
+        mixed = self.weights[-1].take(evidence.gates)
+        for weights, log_odds in zip(self.weights, evidence.inputs):
+            mixed += weights.take(evidence.gates) * log_odds
         return mixed.clip(-MAX_LOGIT, MAX_LOGIT)
 
     def _refine(self, mixed: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

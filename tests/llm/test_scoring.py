@@ -8,7 +8,7 @@ import pytest
 
 from ebbcast.llm import jobs
 from ebbcast.llm.byte_model import ByteModel
-from ebbcast.llm.context_mixing import Evidence, Mixer, byte_events
+from ebbcast.llm.context_mixing import Mixer, Predictors, byte_events
 from ebbcast.llm.corpus import read_corpus
 from ebbcast.llm.unigrams import UnigramModel
 from tests.llm.samples import awkward_documents, by_id, prose, strings, texts_table
@@ -33,7 +33,7 @@ def unigram_scorer(training):
 
 def bits_of(text, model, mixer=None):
     events, _ = byte_events(strings([text]))
-    return (mixer or model.mixer).code_lengths(Evidence.of(events, model.counters.value)).sum(dtype=float)
+    return (mixer or model.mixer).code_lengths(Predictors(model.counters.value).evidence(events)).sum(dtype=float)
 
 
 @pytest.fixture(scope="module")
@@ -43,13 +43,13 @@ def model(spark):
 
 def test_every_training_bit_is_counted_by_every_predictor(spark):
     counters = ByteModel.fit(texts_table(spark, ["Ab  c", None, "é"])).counters.value
-    assert counters.sum() == 6 * 8 * len("ab c \n\né \n".encode())
+    assert counters.view(np.uint8).sum() == 6 * 8 * len("ab c \n\né \n".encode())
 
 
 def test_the_probabilities_of_all_next_bytes_sum_to_one(model):
     for event in byte_events(strings(["kalo mine zq"]))[0]:
         choices = event >> 8 << 8 | np.arange(256, dtype=np.uint64)
-        lengths = model.mixer.code_lengths(Evidence.of(choices, model.counters.value))
+        lengths = model.mixer.code_lengths(Predictors(model.counters.value).evidence(choices))
         assert (2.0**-lengths).sum() == pytest.approx(1, abs=1e-4)
 
 
