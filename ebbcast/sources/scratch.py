@@ -9,9 +9,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,12 +53,16 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging_scope() -> Iterator[None]:
-    """Free the tables that ``stage`` made inside the block when it ends, as a long-lived stream must."""
+def staging_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that ``stage`` made inside the block when it ends, as a long-lived stream must.
+
+    The block is given a form of ``stage`` for the results that are to outlast it.
+    """
+    outside = copy_context()
     staged: list[Folder] = []
     token = _staged_in_scope.set(staged)
     try:
-        yield
+        yield partial(outside.run, stage)
     finally:
         _staged_in_scope.reset(token)
         for folder in staged:

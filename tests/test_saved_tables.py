@@ -76,10 +76,11 @@ def test_the_latest_scoring_wins_in_any_order_of_loads(spark, tmp_path):
 
 
 def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
-    with staging_scope():
+    with staging_scope() as keep:
+        result = keep(stage(spark.range(3)))
         file = Path(urlparse(stage(spark.range(3)).inputFiles()[0]).path)
         assert file.exists() and file.is_relative_to(urlparse(shared_folder(spark)).path)
-    assert not file.exists()
+    assert not file.exists() and result.count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
