@@ -9,6 +9,7 @@ from ebbcast.functions.sql import aggregate
 from ebbcast.llm.corpus import without_documents
 from ebbcast.llm.positional_index import PositionalIndex
 from ebbcast.operators.ordering import earlier_rows
+from ebbcast.sources.scratch import staging_scope
 
 WINDOW_WORDS = 10
 
@@ -35,5 +36,7 @@ def contamination(index: PositionalIndex, items: DataFrame, window: int = WINDOW
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """Keep, unchanged, the rows with a ``doc_id`` in whose text no window of any item occurs."""
-    matches = PositionalIndex.build(documents).search(items, window, slop)
-    return without_documents(documents, matches.select("doc_id").distinct())
+    # The index is as large as the corpus, so it is freed as soon as it has been searched.
+    with staging_scope() as keep:
+        matched = keep(PositionalIndex.build(documents).search(items, window, slop).select("doc_id").distinct())
+    return without_documents(documents, matched)
