@@ -51,6 +51,13 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
     for batch in batches:
         for part in portions(byte_sizes(batch["text"]), max_bytes):
             yield batch[part]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle Python worker would otherwise keep it through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

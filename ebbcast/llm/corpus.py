@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ebbcast.operators.joins import Lookup
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with all its columns. A damaged or vanished file fails the job."""
@@ -19,6 +21,17 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("bigint(doc_id) as doc_id", "string(text) as text").where("doc_id is not null")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the rows' session send Python at most 3 MB at a time, unless it has a limit of its own.
+
+    Spark's default suits short rows. With whole texts, each task would hold several copies of tens of megabytes
+    outside the JVM's heap.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, 3 << 20)
+    return rows
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, spelt in decimal, leaves the remainder ``fold``. False without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

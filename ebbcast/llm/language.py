@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.llm.arrays import bounds_of, byte_sizes, owners, portions, ranges, run_starts, scramble
+from ebbcast.llm.arrays import bounds_of, byte_sizes, owners, portions, ranges, release_memory, run_starts, scramble
+from ebbcast.llm.corpus import in_small_batches
 from ebbcast.llm.crf import forward_backward
 from ebbcast.llm.words import NOT_LETTER, Words, split_words
 from ebbcast.operators.groups import first_rows
@@ -28,7 +29,7 @@ VERDICT = "struct<lang string, score double, spans array<struct<lang string, sta
 LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
 FEATURE_BITS = 17
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1_100_000
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,9 @@ class LanguageModel:
 
         @F.arrow_udf(VERDICT)
         def identify_language(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._verdicts(texts[part]) for part in portions(byte_sizes(texts), CHUNK_BYTES)])
+            verdicts = [self._verdicts(texts[part]) for part in portions(byte_sizes(texts), CHUNK_BYTES)]
+            release_memory()
+            return pa.concat_arrays(verdicts)
 
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(VERDICT)
@@ -189,7 +192,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
     The default lies below a half, so that a text which is evenly split between two languages stays.
     """
     verdict = model.identify("text")
-    return documents.where((verdict["lang"] != UNDETERMINED) & (verdict["score"] >= min_score))
+    return in_small_batches(documents).where((verdict["lang"] != UNDETERMINED) & (verdict["score"] >= min_score))
 
 
 def letter_words(texts: pa.Array | pa.ChunkedArray) -> Words:

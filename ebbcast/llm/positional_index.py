@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbcast.llm.arrays import bounds_of, owners, portions, ranges, run_starts, text_chunks
-from ebbcast.llm.corpus import identified_texts
+from ebbcast.llm.corpus import identified_texts, in_small_batches
 from ebbcast.llm.words import NOT_ALPHANUMERIC, split_words
 from ebbcast.sources.scratch import stage
 
@@ -30,7 +30,7 @@ POSTINGS = "segment long, term string, gaps binary, doc_ids array<long>, lengths
 MATCHES = "doc_id long, item_id string, start long, stop long, exact boolean"
 DIRECTORY_TERM = ""
 
-SEGMENT_BYTES = 6 << 20
+SEGMENT_BYTES = 4 << 20
 QUERY_BLOCK_BYTES = 16 << 20
 WINDOWS_AT_ONCE = 1 << 16
 CANDIDATES_AT_ONCE = 1 << 19
@@ -50,7 +50,8 @@ class PositionalIndex:
         cls, documents: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES
     ) -> PositionalIndex:
         """Index every word, into the new folder ``path`` or else into a table that ends with the application."""
-        rows = identified_texts(documents).mapInArrow(lambda batches: _segments(batches, segment_bytes), POSTINGS)
+        texts = in_small_batches(identified_texts(documents))
+        rows = texts.mapInArrow(lambda batches: _segments(batches, segment_bytes), POSTINGS)
         if path is None:
             return cls(stage(rows))
         rows.write.parquet(path)
