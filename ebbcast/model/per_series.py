@@ -131,15 +131,17 @@ class SeriesSet:
         schema = StructType([*rows.select(*names).schema, *StructType.fromDDL(result)]).toNullable()
         arrow_schema = to_arrow_schema(schema)
 
-        def run_step(shard: pa.Table, model: pa.Table) -> pa.Table:
+        def run_step(group: pa.Table) -> pa.Table:
+            shard, model = group.filter(pc.invert(group["_is_model"])), group.filter(group["_is_model"])
             found = [key | step(shard, model) for key in shard.select(names)[:1].to_pylist()]
             return pa.Table.from_pylist(found, arrow_schema)
 
-        left, right = (
-            deal(table, self.keys, "shard", self.tasks).groupBy("_task", *self.keys, "shard")
-            for table in (rows, models)
+        # A cogroup would shuffle again, and adaptive execution would merge these few but costly bytes into few tasks.
+        together = rows.withColumn("_is_model", F.lit(False)).unionByName(
+            models.withColumn("_is_model", F.lit(True)), allowMissingColumns=True
         )
-        return left.cogroup(right).applyInArrow(run_step, schema)
+        dealt = deal(together, self.keys, "shard", self.tasks)
+        return dealt.groupBy("_task", *self.keys, "shard").applyInArrow(run_step, schema)
 
 
 _Step = Callable[[pa.Table, pa.Table], dict]

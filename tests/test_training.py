@@ -157,3 +157,9 @@ def test_neither_test_rows_nor_other_series_affect_a_model(spark):
     alone = many_series(spark, {1: values})
     disturbed = many_series(spark, {1: np.append(values[:-20], np.full(20, 9.0)), 2: -values})
     assert alone.train(PER_SERIES).first() == disturbed.train(PER_SERIES).where("key = 1").first()
+
+
+def test_small_series_are_trained_on_every_core(spark):
+    series = many_series(spark, {key: (wave(30, key) - 700) / 240 for key in range(40)})
+    tasks = [row[0] for row in series.train(PER_SERIES).select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 40 and len(set(tasks)) == spark.sparkContext.defaultParallelism
