@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import cycle
 
 import numpy as np
 
@@ -110,9 +111,9 @@ class Network:
         def mask(values: np.ndarray) -> np.ndarray:
             return (random.random(values.shape, np.float32) >= dropout) * precision(1 / (1 - dropout))
 
-        lower = _Recurrence(tensors, "gru_1", batch)
+        lower = _Recurrence(tensors, "gru_1", batch, keep_gates=True)
         lower_mask = mask(lower.states)
-        upper = _Recurrence(tensors, "gru_2", lower.states * lower_mask)
+        upper = _Recurrence(tensors, "gru_2", lower.states * lower_mask, keep_gates=True)
         upper_mask = mask(upper.states[-1])
         *inputs, outputs = _dense_activations(tensors, (upper.states[-1] * upper_mask).T)
         errors = outputs[:, 0] - targets
@@ -148,10 +149,11 @@ class _Recurrence:
     """One recurrent layer run over a batch.
 
     Each step is a single product of ``matrix`` with the stack [input; 1; state]. It yields four bands:
-    the update gate, the reset gate, and the input and state terms of the candidate.
+    the update gate, the reset gate, and the input and state terms of the candidate. Gradients can flow back only
+    with ``keep_gates``; without it, each step overwrites the bands of the one before.
     """
 
-    def __init__(self, tensors: Mapping[str, np.ndarray], layer: str, inputs: np.ndarray):
+    def __init__(self, tensors: Mapping[str, np.ndarray], layer: str, inputs: np.ndarray, keep_gates: bool = False):
         kernel, recurrent, bias = (tensors[f"{layer}/{part}"] for part in ("kernel", "recurrent", "bias"))
         steps, fan_in, windows = inputs.shape
         width, precision = len(recurrent), kernel.dtype
@@ -162,8 +164,8 @@ class _Recurrence:
         bands[[0, 1, 3], :, fan_in:] += np.vstack([bias[1], recurrent]).T.reshape(3, width, -1)
         self.matrix = bands.reshape(4 * width, -1)
         # sigmoid(u) = 1 / (1 + exp(-u)) and tanh(u) = 2 / (1 + exp(-2u)) - 1, so exp alone is enough.
-        self.exponents = (bands * np.array([-1, -1, -2, -2], precision)[:, None, None]).reshape(4 * width, -1)
-        self.one, self.two = np.array(1, precision), np.array(2, precision)
+        exponents = (bands * np.array([-1, -1, -2, -2], precision)[:, None, None]).reshape(4 * width, -1)
+        one, two = np.array(1, precision), np.array(2, precision)
         self.slope = np.zeros_like(self.matrix)
         self.signal = np.zeros((width, windows), precision)
 
@@ -173,55 +175,47 @@ class _Recurrence:
         self.stacks[0, -width:] = 0
         self.states = self.stacks[1:, -width:]
 
-        products = np.empty((4 * width, windows), precision)
-        inverse_update, inverse_reset, candidate, recalled = np.split(products, 4)
-        inverse_gates, previous = products[: 2 * width], self.stacks[0, -width:]
+        self.gates = np.empty((steps if keep_gates else 1, 4 * width, windows), precision)
+        rooms = cycle(zip(self.gates, self.gates[:, : 2 * width], *np.split(self.gates, 4, axis=1)))
+        previous = self.stacks[0, -width:]
         with np.errstate(over="ignore"):
-            for stack, state in zip(self.stacks, self.states):
-                self.exponents.dot(stack, products)
-                self._activate(inverse_gates, inverse_reset, candidate, recalled)
+            for stack, state, room in zip(self.stacks, self.states, rooms):
+                products, inverse_gates, inverse_update, inverse_reset, candidate, recalled = room
+                exponents.dot(stack, products)
+                np.exp(inverse_gates, inverse_gates)
+                inverse_gates += one
+                recalled /= inverse_reset
+                candidate += recalled
+                np.exp(candidate, candidate)
+                candidate += one
+                np.divide(two, candidate, candidate)
+                candidate -= one
                 np.subtract(previous, candidate, state)
                 state /= inverse_update
                 state += candidate
                 previous = state
 
-    def _activate(
-        self, gates: np.ndarray, inverse_reset: np.ndarray, candidate: np.ndarray, recalled: np.ndarray
-    ) -> None:
-        """In place, turn exponents into the inverse gates, the reset state term, and the candidate state."""
-        np.exp(gates, gates)
-        gates += self.one
-        recalled /= inverse_reset
-        candidate += recalled
-        np.exp(candidate, candidate)
-        candidate += self.one
-        np.divide(self.two, candidate, candidate)
-        candidate -= self.one
-
     def flow_back(self, steps: slice, from_above: np.ndarray | None = None) -> np.ndarray:
         """Carry ``signal`` back over ``steps``, add to ``slope``, and return the signal at their inputs.
 
-        The gates are computed again, for all these steps at once, which is cheaper than having kept them.
+        The gates of these steps are used up: each band is overwritten by the slope of the state at that band.
         """
         width, windows = self.signal.shape
-        stacks = self.stacks[steps]
-        products = self.exponents @ stacks
-        inverse_update, inverse_reset, candidate, recalled = np.split(products, 4, axis=1)
-        with np.errstate(over="ignore"):
-            self._activate(products[:, : 2 * width], inverse_reset, candidate, recalled)
-        renewal = 1 - 1 / inverse_update
-        reset = 1 / inverse_reset
-        at_candidate = renewal * (1 - candidate * candidate)
-        at_update = (stacks[:, -width:] - candidate) * renewal / inverse_update
-        at_reset = at_candidate * recalled * (reset - 1) / 2
-        at_bands = np.stack([at_update, at_reset, at_candidate, at_candidate * reset], axis=1)
-        at_gates = at_bands.reshape(len(stacks), 4 * width, windows)
+        stacks, at_gates = self.stacks[steps], self.gates[steps]
+        at_bands = at_gates.reshape(len(stacks), 4, width, windows)
+        inverse_update, inverse_reset, candidate, recalled = at_bands.swapaxes(0, 1)
+        update, reset = 1 / inverse_update, 1 / inverse_reset
+        renewal = 1 - update
+        np.multiply((stacks[:, -width:] - candidate) * renewal, update, at_bands[:, 0])
+        at_candidate = np.multiply(renewal, 1 - candidate * candidate, at_bands[:, 2])
+        np.multiply(at_candidate * recalled, (reset - 1) * 0.5, at_bands[:, 1])
+        np.multiply(at_candidate, reset, at_bands[:, 3])
         at_stacks = np.empty_like(stacks)
         for step in reversed(range(len(stacks))):
             if from_above is not None:
                 self.signal += from_above[step]
             at_bands[step] *= self.signal
-            self.signal /= inverse_update[step]
+            self.signal *= update[step]
             self.signal += np.dot(self.matrix.T, at_gates[step], at_stacks[step])[-width:]
         self.slope += (at_gates @ stacks.transpose(0, 2, 1)).sum(0)
         return at_stacks[:, : self.fan_in]
