@@ -15,3 +15,6 @@ STRUCTURE_PATTERNS = {
     "time": r"\p{Nd}{2}:\p{Nd}{2}:\p{Nd}{2}",
 }
 ANY_STRUCTURE = "|".join(STRUCTURE_PATTERNS.values())
+
+# Every pattern needs one of these marks, and looking for them is far quicker than trying the patterns.
+STRUCTURE_MARK = r"[.:{\[<-]"

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType
 
 from ebbcast.concurrency import side_by_side
 from ebbcast.functions.numbers import QUARTILES, finite_sql
-from ebbcast.functions.patterns import ANY_STRUCTURE, STRUCTURE_PATTERNS
+from ebbcast.functions.patterns import ANY_STRUCTURE, STRUCTURE_MARK, STRUCTURE_PATTERNS
 from ebbcast.functions.roles import columns_of_type, numeric_columns, text_columns, text_sql
 from ebbcast.functions.sql import aggregate, quoted, replace_columns, sql_string, sql_strings
 from ebbcast.functions.times import parse_time_sql
@@ -113,7 +113,7 @@ def _rows_where(condition: str) -> str:
 
 
 def _matches(pattern: str) -> str:
-    return f"text rlike {sql_string(pattern)}"
+    return f"(text rlike {sql_string(STRUCTURE_MARK)} and text rlike {sql_string(pattern)})"
 
 
 def cell_profile(numbers: DataFrame, texts: DataFrame, keys: Sequence[str], with_labels: bool = False) -> DataFrame:
