@@ -9,9 +9,7 @@ from ebbcast.model.runs import ForecastHome
 from ebbcast.model.series import SeriesSpec
 from ebbcast.operators.windows import Windowing
 from ebbcast.plans.refresh import refresh_capture
-from ebbcast.sources.files import Folder
 from ebbcast.sources.saved_table import Output
-from ebbcast.sources.scratch import shared_folder
 from tests.samples import TINY, frame, packet_log, wave
 
 SPEC = SeriesSpec("No", ("Protocol", "Length"), "Length", Windowing(16))
@@ -92,12 +90,13 @@ def test_the_command_line_forecasts_a_csv_file_unaided(spark, tmp_path, capsys):
         assert home.table(chart).read().count() == rows
 
 
-def test_slash_dated_times_become_features_and_the_data_is_reported(spark, tmp_path, caplog):
+def test_slash_dated_times_become_features_and_the_data_is_reported(spark, tmp_path, caplog, monkeypatch):
     hours = pd.date_range("2025-03-01", periods=200, freq="h").strftime("%Y/%m/%d %H:%M")
     load = [None if row % 5 == 0 else row % 9 for row in range(200)]
     counters = pd.DataFrame({"timestamp": hours, "visits": [*wave(199).round(-1), 90_000], "load": load})
     counters.to_csv(tmp_path / "counters.csv", index=False)
-    staged = Folder(spark, shared_folder(spark)).names()
+    # Other applications may be staging tables in the session's own checkpoint folder.
+    monkeypatch.setattr("ebbcast.sources.scratch.shared_folder", lambda _: f"{tmp_path}/shared")
     options = ["--home", f"{tmp_path}/home", "--look-back", "4", "--network", "compact", "--target", "load"]
     main(["refresh", f"{tmp_path}/counters.csv", *options])
 
@@ -109,7 +108,7 @@ def test_slash_dated_times_become_features_and_the_data_is_reported(spark, tmp_p
     assert saved("missing_values", "column_name", "high_missing") == [("load", True)] and "'load'" in caplog.text
     ranking = saved("feature_ranking", "rank_no", "feature_name", "selected", "std_value > 0")
     assert ranking == [(1, "visits", False, True), (2, "load", True, True)]
-    assert set(Folder(spark, shared_folder(spark)).names()) == set(staged)
+    assert list((tmp_path / "shared").iterdir()) == []
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, tables, tmp_path, capsys):
