@@ -1,8 +1,12 @@
-"""The arithmetic of a context-mixing model of bytes: events, hashed bit predictors, a gated mixer and its refiner.
+"""The arithmetic of a context-mixing model of bytes: events, bit predictors, a gated mixer and its refiner.
 
-An *event* is one byte with all that the model may know before it, packed into 64 bits: a hash of the word so far
+An *event* is one byte with all that the model may know before it, packed into 64 bits: a tag for the word so far
 (24 bits), the four bytes before it (32 bits), and the byte. Text repeats few events very often, so counting,
 learning and scoring all work on different events rather than on every byte.
+
+The predictors' contexts are the last zero to four bytes, and the word so far. A word of under four bytes, with the
+byte before it, is one of the former, and its tag is that order. A longer word is told by its last four bytes and a
+hash as its tag. So of any two contexts of an event, one implies the other.
 """
 
 from __future__ import annotations
@@ -12,21 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from ebbcast.llm.arrays import bounds_of, ranges, scramble
+from ebbcast.llm.arrays import bounds_of, ranges, run_starts
 from ebbcast.llm.words import utf8_texts
 
-# The predictors: which bits of an event are the context, and how many slices of the counter table each has.
-PREDICTORS = {
-    "order 0": (0, 1),
-    "order 1": (0xFF00, 1),
-    "order 2": (0xFFFF00, 4),
-    "order 3": (0xFFFFFF00, 16),
-    "order 4": (0xFFFFFFFF00, 48),
-    "word": (0xFFFFFF000000FF00, 128),
-}
-SLICE_BITS = 16
-SLICE_SLOTS = 1 << SLICE_BITS
-FIRST_SLICES = bounds_of([slices for _, slices in PREDICTORS.values()]).tolist()
+# The bits of an event that each predictor reads: those of orders 0 to 4, and then the word's.
+PREDICTORS = np.array([0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF, 0xFFFFFFFFFF, 0xFFFFFFFFFFFFFFFF], np.uint64)
+WORD = len(PREDICTORS) - 1
 
 END = b"\n"
 COUNT_PRIOR = 0.3
@@ -34,7 +29,7 @@ MAX_LOGIT = 12
 EVIDENCE_LEVELS = 8
 REFINER_KNOTS = 25
 
-# A slot's state has one byte for its zeros and one for its ones. Large counts are kept in steps of 6 %.
+# A counter's state has one byte for its zeros and one for its ones. Large counts are kept in steps of 6 %.
 EXACT_COUNTS = 32
 COUNTS = np.concatenate([np.arange(EXACT_COUNTS), EXACT_COUNTS * 1.06 ** np.arange(256 - EXACT_COUNTS)])
 
@@ -54,20 +49,19 @@ def byte_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     previous = (events >> 8).astype(np.uint8)
     word_starts = np.flatnonzero((previous == ord(" ")) | (previous == ord(END)))
     sizes = np.diff(word_starts, append=len(events))
-    terms = (ranges(0, sizes).astype(np.uint32) << 8 | previous) * np.uint32(0x9E3779B1)
+    in_word = ranges(0, sizes).astype(np.uint32)
+    terms = (in_word << 8 | previous) * np.uint32(0x9E3779B1)
     sums = np.cumsum((terms ^ terms >> 15) * np.uint32(0x85EBCA6B), dtype=np.uint32)
     so_far = (sums - np.repeat(sums[word_starts], sizes)) >> 8
-    return events | so_far.astype(np.uint64) << 40, lengths
+    tags = np.where(in_word + 1 < WORD, in_word + 1, np.maximum(so_far, WORD))
+    return events | tags.astype(np.uint64) << 40, lengths
 
 
 def context_keys(events: np.ndarray) -> np.ndarray:
-    """Per predictor and event: the context's slice of the table (bits 48 up), its hash (8 to 47) and the byte."""
-    keys = np.empty((len(PREDICTORS), len(events)), np.uint64)
-    for number, (mask, slices) in enumerate(PREDICTORS.values()):
-        context = scramble(events & mask | number + 1)
-        home = FIRST_SLICES[number] + ((context >> 48) * slices >> 16)
-        keys[number] = home << 48 | context & 0xFFFFFFFFFF00 | events & 0xFF
-    return keys
+    """Per predictor and event: the context (bits 8 up) and the byte."""
+    orders, tags = np.arange(WORD, dtype=np.uint64)[:, None], events >> 40
+    word = events & PREDICTORS[np.minimum(tags, WORD)] | tags << 40
+    return np.vstack([events & PREDICTORS[:WORD, None] | orders << 40, word])
 
 
 def bit_paths(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,20 +70,44 @@ def bit_paths(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return led >> 1, led & 1
 
 
-def slots_in_slice(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Where in its slice each context counts the zeros and ones that follow each of ``nodes``."""
-    mixed = (keys >> 8).astype(np.uint32)[..., None, :] ^ nodes * np.uint32(0x9E3779B1)
-    mixed *= np.uint32(0x85EBCA6B)
-    return mixed >> 32 - SLICE_BITS
-
-
-def slot_states(totals: np.ndarray) -> np.ndarray:
+def counter_states(totals: np.ndarray) -> np.ndarray:
     """The state for each pair of counts. Where one is too large, both are scaled down, which keeps their odds."""
     scaled = totals / np.maximum(totals.max(1, keepdims=True) / COUNTS[-1], 1)
     zeros, ones = np.searchsorted((COUNTS[:-1] + COUNTS[1:]) / 2, scaled).T
     return (zeros << 8 | ones).astype("<u2")
 
 
+@dataclass(frozen=True)
+class Counters:
+    """Sorted ``keys`` of contexts and bytes, each with the ``states`` of the counters that its eight bits pass."""
+
+    keys: np.ndarray
+    states: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> Counters:
+        """``keys`` are sorted and different."""
+        states = np.zeros((len(keys), 8), np.uint16)
+        for depth in range(8):
+            starts = np.flatnonzero(run_starts(keys >> 8 - depth))
+            ones = counts * (keys >> 7 - depth & 1).astype(np.int64)
+            totals = np.stack([np.add.reduceat(counts - ones, starts), np.add.reduceat(ones, starts)])
+            states[:, depth] = np.repeat(counter_states(totals.T), np.diff(starts, append=len(keys)))
+        return cls(keys, states)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The eight states for each key, and whether its context is here at all."""
+        if not len(self.keys):
+            return np.zeros((*keys.shape, 8), np.uint16), np.zeros(keys.shape, bool)
+        # A byte that never followed its context passes its nearest neighbour's counters until their bits part.
+        after = np.searchsorted(self.keys, keys)
+        below, above = self.keys.take(after - 1, mode="clip") ^ keys, self.keys.take(after, mode="clip") ^ keys
+        states, difference = self.states.take(after - (below < above), 0, mode="clip"), np.minimum(below, above)
+        unseen = difference > 0
+        states[unseen] *= difference[unseen][:, None] < 256 >> np.arange(8, dtype=np.uint64)
+        return states, difference < 256
+
+
 @dataclass(frozen=True)
 class Evidence:
     """For each bit: every predictor's log odds, the gate that picks their weights, the partial byte and the bit."""
@@ -101,18 +119,21 @@ class Evidence:
 
 
 class Predictors:
-    """Looks up what the table of ``states`` says about each bit of some events."""
+    """Looks up what is known about each bit of some events: in ``common``, or for other contexts in ``rare``."""
 
-    def __init__(self, states: np.ndarray):
+    def __init__(self, common: Counters, rare: Counters | None = None):
         zeros, ones = COUNTS[:, None], COUNTS
-        self._states = states
+        self._common, self._rare = common, rare
         self._log_odds = np.log((ones + COUNT_PRIOR) / (zeros + COUNT_PRIOR)).astype(np.float32)
         self._levels = np.minimum(np.log1p(zeros + ones), EVIDENCE_LEVELS - 1).astype(np.uint8)
 
     def evidence(self, events: np.ndarray, counted: bool = False) -> Evidence:
         """If the events are ``counted`` in the table, one count is taken off, so that they look like new text."""
         keys, (nodes, bits) = context_keys(events), bit_paths(events)
-        states = self._states.take((keys >> 48 << SLICE_BITS).astype(np.uint32)[:, None] | slots_in_slice(keys, nodes))
+        states, found = self._common.look_up(keys)
+        if self._rare is not None:
+            states[~found] = self._rare.look_up(keys[~found])[0]
+        states = np.ascontiguousarray(states.transpose(0, 2, 1))
         if counted:
             step = np.where(bits, 1, 256).astype(np.uint16)
             own = states & 255 * step

@@ -60,7 +60,7 @@ class UnigramModel:
         """
         short = self.counts.table.where(F.octet_length("word") <= COMMON_WORD_BYTES)
         # No more than ``common_words`` words can lie above this count.
-        common = short.where(F.col("count") > _count_at_rank(short, common_words + 1)).toArrow()
+        common = short.where(F.col("count") > count_at_rank(short, common_words + 1)).toArrow()
         sent = documents.sparkSession.sparkContext.broadcast(common)
         score_common = partial(_score_common, common=sent, smoothing=smoothing)
         partly = stage(identified_texts(documents).mapInArrow(score_common, _PARTLY_SCORED).dropDuplicates(["doc_id"]))
@@ -79,7 +79,7 @@ class UnigramModel:
         )
 
 
-def _count_at_rank(counts: DataFrame, rank: int) -> int:
+def count_at_rank(counts: DataFrame, rank: int) -> int:
     """The count of the word of that rank, or 0. N tokens have fewer than the root of 2N different counts."""
     histogram = aggregate(counts, ["count"], words="count(*)").orderBy(F.desc("count")).limit(rank).toArrow()
     beyond = np.cumsum(histogram["words"].to_numpy()) >= rank

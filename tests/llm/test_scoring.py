@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ebbcast.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from ebbcast.llm import jobs
 from ebbcast.llm.byte_model import ByteModel
-from ebbcast.llm.context_mixing import Mixer, Predictors, byte_events
+from ebbcast.llm.context_mixing import Mixer, Predictors, bit_paths, byte_events, context_keys
 from ebbcast.llm.corpus import read_corpus
 from ebbcast.llm.unigrams import UnigramModel
 from tests.llm.samples import awkward_documents, by_id, prose, strings, texts_table
@@ -42,8 +43,38 @@ def model(spark):
 
 
 def test_every_training_bit_is_counted_by_every_predictor(spark):
-    counters = ByteModel.fit(texts_table(spark, ["Ab  c", None, "é"])).counters.value
-    assert counters.view(np.uint8).sum() == 6 * 8 * len("ab c \n\né \n".encode())
+    texts = ["Ab  c", None, "é"]
+    counters = ByteModel.fit(texts_table(spark, texts)).counters.value
+    states = {
+        (predictor, key >> 8, node): state
+        for predictor, keys in enumerate(context_keys(byte_events(strings(texts))[0]))
+        for key, nodes, path in zip(keys, bit_paths(keys)[0].T, counters.look_up(keys)[0])
+        for node, state in zip(nodes, path)
+    }
+    assert np.array(list(states.values())).view(np.uint8).sum() == 6 * 8 * len("ab c \n\né \n".encode())
+
+
+def test_unseen_contexts_read_no_counts_of_others(spark):
+    # Made-up random words. The two alphabets share no context but the empty one.
+    seen, unseen = prose(0, 30_000, "abcdefghijklmnopqrstuvwxyz"), prose(1, 2000, "0123456789")
+    counters = ByteModel.fit(texts_table(spark, [seen])).counters.value
+    events, _ = byte_events(strings([unseen]))
+    after_digit = events[events >> 8 & 0xFF >= ord("0")]
+    assert not Predictors(counters).evidence(after_digit).inputs[1:].any()
+
+
+@pytest.mark.parametrize("bound", [0, 20_000])
+def test_contexts_beyond_the_broadcast_bound_are_joined_exactly(spark, model, configure, bound):
+    configure({MAX_BROADCAST_BYTES: bound, MAX_GROUP_ROWS: 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 700})
+    joined = ByteModel.fit(texts_table(spark, TRAINING))
+    sent = joined.counters.value
+    assert sent.keys.nbytes + sent.states.nbytes <= bound and model.rare is None
+    assert joined.mixer.weights == pytest.approx(model.mixer.weights)
+    texts = {0: TRAINING[0], 1: None, 2: prose(1000, 100), 3: "日本語 \x00", None: "kalomine " * 300}
+    table = texts_table(spark, texts)
+    scored = joined.score(table.unionAll(table)).collect()
+    assert Counter(row.doc_id for row in scored) == dict.fromkeys(texts, 2)
+    assert [row.bits for row in scored] == pytest.approx([bits_of(texts[row.doc_id], model) for row in scored])
 
 
 def test_the_probabilities_of_all_next_bytes_sum_to_one(model):
