@@ -5,6 +5,7 @@ WORD_END = r"(?![\p{L}\p{N}])"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9a-fA-F]"
+_ISSUER = "(?:AKIA|gh[pousr]_|sk-|xox[abp]-)"
 _SECRET_LABEL = r"(?i:token|secret|password|passwd|(?:api|access|secret|private)[_-]?key)[\"']?\s{0,2}[:=]\s{0,2}[\"']?"
 
 # Entities with a fixed shape, in the order in which they are tried. Card numbers need no valid check digit,
@@ -19,16 +20,17 @@ SHAPES = {
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
     "secret": (
-        r"(?:AKIA|gh[pousr]_|sk-|xox[abp]-)[\w-]{16,}+"
+        rf"{_ISSUER}[\w-]{{16,}}+"
         rf"|(?=[\w+/-]{{8}})(?=[A-Za-z_+/-]{{0,64}}+\d)(?<={_SECRET_LABEL})[\w+/-]++"
     ),
 }
 
-# Every shape has a digit, an at sign, a bracket or a colon soon after its start. Most words fail this one test.
-MAY_BE_SHAPED = r"(?=[\p{L}._%+/-]{0,64}+[\p{N}@(:])"
+# Every shape has a digit, an at sign, a bracket or a colon soon after its start, or starts with a secret's issuer.
+# Most words fail this one test.
+MAY_BE_SHAPED = rf"(?=[\p{{L}}._%+/-]{{0,64}}+[\p{{N}}@(:]|{_ISSUER})"
 
 # The starts of secrets that only tell their issuer, and so are kept.
-SECRET_ISSUER = r"^(?:AKIA|gh[pousr]_|sk-|xox[abp]-)?"
+SECRET_ISSUER = f"^{_ISSUER}?"
 
 NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+"
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra")
