@@ -5,7 +5,8 @@ A multinomial logistic regression over the words and word pairs of a paragraph n
 *confirmed* if the paragraph also contains most of one of that family's templates.
 
 The model's terms come from the built-in texts only, so its size does not depend on the corpus. Terms that are
-common in ordinary paragraphs are left out, which is why few paragraphs reach the scan's single shuffle.
+common in ordinary paragraphs are left out of the classifier, which is why few paragraphs reach its shuffle. The
+predicted paragraphs are then read again, and compared with all the terms of the templates.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql.types import ArrayType, StructType
 from ebbcast.functions.sql import aggregate
 from ebbcast.llm.corpus import identified_texts
 from ebbcast.llm.license_texts import CARRIERS, NAMES, NEAR_MISSES, NOTICES, OTHER_TERMS
+from ebbcast.operators.joins import Lookup
 from ebbcast.sources.scratch import stage, staging_scope
 
 UNKNOWN = "unknown"
@@ -52,11 +54,11 @@ class LicenseTraining:
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """``terms`` has each ``term`` with its ``weights`` by family and the numbers of the ``templates`` that have it."""
+    """``terms`` has each ``term`` of the classifier with its ``weights`` by family."""
 
     terms: DataFrame
     intercepts: Sequence[float]
-    template_sizes: Sequence[int]
+    template_terms: Sequence[set[str]]
     separator: str
 
     @classmethod
@@ -73,12 +75,8 @@ class LicenseModel:
             examples = stage(examples.coalesce(1).sortWithinPartitions("draw"))
             vocabulary = _vocabulary(examples, max(training.common_share * background.count(), 5))
             weights, intercepts = _regression(examples, vocabulary, training)
-        rows = (
-            (term, of_term, [number for number, terms in enumerate(template_terms) if term in terms])
-            for term, of_term in zip(vocabulary, weights)
-        )
-        terms = _constant_table(spark, rows, "term string, weights array<double>, templates array<int>")
-        return cls(terms, intercepts, [len(terms.intersection(vocabulary)) for terms in template_terms], separator)
+        terms = _constant_table(spark, zip(vocabulary, weights), "term string, weights array<double>")
+        return cls(terms, intercepts, template_terms, separator)
 
     def findings(self, documents: DataFrame, min_similarity: float = 0.75) -> DataFrame:
         """Each paragraph that is likelier some licence than unknown.
@@ -95,7 +93,7 @@ class LicenseModel:
             "doc_id", "paragraph", "stack(2, word, concat(word, ' ', get(words, place + 1))) as term"
         )
         hits = terms.join(F.broadcast(self.terms), "term")
-        known = aggregate(hits, ["doc_id", "paragraph"], terms="collect_set(struct(term, weights, templates))")
+        known = aggregate(hits, ["doc_id", "paragraph"], terms="collect_set(struct(term, weights))")
 
         def add(logits: Column, term: Column) -> Column:
             return F.zip_with(logits, term["weights"], lambda logit, weight: logit + weight)
@@ -106,11 +104,14 @@ class LicenseModel:
         best = F.array_position("logits", F.array_max("logits")).cast("int")
         predicted = scored.withColumn("family", F.element_at(F.lit(list(FAMILIES)), best))
         probability = "1 / aggregate(logits, 0d, (total, logit) -> total + exp(logit - array_max(logits)))"
-        return (
-            predicted.where(F.col("family") != UNKNOWN)
-            .withColumn("shared", F.flatten("terms.templates"))
-            .select("doc_id", "paragraph", "family", F.expr(probability).alias("probability"), self._similarity())
-            .withColumn("confirmed", F.col("similarity") >= min_similarity)
+        licensed = predicted.where(F.col("family") != UNKNOWN).select(
+            "doc_id", "paragraph", "family", F.expr(probability).alias("probability")
+        )
+        stated = Lookup.of(licensed, ["doc_id", "paragraph"]).join(paragraphs, rows_per_key="1")
+        shared = F.array_intersect(_terms(_words(F.col("text"))), F.flatten(_listed(self.template_terms)))
+        compared = aggregate(stated.withColumn("own", shared), licensed.columns, shared="flatten(collect_set(own))")
+        return compared.select(*licensed.columns, self._similarity()).withColumn(
+            "confirmed", F.col("similarity") >= min_similarity
         )
 
     def scan(self, documents: DataFrame, min_similarity: float = 0.75) -> DataFrame:
@@ -139,13 +140,16 @@ class LicenseModel:
         )
 
     def _similarity(self) -> Column:
-        families, sizes = F.lit([family for family, _ in TEMPLATES]), F.lit(list(self.template_sizes))
+        families = F.lit([family for family, _ in TEMPLATES])
 
         def contained(family: Column, template: Column) -> Column:
-            shared = F.size(F.filter("shared", lambda number: number == template))
-            return F.when(family == F.col("family"), shared / F.greatest(sizes[template], F.lit(1)))
+            return F.when(family == F.col("family"), F.size(F.array_intersect(template, "shared")) / F.size(template))
+
+        return F.array_max(F.zip_with(families, _listed(self.template_terms), contained)).alias("similarity")
+
 
-        return F.array_max(F.transform(families, contained)).alias("similarity")
+def _listed(templates: Sequence[set[str]]) -> Column:
+    return F.from_json(F.lit(json.dumps([sorted(terms) for terms in templates])), "array<array<string>>")
 
 
 def _words(text: Column) -> Column:
@@ -198,7 +202,7 @@ def _background(
     paragraphs = F.split("text", separator)
     paragraph = F.get(paragraphs, F.pmod(F.hash("text"), F.size(paragraphs)))
     sample = drawn.select(_terms(_words(paragraph)).alias("terms")).distinct().withColumn("draw", F.xxhash64("terms"))
-    listed = F.from_json(F.lit(json.dumps([sorted(terms) for terms in templates])), "array<array<string>>")
+    listed = _listed(templates)
     return (
         sample.orderBy("draw")
         .limit(training.background_paragraphs)

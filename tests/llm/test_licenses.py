@@ -47,6 +47,16 @@ def test_a_prediction_without_a_template_stays_unconfirmed(spark, model):
     assert row.license == "unknown" and [(found.family, found.confirmed) for found in row.findings] == [("MPL", False)]
 
 
+def test_a_common_footer_does_not_shrink_the_templates(spark):
+    # The footer and the statements are made up for the test.
+    footers = [f"{prose(number, 5)} Creative Commons Attribution 3.0 Unported License" for number in range(40)]
+    model = LicenseModel.fit(texts_table(spark, footers))
+    statements = ["Licensed under the Creative Commons Attribution License.", "Licensed under the attribution license."]
+    found = by_id(model.findings(texts_table(spark, statements)))
+    assert (found[0].family, found[0].similarity, found[0].confirmed) == ("CC-BY", 1, True)
+    assert (found[1].family, found[1].similarity, found[1].confirmed) == ("CC-BY", pytest.approx(3 / 7), False)
+
+
 def test_calibration_undoes_overconfidence_and_a_bias_against_unknown(spark):
     # The true log odds of the licence are half of the raw ones, less one.
     shares = {raw: 1 / (1 + math.exp(1 - raw / 2)) for raw in (-4, 0, 2, 6)}
