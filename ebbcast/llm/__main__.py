@@ -21,6 +21,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             command.add_argument("--output", required=True, help="where the table 'result' is saved")
             command.set_defaults(job=job)
     commands.choices["archive_pages"].add_argument("--archives", required=True, help="a new folder for the archives")
+    for name in ("write_manifest", "verify_documents"):
+        commands.choices[name].add_argument("--manifest", required=True, help="the folder of the manifest")
 
     options = vars(parser.parse_args(arguments))
     job, output = options.pop("job"), Output(get_session(), options.pop("output"))

@@ -15,10 +15,13 @@ from ebbcast.llm.fingerprints import fingerprint
 from ebbcast.llm.jaccard_join import JaccardJoin
 from ebbcast.llm.language import fit_languages
 from ebbcast.llm.licenses import LicenseModel
+from ebbcast.llm.manifest import Manifest
 from ebbcast.llm.mixing import Mix, repeating_weights
 from ebbcast.llm.pii import Pseudonyms
 from ebbcast.llm.positional_index import PositionalIndex
+from ebbcast.llm.quality import REPEATED_WORDS, TOO_SHORT, QualityRules
 from ebbcast.llm.unigrams import UnigramModel
+from ebbcast.llm.variants import VariantRules
 from ebbcast.operators.joins import Lookup
 from ebbcast.sources.scratch import new_folder, stage
 from ebbcast.sources.tables import on_all_cores
@@ -127,3 +130,34 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and how many documents share four fifths of its five-word shingles."""
     return JaccardJoin.of(on_all_cores(read_corpus(spark, data_dir).select("doc_id", "text"))).classes()
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures of repetition, the quality rules that it breaks, and whether it is kept."""
+    rules = QualityRules()
+    judged = rules.judge(on_all_cores(read_corpus(spark, data_dir).select("doc_id", "text")))
+    return judged.select("doc_id", "quality.*").selectExpr(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines"),
+        f"ngrams[{rules.repeat_window - 1}].dup_words as n_repeat_words",
+        f"arrays_overlap(failed_rules, array('{TOO_SHORT}', '{REPEATED_WORDS}')) as base_failed",
+        "size(failed_rules) = 0 as kept",
+        "array_join(failed_rules, ',') as failed_rules",
+    )
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the documents, with the far commoner spelling that it is a variant of."""
+    rules = VariantRules()
+    return rules.group(rules.words(on_all_cores(read_corpus(spark, data_dir).select("doc_id", "text"))))
+
+
+def write_manifest(spark: SparkSession, data_dir: str, manifest: str) -> DataFrame:
+    """Save a Merkle manifest of the documents, and list its root with each source's subroot."""
+    built = Manifest.build(read_corpus(spark, data_dir))
+    built.save(manifest)
+    return built.sources.select(F.lit(built.root).cast("string").alias("root"), "source", "documents", "subroot")
+
+
+def verify_documents(spark: SparkSession, data_dir: str, manifest: str) -> DataFrame:
+    """Tell of each document whether it is intact, altered, unlisted or missing, by a saved manifest."""
+    return Manifest.load(spark, manifest).verify(read_corpus(spark, data_dir)).select("source", "doc_id", "status")

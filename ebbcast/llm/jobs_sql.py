@@ -50,3 +50,68 @@ reached(doc_id, origin) as (
     select doc_id, doc_id from documents union select other_id, origin from reached join links using (doc_id))
 select doc_id, min(origin) as class_id, (select count(*) from links where links.doc_id = reached.doc_id) as n_links
 from reached group by doc_id"""
+
+JUDGE_QUALITY = r"""
+with texts as materialized (
+    select doc_id, coalesce(text, '') as body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') as words,
+        len(words) as n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) as word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) as n_symbols
+    from documents),
+lines as (
+    select doc_id, sum(uses) as n_lines, sum(uses - 1) as n_dup_lines, sum((uses - 1) * chars) as dup_line_chars
+    from (select doc_id, length(regexp_replace(line, '[\x20\x09-\x0D]', '', 'g')) as chars, count(*) as uses
+          from (select doc_id, unnest(string_split(body, chr(10))) as line from texts) group by doc_id, line)
+    where chars > 0 group by doc_id),
+limits(n, share) as (values (2, .2), (3, .18), (4, .16), (5, .15), (6, .14), (7, .13), (8, .12), (9, .11), (10, .1)),
+windows as (
+    select doc_id, n, unnest(generate_series(1, n_words - n + 1)) as start,
+        unnest([words[place : place + n - 1] for place in generate_series(1, n_words - n + 1)]) as ngram
+    from texts, limits),
+covered as materialized (
+    select distinct doc_id, n, ngram, uses, unnest(range(start, start + n)) as place, length(unnest(ngram)) as chars
+    from (select *, count(*) over (partition by doc_id, ngram) as uses from windows) where uses > 1),
+coverage as (
+    select doc_id, n, sum(chars) as chars, count(*) as places
+    from (select distinct doc_id, n, place, chars from covered where n > 4) group by doc_id, n
+    union all
+    select doc_id, n, arg_max(chars, (uses, chars)), 0
+    from (select doc_id, n, uses, sum(chars) as chars from covered where n <= 4 group by doc_id, n, ngram, uses)
+    group by doc_id, n),
+ngrams as (
+    select doc_id, sum(places) filter (n = 8) as n_repeat_words,
+        string_agg(concat(if(n > 4, 'dup_', 'top_'), n, 'gram_chars'), ',' order by n)
+            filter (chars > share * word_chars) as failed
+    from coverage join limits using (n) join texts using (doc_id) group by doc_id),
+judged as (
+    select *, concat_ws(',',
+        if(n_words < 20, 'too_short', null),
+        if(100 * n_repeat_words > 30 * n_words, 'repeated_words', null),
+        if(100 * n_symbols > 30 * n_words, 'symbols', null),
+        if(100 * n_dup_lines > 30 * n_lines, 'dup_lines', null),
+        if(100 * dup_line_chars > 20 * word_chars, 'dup_line_chars', null), failed) as failed_rules
+    from texts left join lines using (doc_id) left join ngrams using (doc_id))
+select doc_id, n_words, word_chars, n_symbols, coalesce(n_dup_lines, 0)::bigint as n_dup_lines,
+    coalesce(n_repeat_words, 0)::bigint as n_repeat_words,
+    regexp_matches(failed_rules, 'too_short|repeated_words') as base_failed, failed_rules = '' as kept, failed_rules
+from judged"""
+
+GROUP_SPELLINGS = f"""
+with recursive words as materialized (
+    select word, count(*) as n from (select unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]+')) as word from documents)
+    where length(word) >= 7 group by word having n >= 2),
+stubs as materialized (
+    select distinct word, n, unnest([left(word, place) || substr(word, place + 2)
+                                     for place in generate_series(0, length(word))]) as stub
+    from words),
+near as (
+    select distinct one.word, other.word as other, other.n as other_n from stubs one join stubs other using (stub)
+    where length(one.word) != length(other.word)
+       or len([place for place in generate_series(1, length(one.word)) if one.word[place] != other.word[place]]) = 1),
+forms as materialized (
+    select word, n, count(other) as n_near, if(max(other_n) >= 10 * n, max(other_n), null) as form_n,
+        if(form_n is null, null, first(other order by other_n desc, other)) as form
+    from words left join near using (word) group by word, n),
+chains(word, root, form) as (
+    select word, word, form from forms
+    union all select chains.word, forms.word, forms.form from chains join forms on chains.form = forms.word)
+select word, forms.form, root, n, n_near, form_n from forms join chains using (word) where chains.form is null"""

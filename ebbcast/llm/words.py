@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from ebbcast.llm.arrays import bounds_of
 
@@ -41,15 +44,21 @@ class Words:
         return stop - start - (np.searchsorted(continuations, stop) - np.searchsorted(continuations, start))
 
 
+def ascii_lower(text: str) -> Column:
+    """The named column with A to Z lower-cased and all else as it is. Most words have nothing to translate."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.col(text).rlike("[A-Z]"), lowered).otherwise(F.col(text))
+
+
 def utf8_texts(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Null counts as empty."""
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE) -> Words:
-    """Lower-case A to Z and split at ``separators``. A null text has no words."""
-    raw = utf8_texts(texts)
-    spelling = re.sub(separators, b" ", bytes(range(256)).lower())
+def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE, keep_case: bool = False) -> Words:
+    """Lower-case A to Z, unless the case is to be kept, and split at ``separators``. A null text has no words."""
+    raw, alphabet = utf8_texts(texts), bytes(range(256))
+    spelling = re.sub(separators, b" ", alphabet if keep_case else alphabet.lower())
     utf8 = np.frombuffer(b" ".join([*raw, b""]).translate(spelling), np.uint8)
     inside = utf8 != ord(" ")
     starts, stops = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T

@@ -7,7 +7,9 @@ from ebbcast.sources.saved_table import Output
 from tests.comparing import assert_matches_sql
 
 
-@pytest.mark.parametrize("job", [jobs.find_benchmark_passages, jobs.link_similar_documents])
+@pytest.mark.parametrize(
+    "job", [jobs.find_benchmark_passages, jobs.link_similar_documents, jobs.judge_quality, jobs.group_spellings]
+)
 def test_a_job_matches_its_sql(spark, tables, job):
     assert_matches_sql(job(spark, tables), getattr(jobs_sql, job.__name__.upper()), tables)
 
