@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--network", choices=NETWORKS, default="full")
     command.add_argument("--max-epochs", type=int)
     command.add_argument("--time-format", help="a Spark datetime pattern, for times that are not recognised")
+    command.add_argument("--encoding", default="utf-8", help="such as latin-1, cp1256, shift-jis or utf-16")
     command.set_defaults(command=_refresh)
 
     command = commands.add_parser("run", help="run a batch job on a folder of tables")
@@ -113,7 +114,7 @@ def _refresh(options: argparse.Namespace) -> None:
         settings = replace(settings, max_epochs=limit, max_tuning_epochs=min(limit, settings.max_tuning_epochs))
     spark, windowing = get_session(), Windowing(options.look_back)
     run = refresh.refresh_from_csv(
-        spark, options.csv, options.home, options.target, settings, windowing, options.time_format
+        spark, options.csv, options.home, options.target, settings, windowing, options.time_format, options.encoding
     )
     outcome = {"data_status": run.plan.data_status, "run_action": run.plan.run_action, "epochs": len(run.history)}
     print(json.dumps({**outcome, "target": run.plan.series.signature.target, **run.metrics}, indent=1))

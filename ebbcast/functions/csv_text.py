@@ -28,20 +28,33 @@ MISSING_TOKENS = (
 )
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# As above, but a quote that does not start a field is an ordinary character, such as an inch mark.
+_LENIENT_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INFINITY = r"\A[+-]?(?i:inf|infinity)\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 
 # One bit for each form that a cell can take. A column's type follows from the union of its cells' bits.
-_INTEGER_FORM, _DECIMAL_FORM, _BOOLEAN_FORM, _OTHER_FORM = 1, 2, 4, 8
+_INTEGER_FORM, _DECIMAL_FORM, _BOOLEAN_FORM, _OTHER_FORM, _VAST_INTEGER_FORM = 1, 2, 4, 8, 16
 
 
-def fields_sql(line: str) -> str:
-    """A line's fields, still quoted. Null unless each has no quote or is wholly quoted, inner quotes doubled."""
+def fields_sql(line: str, lenient: bool = False) -> str:
+    """A line's fields, still quoted. Null unless each has no quote or is wholly quoted, inner quotes doubled.
+
+    If ``lenient``, a field that does not start with a quote may have some.
+    """
+    field = _LENIENT_FIELD if lenient else _FIELD
+    record = rf"\A{field}(?:,{field})*+\z"
     return f"""case
         when not contains({line}, '"') then split({line}, ',')
-        when {_is(line, _RECORD)} then regexp_extract_all({line} || ',', {sql_string(f"({_FIELD}),")}) end"""
+        when {_is(line, record)} then regexp_extract_all({line} || ',', {sql_string(f"({field}),")}) end"""
+
+
+def ends_inside_quotes_sql(line: str) -> str:
+    """Whether a field of the line starts with a quote that the line does not close."""
+    closed = rf"\A{_LENIENT_FIELD}[^,]*+(?:,{_LENIENT_FIELD}[^,]*+)*+\z"
+    return f"""(contains({line}, '"') and not {_is(line, closed)})"""
 
 
 def unquote_sql(field: str) -> str:
@@ -74,13 +87,26 @@ def form_sql(text: str) -> str:
         when {text} is not null then {_OTHER_FORM} end"""
 
 
+def lenient_form_sql(text: str) -> str:
+    """Like ``form_sql``, but a number may be padded or infinite, and an integer beyond 64 bits is a form of its own."""
+    number = f"btrim({text}, ' ' || chr(9))"
+    return f"""case
+        when {_is(number, _INTEGER)} then nvl2(try_cast({number} as bigint), {_INTEGER_FORM}, {_VAST_INTEGER_FORM})
+        when {_is(number, f"{_DECIMAL}|{_INFINITY}")} then {_DECIMAL_FORM}
+        when {_is(text, _BOOLEAN)} then {_BOOLEAN_FORM}
+        when {text} is not null then {_OTHER_FORM} end"""
+
+
 def inferred_type_sql(form: str) -> str:
-    """Aggregate: the first of long, double, boolean and string that fits all forms; double if there is none."""
+    """Aggregate: the first of long, double, boolean and string that fits all forms; double if there is none.
+
+    A column of integers, some of them vast, is a string, since doubles would make different ones equal.
+    """
     forms = f"bit_or({form})"
     return f"""case
         when {forms} = {_INTEGER_FORM} then 'long'
         when {forms} = {_BOOLEAN_FORM} then 'boolean'
-        when {forms} > {_INTEGER_FORM | _DECIMAL_FORM} then 'string'
+        when {forms} & {_BOOLEAN_FORM | _OTHER_FORM} > 0 or {forms} & {_DECIMAL_FORM} = 0 then 'string'
         else 'double' end"""
 
 

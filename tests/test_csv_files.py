@@ -50,7 +50,7 @@ def test_quoted_line_feeds_load_whole_across_splits(spark, configure, tmp_path):
     "second_file, complaint",
     [
         ('a,b\n1,2\n3,"4\n5,6\n7,8\n', "y.csv has a quote that is never closed"),
-        ('a,b\n1,2"\n3,4"\n', "Record 1 of .*y.csv has a quote that does not enclose"),
+        ('a,b\n1,"2\n3,4" disk\n', "Record 1 of .*y.csv has a quote that does not enclose"),
         ("a,b\n1,2\n3,4,,99\n", "Record 2 of .*y.csv has more fields"),
         ("b,a\n1,2\n", "header of .*y.csv differs"),
     ],
