@@ -30,6 +30,10 @@ class BlockWindows:
     def __len__(self) -> int:
         return len(self.targets)
 
+    def narrow(self, chosen: np.ndarray) -> None:
+        """Keep only the windows whose targets are marked. ``chosen`` has a flag for every row."""
+        self.targets = self.targets[chosen[self.targets]]
+
     def batch(self, targets: np.ndarray) -> np.ndarray:
         return self.rows.take(targets + self._lags, axis=0).transpose(0, 2, 1)
 

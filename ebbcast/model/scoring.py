@@ -27,10 +27,14 @@ def forecast(
 ) -> DataFrame:
     """One row per window: its keys, ``pos``, the target row's ``carry`` columns and a column per network."""
     look_back = windows.signature.look_back
-    tasks = task_count(windows.rows.sparkSession, windows.count, BLOCK_ROWS // 2, MAX_TASK_WINDOWS)
+    rows = windows.scattered_rows or windows.count
+    tasks = task_count(windows.rows.sparkSession, rows, BLOCK_ROWS // 2, MAX_TASK_WINDOWS)
     predicted = {name: _block_forecasts(_cast(network, precision), look_back) for name, network in networks.items()}
     scored = windows.blocks(tasks, carry).withColumns(predicted)
-    return unpack_forecasts(scored, windows.keys, look_back, carry, networks)
+    if windows.scattered_rows is None:
+        return unpack_forecasts(scored, windows.keys, look_back, carry, networks)
+    unpacked = unpack_forecasts(scored, windows.keys, look_back, [*carry, "chosen"], networks)
+    return unpacked.where("chosen").drop("chosen")
 
 
 def unpack_forecasts(

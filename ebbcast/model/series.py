@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from ebbcast.functions.sql import quoted
 from ebbcast.operators.cleaning import Cleaning
+from ebbcast.operators.joins import Lookup
 from ebbcast.operators.ordering import number_rows
 from ebbcast.operators.pruning import PruningRules
 from ebbcast.operators.targets import TargetChoice, choose_target
-from ebbcast.operators.windows import Split, Windowing, feature_vector, overlapping_blocks
+from ebbcast.operators.windows import BLOCK_ROWS, Split, Windowing, feature_vector, overlapping_blocks
+from ebbcast.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -38,24 +40,46 @@ class Signature:
 class WindowSet:
     """``count`` windows of one or many series, held as just the rows that they cover.
 
-    ``rows`` has ``keys``, consecutive ``pos`` and the vector ``features``.
+    ``rows`` has ``keys``, consecutive ``pos`` and the vector ``features``. A *scattered* set has only the windows
+    whose target rows are ``chosen``, and ``scattered_rows`` bounds the rows in its blocks.
     """
 
     rows: DataFrame
     signature: Signature
     count: int
     keys: Sequence[str] = ()
+    scattered_rows: int | None = None
 
     @classmethod
     def of_span(cls, rows: DataFrame, signature: Signature, span: range) -> WindowSet:
         """The windows of a single series whose targets lie at the positions in ``span``."""
         return cls(rows.where(f"pos >= {span.start - signature.look_back} and pos < {span.stop}"), signature, len(span))
 
+    @classmethod
+    def scattered(cls, rows: DataFrame, signature: Signature, condition: str) -> WindowSet:
+        """The windows of a single series whose target rows meet ``condition``. Blocks without any are left alone."""
+        look_back = signature.look_back
+        size = max(BLOCK_ROWS, look_back)
+        rows = rows.withColumn("chosen", F.expr(f"pos >= {look_back} and ({condition}) is true"))
+        used = stage(rows.where("chosen").groupBy(F.expr(f"pos div {size} as _block")).count())
+        count, blocks = used.selectExpr("nvl(sum(count), 0)", "count(*)").first()
+        # A block starts with the last rows of the one before it.
+        needed = Lookup.of(used.selectExpr("explode(array(_block - 1, _block)) as _block").distinct(), ["_block"])
+        near = needed.join(rows.withColumn("_block", F.expr(f"pos div {size}")), "left_semi", rows_per_key="1")
+        return cls(near.drop("_block"), signature, count, scattered_rows=blocks * (size + look_back))
+
     def blocks(self, tasks: int, carry: Sequence[str] = ()) -> DataFrame:
-        """Overlapping blocks on ``tasks`` partitions, with all their features end to end in ``values``."""
-        rows = self.rows.select(*self.keys, "pos", "features", *map(quoted, carry))
-        blocks = overlapping_blocks(rows, self.keys, self.signature.look_back, tasks)
-        return blocks.withColumn("values", F.flatten("steps.features"))
+        """Overlapping blocks on ``tasks`` partitions, with all their features end to end in ``values``.
+
+        Those of a scattered set also have the array ``chosen``, with a flag for each row.
+        """
+        flags, look_back = [] if self.scattered_rows is None else ["chosen"], self.signature.look_back
+        rows = self.rows.select(*self.keys, "pos", "features", *flags, *map(quoted, carry))
+        blocks = overlapping_blocks(rows, self.keys, look_back, tasks).withColumn("values", F.flatten("steps.features"))
+        if not flags:
+            return blocks
+        flagged = blocks.withColumn("chosen", F.col("steps.chosen"))
+        return flagged.where(f"array_max(slice(chosen, {look_back + 1}, size(chosen)))")
 
 
 def split_series(

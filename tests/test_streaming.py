@@ -149,6 +149,54 @@ def test_a_better_model_is_swapped_in_once_per_batch(deliver, saved, clean_packe
     assert set(zip(found.batch_no, found.model_version)) == {(0, 1), (1, 2), (2, 3)}
     errors = (found.actual - found.predicted).abs().groupby(found.batch_no).mean()
     assert errors[2] < errors[0]
+    log = sorted(job.tuner.log.read().collect())
+    assert [(row.outcome, row.model_version) for row in log[:2]] == [("swapped", 2), ("swapped", 3)] and len(log) == 3
+    assert all((row.outcome == "swapped") == (row.tuned_loss < row.serving_loss) for row in log)
+
+
+def tuning_log(spark, folder, deliveries, **options):
+    job = LiveFineTuning(spark, f"{folder}/output", **{"settings": replace(TINY, max_tuning_epochs=1), **options})
+    for batch_id, rows in enumerate(deliveries):
+        job.process(table_of(spark, "packets", rows), batch_id)
+    return sorted(job.tuner.log.read().collect())
+
+
+@pytest.mark.parametrize(
+    "deliveries, windows",
+    [
+        ([[*PACKETS[:200], PACKETS[599]], PACKETS[200:400], PACKETS[400:599]], [193, 200, 199]),
+        ([PACKETS[400:600], PACKETS[200:400], PACKETS[:200]], [192, 200, 200]),
+    ],
+    ids=["one frame early", "reversed"],
+)
+def test_every_window_is_tuned_on_once_in_any_order_of_arrival(spark, saved, tmp_path, deliveries, windows):
+    log = tuning_log(spark, tmp_path, deliveries, **saved)
+    assert [(row.training_windows + row.validation_windows, row.validation_windows) for row in log] == [
+        (count, 20) for count in windows
+    ]
+    assert sum(windows) == 600 - LOOK_BACK and all(row.tuned_loss != row.serving_loss for row in log)
+
+
+def test_windows_wait_until_there_are_enough_and_are_validated_in_place(
+    spark, saved, clean_packets, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("ebbcast.streaming.packet_history.RANGE_FRAMES", 50)
+    late = [[510, 550], [], list(range(20, 200, 20))]
+    deliveries = [[row for row in PACKETS[:600] if not any(row[0] in frames for frames in late)]]
+    deliveries += [[PACKETS[frame_no] for frame_no in frames] for frames in late]
+    frozen = replace(TINY, max_tuning_epochs=1, schedule=Schedule(0.0))
+    _, first, second, third = tuning_log(spark, tmp_path, deliveries, settings=frozen, min_windows=5, **saved)
+    assert first[1:] == second[1:] == ("too_few_windows", 0, 0, None, None, 1, [510, 550])
+    assert (*third[1:4], *third[6:]) == ("not_better", 9, 2, 1, [])
+    steps = np.array([row[2:] for row in clean_packets], np.float32)
+    errors = plain_forecasts(NETWORK.tensors(), [steps[at - LOOK_BACK : at] for at in late[0]]) - steps[late[0], 2]
+    assert third.serving_loss == pytest.approx(np.mean(errors**2), rel=1e-4)
+
+
+def test_diverged_weights_are_logged_and_never_served(spark, saved, tmp_path):
+    wild = replace(TINY, max_tuning_epochs=1, schedule=Schedule(math.inf))
+    (row,) = tuning_log(spark, tmp_path, [PACKETS[:100]], settings=wild, **saved)
+    assert (row.outcome, row.tuned_loss, row.model_version) == ("diverged", None, 1)
 
 
 def test_late_packets_get_the_forecasts_that_they_would_have_had_in_order(deliver, saved, clean_packets, monkeypatch):

@@ -54,6 +54,22 @@ def test_the_epoch_limit_depends_on_the_settings_alone(splits, trained, shards):
                 assert run.epoch_limit == limit
 
 
+def test_a_scattered_set_has_exactly_the_chosen_windows(splits, trained):
+    places = [16, 17, 1023, 1024, 3070, 3072, 4199]
+    rows = splits[0].rows.union(splits[1].rows).union(splits[2].rows).distinct()
+    scattered = WindowSet.scattered(rows, SIGNATURE, f"pos in {(3, *places)}")
+    every = forecast(WindowSet(rows, SIGNATURE, 4184), {"predicted": trained.network}, ["actual"])
+    expected = sorted(every.where(F.col("pos").isin(places)).collect())
+    assert scattered.count == len(places)
+    found = sorted(forecast(scattered, {"predicted": trained.network}, ["actual"]).collect())
+    np.testing.assert_allclose(found, expected)
+    frozen = replace(SETTINGS, dropout=0, schedule=Schedule(0.0))
+    with Training(scattered, scattered, frozen, trained.network) as run:
+        epoch = next(run.epochs())
+    mse = np.mean([(row.actual - row.predicted) ** 2 for row in expected])
+    assert (epoch.loss, epoch.val_loss) == pytest.approx((mse, mse), rel=1e-4)
+
+
 def test_the_validation_loss_covers_every_window_without_dropout(splits, trained):
     scores = error_summary(forecast(splits[1], {"predicted": trained.network}, ["actual"])).first()
     assert scores.sample_count == splits[1].count
