@@ -34,14 +34,19 @@ def last_finished_runs(spark: SparkSession, data_dir: str, uploaded: UploadedFil
     return last.selectExpr("dataset_id", "run.upload_id as done_upload_id", "run.target_name")
 
 
+def latest_and_done(spark: SparkSession, data_dir: str, uploaded: UploadedFiles) -> DataFrame:
+    """``last_finished_runs`` with each dataset's ``latest_upload_id`` that is readable. Either id may be null."""
+    newest = "max_by(upload_id, struct(received_at, upload_id))"
+    latest = aggregate(uploaded.readable().files, ["dataset_id"], latest_upload_id=newest)
+    return stage(latest.join(last_finished_runs(spark, data_dir, uploaded), "dataset_id", "full"))
+
+
 def refresh_states(spark: SparkSession, data_dir: str, uploaded: UploadedFiles) -> DataFrame:
     """Every dataset with its ``data_status`` and the ``model_state`` of its ``model_id``.
 
     The newest readable file is compared with the one of the last finished run; only those two are hashed.
     """
-    newest = "max_by(upload_id, struct(received_at, upload_id))"
-    latest = aggregate(uploaded.readable().files, ["dataset_id"], latest_upload_id=newest)
-    pairs = stage(latest.join(last_finished_runs(spark, data_dir, uploaded), "dataset_id", "full"))
+    pairs = latest_and_done(spark, data_dir, uploaded)
     to_compare = pairs.where("latest_upload_id != done_upload_id").selectExpr(
         "explode(array(latest_upload_id, done_upload_id)) as upload_id"
     )

@@ -1,4 +1,4 @@
-"""Jobs that choose what to forecast."""
+"""Jobs that choose what to forecast, and show what there is to learn about it."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbcast.functions.roles import numeric_columns
 from ebbcast.operators.cleaning import Cleaning
+from ebbcast.operators.lags import lag_profile
+from ebbcast.operators.ordering import number_rows
 from ebbcast.operators.pruning import PruningRules
 from ebbcast.operators.targets import choose_target, rank_targets, score_targets
+from ebbcast.plans.capture import PACKET_SERIES
 from ebbcast.sources.saved_table import Output
 from ebbcast.sources.tables import read_readings, read_table
 
@@ -38,3 +41,16 @@ def select_target_per_link(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_targets(readings, numeric_columns(readings, columns), ["link_id"])
     shortlist = rank_targets(scores, ["link_id"]).where("shortlisted")
     return shortlist.select("link_id", "column_name", "distinct_count", "score", "rank_no", "selected")
+
+
+def publish_target_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show before any training whether a capture's target is periodic, and which steps of the look-back tell of it.
+
+    The capture is cleaned as for training, and lags count rows. The table is saved as ``target_analysis``.
+    """
+    packets, series = read_table(spark, data_dir, "packets"), PACKET_SERIES
+    cleaning = series.fit_cleaning(packets)
+    clean = cleaning.transform(packets, [series.order]).select(series.order, series.target)
+    numbered, _ = number_rows(clean, [series.order], row_count=cleaning.clean_rows)
+    profile = lag_profile(numbered, series.target, series.windowing.look_back)
+    return Output(spark, output_dir).table("target_analysis").replace(profile)

@@ -1,6 +1,7 @@
 """Target scoring in DuckDB SQL."""
 
 from ebbcast.plans.cells_sql import CLEAN_READINGS, READING_NUMBERS, SCORES, cells_of, reading_cells
+from ebbcast.plans.cleaning_sql import CLEAN_PACKET_LOG
 
 _ALL_NUMBERS = ["reading_id", "link_id", *READING_NUMBERS]
 
@@ -19,3 +20,12 @@ SELECT_TARGET_PER_LINK = f"""
 with candidates as (from ({reading_cells(group="link_id")}) where is_number), {SCORES}
 select grp as link_id, column_name, distinct_count, score, rank_no, rank_no = 1 as selected
 from ranked where shortlisted"""
+
+PUBLISH_TARGET_ANALYSIS = f"""
+with series as materialized (
+    select pos, frame_length - avg(frame_length) over () as deviation from ({CLEAN_PACKET_LOG}))
+select lag_no::int as lag_no, count(*) as pair_count,
+    sum(later.deviation * earlier.deviation) / (select nullif(sum(deviation ** 2), 0) from series) as autocorrelation,
+    avg(abs(later.deviation - earlier.deviation)) as repeat_mae
+from (select *, unnest(generate_series(1, 128)) as lag_no from series) later
+join series earlier on earlier.pos = later.pos - lag_no group by lag_no"""

@@ -122,3 +122,42 @@ select dataset_id, newest.upload_id as latest_upload_id, done.upload_id as done_
          when data_status = 'unchanged' then 'reuse' else 'fine_tune' end as run_action
 from datasets left join newest using (dataset_id) left join done using (dataset_id)
     left join ({VALIDATE_STORED_MODELS}) models using (model_id)"""
+
+PUBLISH_DRIFT_REPORT = f"""
+with {_FILES},
+done as (
+    select dataset_id, upload_id from forecast_runs join uploads using (upload_id) where finished_at is not null
+    qualify row_number() over (partition by dataset_id order by finished_at desc, run_id desc) = 1),
+sides as (
+    select dataset_id, unnest([done.upload_id, latest.upload_id]) as upload_id, unnest([true, false]) as is_old
+    from datasets join latest using (dataset_id) join done using (dataset_id)
+    where done.upload_id in (select upload_id from readable)),
+named as materialized (
+    select *, column_type in ('long', 'double') as is_number from sides join types using (upload_id)
+    qualify column_no = min(column_no) over (partition by upload_id, column_name)),
+cells as materialized (
+    select named.*, entry, if(is_number, as_double, null) as number,
+        case column_type when 'string' then entry when 'boolean' then lower(entry) end as text
+    from named left join entries using (upload_id, column_no)),
+counted as materialized (
+    select dataset_id, column_name,
+        case when not bool_or(is_old) then 'added' when bool_and(is_old) then 'removed'
+             when count(distinct is_number) = 2 then 'retyped' else 'shared' end as column_status,
+        if(bool_or(is_old), count(entry) filter (is_old), null) as old_count,
+        if(bool_and(is_old), null, count(entry) filter (not is_old)) as new_count
+    from cells group by dataset_id, column_name),
+shares as (
+    select dataset_id, column_name, is_number, number, count(*) filter (is_old) as olds,
+        count(*) filter (not is_old) as news, olds / old_count - news / new_count as gap
+    from cells join counted using (dataset_id, column_name)
+    where entry is not null and column_status = 'shared' and old_count > 0 and new_count > 0
+    group by dataset_id, column_name, is_number, number, text, old_count, new_count),
+moved as (
+    select dataset_id, column_name, sum(if(if(is_number, outside, olds = 0), news, 0))::bigint as unseen_count,
+        if(is_number, max(abs(running_gap)), sum(abs(gap)) / 2) as distance
+    from (select *, sum(gap) over (own order by number) as running_gap,
+              number not between min(number) filter (olds > 0) over own
+                             and max(number) filter (olds > 0) over own as outside
+          from shares window own as (partition by dataset_id, column_name))
+    group by dataset_id, column_name, is_number)
+from counted left join moved using (dataset_id, column_name)"""
