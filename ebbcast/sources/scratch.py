@@ -38,18 +38,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/ebbcast-{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table that lasts until the application ends."""
-    spark = rows.sparkSession
-    folder = Folder(spark, new_folder(spark, "stage"))
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty shared folder that lasts until the application or the ``staging_scope`` ends."""
+    folder = Folder(spark, new_folder(spark, label))
     folder.file_system.mkdirs(folder.location)
     scope = _staged_in_scope.get()
     if scope is None:
         folder.file_system.deleteOnExit(folder.location)
     else:
         scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.path
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as a table in a ``temporary_folder``."""
+    path = temporary_folder(rows.sparkSession, "stage")
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
