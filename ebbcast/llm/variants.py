@@ -124,8 +124,9 @@ def _visits(words: DataFrame, limit: int) -> DataFrame:
     allowed = json.dumps([[{"step": step, "spent": after} for step, after in MOVES[state]] for state in sorted(MOVES)])
     moves = F.from_json(F.lit(allowed), "array<array<struct<step int, spent int>>>")[F.col("spent")]
     visits = words.selectExpr("*", "'' as path", f"{NOTHING} as spent")
-    for _ in range(crowded.table.selectExpr("nvl(max(depth) + 1, 0)").first()[0]):
-        moved = crowded.join(visits, "left").withColumn("move", F.explode_outer(F.when(F.isnotnull("depth"), moves)))
+    for level in range(crowded.table.selectExpr("nvl(max(depth) + 1, 0)").first()[0]):
+        placed = crowded.join(visits, "left") if level else visits.withColumn("depth", F.lit(0))
+        moved = placed.withColumn("move", F.explode_outer(F.when(F.isnotnull("depth"), moves)))
         visits = moved.selectExpr(
             *words.columns, "concat_ws('.', path, vector[depth] + move.step) as path", "nvl(move.spent, spent) as spent"
         )
