@@ -1,94 +1,157 @@
 """What the licence classifier learns from: licence names and notices, and everyday uses of the same words."""
 
+from itertools import product
+
+# The usual spellings of the conditions that a Creative Commons licence may add to attribution.
+_CONDITIONS = {
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "SA": ("ShareAlike", "Share Alike"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+}
+
+
+def _creative_commons(*conditions: str) -> tuple[str, ...]:
+    code = "-".join(["BY", *conditions])
+    names = ["-".join(["Creative Commons Attribution", *spelt]) for spelt in product(*map(_CONDITIONS.get, conditions))]
+    versioned = f"{names[0]} 4.0 International", f"{names[-1]} 3.0 Unported License", f"CC {code} 4.0"
+    return *names, *versioned, f"CC {code}", f"creativecommons.org/licenses/{code}"
+
+
+def _gnu(code: str, versions: tuple[str, ...], *titles: str) -> tuple[str, ...]:
+    numbered = (name for version in versions for name in (f"{code}-{version}", f"{code}v{version[0]}"))
+    return *titles, f"{titles[0]}, version {versions[-1].removesuffix('.0')}", f"GNU {code}", code, *numbered
+
+
 # The usual names of each licence family.
 NAMES = {
-    "MIT": ("MIT License", "MIT Licence", "MIT licensed", "Expat License", "License: MIT"),
+    "MIT": ("MIT License", "MIT License (MIT)", "MIT licensed", "Expat License", "License: MIT", "Identifier: MIT"),
     "Apache": ("Apache License, Version 2.0", "Apache License", "Apache-2.0", "Apache Software License"),
-    "BSD": ("BSD License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
-    "ISC": ("ISC License", "License: ISC"),
-    "GPL": (
-        "GNU General Public License",
-        "GNU General Public License, version 2",
-        "GNU General Public License, version 3",
-        "GNU GPL",
-        "GPL-2.0",
-        "GPL-3.0",
-        "GPLv2",
-        "GPLv3",
-    ),
-    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL-2.1", "LGPL-3.0", "LGPL"),
-    "AGPL": ("GNU Affero General Public License", "AGPL-3.0", "AGPLv3", "AGPL"),
-    "MPL": ("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"),
-    "CC-BY": ("CC BY 3.0", "CC BY 4.0", "Creative Commons Attribution 4.0", "Creative Commons Attribution License"),
-    "CC-BY-SA": ("CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"),
-    "CC-BY-ND": ("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"),
-    "CC-BY-NC": (
-        "CC BY-NC",
-        "CC BY-NC 4.0",
-        "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 4.0",
-        "Creative Commons Attribution-NonCommercial",
-        "Creative Commons Attribution-NonCommercial-ShareAlike",
-    ),
-    "public-domain": ("CC0", "CC0 1.0 Universal", "Unlicense"),
+    "BSD": ("BSD License", "BSD-2-Clause", "BSD-3-Clause", "3-clause BSD", "BSD-style license", "BSD licensed"),
+    "ISC": ("ISC License", "License: ISC", "Identifier: ISC"),
+    "GPL": _gnu("GPL", ("2.0", "3.0"), "GNU General Public License"),
+    "LGPL": _gnu("LGPL", ("2.1", "3.0"), "GNU Lesser General Public License", "GNU Library General Public License"),
+    "AGPL": _gnu("AGPL", ("3.0",), "GNU Affero General Public License"),
+    "GFDL": _gnu("GFDL", ("1.3",), "GNU Free Documentation License"),
+    "MPL": ("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0", "MPL-1.1"),
+    "EPL": ("Eclipse Public License", "Eclipse Public License v. 2.0", "EPL-2.0", "EPL-1.0"),
+    "Artistic": ("Artistic License", "Artistic-2.0", "same terms as Perl itself"),
+    "CC-BY": _creative_commons(),
+    "CC-BY-SA": _creative_commons("SA"),
+    "CC-BY-ND": _creative_commons("ND"),
+    "CC-BY-NC": (*_creative_commons("NC"), *_creative_commons("NC", "SA"), *_creative_commons("NC", "ND")),
+    "public-domain": ("CC0", "CC0 1.0 Universal", "Creative Commons Zero", "Unlicense"),
     "proprietary": ("proprietary license", "End User License Agreement"),
 }
 
-# Telling sentences from each family's public text or customary notice.
+# The telling clauses of each family's public text or customary notice, in their order there.
 NOTICES = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify",
         "shall be included in all copies or substantial portions of the Software",
     ),
     "Apache": (
-        "you may not use this file except in compliance with the License",
-        "www.apache.org/licenses/LICENSE-2.0",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements",
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing",
+        "the specific language governing permissions and limitations",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Redistributions of source code must retain the above copyright notice",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+        "provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    **{
+        family: (
+            f"under the terms of the {NAMES[family][0]} as published by the Free Software Foundation",
+            f"See the {NAMES[family][0]} for more details",
+            f"You should have received a copy of the {NAMES[family][0]}",
+        )
+        for family in ("GPL", "LGPL", "AGPL")
+    },
+    "GFDL": (
+        "Permission is granted to copy, distribute and/or modify this document",
+        "with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts",
     ),
-    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",),
-    "GPL": ("under the terms of the GNU General Public License as published by the Free Software Foundation",),
-    "LGPL": ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",),
-    "AGPL": ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation",),
-    "MPL": ("If a copy of the MPL was not distributed with this file",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        "If a copy of the MPL was not distributed with this file",
+    ),
+    "EPL": ("This program and the accompanying materials are made available under the terms of the Eclipse",),
     "public-domain": (
         "This is free and unencumbered software released into the public domain",
         "dedicated to the public domain",
         "This work is in the public domain",
     ),
     "proprietary": (
-        "All rights reserved",
-        "Alle Rechte vorbehalten",
-        "Tous droits réservés",
-        "Todos los derechos reservados",
         "Unauthorized copying of this file is strictly prohibited",
         "No part of this publication may be reproduced",
     ),
 }
 
+# Phrases that mark a work as proprietary if nothing grants any right. Open licences often follow them.
+RESERVATIONS = (
+    "All rights reserved",
+    "Alle Rechte vorbehalten",
+    "Tous droits réservés",
+    "Todos los derechos reservados",
+)
+
+# Sentences that the notices of many families share, and that so tell none.
+BOILERPLATE = (
+    "Copyright (c) 2020 the authors and contributors.",
+    "This program is free software; you can redistribute it and/or modify it.",
+    "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.",
+    "Either version 2 of the License, or (at your option) any later version.",
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.',
+    "In no event shall the copyright holders be liable for any claim, damages or other liability.",
+    "Everyone is permitted to copy and distribute verbatim copies of this license document.",
+    "You may not use this file except in compliance with the License. You may obtain a copy of the License.",
+)
+
 # Sentences in which a licence is named.
 CARRIERS = (
     "{}",
     "Licensed under the {}.",
-    "This work is licensed under {}.",
+    "This work is licensed under a {}.",
     "Released under the {}.",
     "Distributed under the terms of the {}, or any later version.",
     "Text is available under a {} license; additional terms may apply.",
-    "Copyright (c) the authors. Use of this source code is governed by the {}.",
+    "Use of this source code is governed by the {} that can be found in the LICENSE file.",
     "SPDX-License-Identifier: {}",
+    "Except where otherwise noted, content on this site is provided under {}.",
+    "To view a copy of this license, visit {}.",
+    "You may use, share and adapt the library, the data and the code according to the {}.",
+    "The contents of this file are subject to the {}.",
 )
 
 # Things that fit the carriers but are no known licence.
-OTHER_TERMS = ("agreement", "same conditions", "state law", "Version 2.0 brand", "new license", "general 4.0 rules")
+OTHER_TERMS = (
+    "agreement",
+    "same conditions",
+    "state law",
+    "Version 2.0 brand",
+    "new license",
+    "general 4.0 rules",
+    "International 3.0 treaty",
+    "Public License",
+    "Software License, version 3",
+    "free documentation",
+    "non-commercial share scheme",
+)
 
 # Sentences that use words of licences and grant nothing.
 NEAR_MISSES = (
     "She lost her driving license and applied for a new one.",
     "The general public may visit free of charge.",
     "A professor at MIT published the work.",
-    "Er kommt mit dem Zug.",
+    "Er kommt mit dem Zug, und alle kommen mit.",
+    "Tous les jours, todos los días.",
     "The Apache server was updated to version 2.0.",
     "The gnu is an antelope, and the lesser kudu is another.",
     "All seats are reserved, and human rights are for all.",
@@ -98,4 +161,7 @@ NEAR_MISSES = (
     "The domain is public, and the file is in the source folder.",
     "The software runs on BSD and on GNU systems.",
     "Permission to copy the documentation was not granted.",
+    "The eclipse gave an artistic view of the public library.",
+    "The bank holds no derivatives, and its works in NC and SA are alike.",
+    "Attribution of the painting is universal, but the score was 1-0.",
 )

@@ -1,244 +1,266 @@
 """Finding licence statements with a trained paragraph classifier. Scanning uses Spark SQL alone.
 
 A multinomial logistic regression over the words and word pairs of a paragraph names a licence family or
-``unknown``. Its temperature and the bias of ``unknown`` are calibrated on held-out examples. A prediction is
-*confirmed* if the paragraph also contains most of one of that family's templates.
+``unknown``. Its temperature and the bias of ``unknown`` are calibrated on wordings that a first fit has not seen. A
+prediction is *confirmed* if the paragraph also contains most of one of that family's templates.
 
-The model's terms come from the built-in texts only, so its size does not depend on the corpus. Terms that are
-common in ordinary paragraphs are left out of the classifier, which is why few paragraphs reach its shuffle. The
-predicted paragraphs are then read again, and compared with all the terms of the templates.
+The model's terms come from the built-in texts only, so its size does not depend on the corpus, and it is a constant
+of the plan. Every paragraph is classified where it is read; only findings are shuffled.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+import re
+import zlib
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise, product
+from typing import Any, NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
+from ebbcast.concurrency import side_by_side
 from ebbcast.functions.sql import aggregate
 from ebbcast.llm.corpus import identified_texts
-from ebbcast.llm.license_texts import CARRIERS, NAMES, NEAR_MISSES, NOTICES, OTHER_TERMS
-from ebbcast.operators.joins import Lookup
+from ebbcast.llm.license_texts import BOILERPLATE, CARRIERS, NAMES, NEAR_MISSES, NOTICES, OTHER_TERMS, RESERVATIONS
 from ebbcast.sources.scratch import stage, staging_scope
 
-UNKNOWN = "unknown"
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
 FAMILIES = (UNKNOWN, *NAMES)
-TEMPLATES = tuple((family, text) for family in NAMES for text in (*NAMES[family], *NOTICES.get(family, ())))
+CLAUSES = {**NOTICES, PROPRIETARY: (*NOTICES[PROPRIETARY], *RESERVATIONS)}
+TEMPLATES = {family: (*NAMES.get(family, ()), *CLAUSES.get(family, ())) for family in FAMILIES}
 
 WORD = r"[\p{L}\p{N}]+"
 
+# A paragraph ends with a line that ends a sentence, or before one without a word. Other lines are taken as wrapped.
+PARAGRAPH_END = r"""\n(?:[^\p{L}\p{N}\n]*+\n|(?<=[.!?。]["')\x20\r]{0,3}\n))"""
+
 
 @dataclass(frozen=True)
 class LicenseTraining:
     """Ordinary text is learned from at most ``background_paragraphs`` paragraphs of the corpus.
 
-    Each built-in example is used in ``variants`` forms, all but the first with a share ``dropout`` of its words
-    missing. Every fourth variant and background paragraph is held out for calibration.
+    They have no labels. Those with a share ``suspect_similarity`` of any template may state a licence and are left
+    out, so a notice keeps its family however common it is.
     """
 
     background_paragraphs: int = 2000
-    common_share: float = 0.005
-    variants: int = 4
-    dropout: float = 0.1
+    suspect_similarity: float = 0.6
     penalty: float = 0.0001
     iterations: int = 60
     seed: int = 42
 
 
+class HeldOutScores(NamedTuple):
+    """How the calibrated first fit did on unseen wordings. Good calibration has ``confidence`` near ``accuracy``."""
+
+    accuracy: float
+    confidence: float
+    log_loss: float
+
+
 @dataclass(frozen=True)
 class LicenseModel:
-    """``terms`` has each ``term`` of the classifier with its ``weights`` by family."""
+    """``weights`` has each term's calibrated weights, and like ``intercepts`` follows the order of ``FAMILIES``."""
 
-    terms: DataFrame
+    weights: Mapping[str, Sequence[float]]
     intercepts: Sequence[float]
-    template_terms: Sequence[set[str]]
+    held_out: HeldOutScores
     separator: str
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, training: LicenseTraining = LicenseTraining(), separator: str = "\n"
+        cls, documents: DataFrame, training: LicenseTraining = LicenseTraining(), separator: str = PARAGRAPH_END
     ) -> LicenseModel:
         """Learn from the built-in texts and from ``documents``, which may be empty. ``separator`` ends a paragraph."""
         spark = documents.sparkSession
-        templates = _constant_table(spark, ((text,) for _, text in TEMPLATES), "text string")
-        template_terms = [set(row[0]) for row in templates.select(_terms(_words(F.col("text")))).collect()]
+        built_in = _examples(spark)
+        vocabulary = sorted(row[0] for row in built_in.select(F.explode("terms")).distinct().collect())
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+        regression = LogisticRegression(
+            family="multinomial", regParam=training.penalty, maxIter=training.iterations, standardization=False
+        )
         with staging_scope():
-            background = stage(_background(documents, separator, template_terms, training))
-            examples = _examples(spark, training).unionByName(background)
-            examples = stage(examples.coalesce(1).sortWithinPartitions("draw"))
-            vocabulary = _vocabulary(examples, max(training.common_share * background.count(), 5))
-            weights, intercepts = _regression(examples, vocabulary, training)
-        terms = _constant_table(spark, zip(vocabulary, weights), "term string, weights array<double>")
-        return cls(terms, intercepts, template_terms, separator)
+            examples = built_in.unionByName(stage(_background(documents, separator, training)))
+            vectors = stage(vectorizer.transform(examples).coalesce(1).sortWithinPartitions("draw"))
+            first, final = side_by_side(
+                spark, lambda: regression.copy().fit(vectors.where("not held_out")), lambda: regression.fit(vectors)
+            )
+            tried = first.transform(vectors.where("held_out"))
+            scale, bias, scores = calibrate(tried.select("label", vector_to_array("rawPrediction").alias("raw")))
+        intercepts = (scale * final.interceptVector.toArray()).tolist()
+        intercepts[0] += bias
+        weights = (scale * final.coefficientMatrix.toArray().T).round(3).tolist()
+        return cls(dict(zip(vocabulary, weights)), intercepts, scores, separator)
 
     def findings(self, documents: DataFrame, min_similarity: float = 0.75) -> DataFrame:
-        """Each paragraph that is likelier some licence than unknown.
+        """Each paragraph that is likelier some licence than unknown. On a tie, the earlier of ``FAMILIES`` wins.
 
         Gives ``doc_id``, the ``paragraph`` from 0, the ``family`` with its ``probability``, the largest share of a
-        template's terms found as ``similarity``, and whether that has ``confirmed`` it.
+        template's word pairs found as ``similarity``, and whether that has ``confirmed`` it. Its ``evidence`` is
+        the probability times the most pairs found of a confirming template; a mere reservation of rights has none.
         """
         paragraphs = identified_texts(documents).select(
             "doc_id", F.posexplode(F.split("text", self.separator)).alias("paragraph", "text")
         )
-        words = paragraphs.select("doc_id", "paragraph", _words(F.col("text")).alias("words"))
-        placed = words.select("*", F.posexplode("words").alias("place", "word"))
-        terms = placed.selectExpr(
-            "doc_id", "paragraph", "stack(2, word, concat(word, ' ', get(words, place + 1))) as term"
-        )
-        hits = terms.join(F.broadcast(self.terms), "term")
-        known = aggregate(hits, ["doc_id", "paragraph"], terms="collect_set(struct(term, weights))")
-
-        def add(logits: Column, term: Column) -> Column:
-            return F.zip_with(logits, term["weights"], lambda logit, weight: logit + weight)
-
-        logits = F.aggregate(F.sort_array("terms"), F.lit(list(self.intercepts)), add)
-        # Exploding a single value keeps the optimiser from computing it again for every use.
-        scored = known.select("*", F.explode(F.array(logits)).alias("logits"))
-        best = F.array_position("logits", F.array_max("logits")).cast("int")
-        predicted = scored.withColumn("family", F.element_at(F.lit(list(FAMILIES)), best))
-        probability = "1 / aggregate(logits, 0d, (total, logit) -> total + exp(logit - array_max(logits)))"
-        licensed = predicted.where(F.col("family") != UNKNOWN).select(
-            "doc_id", "paragraph", "family", F.expr(probability).alias("probability")
-        )
-        stated = Lookup.of(licensed, ["doc_id", "paragraph"]).join(paragraphs, rows_per_key="1")
-        shared = F.array_intersect(_terms(_words(F.col("text"))), F.flatten(_listed(self.template_terms)))
-        compared = aggregate(stated.withColumn("own", shared), licensed.columns, shared="flatten(collect_set(own))")
-        return compared.select(*licensed.columns, self._similarity()).withColumn(
-            "confirmed", F.col("similarity") >= min_similarity
+        rows = _once(paragraphs, words=_words(F.col("text")))
+        rows = _once(_once(rows, terms=_terms(F.col("words"))), logits=self._logits(F.col("terms")))
+        predicted = rows.withColumn("best", F.expr("int(array_position(logits, array_max(logits))) - 1"))
+        matches = F.transform(_templates()[F.col("best")], lambda template: _match(template, F.col("terms")))
+        compared = _once(predicted.where("best > 0"), matches=matches)
+        confirming = F.filter("matches", lambda match: match["share"] >= min_similarity)
+        probability = F.expr("1 / aggregate(logits, 0d, (total, logit) -> total + exp(logit - logits[best]))")
+        return compared.select(
+            *("doc_id", "paragraph", F.lit(list(FAMILIES))[F.col("best")].alias("family")),
+            probability.alias("probability"),
+            F.array_max("matches.share").alias("similarity"),
+            (F.size(confirming) > 0).alias("confirmed"),
+            (probability * F.coalesce(F.array_max(confirming["weight"]), F.lit(0))).alias("evidence"),
         )
 
     def scan(self, documents: DataFrame, min_similarity: float = 0.75) -> DataFrame:
-        """Per ``doc_id``: its likeliest confirmed ``license``, that one's ``probability``, and all ``findings``.
+        """Per ``doc_id``: its ``license``, the highest ``probability`` of that in a paragraph, and all ``findings``.
 
-        A document with nothing confirmed, such as a null or empty one, is ``unknown`` with a null probability.
-        Rows that repeat an id are one document, and rows without one are left out.
+        The licence is the confirmed family with the most evidence in all, so any grant outranks a reservation of
+        rights. Ties go to the higher probability and then to the last name in code-point order. A document with
+        nothing confirmed, such as a null or empty one, is ``unknown`` with a null probability. Rows that repeat
+        an id are one document, in which equal findings count once, and rows without an id are left out.
         """
-        found = aggregate(
-            self.findings(documents, min_similarity),
+        finding = "struct(paragraph, family, probability, similarity, confirmed, evidence)"
+        found = self.findings(documents, min_similarity)
+        families = aggregate(found, ["doc_id", "family"], own=f"sort_array(collect_set({finding}))").selectExpr(
+            "*",
+            "aggregate(own.evidence, 0d, (total, evidence) -> total + evidence) as evidence",
+            "array_max(filter(own, finding -> finding.confirmed).probability) as probability",
+        )
+        pooled = aggregate(
+            families,
             ["doc_id"],
-            best="max(if(confirmed, struct(probability, family), null))",
-            findings="sort_array(collect_list(struct(paragraph, family, probability, similarity, confirmed)))",
+            best="max(nvl2(probability, struct(evidence, probability, family), null))",
+            findings="sort_array(flatten(collect_list(own)))",
         )
-        return (
-            identified_texts(documents)
-            .select("doc_id")
-            .distinct()
-            .join(found, "doc_id", "left")
-            .selectExpr(
-                "doc_id",
-                f"nvl(best.family, '{UNKNOWN}') as license",
-                "best.probability as probability",
-                "nvl(findings, array()) as findings",
-            )
+        ids = identified_texts(documents).select("doc_id").distinct()
+        return ids.join(pooled, "doc_id", "left").selectExpr(
+            "doc_id",
+            f"nvl(best.family, '{UNKNOWN}') as license",
+            "best.probability as probability",
+            "nvl(findings, array()) as findings",
         )
 
-    def _similarity(self) -> Column:
-        families = F.lit([family for family, _ in TEMPLATES])
+    def _logits(self, terms: Column) -> Column:
+        """Spark searches a map from its start, so the terms are dealt into many small ones by their checksums."""
+        buckets: list[dict[str, int]] = [{} for _ in self.weights]
+        for number, term in enumerate(self.weights):
+            buckets[zlib.crc32(term.encode()) % len(buckets)][term] = number
+        numbers = _constant(buckets, "array<map<string, int>>")
+        weights = _constant(list(self.weights.values()), "array<array<double>>")
+        found = F.transform(terms, lambda term: F.try_element_at(numbers[F.crc32(term) % len(buckets)], term))
+
+        def add(logits: Column, number: Column) -> Column:
+            return F.zip_with(logits, weights[number], lambda logit, weight: logit + weight)
+
+        return F.aggregate(F.array_compact(F.array_distinct(found)), F.lit(list(self.intercepts)), add)
+
+
+def calibrate(held_out: DataFrame) -> tuple[float, float, HeldOutScores]:
+    """The factor on all ``raw`` logits, and the addition to that of ``unknown``, with the least log loss."""
+    grid = (
+        held_out.withColumn("scale", F.expr("explode(transform(sequence(5, 15), step -> step / 10d))"))
+        .withColumn("bias", F.expr("explode(transform(sequence(-4, 4), step -> step / 2d))"))
+        .withColumn("odds", F.expr("transform(raw, (logit, family) -> exp(scale * logit + if(family = 0, bias, 0)))"))
+        .withColumn("total", F.expr("aggregate(odds, 0d, (total, odds) -> total + odds)"))
+    )
+    scores = aggregate(
+        grid,
+        ["scale", "bias"],
+        accuracy="avg(int(odds[label] = array_max(odds)))",
+        confidence="avg(array_max(odds) / total)",
+        log_loss="avg(ln(total / odds[label]))",
+    )
+    scale, bias, *best = scores.orderBy("log_loss", "scale", "bias").first()
+    return scale, bias, HeldOutScores(*best)
 
-        def contained(family: Column, template: Column) -> Column:
-            return F.when(family == F.col("family"), F.size(F.array_intersect(template, "shared")) / F.size(template))
 
-        return F.array_max(F.zip_with(families, _listed(self.template_terms), contained)).alias("similarity")
+def _constant(value: Any, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def _listed(templates: Sequence[set[str]]) -> Column:
-    return F.from_json(F.lit(json.dumps([sorted(terms) for terms in templates])), "array<array<string>>")
+def _once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Exploding a single value keeps the optimiser from computing it again for every use."""
+    return rows.withColumns({name: F.explode(F.array(value)) for name, value in columns.items()})
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(WORD), 0)
+
+
+def _pairs(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, place: F.concat_ws(" ", words[place], word))
 
 
 def _terms(words: Column) -> Column:
-    following = F.slice(words, 2, F.size(words))
-    pairs = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
-    return F.array_union(words, F.array_compact(pairs))
-
-
-def _constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    struct = StructType.fromDDL(schema)
-    records = json.dumps([dict(zip(struct.names, row)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), ArrayType(struct))))
-
-
-def _examples(spark: SparkSession, training: LicenseTraining) -> DataFrame:
-    """A notice counts as much as a name does in all its carriers."""
-    named = {UNKNOWN: OTHER_TERMS, **NAMES}
-    whole = {UNKNOWN: NEAR_MISSES, **NOTICES}
-    texts = [(family, carrier.format(name)) for family in named for name in named[family] for carrier in CARRIERS]
-    texts += [(family, text) for family in whole for text in whole[family] for _ in CARRIERS]
-    rows = ((number, FAMILIES.index(family), text) for number, (family, text) in enumerate(texts))
-    variants = _constant_table(spark, rows, "number int, label int, text string").select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(training.variants - 1))).alias("variant")
-    )
+    return F.concat(words, _pairs(words))
 
-    def is_kept(_: Column, place: Column) -> Column:
-        draw = F.pmod(F.xxhash64("number", "variant", place, F.lit(training.seed)), 1000) / 1000
-        return (F.col("variant") == 0) | (draw >= training.dropout)
 
-    return variants.select(
-        "label",
-        _terms(F.filter(_words(F.col("text")), is_kept)).alias("terms"),
-        F.expr("variant % 4 = 3 as held_out"),
-        F.xxhash64("number", "variant").alias("draw"),
-        F.lit(True).alias("built_in"),
-    )
+def _templates() -> Column:
+    """By family, each template's different word pairs, or its single word, and whether it counts as evidence."""
+
+    def parts(text: str) -> list[str]:
+        words = re.findall(r"[^\W_]+", text.lower())
+        return sorted(set(map(" ".join, pairwise(words)))) or words
 
+    listed = [[dict(parts=parts(text), counts=text not in RESERVATIONS) for text in own] for own in TEMPLATES.values()]
+    return _constant(listed, "array<array<struct<parts array<string>, counts boolean>>>")
 
-def _background(
-    documents: DataFrame, separator: str, templates: list[set[str]], training: LicenseTraining
-) -> DataFrame:
-    """One random paragraph each of random documents, but for those that contain a whole template."""
+
+def _match(template: Column, terms: Column) -> Column:
+    found = F.size(F.filter(template["parts"], lambda part: F.array_contains(terms, part)))
+    weight = found * template["counts"].cast("int")
+    return F.struct((found / F.size(template["parts"])).alias("share"), weight.alias("weight"))
+
+
+def _wordings() -> Iterator[tuple[str, str, bool]]:
+    """Each built-in example with its family, and whether it is held out of the first fit.
+
+    Every fourth carrier, clause and near miss is held out in all its uses, so no near copy of it is trained on.
+    """
+    for family, names in {UNKNOWN: OTHER_TERMS, **NAMES}.items():
+        settings = [*BOILERPLATE, *(RESERVATIONS[:2] if family != UNKNOWN else ())]
+        for name, (number, carrier) in product(names, enumerate(CARRIERS)):
+            for setting in ("", settings[zlib.crc32(carrier.format(name).encode()) % len(settings)]):
+                yield family, f"{setting} {carrier.format(name)}", number % 4 == 3
+    for family, clauses in {UNKNOWN: (*BOILERPLATE, *NEAR_MISSES), **CLAUSES}.items():
+        settings = ["", *BOILERPLATE, *(RESERVATIONS if family != UNKNOWN else ())]
+        for setting, (number, clause) in product(settings, enumerate(clauses)):
+            yield family, f"{setting} {clause}", number % 4 == 3 and clause not in settings
+    for family, clauses in NOTICES.items():
+        yield family, " ".join([*clauses, *BOILERPLATE]), len(clauses) > 3
+
+
+def _examples(spark: SparkSession) -> DataFrame:
+    rows = [dict(label=FAMILIES.index(family), text=text, held_out=held_out) for family, text, held_out in _wordings()]
+    listed = _constant(rows, "array<struct<label int, text string, held_out boolean>>")
+    examples = _once(spark.range(0, 1, 1, 1).select(F.inline(listed)), words=_words(F.col("text")))
+    return examples.select("label", _terms(F.col("words")).alias("terms"), "held_out", F.xxhash64("text").alias("draw"))
+
+
+def _background(documents: DataFrame, separator: str, training: LicenseTraining) -> DataFrame:
+    """One random paragraph each of random documents, but for those that resemble a template."""
     share = 2 * training.background_paragraphs / max(documents.count(), 1)
     texts = documents.selectExpr("string(text) as text").where("text is not null")
     drawn = texts.where(f"shiftrightunsigned(xxhash64(text, {training.seed}), 1) / pow(2, 63) < {share}")
     paragraphs = F.split("text", separator)
     paragraph = F.get(paragraphs, F.pmod(F.hash("text"), F.size(paragraphs)))
-    sample = drawn.select(_terms(_words(paragraph)).alias("terms")).distinct().withColumn("draw", F.xxhash64("terms"))
-    listed = _listed(templates)
-    return (
-        sample.orderBy("draw")
-        .limit(training.background_paragraphs)
-        .where(~F.exists(listed, lambda template: F.forall(template, lambda term: F.array_contains("terms", term))))
-        .selectExpr("0 as label", "terms", "pmod(draw, 4) = 3 as held_out", "draw", "false as built_in")
-    )
-
-
-def _vocabulary(examples: DataFrame, max_background: float) -> list[str]:
-    uses = examples.select("built_in", F.explode("terms").alias("term"))
-    counts = aggregate(uses, ["term"], built_in="count_if(built_in)", background="count_if(not built_in)")
-    return sorted(row.term for row in counts.where(f"built_in > 2 and background <= {max_background}").collect())
-
-
-def _regression(
-    examples: DataFrame, vocabulary: list[str], training: LicenseTraining
-) -> tuple[list[list[float]], list[float]]:
-    """The calibrated weights by term and family, and the intercepts by family."""
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True).transform(examples)
-    model = LogisticRegression(
-        family="multinomial", regParam=training.penalty, maxIter=training.iterations, standardization=False
-    ).fit(vectors.where("not held_out"))
-    held_out = model.transform(vectors.where("held_out")).select("label", vector_to_array("rawPrediction").alias("raw"))
-    scale, unknown_bias = _calibration(held_out)
-    intercepts = (scale * model.interceptVector.toArray()).tolist()
-    intercepts[0] += unknown_bias
-    return (scale * model.coefficientMatrix.toArray().T).tolist(), intercepts
+    sample = drawn.select(_words(paragraph).alias("words")).distinct().withColumn("draw", F.xxhash64("words"))
+    sample = _once(sample.orderBy("draw").limit(training.background_paragraphs), terms=_terms(F.col("words")))
 
+    def resembles(template: Column) -> Column:
+        return _match(template, F.col("terms"))["share"] >= training.suspect_similarity
 
-def _calibration(held_out: DataFrame) -> tuple[float, float]:
-    """The factor on all logits, and the addition to that of ``unknown``, with the least held-out log loss."""
-    grid = (
-        held_out.withColumn("scale", F.expr("explode(transform(sequence(5, 15), step -> step / 10d))"))
-        .withColumn("bias", F.expr("explode(transform(sequence(-4, 4), step -> step / 2d))"))
-        .withColumn("logits", F.expr("transform(raw, (logit, family) -> scale * logit + if(family = 0, bias, 0))"))
-    )
-    loss = "avg(ln(aggregate(logits, 0d, (total, logit) -> total + exp(logit))) - logits[label])"
-    best = aggregate(grid, ["scale", "bias"], loss=loss).orderBy("loss", "scale", "bias").first()
-    return best.scale, best.bias
+    ordinary = sample.where(~F.exists(F.flatten(_templates()), resembles))
+    return ordinary.selectExpr("0 as label", "terms", "pmod(draw, 4) = 3 as held_out", "draw")

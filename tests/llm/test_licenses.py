@@ -1,9 +1,15 @@
 import math
+import re
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from ebbcast.llm.corpus import read_corpus
-from ebbcast.llm.licenses import LicenseModel, _calibration
+from ebbcast.llm.license_texts import RESERVATIONS
+from ebbcast.llm.licenses import FAMILIES, TEMPLATES, LicenseModel, calibrate
 from ebbcast.sources.tables import small_table
 from tests.llm.samples import awkward_documents, by_id, prose, texts_table
 
@@ -26,42 +32,110 @@ UNSEEN = {
     "Apache helicopters flew over the public square.": "unknown",
     "The table was reserved for all of us.": "unknown",
     "Licensed under the Frobnitz Community License.": "unknown",
+    "Essays here carry a Creative Commons Attribution-Non-Commercial-Share Alike 4.0 License.": "CC-BY-NC",
+    "Maps: https://creativecommons.org/licenses/by-nd/2.5/": "CC-BY-ND",
+    "// It comes to you under the GNU General\n// Public License, version 3.": "GPL",
+    "Our manual falls under the GNU Free Documentation Licence.": "GFDL",
+    "(c) Example Inc., all rights reserved; shipped with a BSD-style licence.": "BSD",
 }
 
+# The licence texts that Debian and its relatives ship, by the start of their file names.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+SYSTEM_FAMILIES = {"CC0": "public-domain"}
+
+
+def plain_scan(text, model):
+    """A text's licence and its findings, from the model's weights."""
+    paragraphs = [[]]
+    for line in re.sub(r"\n[\W_]*?\n", "\n\0\n", text or "").split("\n"):
+        if line == "\0" and not paragraphs[-1]:
+            continue
+        paragraphs[-1].append(line)
+        if re.search(r"""\0|[.!?]["') \r]{0,3}$""", line):
+            paragraphs.append([])
+
+    def parts_of(wording):
+        words = re.findall(r"[^\W_]+", wording.lower().replace("licence", "license"))
+        return set(words), set(map(" ".join, pairwise(words)))
+
+    findings, evidence = [], Counter()
+    for number, lines in enumerate(paragraphs):
+        terms = set.union(*parts_of(" ".join(lines)))
+        odds = np.exp(np.sum([model.intercepts, *(model.weights[term] for term in terms & model.weights.keys())], 0))
+        family, probability = FAMILIES[odds.argmax()], odds.max() / odds.sum()
+        if family != "unknown":
+            templates = {wording: parts_of(wording)[1] or parts_of(wording)[0] for wording in TEMPLATES[family]}
+            shares = {wording: len(parts & terms) / len(parts) for wording, parts in templates.items()}
+            weights = [len(templates[one] & terms) * (one not in RESERVATIONS) for one in shares if shares[one] >= 0.75]
+            findings.append((number, family, probability, max(shares.values()), bool(weights)))
+            if weights:
+                evidence[family] += probability * max(weights)
+    return max(evidence, key=evidence.get, default="unknown"), findings
+
 
 @pytest.fixture(scope="module")
 def model(spark, tables):
     return LicenseModel.fit(read_corpus(spark, tables))
 
 
+def licenses_of(spark, model, texts):
+    found = by_id(model.scan(texts_table(spark, list(texts))))
+    return [found[number].license for number in range(len(found))]
+
+
 def test_unseen_wordings_get_their_family_and_paragraph(spark, model):
-    texts = [f"{prose(number, 30)}\n{prose(0, 5)} {line}\n{prose(1, 30)}" for number, line in enumerate(UNSEEN)]
+    texts = [f"{prose(number, 30)}.\n{prose(0, 5)} {line}\n\n{prose(1, 30)}" for number, line in enumerate(UNSEEN)]
     found = by_id(model.scan(texts_table(spark, texts)))
     assert {line: found[number].license for number, line in enumerate(UNSEEN)} == UNSEEN
     findings = [finding for row in found.values() for finding in row.findings]
     assert all(finding.paragraph == 1 and 0 < finding.probability <= 1 for finding in findings)
 
 
+def test_held_out_wordings_are_told_about_as_surely_as_rightly(model):
+    assert model.held_out.accuracy > 0.9
+    assert model.held_out.confidence == pytest.approx(model.held_out.accuracy, abs=0.03)
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="the system ships no licence texts")
+def test_whole_licence_texts_get_their_own_family_and_not_one_that_they_mention(spark, model):
+    files = sorted(SYSTEM_TEXTS.iterdir())
+    found = dict(zip((file.name for file in files), licenses_of(spark, model, (file.read_text() for file in files))))
+    assert found == {name: SYSTEM_FAMILIES.get(name.split("-")[0], name.split("-")[0]) for name in found}
+
+
+def test_evidence_is_pooled_and_a_grant_outranks_a_reservation(spark, model):
+    # The notices are made up for the test.
+    granted = "Copyright 2020 Example Inc. All rights reserved.\n" * 5 + "Licensed under the MIT License."
+    bundled = "One file is under the Mozilla Public License.\n" + "Released under the MIT License.\n" * 5
+    assert licenses_of(spark, model, [granted, bundled]) == ["MIT", "MIT"]
+
+
 def test_a_prediction_without_a_template_stays_unconfirmed(spark, model):
     (row,) = model.scan(texts_table(spark, ["Mozilla and its MPL"])).collect()
     assert row.license == "unknown" and [(found.family, found.confirmed) for found in row.findings] == [("MPL", False)]
 
 
-def test_a_common_footer_does_not_shrink_the_templates(spark):
-    # The footer and the statements are made up for the test.
-    footers = [f"{prose(number, 5)} Creative Commons Attribution 3.0 Unported License" for number in range(40)]
-    model = LicenseModel.fit(texts_table(spark, footers))
-    statements = ["Licensed under the Creative Commons Attribution License.", "Licensed under the attribution license."]
-    found = by_id(model.findings(texts_table(spark, statements)))
-    assert (found[0].family, found[0].similarity, found[0].confirmed) == ("CC-BY", 1, True)
-    assert (found[1].family, found[1].similarity, found[1].confirmed) == ("CC-BY", pytest.approx(3 / 7), False)
+def test_a_notice_keeps_its_family_however_common_it_is(spark):
+    # The footer is made up for the test.
+    footer = "This work is licensed under a Creative Commons Attribution 2.5 Generic License."
+    texts = [f"{prose(number, 5)} {footer}" for number in range(300)]
+    assert set(licenses_of(spark, LicenseModel.fit(texts_table(spark, texts)), texts)) == {"CC-BY"}
 
 
 def test_calibration_undoes_overconfidence_and_a_bias_against_unknown(spark):
     # The true log odds of the licence are half of the raw ones, less one.
     shares = {raw: 1 / (1 + math.exp(1 - raw / 2)) for raw in (-4, 0, 2, 6)}
     rows = [(int(draw < 200 * share), [0, raw]) for raw, share in shares.items() for draw in range(200)]
-    assert _calibration(small_table(spark, rows, "label int, raw array<double>")) == (0.5, 1.0)
+    assert calibrate(small_table(spark, rows, "label int, raw array<double>"))[:2] == (0.5, 1.0)
+
+
+def test_the_scan_equals_a_plain_version(spark, tables, model):
+    texts = [row.text for row in read_corpus(spark, tables).collect()] + [*UNSEEN, "\n".join(UNSEEN), None]
+    scan = model.scan(texts_table(spark, texts))
+    for number, row in by_id(scan).items():
+        family, findings = plain_scan(texts[number], model)
+        assert row.license == family and [found[:5] for found in row.findings] == list(map(pytest.approx, findings))
+    assert not re.search("Python|Arrow|Pandas|NestedLoop", scan._jdf.queryExecution().executedPlan().toString())
 
 
 def test_the_given_documents_are_flagged_where_they_state_a_licence(spark, tables, model):
