@@ -1,8 +1,8 @@
 """Document fingerprints and span comparisons, as column functions over polynomial prefix hashes.
 
-A fingerprint holds a text's length, its whole hash, and short hashes of its prefixes and suffixes at *rungs* of
-length that grow by a quarter. It is a few hundred characters for any text, and two of them tell, without the
-texts, how far these agree from either end. With the texts at hand, ``common_extension`` tells exactly.
+A fingerprint holds a text's length, its whole hash, and short hashes of the spans between *rungs*, whose distances
+from the start and from the end grow by a quarter. It is a few hundred characters for any text, and two of them
+tell, without the texts, in which spans these agree. With the texts at hand, ``common_extension`` tells exactly.
 
 Everything here works row by row, without a shuffle. Places and lengths count code points from 0. A null text is
 the empty text, and equal texts have equal fingerprints.
@@ -10,9 +10,8 @@ the empty text, and equal texts have equal fingerprints.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +23,15 @@ from ebbcast.llm.prefix_hashes import Powers, PrefixHashes
 
 RUNGS = np.array(list(accumulate(range(96), lambda rung, _: rung + max(rung // 4, 1), initial=1)))
 RUNG_DIGITS = 6
+
+# Shorter spans often agree by chance, so they count only as part of a common start or end.
+MIN_INNER_SPAN = 8
+
 CHUNK_BYTES = 1 << 18
 
 
 def fingerprint(text: Column | str) -> Column:
-    """``length:whole hash:prefix hashes:suffix hashes``, with the hashes in hexadecimal."""
+    """``length:whole hash:hashes from the start:hashes from the end``, in hexadecimal."""
 
     @F.arrow_udf("string")
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -39,9 +42,10 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
-    """The share of the longer text that two fingerprints show to be a common start or end; 1 for equal texts.
+    """The share of the longer text that two fingerprints show to be in common; 1 for equal texts.
 
-    It is at least four fifths of the true share, and never more than it. Null if a fingerprint is null.
+    A span counts if it lies equally far from the start, or from the end, of both. That covers at least four fifths
+    of a common start or end, and an edit that keeps the length costs only its span. Null if a fingerprint is null.
     """
 
     @F.arrow_udf("double")
@@ -62,6 +66,28 @@ def common_extension(text: Column | str, start: Column, other: Column | str, oth
     return _compare(PrefixHashes.common_extension, "long", text, other, start, other_start)
 
 
+def compare_versions(texts: DataFrame) -> DataFrame:
+    """Per ``doc_id``: how like its ``text`` is to an ``edited`` version, and as a yardstick to another, ``next_text``.
+
+    Also gives the text's size, the version's digest, both fingerprints, and the exact length of their common start.
+    """
+    printed = texts.fillna("", ["text", "edited"]).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint("text").alias("fingerprint"),
+        fingerprint("edited").alias("edited_fingerprint"),
+        fingerprint("next_text").alias("next_fingerprint"),
+        common_extension("text", F.lit(0), "edited", F.lit(0)).alias("common_start"),
+    )
+    return printed.select(
+        *("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"),
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"),
+        "common_start",
+    )
+
+
 def _compare(method: Callable, result: str, text: Column | str, other: Column | str, *numbers: Column) -> Column:
     @F.arrow_udf(result)
     def compare_spans(texts: pa.Array, others: pa.Array, places: pa.Array) -> pa.Array:
@@ -77,11 +103,12 @@ def _compare(method: Callable, result: str, text: Column | str, other: Column |
 
 def _fingerprints(hashes: PrefixHashes) -> Iterator[str]:
     counts = np.searchsorted(RUNGS, hashes.lengths, "right")
-    text, rung = owners(counts), RUNGS[ranges(0, counts)]
-    prefixes, suffixes = (_short_hex(hashes.span(text, start, rung)) for start in (0, hashes.lengths[text] - rung))
+    text, step = owners(counts), ranges(0, counts)
+    rung, width = RUNGS[step], np.diff(RUNGS, prepend=0)[step]
+    heads, tails = (_short_hex(hashes.span(text, at, width)) for at in (rung - width, hashes.lengths[text] - rung))
     wholes = hashes.span(np.arange(len(counts)), 0, hashes.lengths)
     for length, whole, (start, stop) in zip(hashes.lengths, wholes, pairwise(RUNG_DIGITS * bounds_of(counts))):
-        yield f"{length}:{whole:016x}:{prefixes[start:stop]}:{suffixes[start:stop]}"
+        yield f"{length}:{whole:016x}:{heads[start:stop]}:{tails[start:stop]}"
 
 
 def _short_hex(hashes: np.ndarray) -> str:
@@ -91,12 +118,26 @@ def _short_hex(hashes: np.ndarray) -> str:
 def _likeness(one: str, other: str) -> float:
     if one == other:
         return 1.0
-    lengths, _, prefixes, suffixes = zip(one.split(":"), other.split(":"))
-    shorter, longer = sorted(map(int, lengths))
-    return min(_last_common_rung(*prefixes) + _last_common_rung(*suffixes), shorter) / longer
+    lengths, _, heads, tails = zip(one.split(":"), other.split(":"))
+    from_start, from_end = _common_spans(*heads), _common_spans(*tails)
 
+    def counted_twice(length: int) -> int:
+        pairs = product(from_start, from_end)
+        return sum(max(min(stop, length - near) - max(start, length - far), 0) for (start, stop), (near, far) in pairs)
 
-def _last_common_rung(ladder: str, other: str) -> int:
-    places = range(0, min(len(ladder), len(other)), RUNG_DIGITS)
-    common = bisect_left(places, True, key=lambda at: ladder[at : at + RUNG_DIGITS] != other[at : at + RUNG_DIGITS])
-    return int(RUNGS[common - 1]) if common else 0
+    shorter, longer = sorted(map(int, lengths))
+    total = sum(stop - start for start, stop in (*from_start, *from_end))
+    return (total - max(counted_twice(shorter), counted_twice(longer))) / longer
+
+
+def _common_spans(ladder: str, other: str) -> list[list[int]]:
+    """The nearer and the farther rung of each stretch of spans with equal hashes."""
+    stretches = [[0, 0]]
+    for at, (near, far) in zip(range(0, min(len(ladder), len(other)), RUNG_DIGITS), pairwise([0, *RUNGS.tolist()])):
+        if ladder[at : at + RUNG_DIGITS] != other[at : at + RUNG_DIGITS]:
+            continue
+        if near == stretches[-1][1]:
+            stretches[-1][1] = far
+        elif far - near >= MIN_INNER_SPAN:
+            stretches.append([near, far])
+    return stretches

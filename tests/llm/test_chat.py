@@ -1,8 +1,11 @@
 import random
+from hashlib import sha256
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from ebbcast.llm import chat_digests
 from ebbcast.llm.chat import CONTROL_STRINGS, MARKERS, Budget, escape, format_windows, parse_turns, unescape
 from ebbcast.sources.tables import small_table
 from tests.llm.samples import texts_table
@@ -57,6 +60,47 @@ def test_windows_fit_the_budget_and_teach_each_answer_once(spark, max_task_turns
         assert done == len(turns)
 
 
+def plain_windows(turns):
+    """The text of each window. A turn belongs to the cell in which it ends, and is alone if it starts too early."""
+
+    def size(some):
+        return sum(len(text.split()) + 4 for _, text in some)
+
+    system = [turn for turn in turns[:1] if turn[0] == "system"]
+    room, rest = BUDGET.tokens - size(system), turns[len(system) :]
+    history = min(BUDGET.history_tokens, room // 2)
+    edges = list(accumulate((size([turn]) for turn in rest), initial=0))
+
+    def window_of(number):
+        cell = next(cell for cell in range(edges[-1]) if edges[number + 1] <= room + cell * (room - history))
+        return cell, edges[number] < cell * (room - history)
+
+    windows, before = {(0, False): []} if system else {}, []
+    windows |= {key: [rest[number] for number in numbers] for key, numbers in groupby(range(len(rest)), window_of)}
+    for own in windows.values():
+        repeated = before[-BUDGET.history_turns :]
+        while repeated and (size(repeated) > history or size(repeated + own) > room):
+            repeated.pop(0)
+        yield "".join(f"<|turn|>{role}<|text|>{text}<|end|>" for role, text in system + repeated + own)
+        before = own
+
+
+def test_windows_and_their_digests_equal_a_plain_version(spark):
+    unmarked = str.maketrans("", "", "<|\\")
+    given = {
+        conv_id: [(role, text.translate(unmarked)) for *_, role, text in conversation(conv_id, 30, conv_id % 2)]
+        for conv_id in range(6)
+    }
+    rows = [(conv_id, number, *turn) for conv_id, turns in given.items() for number, turn in enumerate(turns)]
+    windows = format_windows(small_table(spark, rows, TURNS), BUDGET, F.size(F.split("text", " ")))
+    expected = [(conv_id, *window) for conv_id, turns in given.items() for window in enumerate(plain_windows(turns))]
+    assert sorted(windows.select("conv_id", "window_no", "text").collect()) == expected
+    for row in chat_digests.read_back(windows).collect():
+        whole = "".join(f"{role}\n{text}\n" for role, text in given[row.conv_id])
+        answers = "".join(text for role, text in given[row.conv_id] if role == "assistant")
+        assert [row.turns_sha256, row.loss_sha256] == [sha256(text.encode()).hexdigest() for text in (whole, answers)]
+
+
 def test_awkward_and_empty_tables(spark):
     # Made-up turns with nulls, a tie, a repeated row, a forged role and texts far over the budget.
     long = "word " * 50_000

@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ebbcast.llm.fingerprints import common_extension, fingerprint, likeness, spans_equal
+from ebbcast.llm.fingerprints import common_extension, compare_versions, fingerprint, likeness, spans_equal
+from ebbcast.llm.neighbours import with_next_text
 from ebbcast.llm.prefix_hashes import BASES, PRIME, Powers, PrefixHashes
 from ebbcast.sources.tables import small_table
 from tests.llm.samples import awkward_documents, prose, strings
@@ -42,6 +43,24 @@ def test_likeness_is_close_below_the_true_common_ends(spark):
         assert 0.8 * true <= share <= true < 1
 
 
+def test_texts_that_differ_only_at_both_ends_are_alike(spark):
+    pairs = [(f"a{prose(1, words)}b", f"c{prose(1, words)}d") for words in (100, 40_000)]
+    table = small_table(spark, pairs, "a string, b string")
+    assert all(0.85 < row[0] < 1 for row in table.select(likeness(fingerprint("a"), fingerprint("b"))).collect())
+
+
+def test_each_document_is_compared_with_the_next_smaller_id_s(spark):
+    namesake = small_table(spark, [(6, "another text"), (2**60, "x"), (2**60 + 1, "xy")], "doc_id long, text string")
+    documents = awkward_documents(spark).unionByName(namesake, allowMissingColumns=True).repartition(3)
+    texts = sorted((row.doc_id, row.text or "") for row in documents.where("doc_id is not null").collect())
+    paired = with_next_text(documents)
+    assert sorted(paired.collect()) == sorted((*own, before) for own, (_, before) in zip(texts, texts[-1:] + texts))
+    compared = compare_versions(paired.withColumn("edited", F.col("text"))).collect()
+    assert all(row.near_edited == 1 and row.common_start == row.n_chars for row in compared)
+    assert sorted(row.doc_id for row in compared if row.near_next == 1) == [1, 3]
+    assert with_next_text(documents.limit(0)).count() == 0
+
+
 def test_span_functions_on_columns(spark):
     rows = [("x😀abcd", 2, "abcx", 0, 3), ("abcd", 0, "abcx", 0, 4), ("ab", 0, "ab", 0, 3), (None, None, "a", 0, 0)]
     table = small_table(spark, rows, "a string, i int, b string, j int, n int")

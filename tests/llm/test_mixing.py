@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import islice
 
 import pytest
+import xxhash
 
 from ebbcast.llm import jobs
 from ebbcast.llm.mixing import Mix, Recipe, apportion, named_weights, repeating_weights
@@ -53,6 +55,23 @@ def test_the_mix_meets_capped_targets_and_repeats_words_evenly(corpus):
     assert by_id(again.report()) == by_id(mix.report())
 
 
+def test_the_mix_equals_dealing_out_a_ring_of_single_words(corpus):
+    def seeded(content):
+        inner = xxhash.xxh64(content, 42).intdigest() if content is not None else 42
+        return int.from_bytes(xxhash.xxh64(recipe.seed.to_bytes(4, "little"), inner).digest(), signed=True)
+
+    recipe, rings, expected = Recipe(block_words=8, shard_blocks=50, seed=7), {}, Counter()
+    for doc_id, text, source in sorted(corpus.collect(), key=lambda row: seeded(row.doc_id.to_bytes(8, "little"))):
+        rings.setdefault(source, []).extend(text.split())
+    for source, words in rings.items():
+        start = 8 * (seeded(source and source.encode()) % -(-len(words) // 8))
+        rings[source] = iter((words[start:] + words[:start]) * recipe.max_epochs)
+    mix = Mix.plan(corpus, repeating_weights([5, 2, 1]), recipe)
+    for quota in mix.quotas.orderBy("shard").collect():
+        expected.update((quota.shard, word) for word in islice(rings[quota.source], 8 * quota.blocks))
+    assert Counter((row.shard, word) for row in mix.apply(corpus).collect() for word in row.text.split()) == expected
+
+
 def test_unweighted_sources_are_left_out_and_the_seed_selects(corpus):
     recipes = [Recipe(share=0.1, seed=seed) for seed in (1, 2)]
     mixes = [Mix.plan(corpus, named_weights({"B": 1}), recipe).pieces.collect() for recipe in recipes]
