@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ebbcast.functions.sql import aggregate, quoted
 from ebbcast.operators.groups import Groups
-from ebbcast.operators.joins import Lookup, join_on_keys
+from ebbcast.operators.joins import Lookup
 from ebbcast.operators.ordering import number_long_series, number_rows
 from ebbcast.sources.saved_table import Output
 from ebbcast.sources.scratch import stage, staging_scope
@@ -92,10 +92,11 @@ class Manifest:
             raise ValueError("A node needs room for two children")
         with staging_scope() as keep:
             leaves = keep(number_long_series(_leaves(documents, fields), ["source"], ["doc_id", "copy"], "rank"))
-            lower, subroots = _grow(leaves.selectExpr("source", "rank", "leaf as digest"), fan_out)
-            subroots = subroots.toDF("source", "subroot", "height", "documents")
-            sources = keep(number_rows(subroots, ["source"], "rank")[0])
-            upper, top = _grow(sources.selectExpr("'' as source", "rank", "subroot as digest"), fan_out)
+            sizes = Lookup.of(aggregate(leaves, ["source"], leaves="count(*)"), ["source"])
+            lower, subroots = _grow(sizes.join(leaves, rows_per_key="leaves"), "leaf", fan_out)
+            sources, count = number_rows(subroots.toDF("source", "subroot", "height", "documents"), ["source"], "rank")
+            sources = keep(sources)
+            upper, top = _grow(sources.withColumns({"source": F.lit(""), "leaves": F.lit(count)}), "subroot", fan_out)
             _, root, top_height, _ = top.first() or (None, None, 0, 0)
             records = keep(lower.unionByName(upper).dropDuplicates(["digest"]))
         return cls(root, top_height, list(fields), fan_out, records, sources, leaves)
@@ -171,12 +172,12 @@ class Manifest:
         """Every node on the way to a wanted ``node``, with its ``children`` and the ``segments`` collected so far."""
         places = wanted.distinct().select("node", F.posexplode("node").alias("depth", "digit"))
         steps = stage(places.withColumn("node", F.expr("slice(node, 1, depth)")).distinct())
-        top = wanted.sparkSession.range(1).select(
+        top = self.records.where(F.col("digest") == self.root).select(
             F.array().cast("array<int>").alias("node"),
-            F.lit(self.root).cast("string").alias("digest"),
+            "children",
             F.array().cast("array<struct<before array<string>, after array<string>>>").alias("segments"),
         )
-        levels = [self._open(top, 1, 0)]
+        levels = [stage(top)]
         for depth, nodes in sorted(steps.groupBy("depth").count().collect()):
             taken = levels[-1].join(steps.where(f"depth = {depth}").hint("merge"), "node")
             frontier = taken.select(
@@ -203,14 +204,14 @@ def _leaves(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     return numbered.withColumnRenamed("pos", "copy")
 
 
-def _grow(nodes: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
-    """Grow a tree over each ``source``'s digests, which are ranked from 0. No group is larger than one node.
+def _grow(nodes: DataFrame, digest: str, fan_out: int) -> tuple[DataFrame, DataFrame]:
+    """Grow a tree over each ``source``'s ``leaves`` digests, by their ``rank``. No group is larger than one node.
 
     Returns the records, and each tree's ``source``, top digest, height and number of leaves.
     """
-    sizes = Lookup.of(aggregate(nodes, ["source"], leaves="count(*)"), ["source"])
-    widest = sizes.table.selectExpr("nvl(max(leaves), 0)").first()[0]
-    levels = [sizes.join(nodes, rows_per_key="leaves").withColumn("children", F.lit(None).cast("array<string>"))]
+    widest = nodes.selectExpr("nvl(max(leaves), 0)").first()[0]
+    childless = "cast(null as array<string>) as children"
+    levels = [nodes.selectExpr("source", "leaves", "rank", f"{digest} as digest", childless)]
     while (span := fan_out ** (len(levels) - 1)) < widest:
         growing = levels[-1].where(f"leaves > {span}").withColumn("parent", F.expr(f"rank div {fan_out}"))
         in_order = "sort_array(collect_list(struct(rank, digest))).digest"
