@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +24,21 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("bigint(doc_id) as doc_id", "string(text) as text").where("doc_id is not null")
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Have the rows' session send Python at most 3 MB at a time, unless it has a limit of its own.
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have the session send Python at most 3 MB at a time, unless it has a limit of its own.
 
     Spark's default suits short rows. With whole texts, each task would hold several copies of tens of megabytes
     outside the JVM's heap.
     """
-    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, 3 << 20)
-    return rows
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(ARROW_BATCH_BYTES, 3 << 20)
+    try:
+        yield
+    finally:
+        spark.conf.unset(ARROW_BATCH_BYTES)
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from ebbcast.functions.sql import aggregate
 from ebbcast.llm.arrays import bounds_of, text_chunks
 from ebbcast.llm.components import component_roots
-from ebbcast.llm.corpus import identified_texts, in_small_batches, without_documents
+from ebbcast.llm.corpus import identified_texts, small_batches, without_documents
 from ebbcast.llm.shingles import Banding, jaccard_matrix, ngram_hashes
 from ebbcast.operators.joins import Lookup
 from ebbcast.sources.scratch import stage
@@ -70,11 +70,12 @@ class JaccardJoin:
 
     @classmethod
     def of(cls, documents: DataFrame, similarity: Similarity = Similarity()) -> JaccardJoin:
-        texts = in_small_batches(identified_texts(documents))
+        texts = identified_texts(documents)
         sketch = partial(_sketch, ngram_words=similarity.ngram_words, banding=similarity.banding)
         sketches = texts.mapInArrow(sketch, "doc_id long, digest binary, ngrams long, bands array<long>")
         longest = aggregate(sketches, ["doc_id"], sketch="max(struct(ngrams, digest, bands))")
-        sketches = stage(longest.select("doc_id", "sketch.*"))
+        with small_batches(documents.sparkSession):
+            sketches = stage(longest.select("doc_id", "sketch.*"))
         copied = aggregate(sketches.where("ngrams > 0"), ["digest"], text_id="min(doc_id)", copies="count(*)")
         marked = Lookup.of(copied.where("copies > 1"), ["digest"]).join(sketches, "left")
         marked = marked.withColumns({"text_id": F.coalesce("text_id", "doc_id"), "copies": F.expr("nvl(copies, 1)")})

@@ -7,6 +7,7 @@ found. Labels exist only for whole documents; the field learns about switches fr
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbcast.llm.arrays import bounds_of, byte_sizes, owners, portions, ranges, release_memory, run_starts, scramble
-from ebbcast.llm.corpus import in_small_batches
 from ebbcast.llm.crf import forward_backward
 from ebbcast.llm.words import NOT_LETTER, Words, split_words
 from ebbcast.operators.groups import first_rows
@@ -29,18 +29,21 @@ VERDICT = "struct<lang string, score double, spans array<struct<lang string, sta
 LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
 FEATURE_BITS = 17
+
+# Working memory follows words times languages, so a chunk has this many bytes divided by the number of languages.
+CHUNK_CELLS = 4_400_000
 CHUNK_BYTES = 1_100_000
 
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """The field is fitted on at most ``max_languages`` x ``excerpts`` x ``excerpt_chars`` characters.
+    """The field is fitted on ``excerpts`` of ``excerpt_chars`` per language, but on at most ``total_excerpts``.
 
     A word enters a language's lexicon if ``lexicon_excerpts`` of that language's excerpts have it. Training
     sequences switch to another excerpt after ``mean_run_words`` words on average.
     """
 
-    max_languages: int = 64
+    total_excerpts: int = 20_000
     excerpts: int = 300
     excerpt_chars: int = 1200
     lexicon_excerpts: int = 3
@@ -69,6 +72,11 @@ class Spellings:
         placed = scramble(self.points | ranges(0, self.lengths).astype(np.uint64) << 32)
         return np.add.reduceat(placed, bounds_of(self.lengths)[:-1])
 
+    def share_among(self, letters: np.ndarray) -> np.ndarray:
+        """For each word, the share of its letters that are among the given ones."""
+        is_among = np.isin(self.points, letters, kind="table") & (self.points != ord(" "))
+        return np.add.reduceat(is_among, bounds_of(self.lengths)[:-1], dtype=np.int64) / (self.lengths - 2)
+
     def part_hashes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Words and the hashes of their n-grams, prefixes and suffixes, one kind and size at a time."""
         word, place, bounds = owners(self.lengths), ranges(0, self.lengths), bounds_of(self.lengths)
@@ -85,9 +93,13 @@ class Spellings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per language: first the hashed features, then one feature per lexicon."""
+    """``weights`` has a row per language: first the hashed features, then one feature per lexicon.
+
+    ``letters`` are the code points that were seen in training.
+    """
 
     languages: tuple[str, ...]
+    letters: np.ndarray
     lexicons: tuple[np.ndarray, ...]
     weights: np.ndarray
     transitions: np.ndarray
@@ -95,13 +107,16 @@ class LanguageModel:
     def identify(self, text: Column | str) -> Column:
         """A struct of the whole text's main ``lang``, its ``score`` and the ``spans`` of each language.
 
-        The score is the expected share of words in the main language. A span starts at a code point, counted
-        from 0. A null text, one without a letter, and any text if no language is known, is ``und`` with score 0.
+        The score is the expected share of words in the main language. A word counts only by the share of its letters
+        that were seen in training, so a text in an unknown script scores 0. Ties go to the first language in
+        code-point order. A span starts at a code point, counted from 0. A null text, one without a letter, and any
+        text if no language is known, is ``und`` with score 0.
         """
 
         @F.arrow_udf(VERDICT)
         def identify_language(texts: pa.Array) -> pa.Array:
-            verdicts = [self._verdicts(texts[part]) for part in portions(byte_sizes(texts), CHUNK_BYTES)]
+            chunks = portions(byte_sizes(texts), min(CHUNK_BYTES, CHUNK_CELLS // len(self.languages)))
+            verdicts = [self._verdicts(texts[part]) for part in chunks]
             release_memory()
             return pa.concat_arrays(verdicts)
 
@@ -109,9 +124,8 @@ class LanguageModel:
             return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(VERDICT)
         return identify_language(F.col(text).cast("string") if isinstance(text, str) else text)
 
-    def _features(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _features(self, spellings: Spellings) -> tuple[np.ndarray, np.ndarray]:
         """The sparse feature matrix of different words, as pairs of word and feature."""
-        spellings = Spellings.of(vocabulary)
         pairs = [(word, (part >> 64 - FEATURE_BITS).view(np.int64)) for word, part in spellings.part_hashes()]
         hashes = spellings.word_hashes()
         for feature, lexicon in enumerate(self.lexicons, 1 << FEATURE_BITS):
@@ -124,10 +138,12 @@ class LanguageModel:
 
     def _verdicts(self, texts: pa.Array) -> pa.StructArray:
         words = letter_words(texts)
-        scores = self._scores(*self._features(words.vocabulary))[words.codes]
+        spellings = Spellings.of(words.vocabulary)
+        scores = self._scores(*self._features(spellings))[words.codes]
+        familiarity = spellings.share_among(self.letters)[words.codes]
         marginals = forward_backward(scores, self.transitions, words.counts).marginals()
         text, names = owners(words.counts), pa.array([*self.languages, UNDETERMINED])
-        expected = np.stack([np.bincount(text, column, len(texts)) for column in marginals.T], 1)
+        expected = np.stack([np.bincount(text, column * familiarity, len(texts)) for column in marginals.T], 1)
         main = np.where(words.counts > 0, expected.argmax(1), len(self.languages))
         score = np.minimum(expected.max(1) / np.maximum(words.counts, 1), 1.0)
 
@@ -149,23 +165,25 @@ class LanguageModel:
         for _ in range(training.updates):
             runs = random.geometric(1 / training.mean_run_words, lengths.sum())
             spliced = ranges(random.integers(len(labels), size=len(runs)), runs)[: lengths.sum()] % len(labels)
-            gradients = self._gradients(words.vocabulary, words.codes[spliced], labels[spliced], lengths)
-            for parameter, square, gradient in zip(parameters, squares, gradients):
-                square += gradient**2
-                parameter += training.rate * gradient / np.sqrt(square)
+            features, *gradients = self._gradients(words.vocabulary, words.codes[spliced], labels[spliced], lengths)
+            for parameter, square, gradient, columns in zip(parameters, squares, gradients, (features, slice(None))):
+                square[:, columns] += gradient**2
+                parameter[:, columns] += training.rate * gradient / np.sqrt(square[:, columns])
 
     def _gradients(
         self, vocabulary: pa.Array, codes: np.ndarray, labels: np.ndarray, lengths: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Observed less expected counts, of the features and of the transitions."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features that occur, and the observed less the expected counts of those and of the transitions."""
         used, codes = np.unique(codes, return_inverse=True)
-        word, feature = self._features(vocabulary.take(used))
+        word, feature = self._features(Spellings.of(vocabulary.take(used)))
         lattice = forward_backward(self._scores(word, feature)[codes], self.transitions, lengths)
         observed = np.eye(len(self.languages))[labels]
         surplus = [np.bincount(codes, column) for column in (observed - lattice.marginals()).T]
         later = np.flatnonzero(lattice.steps)
+        features, column = np.unique(feature, return_inverse=True)
         return (
-            np.stack([np.bincount(feature, of_word[word], self.weights.shape[1]) for of_word in surplus]),
+            features,
+            np.stack([np.bincount(column, of_word[word]) for of_word in surplus]),
             observed[later - 1].T @ observed[later] - lattice.expected_moves(),
         )
 
@@ -177,8 +195,9 @@ def fit_languages(documents: DataFrame, training: LanguageTraining = LanguageTra
     words, count = letter_words(sample["excerpt"]), len(languages)
     model = LanguageModel(
         tuple(languages),
+        np.unique(Spellings.of(words.vocabulary).points),
         _lexicons(words, labels, training.lexicon_excerpts),
-        np.zeros((count, (1 << FEATURE_BITS) + count)),
+        np.zeros((count, (1 << FEATURE_BITS) + count), np.float32),
         np.zeros((count, count)),
     )
     if count:
@@ -189,10 +208,14 @@ def fit_languages(documents: DataFrame, training: LanguageTraining = LanguageTra
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows, unchanged, whose ``text`` has a main language with at least ``min_score`` of its words.
 
-    The default lies below a half, so that a text which is evenly split between two languages stays.
+    The default lies below a half, so that a text which is evenly split between two languages stays. A model that
+    knows no language cannot reject one: it keeps every text that has a letter, and warns.
     """
+    if not model.languages:
+        warnings.warn("No language was learned, as no text was labelled; keeping all with a letter", stacklevel=2)
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     verdict = model.identify("text")
-    return in_small_batches(documents).where((verdict["lang"] != UNDETERMINED) & (verdict["score"] >= min_score))
+    return documents.where((verdict["lang"] != UNDETERMINED) & (verdict["score"] >= min_score))
 
 
 def letter_words(texts: pa.Array | pa.ChunkedArray) -> Words:
@@ -209,15 +232,16 @@ def _sample_excerpts(documents: DataFrame, training: LanguageTraining) -> pa.Tab
     labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.expr(f"shiftrightunsigned(xxhash64(text, {training.seed}), 1)"))
     sizes = Lookup.of(labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")), ["lang"])
-    if sizes.table.count() > training.max_languages:
-        raise ValueError(f"The labels name more than max_languages = {training.max_languages} languages")
+    wanted = min(training.excerpts, training.total_excerpts // max(sizes.table.count(), 1))
+    if not wanted:
+        raise ValueError(f"total_excerpts = {training.total_excerpts} does not allow one for each labelled language")
 
     # Drawing twice the wanted share first keeps a large language from passing through one task.
-    drawn = sizes.join(labelled).where(f"draw / pow(2, 63) < {2 * training.excerpts} / texts")
+    drawn = sizes.join(labelled).where(f"draw / pow(2, 63) < {2 * wanted} / texts")
     start = f"1 + draw % greatest(length(text) - {training.excerpt_chars} + 1, 1)"
     excerpts = drawn.selectExpr("lang", "draw", f"substr(text, {start}, {training.excerpt_chars}) as excerpt")
     excerpts = excerpts.distinct().where(F.col("excerpt").rlike(r"\p{L}"))
-    sample = first_rows(excerpts, ["lang"], ["draw"], training.excerpts, "rank").toArrow()
+    sample = first_rows(excerpts, ["lang"], ["draw"], wanted, "rank").toArrow()
     return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 

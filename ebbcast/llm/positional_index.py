@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbcast.llm.arrays import bounds_of, owners, portions, ranges, run_starts, text_chunks
-from ebbcast.llm.corpus import identified_texts, in_small_batches
+from ebbcast.llm.corpus import identified_texts, small_batches
 from ebbcast.llm.words import NOT_ALPHANUMERIC, split_words
 from ebbcast.sources.scratch import stage
 
@@ -50,11 +50,11 @@ class PositionalIndex:
         cls, documents: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES
     ) -> PositionalIndex:
         """Index every word, into the new folder ``path`` or else into a table that ends with the application."""
-        texts = in_small_batches(identified_texts(documents))
-        rows = texts.mapInArrow(lambda batches: _segments(batches, segment_bytes), POSTINGS)
-        if path is None:
-            return cls(stage(rows))
-        rows.write.parquet(path)
+        rows = identified_texts(documents).mapInArrow(lambda batches: _segments(batches, segment_bytes), POSTINGS)
+        with small_batches(documents.sparkSession):
+            if path is None:
+                return cls(stage(rows))
+            rows.write.parquet(path)
         return cls.load(documents.sparkSession, path)
 
     @classmethod

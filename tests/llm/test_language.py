@@ -1,3 +1,6 @@
+import re
+import zlib
+from functools import cache, reduce
 from itertools import pairwise, product
 
 import numpy as np
@@ -81,9 +84,22 @@ def test_the_model_does_not_depend_on_partitions_or_copies(labelled, model):
     np.testing.assert_array_equal(again.weights, model.weights)
 
 
-def test_too_many_languages_are_refused(labelled):
-    with pytest.raises(ValueError, match="max_languages"):
-        fit_languages(labelled, LanguageTraining(max_languages=2))
+def test_a_hundred_languages_share_the_bound_on_excerpts(spark):
+    # Made-up languages, each with four letters of its own.
+    alphabets = {f"l{number}": [chr(0x4E00 + 4 * number + step) for step in range(4)] for number in range(100)}
+    rows = [(prose(seed, 30, letters), lang, seed) for lang, letters in alphabets.items() for seed in range(6)]
+    table = small_table(spark, rows, "text string, lang string, seed int")
+    model = fit_languages(table.where("seed > 0"), LanguageTraining(total_excerpts=300, updates=20))
+    assert len(model.languages) == 100 and model.weights.nbytes < 64 << 20
+    assert table.where(model.identify("text")["lang"] != table.lang).isEmpty()
+    with pytest.raises(ValueError, match="total_excerpts"):
+        fit_languages(table, LanguageTraining(total_excerpts=99))
+
+
+def test_an_unknown_script_scores_nothing_and_the_tie_goes_to_the_first_language(spark, model):
+    greek = texts_table(spark, [prose(0, 30, ("κα", "λο", "μι"))])
+    assert greek.select(model.identify("text")).first()[0][:2] == ("aa", 0)
+    assert keep_identified(greek, model).isEmpty()
 
 
 def test_awkward_and_empty_tables(spark, model):
@@ -92,7 +108,8 @@ def test_awkward_and_empty_tables(spark, model):
     assert kept.columns == documents.columns
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 1, 5, 6]
     assert keep_identified(documents.limit(0), model).count() == 0
-    assert keep_identified(documents, fit_languages(documents.limit(0))).count() == 0
+    with pytest.warns(UserWarning, match="No language was learned"):
+        assert keep_identified(documents, fit_languages(documents.limit(0))).count() == kept.count()
 
 
 def test_held_out_documents_get_their_language(spark, tables):
@@ -100,3 +117,52 @@ def test_held_out_documents_get_their_language(spark, tables):
     found = held_out.join(read_corpus(spark, tables), "doc_id").collect()
     assert len(found) > 30 and all(0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == row.lang for row in found]) > 0.95
+
+
+def plain_identifier(model):
+    """A text's language and score from the model's weights, one word at a time and in log space."""
+
+    def mixed(number):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            number %= 2**64
+            number = (number ^ number >> shift) * factor
+        return number
+
+    def hashed(part):
+        return reduce(lambda before, letter: mixed(before + ord(letter)), part, 0)
+
+    @cache
+    def potentials(word):
+        padded, sizes = f" {word} ", range(1, min(len(word), 4) + 1)
+        parts = [hashed(padded[at : at + size]) for size in (1, 2, 3) for at in range(len(padded) - size + 1)]
+        parts += [mixed(hashed(end) + side) for size in sizes for side, end in ((1, word[:size]), (2, word[-size:]))]
+        whole = np.uint64(sum(mixed(ord(letter) | at << 32) for at, letter in enumerate(padded)) % 2**64)
+        listed = [2**17 + number for number, lexicon in enumerate(model.lexicons) if whole in lexicon]
+        return model.weights[:, [part >> 47 for part in parts] + listed].sum(1, float)
+
+    def messages(words, transitions):
+        message = np.zeros(len(transitions))
+        for word in words:
+            yield message
+            message = np.logaddexp.reduce((message + potentials(word))[:, None] + transitions)
+
+    def identify(text):
+        words, letters = re.findall(r"[^\W\d_]+", text.lower()), set(map(chr, model.letters.tolist()))
+        after, expected = list(messages(words[::-1], model.transitions.T)), 0
+        for word, before in zip(words, messages(words, model.transitions)):
+            joint = before + potentials(word) + after.pop()
+            expected += np.exp(joint - np.logaddexp.reduce(joint)) * sum(map(letters.__contains__, word)) / len(word)
+        return model.languages[expected.argmax()], expected.max() / len(words)
+
+    return identify
+
+
+def test_the_whole_job_equals_a_plain_version(spark, tables):
+    documents = read_corpus(spark, tables)
+    texts = dict(documents.select("doc_id", "text").collect())
+    trained_on = [doc_id for doc_id in texts if zlib.crc32(b"%d" % doc_id) % 4 != 2]
+    identify = plain_identifier(fit_languages(documents.where(documents.doc_id.isin(trained_on))))
+    found = by_id(jobs.identify_languages(spark, tables))
+    assert found.keys() == texts.keys()
+    for doc_id, text in texts.items():
+        assert found[doc_id][1:4] == pytest.approx((doc_id not in trained_on, *identify(text)))

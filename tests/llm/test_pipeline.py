@@ -1,11 +1,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ebbcast.llm import jobs
 from ebbcast.llm.chat import format_windows
-from ebbcast.llm.corpus import read_corpus
+from ebbcast.llm.corpus import ARROW_BATCH_BYTES, read_corpus
 from ebbcast.sources.scratch import stage
 from ebbcast.sources.tables import small_table
 from tests.llm.samples import DOCUMENTS, awkward_documents, prose
@@ -35,6 +36,15 @@ def test_every_stage_takes_effect_and_leaves_clean_documents(spark, folder):
         kept.append({row.doc_id for row in docs.select("doc_id").collect()})
     assert kept == [{None, 1, 5, 6, 11, 12, 13}, {1, 5, 6, 12, 13}, {1, 5, 6, 13}, {1, 5, 6, 13}, {1, 5, 6, 13}]
     assert docs.where("text like '%@%'").count() > 0 == docs.where("text like '%kim@%'").count()
+    assert docs.where("n_chars != length(text)").isEmpty() and not docs.where("doc_id = 5 and taken < 60000").isEmpty()
+    assert spark.conf.get(ARROW_BATCH_BYTES, None) is None
+
+
+def test_a_corpus_without_language_labels_survives(spark, folder):
+    unlabelled = awkward_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    with pytest.warns(UserWarning, match="No language was learned"):
+        kept = corpus_pipeline.keep_known_languages(spark, unlabelled, folder)
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 1, 5, 6]
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, folder):
