@@ -21,7 +21,10 @@ from ebbcast.sources.scratch import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents in which none of them stands out."""
+    """Learn the labelled languages, and drop the documents in which none of them stands out.
+
+    That includes texts in a script that no label covers. Without any label, all texts with a letter stay.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
@@ -37,12 +40,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with surrogates in place of its personal data and ``n_chars`` to match."""
-    return Pseudonyms.of(docs, surrogate_key(spark)).rewritten().withColumn("n_chars", F.length("text").cast("long"))
+    return _measured_again(Pseudonyms.of(docs, surrogate_key(spark)).rewritten())
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each use of a document in the mix, with its ``shard``, ``epoch`` and the words ``taken``."""
-    return Mix.plan(docs, repeating_weights(SOURCE_WEIGHTS)).apply(docs)
+    """A row for each use of a document in the mix, with its ``shard``, ``epoch`` and the words ``taken``.
+
+    A text at the end of a quota is cut to those words, and ``n_chars`` is that of the cut text.
+    """
+    return _measured_again(Mix.plan(docs, repeating_weights(SOURCE_WEIGHTS)).apply(docs))
+
+
+def _measured_again(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [
