@@ -1,44 +1,36 @@
 """Replacing personal data by keyed surrogates, in Spark SQL alone.
 
 E-mail, network and bank addresses, card, social security and phone numbers, and secrets are found by their shape.
-A person is found by a listed given name or a title before a capitalised word; every other use of those name words
-in the same document is then replaced as well.
+Names are found among the capitalised words, as ``people`` describes; their titles, initials and particles stay.
 
 An entity has one surrogate in the whole corpus, however it is spelt, so references stay intact. Different entities
-never share one, and none is a value that really occurs in the corpus. Listed given names are the exception to the
-last rule: they trade places within their script and gender.
+never share one, and none is a value or a capitalised word that really occurs in the corpus.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbcast.functions.sql import aggregate
-from ebbcast.llm.pii_patterns import GIVEN_NAMES, MAY_BE_SHAPED, NAME_WORD, SHAPES, TITLES, WORD_END, WORD_START
-from ebbcast.llm.surrogates import candidate, canonical, given_name_cycle, keyed_digest, spelt_like
+from ebbcast.llm.people import ROW_KEYS, names_among
+from ebbcast.llm.pii_patterns import CANDIDATE, LED_WORD, LINK, SHAPES
+from ebbcast.llm.surrogates import assign, canonical, spelt_like
 from ebbcast.operators.joins import Lookup
-from ebbcast.sources.scratch import stage
+from ebbcast.sources.scratch import stage, staging_scope
 
-# After this many collisions, each further attempt makes a surrogate one character longer.
-ATTEMPTS_IN_FORMAT = 6
-
-_GIVEN_NAME = "|".join(" ".join(GIVEN_NAMES.values()).split())
-_PERSON = (
-    rf"(?={NAME_WORD}\.? \p{{Lu}}){WORD_START}"
-    rf"(?:(?:{'|'.join(TITLES)})\.?|(?={NAME_WORD} )(?:{_GIVEN_NAME}))(?:[ -]{NAME_WORD}){{1,2}}{WORD_END}"
-)
-_ROW_KEYS = ("doc_id", "text_hash")
+# From a row's edits to an array with an element for each of its candidates, which is null if that stays.
+_BY_PLACE = """flatten(transform(edits, (edit, number) -> array_append(
+    array_repeat(string(null), edit.place - nvl(get(edits, number - 1).place, -1) - 1), edit.text)))"""
 
 
 @dataclass(frozen=True)
 class Pseudonyms:
     """The personal data of a corpus with its replacements. Both tables are as sensitive as the corpus.
 
-    - ``mentions``: ``doc_id``, the ``place`` among the document's mentions, ``kind``, ``mention`` and ``replacement``.
+    - ``mentions``: ``doc_id``, the ``place`` among the text's candidates, ``kind``, ``mention`` and ``replacement``.
     - ``entities``: each ``kind`` and canonical ``value`` with its ``surrogate``.
     """
 
@@ -48,72 +40,57 @@ class Pseudonyms:
 
     @classmethod
     def of(cls, documents: DataFrame, key: str) -> Pseudonyms:
-        """Search the ``text`` of every row. The same secret ``key`` and corpus give the same surrogates."""
+        """Search the ``text`` of every row. The same secret ``key`` and corpus give the same surrogates.
+
+        A name's word is a given name of the gender that its listing or most of its titles show, unless it ever
+        ends a longer name. Without such a majority, it is treated as a family name.
+        """
         if not key:
             raise ValueError("Surrogates need a secret key")
-        found = stage(_mentions(documents))
-        entities = aggregate(found, ["kind", "value"], uses="count(*)")
-        assigned = Lookup.of(_assign(entities, key.encode()), ["kind", "value"])
-        replacement = spelt_like(*map(F.col, ("kind", "mention", "value", "surrogate")))
-        mentions = assigned.join(found, rows_per_key="uses").withColumn("replacement", replacement)
-        return cls(documents, mentions.drop("value", "surrogate", "uses"), assigned.table)
+        with staging_scope() as keep:
+            candidates = stage(_candidates(documents))
+            real = stage(aggregate(candidates, ["value"], uses="count(*)"))
+            names = names_among(candidates.where("kind = 'name'"), real, documents)
+            found = stage(candidates.where("kind != 'name'").unionByName(names, allowMissingColumns=True))
+            role = """case when count_if(role = 'family') > 0 then 'family'
+                           when count_if(role = 'female') > count_if(role = 'male') then 'female'
+                           when count_if(role = 'female') < count_if(role = 'male') then 'male' end"""
+            entities = aggregate(found, ["kind", "value"], uses="count(*)", role=role)
+            entities = keep(assign(entities, real, key.encode()))
+            assigned = Lookup.of(entities, ["kind", "value"]).join(found, rows_per_key="uses")
+            replacement = spelt_like(*map(F.col, ("kind", "mention", "value", "surrogate"))).alias("replacement")
+            mentions = keep(assigned.select(*ROW_KEYS, "place", "kind", "lead", "mention", replacement))
+        return cls(documents, mentions, entities)
 
     def rewritten(self, count_column: str | None = None) -> DataFrame:
         """Every row, with the mentions in its ``text`` replaced and, if a column is named for it, their number.
 
         All other columns, and null, empty or clean texts, stay as they are. Ids may be null or repeated.
         """
-        edits = aggregate(
-            self.mentions,
-            _ROW_KEYS,
-            replacements="sort_array(collect_set(struct(place, replacement))).replacement",
-            names="collect_set(if(kind = 'name', mention, null))",
-        )
+        in_order = "sort_array(collect_set(struct(place, concat(lead, replacement) as text)))"
+        edits = Lookup.of(aggregate(self.mentions, ROW_KEYS, edits=in_order), ROW_KEYS)
         rows = self.documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-        edited = Lookup.of(edits, _ROW_KEYS).join(rows, "left", rows_per_key="1")
-        between = F.split("row.text", _mention_pattern(F.col("names")))
-        woven = F.array_join(F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new)), "")
-        row = F.col("row").withField("text", F.when(F.isnull("replacements"), F.col("row.text")).otherwise(woven))
+        candidates = F.regexp_extract_all("row.text", F.lit(CANDIDATE), 0)
+        replaced = F.zip_with(F.expr(_BY_PLACE), candidates, lambda new, old: F.coalesce(new, old))
+        woven = F.zip_with(F.split("row.text", CANDIDATE), replaced, lambda kept, new: F.concat_ws("", kept, new))
+        text = F.when(F.isnull("edits"), F.col("row.text")).otherwise(F.array_join(woven, ""))
+        row = F.col("row").withField("text", text)
         if count_column:
-            row = row.withField(count_column, F.expr("bigint(nvl(array_size(replacements), 0))"))
-        return edited.select(row.alias("row")).select("row.*")
-
-
-def _mention_pattern(names: Column) -> Column:
-    """Any shape, or one of a document's name words."""
-    shaped = f"{WORD_START}(?:{MAY_BE_SHAPED}(?:{'|'.join(SHAPES.values())})"
-    return F.concat(F.concat_ws("|", F.lit(shaped), names), F.lit(f"){WORD_END}"))
+            row = row.withField(count_column, F.expr("bigint(nvl(array_size(edits), 0))"))
+        return edits.join(rows, "left", rows_per_key="1").select(row.alias("row")).select("row.*")
 
 
-def _mentions(documents: DataFrame) -> DataFrame:
-    persons = F.array_join(F.regexp_extract_all("text", F.lit(_PERSON), 0), " ")
-    names = F.array_except(F.regexp_extract_all(persons, F.lit(NAME_WORD), 0), F.lit(list(TITLES)))
-    listed = F.regexp_extract_all("text", _mention_pattern(names), 0)
+def _candidates(documents: DataFrame) -> DataFrame:
+    """Every shaped value, and every capitalised word as a possible 'name'."""
+    listed = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    mentions = rows.select(*_ROW_KEYS, F.posexplode(listed).alias("place", "mention"))
-    mention = F.col("mention")
-    by_shape = [F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in {**SHAPES, "name": NAME_WORD}.items()]
+    matches = rows.select(*ROW_KEYS, F.posexplode(listed).alias("place", "match"))
+    matches = matches.withColumn("word", F.regexp_extract("match", LED_WORD, 1))
+    is_word, mention = F.col("word") != "", F.col("mention")
+    unlinked = F.regexp_replace("match", f"^{LINK}", "")
+    matches = matches.withColumn("mention", F.when(is_word, F.col("word")).otherwise(unlinked))
+    by_shape = [F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in SHAPES.items()]
     # What has no shape of its own was found by the label before it.
-    mentions = mentions.withColumn("kind", F.coalesce(*by_shape, F.lit("secret")))
-    return mentions.withColumn("value", canonical(F.col("kind"), mention))
-
-
-def _assign(entities: DataFrame, key: bytes) -> DataFrame:
-    """Let entities claim candidates until each has one that nobody else has and that is no real value."""
-    cycle = given_name_cycle(key)
-    traded = F.map_from_arrays(F.lit(list(cycle)), F.lit(list(cycle.values())))
-    kind, value = F.col("kind"), F.col("value")
-    table = stage(entities.withColumn("surrogate", F.when(kind == "name", F.try_element_at(traded, value))))
-    for attempt in count():
-        pending, settled = table.where("surrogate is null"), table.where("surrogate is not null")
-        if pending.isEmpty():
-            return table
-        seeded = pending.withColumn("seed", keyed_digest(key, F.concat_ws(" ", kind, F.lit(str(attempt)), value)))
-        drawn = candidate(kind, value, F.col("seed"), max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0))
-        claims = stage(seeded.withColumn("surrogate", drawn).drop("seed"))
-        # What is taken already makes a claim without a kind, which sorts first and so wins.
-        taken = table.select(F.explode(F.array_compact(F.array("value", "surrogate"))).alias("surrogate"))
-        rivals = claims.unionByName(taken, allowMissingColumns=True)
-        winners = aggregate(rivals, ["surrogate"], winner="min(struct(kind, value))").select("winner.*", "surrogate")
-        decided = claims.drop("surrogate").join(winners.where("kind is not null"), ["kind", "value"], "left")
-        table = stage(settled.unionByName(decided))
+    matches = matches.withColumn("kind", F.coalesce(F.when(is_word, "name"), *by_shape, F.lit("secret")))
+    lead = F.expr("left(match, length(match) - length(mention)) as lead")
+    return matches.select(*ROW_KEYS, "place", lead, "mention", "kind", canonical(F.col("kind"), mention).alias("value"))

@@ -1,79 +1,60 @@
-"""What personal data looks like: Java regular expressions, given names and alphabets."""
+"""What personal data looks like, as Java regular expressions."""
+
+from ebbcast.llm.name_lists import PARTICLES, TITLES
 
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
 
+# The starts of secrets that only tell their issuer, and so are kept.
+ISSUER = "(?:AKIA|gh[pousr]_|sk-|xox[abp]-)"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9a-fA-F]"
-_ISSUER = "(?:AKIA|gh[pousr]_|sk-|xox[abp]-)"
-_SECRET_LABEL = r"(?i:token|secret|password|passwd|(?:api|access|secret|private)[_-]?key)[\"']?\s{0,2}[:=]\s{0,2}[\"']?"
+_HYPHENATED_WORDS = r"[a-z]{1,15}(?:-[a-z]{1,15})++(?![\w-])"
 
 # Entities with a fixed shape, in the order in which they are tried. Card numbers need no valid check digit,
-# because a mistyped number is still somebody's.
+# because a mistyped number is still somebody's. They do need a network's first digits, which timestamps lack.
 SHAPES = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ipv6": rf"{_HEX}{{4}}(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})",
     "mac": rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2}(?: ?\d{4}){1,5}(?: ?\d{1,3})?",
-    "card": r"(?<!\d\.)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
+    "card": r"(?<!\d\.)(?=2[2-7]|[3-6])(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
-    "secret": (
-        rf"{_ISSUER}[\w-]{{16,}}+"
-        rf"|(?=[\w+/-]{{8}})(?=[A-Za-z_+/-]{{0,64}}+\d)(?<={_SECRET_LABEL})[\w+/-]++"
+    "phone": (
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+        r"|\+\d(?:[ .()-]{0,2}\d){7,14}|(?<!\d[ .,])\d{3} \d{3}[ -]\d{4}(?![ .,]\d)"
     ),
+    "secret": rf"{ISSUER}(?!{_HYPHENATED_WORDS})[\w-]{{16,}}+",
 }
 
 # Every shape has a digit, an at sign, a bracket or a colon soon after its start, or starts with a secret's issuer.
 # Most words fail this one test.
-MAY_BE_SHAPED = rf"(?=[\p{{L}}._%+/-]{{0,64}}+[\p{{N}}@(:]|{_ISSUER})"
-
-# The starts of secrets that only tell their issuer, and so are kept.
-SECRET_ISSUER = f"^{_ISSUER}?"
+_MAY_BE_SHAPED = rf"(?=[\p{{L}}._%+/-]{{0,64}}+[\p{{N}}@(:]|{ISSUER})"
 
-NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+"
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra")
+# After a label, a secret is any six characters or more with a digit or a symbol among them.
+_SECRET_LABEL = r"(?i:token|secret|password|passwd|(?:api|access|secret|private)[_-]?key)[\"']?\s{0,2}[:=]\s{0,2}[\"']?"
+_LABELLED_SECRET = (
+    rf"""(?=[^\s"'\d!@#$%^&*]{{0,64}}+[\d!@#$%^&*])(?=[^\s"']{{6}})(?<=[:=]\s{{0,2}}["']?)(?<={_SECRET_LABEL})"""
+    r"""(?:[^\s"'.,;)]|[.,;)](?=[^\s"'.,;)]))++"""
+)
 
-# Common given names by script and gender.
-GIVEN_NAMES = {
-    ("Latin", "female"): """
-        Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel
-        Jane Jennifer Jessica Julia Karen Laura Linda Lisa Maria Marie Mary Olivia Patricia Sarah Sofia Susan""",
-    ("Latin", "male"): """
-        Ahmed Andrew Antonio Bob Carlos Charles Daniel David Edward George Hans Henry Jacques James Javier John
-        Joseph Juan Klaus Lucas Luis Matthew Michael Miguel Paul Peter Pierre Richard Robert Thomas William""",
-    ("Cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
-    ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
-    ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
-}
+CAPITALISED_WORD = r"(?:[OD]['’])?\p{Lu}[\p{L}\p{M}]++"
 
-# The endings of family names that show gender.
-GENDERED_ENDING = "(?:ова|ева|ина|ская|ов|ев|ин|ский|ου|ος|ης|ας)?$"
+# A lower-case word of running text, rather than part of an address or a path.
+LOWER_CASE_WORD = r"""(?<![^\s("'])\p{Ll}[\p{L}\p{M}]++(?![\p{N}@_/]|\.[\p{L}\p{N}])"""
 
-# The consonants and vowels from which family names are made, by script.
-SYLLABLE_LETTERS = {
-    "Cyrillic": ("бвгдзклмнпрст", "аеиоу"),
-    "Greek": ("βγδζκλμνπρτφ", "αειου"),
-    "Latin": ("bdfghklmnprstvz", "aeiou"),
-}
+# What may lead up to a name's word: a link to the word before, titles, and initials.
+_PARTICLES = f"(?:(?:{'|'.join(PARTICLES)}) )*+"
+LINK = f"(?:-| {_PARTICLES})"
+_TITLES = "|".join(rf"{title}|{title.upper()}(?=\.)" for titles in TITLES.values() for title in titles)
+_TITLES_AND_INITIALS = rf"(?:(?=\p{{Lu}})(?:(?:{_TITLES})\.? {_PARTICLES})*+(?:\p{{Lu}}\. ?(?=\p{{Lu}}))*+)"
+LED_WORD = rf"\A{LINK}?{_TITLES_AND_INITIALS}(?!{SHAPES['secret']})({CAPITALISED_WORD})\z"
 
-# Classes of characters, each with the first and the last of the characters that replace them.
-ALPHABETS = (
-    (r"\p{N}", "0", "9"),
-    (r"[\p{IsCyrillic}&&\p{Lu}]", "А", "Я"),
-    (r"\p{IsCyrillic}", "а", "я"),
-    (r"[\p{IsGreek}&&\p{Lu}]", "Α", "Ρ"),
-    (r"\p{IsGreek}", "α", "ρ"),
-    (r"\p{IsHebrew}", "א", "ת"),
-    (r"\p{IsArabic}", "ا", "غ"),
-    (r"\p{IsDevanagari}", "क", "ह"),
-    (r"\p{IsHiragana}", "あ", "ん"),
-    (r"\p{IsKatakana}", "ア", "ン"),
-    (r"\p{IsHan}", "一", "龥"),
-    (r"\p{IsHangul}", "가", "힣"),
-    (r"\p{Lu}", "A", "Z"),
-    (r"\p{L}", "a", "z"),
+# Anything that may be personal data, with its lead. A link follows straight on from the match before.
+CANDIDATE = (
+    rf"(?:\G(?<=[\p{{L}}\p{{M}}]){LINK})?{WORD_START}"
+    rf"(?:{_LABELLED_SECRET}|{_MAY_BE_SHAPED}(?:{'|'.join(SHAPES.values())})|{_TITLES_AND_INITIALS}{CAPITALISED_WORD})"
+    rf"{WORD_END}"
 )
-HEX_ALPHABETS = (("[0-9]", "0", "9"), ("[a-f]", "a", "f"), ("[A-F]", "A", "F"))

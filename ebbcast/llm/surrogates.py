@@ -1,26 +1,32 @@
-"""Keyed stand-ins for personal data, of the same kind, script and format, as Spark SQL expressions."""
+"""Giving every entity a keyed stand-in of its own format that nobody else has, in Spark SQL alone.
+
+Each entity first draws from its own keyed digest, so it keeps its surrogate in other corpora unless it collides.
+Those that do collide queue up by format. A format walks its keyed order of values and hands the free ones to its
+queue. Only when that walk has passed every value does the rest of the queue move on to a wider format.
+"""
 
 from __future__ import annotations
 
 import hashlib
-import hmac
-from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.llm.pii_patterns import (
-    ALPHABETS,
-    GENDERED_ENDING,
-    GIVEN_NAMES,
-    HEX_ALPHABETS,
-    SECRET_ISSUER,
-    SYLLABLE_LETTERS,
-)
+from ebbcast.functions.sql import aggregate
+from ebbcast.limits import task_count
+from ebbcast.llm.formats import capacity, characters, format_of, member, widened
+from ebbcast.llm.name_lists import FAMILY_PREFIX
+from ebbcast.operators.groups import Groups
+from ebbcast.operators.joins import Lookup
+from ebbcast.sources.scratch import stage
 
 # Kinds that are the same entity however their digits are grouped, and those that are in any case.
 GROUPED_KINDS = ("iban", "card", "ssn", "phone")
-CASELESS_KINDS = ("email", "ipv6", "mac")
+CASELESS_KINDS = ("email", "ipv6", "mac", "name")
+
+# A walk passes at least this many values, and is cut into stretches of that length.
+STRETCH = 256
 
 
 def keyed_digest(key: bytes, message: Column) -> Column:
@@ -30,15 +36,6 @@ def keyed_digest(key: bytes, message: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
 
-def given_name_cycle(key: bytes) -> dict[str, str]:
-    """Each listed name's successor, in a keyed order of the names of its script and gender. No two share one."""
-    successors = {}
-    for names in GIVEN_NAMES.values():
-        ordered = sorted(names.split(), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        successors.update(zip(ordered, ordered[1:] + ordered[:1]))
-    return successors
-
-
 def canonical(kind: Column, mention: Column) -> Column:
     """What all spellings of an entity have in common. A phone number's country code is no part of it."""
     national = F.regexp_replace(mention, r"^\+(?:\d{1,3}(?=\D)|\d)|[^0-9A-Z]", "")
@@ -62,94 +59,59 @@ def spelt_like(kind: Column, mention: Column, value: Column, surrogate: Column)
         slot = F.length(bare(F.left(mention, place + 1)))
         return F.when(character.rlike("[0-9A-Z]"), F.substr(filling, slot, F.lit(1))).otherwise(character)
 
+    filled = F.concat(F.array_join(F.transform(characters(mention), fill), ""), F.substr(filling, slots + 1))
+    prefix = F.regexp_extract(surrogate, FAMILY_PREFIX, 0)
     return (
-        F.when(kind.isin(*GROUPED_KINDS), F.concat(_map_characters(mention, fill), F.substr(filling, slots + 1)))
+        F.when(kind.isin(*GROUPED_KINDS), filled)
         .when(kind.isin(*CASELESS_KINDS) & (mention != value) & (mention == F.upper(mention)), F.upper(surrogate))
+        .when(kind == "name", F.concat(F.initcap(prefix), F.initcap(F.substr(surrogate, F.length(prefix) + 1))))
         .otherwise(surrogate)
     )
 
 
-def candidate(kind: Column, value: Column, seed: Column, extra_characters: int = 0) -> Column:
-    """A stand-in drawn from ``seed``. Extra characters make room where all stand-ins of the right length are taken."""
-    filler = F.when(kind.isin("name", "email"), "a" * extra_characters).otherwise("1" * extra_characters)
-    value = F.when(kind == "email", F.concat(filler, value)).otherwise(F.concat(value, filler))
-    issuer, domain = F.regexp_extract(value, SECRET_ISSUER, 0), F.regexp_extract(value, r"\.[^.]+$", 0)
-    return (
-        F.when(kind == "name", _family_name(value, seed))
-        .when(kind == "ipv4", _ipv4(value, seed))
-        .when(kind == "card", _card(value, seed))
-        .when(kind == "iban", _iban(value, seed))
-        .when(kind == "email", F.concat(_scrambled(F.left(value, F.length(value) - F.length(domain)), seed), domain))
-        .when(value.rlike("^[0-9a-fA-F:]+$"), _scrambled(value, seed, HEX_ALPHABETS))
-        .otherwise(F.concat(issuer, _scrambled(F.substr(value, F.length(issuer) + 1), seed)))
-    )
-
-
-def _draw(seed: Column, place: Column, choices: Column | int) -> Column:
-    return F.pmod(F.xxhash64(seed, place), choices)
-
-
-def _map_characters(text: Column, change: Callable[[Column, Column], Column]) -> Column:
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), change), "")
-
-
-def _scrambled(text: Column, seed: Column, alphabets: Sequence[tuple[str, str, str]] = ALPHABETS) -> Column:
-    """Replace each letter and digit by one of its own alphabet."""
-
-    def replace(character: Column, place: Column) -> Column:
-        points = [
-            F.when(character.rlike(pattern), ord(first) + _draw(seed, place, ord(last) - ord(first) + 1))
-            for pattern, first, last in alphabets
-        ]
-        return F.coalesce(F.decode(F.unhex(F.lpad(F.hex(F.coalesce(*points)), 4, "0")), "UTF-16BE"), character)
-
-    return _map_characters(text, replace)
-
-
-def _family_name(name: Column, seed: Column) -> Column:
-    """Alternating consonants and vowels of the name's script, before the ending that shows its gender."""
-    ending = F.regexp_extract(name, GENDERED_ENDING, 0)
-    by_script = [
-        F.when(name.rlike(rf"\p{{Is{script}}}"), F.lit(list(pair))) for script, pair in SYLLABLE_LETTERS.items()
-    ]
-    letters = F.coalesce(*by_script, F.lit(list(SYLLABLE_LETTERS["Latin"])))
+def assign(entities: DataFrame, real: DataFrame, key: bytes) -> DataFrame:
+    """Each ``kind``, ``value`` and ``uses`` with a ``surrogate`` that is no other's, and no ``value`` of ``real``.
 
-    def letter(_: Column, place: Column) -> Column:
-        choices = letters[place % 2]
-        return F.substr(choices, 1 + _draw(seed, place, F.length(choices)), F.lit(1))
-
-    stem = F.repeat(F.lit("."), F.greatest(F.length(name) - F.length(ending), F.lit(3)))
-    return F.concat(F.initcap(_map_characters(stem, letter)), ending)
-
-
-def _ipv4(address: Column, seed: Column) -> Column:
-    """Each number keeps its count of digits, and stays below 256."""
-
-    def number(digits: Column, place: Column) -> Column:
-        low = F.pow(10, F.length(digits) - 1).cast("long")
-        return low + _draw(seed, place, F.when(low == 100, 156).otherwise(9 * low))
-
-    return F.array_join(F.transform(F.split(address, r"\."), number).cast("array<string>"), ".")
-
-
-def _card(number: Column, seed: Column) -> Column:
-    """The first digit, which tells the network, stays. The last is a valid Luhn check digit."""
-    body = F.concat(F.left(number, F.lit(1)), _scrambled(F.substr(number, F.lit(3)), seed, HEX_ALPHABETS))
-
-    def weighted(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
-
-    digits = F.transform(F.regexp_extract_all(F.reverse(body), F.lit("."), 0), weighted)
-    return F.concat(body, F.pmod(-F.aggregate(digits, F.lit(0), lambda total, digit: total + digit), 10).cast("string"))
-
-
-def _iban(iban: Column, seed: Column) -> Column:
-    """The country stays, and the two check digits are valid modulo 97."""
-    country, account = F.left(iban, F.lit(2)), _scrambled(F.substr(iban, F.lit(5)), seed)
-
-    def append(rest: Column, character: Column) -> Column:
-        number = F.conv(character, 36, 10).cast("int")
-        return (rest * F.when(number < 10, 10).otherwise(100) + number) % 97
-
-    rest = F.aggregate(F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit("."), 0), F.lit(0), append)
-    return F.concat(country, F.format_string("%02d", 98 - rest), account)
+    Where several want the same one, the smallest keyed digest wins. A name's format follows its ``role``.
+    """
+    kind, value = F.col("kind"), F.col("value")
+    drawing = entities.select(
+        keyed_digest(key, F.concat_ws(" ", kind, value)).alias("turn"),
+        *("kind", "value", "uses", format_of(kind, value, F.col("role")).alias("slots"), F.lit(1).alias("walks")),
+    )
+    claims = stage(stage(drawing).withColumn("surrogate", member(kind, F.col("slots"), F.col("turn"), F.lit(0))))
+    taken, settled = real.selectExpr("value as surrogate"), []
+    while True:
+        wanted = claims.where("surrogate is not null")
+        winners = aggregate(wanted, ["surrogate"], winner="min(struct(turn, kind, value, uses))")
+        settled.append(stage(winners.join(taken, "surrogate", "left_anti").select("winner.*", "surrogate")))
+        taken = taken.union(settled[-1].select("surrogate"))
+        waiting = claims.drop("surrogate").join(settled[-1], "turn", "left_anti")
+        waiting = stage(waiting.withColumn("format", keyed_digest(key, F.concat_ws("\n", kind, "slots"))))
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, settled).drop("turn")
+        claims = stage(_walk(waiting, taken))
+
+
+def _walk(waiting: DataFrame, taken: DataFrame) -> DataFrame:
+    """Offer each ``format``'s first free values to its queue. Every further walk of a format goes four times as far."""
+    kind, slots = F.col("kind"), F.col("slots")
+    queues = aggregate(waiting, ["format", "kind", "slots"], queued="count(*)", walks="max(walks)")
+    reach = F.least(capacity(slots), F.expr(f"queued * pow(4, walks) + {STRETCH} * pow(4, walks - 1)")).cast("long")
+    queues = Lookup.of(queues.withColumn("reach", reach), ["format"])
+    total = queues.table.agg(F.sum("reach")).first()[0]
+    stretches = queues.table.withColumn("first", F.expr(f"explode(sequence(0, reach - 1, {STRETCH}))"))
+    steps = stretches.repartition(task_count(waiting.sparkSession, total, 5000, 1_000_000), "format", "first")
+    steps = steps.withColumn("index", F.expr(f"explode(sequence(first, least(first + {STRETCH}, reach) - 1))"))
+    values = steps.select("format", "index", member(kind, slots, F.col("format"), F.col("index")).alias("surrogate"))
+    free = stage(values).join(taken, "surrogate", "left_anti")
+
+    by_format = Groups.of_sizes(queues.table.selectExpr("format", "greatest(queued, reach) as row_count"), ["format"])
+    offers = by_format.apply(free, lambda rows, steps: steps.with_position(rows, ["index"]))
+    queued = by_format.apply(waiting, lambda rows, steps: steps.with_position(rows, ["turn"]))
+    full = queues.table.where(F.col("reach") == capacity(slots)).select("format", widened(kind, slots).alias("wider"))
+    served = by_format.join(queued.join(offers, ["format", "pos"], "left"), full, "left")
+    return served.selectExpr(
+        *("turn", "kind", "value", "uses", "nvl(wider, slots) as slots", "nvl2(wider, 1, walks + 1) as walks"),
+        "surrogate",
+    )
