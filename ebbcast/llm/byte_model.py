@@ -1,341 +1,146 @@
-"""Scoring documents in bits per byte, by online logistic context mixing.
+"""The price in bits of every piece of a vocabulary, by online logistic context mixing.
 
-Every byte of every training text is counted. Six predictors each give odds for the next
-bit; a mixer, whose weights are gated by how much evidence the longest contexts have, combines them; and an
-adaptive curve refines the result. Mixer and curve are learned online, in shards whose results are averaged.
+Six predictors each give odds for the next bit; a mixer, whose weights are gated by how much evidence the longest
+contexts have, combines them; and an adaptive curve refines the result. Every context has counters of its own, so
+the model grows with the corpus, and it is never gathered in one place.
 
-Every context has counters of its own, so the model grows with the corpus. The commonest contexts are broadcast, as
-many as the session's bound allows, and the others are joined. An event's *home* is the shortest of its contexts
-that is not broadcast. Its longer contexts occur only within that home, so one shuffle by home brings it all the
-counts that it lacks. Scoring does not change the model, so a score depends on no other scored text.
+The vocabulary is sorted and cut into *slices* of bounded size. Most contexts are starts of words, which all lie in
+one slice and are counted there. The others are *shared*: the last few bytes, and the starts of a slice's first and
+last word. Their counts are summed over all slices and sent back to those that have them.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from ebbcast.functions.sql import aggregate
-from ebbcast.limits import max_broadcast_bytes, max_group_rows
-from ebbcast.llm.arrays import bounds_of, byte_sizes, owners, portions, release_memory, run_starts, scramble, text_chunks
-from ebbcast.llm.context_mixing import WORD, Counters, Mixer, OnlineLearner, Predictors, byte_events, context_keys
-from ebbcast.llm.unigrams import count_at_rank
+from ebbcast.llm.arrays import release_memory, run_starts
+from ebbcast.llm.context_mixing import Counters, Evidence, Mixer, OnlineLearner, Predictors, order_keys
+from ebbcast.llm.pieces import LONG_WORD, Events
 from ebbcast.operators.joins import Lookup
-from ebbcast.sources.scratch import stage, staging_scope
+from ebbcast.operators.ordering import accumulate_long_series, number_rows
+from ebbcast.sources.scratch import stage
 
-TALLIES = "key long, count long"
-_SCORED = "doc_id long, n_bytes long, bits double"
-
-# A row is a text with the cost of its common events, or a parcel of rare events whose homes lie in one bucket.
-# A parcel has the events as ``keys``, and for each how far its text is from ``row``, in 16 bits.
-_PARTLY_SCORED = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "n_bytes": pa.int64(),
-        "bits": pa.float64(),
-        "row": pa.int64(),
-        "bucket": pa.int32(),
-        "keys": pa.binary(),
-        "offsets": pa.binary(),
-    }
-)
-PARCEL_TEXTS = 1 << 15
-BUCKET_EVENTS = 1 << 14
-
-# A broadcast context takes this much for each different byte that followed it: a key and eight states.
-ENTRY_BYTES = 24
-NO_HOME = -1
+SLICE_BYTES = 1 << 20
+EVENTS_AT_ONCE = 1 << 11
 
-# Joined costs are summed as whole numbers, so that the order in which they arrive cannot change a score.
+# Prices are whole numbers, so that the order in which they are added cannot change a score.
 UNITS_PER_BIT = 1 << 24
 
-CHUNK_BYTES = 1 << 18
-TALLY_KEYS = 3 << 19
-EVENTS_AT_ONCE = 1 << 11
-MEMO_BITS = 22
-
-# An online learner sees this many events, in batches. A frequent event comes several times, not as one heavy step.
-SHARD_EVENTS = 1 << 20
+# A learner sees a frequent event several times, not as one heavy step. The weight of such a visit is raised where
+# a slice would otherwise need more extra visits than these.
+VISIT_WEIGHT, EXTRA_VISITS = 256, 1 << 19
 BATCH_EVENTS = 512
-MAX_EVENT_WEIGHT = 256
 LEARNING_RATE = 0.05
 
 
 @dataclass(frozen=True)
-class ByteModel:
-    """``counters`` holds the common contexts, and ``rare`` the training events that have others, if there are any."""
+class Slices:
+    """``rows`` has the pieces of each of ``count`` slices, and beside them the ``entries`` of its shared contexts."""
 
-    counters: Broadcast
-    rare: DataFrame | None
-    mixer: Mixer
+    rows: DataFrame
+    count: int
 
     @classmethod
-    def fit(cls, documents: DataFrame) -> ByteModel:
-        """Learn from the ``text`` of every row; null is the empty text. Without rows, every byte costs eight bits."""
-        texts = documents.selectExpr("string(text) as text")
-        with staging_scope() as keep:
-            events = stage(aggregate(texts.mapInArrow(_count_events, TALLIES), ["key"], count="sum(count)"))
-            common, is_whole = _fit_counters(events)
-            counters = documents.sparkSession.sparkContext.broadcast(common)
-            if is_whole:
-                return cls(counters, None, _fit_mixer(events.withColumn("home", F.lit(None).cast("int")), counters))
-            housed = keep(events.mapInArrow(partial(_with_homes, counters=counters), f"{TALLIES}, home int"))
-        return cls(counters, housed.where("home is not null"), _fit_mixer(housed, counters))
-
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_bytes``, ``bits``, ``bits_per_byte`` and the ``log10_probability`` of its text.
-
-        What is scored are the text's words, with A to Z lower-cased, each with one byte after it, and an end byte.
-        A null or empty text is just that end.
-        """
-        measure = partial(_code_lengths, counters=self.counters, mixer=self.mixer, is_whole=self.rare is None)
-        texts = documents.selectExpr("bigint(doc_id) as doc_id", "string(text) as text")
-        scored = texts.mapInArrow(measure, _SCORED) if self.rare is None else self._score_by_join(texts, measure)
-        return scored.selectExpr("*", "bits / n_bytes as bits_per_byte", "-bits * log10(2) as log10_probability")
-
-    def _score_by_join(self, texts: DataFrame, measure: Callable) -> DataFrame:
-        """Measure each rare event beside the training events of its home. A crowded bucket is served in many lanes."""
-        limit = max_group_rows(texts.sparkSession)
-        buckets = math.ceil(self.rare.count() / min(BUCKET_EVENTS, limit))
-        pack = partial(_partly_scored, measure=measure, buckets=buckets)
-        partly = stage(texts.mapInArrow(pack, from_arrow_schema(_PARTLY_SCORED)))
-        asked = partly.where("bucket is not null").select("row", "bucket", "keys", "offsets")
-        sizes = aggregate(asked, ["bucket"], lanes=f"int(ceil(sum(length(offsets)) / 2 / {limit}))")
-        crowded = Lookup.of(sizes.where("lanes > 1"), ["bucket"])
-        asked = crowded.join(asked, "left").withColumn("lane", F.expr("pmod(hash(row), nvl(lanes, 1))"))
-        known = crowded.join(self.rare.selectExpr("key", "count", f"home % {buckets} as bucket"), "left")
-        met = (
-            known.withColumn("lane", F.expr("explode(sequence(0, nvl(lanes, 1) - 1))"))
-            .unionByName(asked, allowMissingColumns=True)
-            .repartition("bucket", "lane")
-            .drop("lanes", "lane")
-            .sortWithinPartitions(F.expr("2L * bucket + int(row is not null)"))
-        )
-        costs = met.mapInArrow(partial(_rare_lengths, counters=self.counters, mixer=self.mixer), TALLIES)
-        rare = aggregate(costs.withColumnRenamed("key", "row"), ["row"], units="sum(count)")
-        scored = partly.where("bucket is null").join(rare, "row", "left")
-        return scored.selectExpr("doc_id", "n_bytes", f"bits + nvl(units, 0) / {UNITS_PER_BIT} as bits")
-
-
-def _fit_counters(events: DataFrame) -> tuple[Counters, bool]:
-    """The counters of the commonest contexts that fit a broadcast, and whether those are all."""
-    tallies = events.mapInArrow(_count_contexts, TALLIES).withColumn("context", F.shiftright("key", 8))
-    entries = aggregate(tallies.repartition("context"), ["context", "key"], uses="sum(count)")
-    entries = stage(entries.selectExpr("key", "uses", "sum(uses) over (partition by context) as count"))
-    rare_count = count_at_rank(entries, max_broadcast_bytes(events.sparkSession) // ENTRY_BYTES + 1)
-    common = entries.where(F.col("count") > rare_count).drop("count").toArrow()
-    return Counters.of(*_summed(*_numbers(common, "uses"))), not rare_count
-
-
-def _fit_mixer(events: DataFrame, counters: Broadcast) -> Mixer:
-    visits = f"ceil(count / {MAX_EVENT_WEIGHT})"
-    shards = math.ceil(events.selectExpr(f"nvl(sum({visits}), 0)").first()[0] / SHARD_EVENTS)
-    mixer = Mixer.untrained()
-    if not shards:
-        return mixer
-    # Visits are numbered in two steps, so that not even the commonest event needs a long array.
-    stream = (
-        events.withColumn("first", F.expr(f"explode(sequence(1L, {visits}, {EVENTS_AT_ONCE}L))"))
-        .withColumn("visit", F.expr(f"explode(sequence(first, least(first + {EVENTS_AT_ONCE - 1}, {visits})))"))
-        .selectExpr("*", f"float(count / {visits}) as weight", "hash(key, visit) as turn")
-        .selectExpr("key", "weight", "turn", "home", "if(home is not null and visit = 1, count, 0) as count")
-        .repartitionById(shards, F.pmod(F.coalesce("home", "turn"), F.lit(shards)))
-        .sortWithinPartitions("turn", "key")
-    )
-    learned = stream.drop("turn", "home").mapInArrow(partial(_learn, counters=counters), "place long, value float")
-    means = aggregate(learned, ["place"], value="float(avg(value))").toArrow().sort_by("place")["value"].to_numpy()
-    return Mixer(means[: mixer.weights.size].reshape(mixer.weights.shape), means[mixer.weights.size :])
-
-
-def _numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
-    return [batch["key"].to_numpy().view(np.uint64), *(batch[name].to_numpy() for name in names)]
+    def of(cls, vocabulary: DataFrame, slice_bytes: int = SLICE_BYTES) -> Slices:
+        """``vocabulary`` has each different ``piece``, its ``count`` in training, which may be 0, and its ``uses``."""
+        numbered, _ = number_rows(vocabulary, ["piece"])
+        placed = accumulate_long_series(numbered, [], {"start": (F.sum, F.length("piece"))})
+        pieces = stage(placed.selectExpr("piece", "count", "uses", f"int(nvl(start, 0) div {slice_bytes}) as slice"))
+        apart = cls(pieces, pieces.selectExpr("nvl(max(slice), 0) + 1").first()[0])
+
+        tallies = stage(apart._each(_shared_tallies, "slice int, key long, count long, first boolean"))
+        tallies = tallies.withColumn("context", F.shiftright("key", 8))
+        totals = aggregate(tallies, ["context", "key"], count="sum(count)", slices="count_if(first)")
+        contexts = aggregate(totals, ["context"], entries="collect_list(struct(key, count))", slices="sum(slices)")
+        asked = tallies.where("first").select("slice", "context")
+        returned = Lookup.of(contexts, ["context"]).join(asked, rows_per_key="slices").select("slice", "entries")
+        return cls(pieces.unionByName(stage(returned), allowMissingColumns=True), apart.count)
+
+    def learn(self) -> Mixer:
+        """Learn online in every slice, and average each parameter by how much evidence each slice had for it."""
+        learned = self._each(_learn, "place long, value double, evidence double")
+        # Rounding keeps the order of the sums from showing in the result.
+        mean = "float(round(sum(value * evidence) / sum(evidence), 5))"
+        means, mixer = aggregate(learned, ["place"], value=mean).toArrow(), Mixer.untrained()
+        values = np.append(mixer.weights, mixer.refiner)
+        values[means["place"].to_numpy()] = means["value"].to_numpy()
+        return Mixer(values[: mixer.weights.size].reshape(mixer.weights.shape), values[mixer.weights.size :])
+
+    def price(self, mixer: Mixer) -> DataFrame:
+        """The vocabulary, with the ``units`` that each piece costs."""
+        return self._each(partial(_price, mixer=mixer), "piece binary, count long, uses long, units long")
+
+    def _each(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        def on_slice(rows: pa.Table) -> pa.Table:
+            result = work(rows)
+            release_memory()
+            return result
+
+        return self.rows.repartitionById(self.count, "slice").groupBy("slice").applyInArrow(on_slice, schema)
+
+
+class _Slice:
+    """One slice's events, with the states of all the counters that they pass."""
+
+    def __init__(self, rows: pa.Table):
+        self.pieces = rows.select(["piece", "count", "uses"]).drop_null()
+        self.events = events = Events.of(self.pieces["piece"], self.pieces["count"].to_numpy())
+        keys, counts = (column.to_numpy() for column in pc.list_flatten(rows["entries"]).flatten())
+        shared = Counters.of(*_summed(keys.view(np.uint64), counts))
+        self._predictors, self._of_gram = Predictors(), shared.look_up(order_keys(events.grams).T)
+        self._of_word = Counters.of(events.keys, events.counts).states
+        elsewhere = events.on_edge | (events.keys < LONG_WORD)
+        self._of_word[elsewhere] = shared.look_up(events.word_keys()[elsewhere])
+
+    def evidence(self, chosen: np.ndarray, counted: bool = False) -> Evidence:
+        of_orders = self._of_gram.take(self.events.gram[chosen], 0)
+        states = np.concatenate([of_orders, self._of_word.take(chosen, 0)[:, None]], 1)
+        return self._predictors.evidence(states, self.events.keys[chosen], counted)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(run_starts(keys))
-    return keys[starts], np.add.reduceat(counts[order], starts)
-
-
-def _combined(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Sum the counts of equal keys, holding a bounded number of them."""
-    held, fresh = [], 0
-    for tally in tallies:
-        held.append(tally)
-        fresh += len(tally[0])
-        if fresh > TALLY_KEYS // 2:
-            held, fresh = [_summed(*map(np.concatenate, zip(*held)))], 0
-            if len(held[0][0]) > TALLY_KEYS:
-                yield _tally_batch(*held.pop())
-    if held:
-        yield _tally_batch(*_summed(*map(np.concatenate, zip(*held))))
-
-
-def _tally_batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"key": keys.view(np.int64), "count": counts})
-
-
-def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = text_chunks(batches, CHUNK_BYTES)
-    return _combined(np.unique(byte_events(chunk["text"])[0], return_counts=True) for chunk in chunks)
-
-
-def _context_tallies(events: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of all predictors with their counts. Short words are counted by their order already."""
-    keys, is_long = context_keys(events), events >> 40 >= WORD
-    tallies = [*(_summed(of_order, counts) for of_order in keys[:WORD]), _summed(keys[WORD, is_long], counts[is_long])]
-    return tuple(map(np.concatenate, zip(*tallies)))
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _combined(_context_tallies(*_numbers(batch, "count")) for batch in batches)
-
-
-def _homes(events: np.ndarray, common: Counters) -> np.ndarray:
-    """A hash of each event's home. Homes with the same hash share a task, but no counters."""
-    keys, homes = context_keys(events), np.full(len(events), NO_HOME, np.int32)
-    # The longest context has the largest key, and is rare if any is.
-    is_rare = ~common.look_up(keys.max(0))[1]
-    keys = keys[:, is_rare]
-    shortest = common.look_up(keys)[1].argmin(0)
-    homes[is_rare] = scramble(keys[shortest, np.arange(len(shortest))] >> 8) >> 33
-    return homes
-
-
-def _with_homes(batches: Iterator[pa.RecordBatch], counters: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        homes = _homes(*_numbers(batch), counters.value)
-        yield pa.record_batch([*batch.columns, pa.array(homes, mask=homes == NO_HOME)], ["key", "count", "home"])
-
-
-def _learn(batches: Iterator[pa.RecordBatch], counters: Broadcast) -> Iterator[pa.RecordBatch]:
-    """A shard holds whole homes, and so can count their rare contexts itself."""
-    held = [_numbers(batch, "weight", "count") for batch in batches]
-    if not held:
-        return
-    events, weights, counts = map(np.concatenate, zip(*held))
-    held.clear()
-    predictors = Predictors(counters.value, Counters.of(*_context_tallies(events[counts > 0], counts[counts > 0])))
-    learner = OnlineLearner(LEARNING_RATE)
-    for start in range(0, len(events), BATCH_EVENTS):
-        part = slice(start, start + BATCH_EVENTS)
-        learner.learn(predictors.evidence(events[part], counted=True), weights[part])
-    values = np.concatenate([learner.mixer.weights.ravel(), learner.mixer.refiner])
-    yield pa.record_batch({"place": np.arange(len(values)), "value": values})
-
-
-def _measure(events: np.ndarray, predictors: Predictors, mixer: Mixer) -> np.ndarray:
-    parts = np.split(events, range(EVENTS_AT_ONCE, len(events), EVENTS_AT_ONCE))
-    return np.concatenate([mixer.code_lengths(predictors.evidence(part)) for part in parts])
-
-
-def _code_lengths(
-    batches: Iterator[pa.RecordBatch], counters: Broadcast, mixer: Mixer, is_whole: bool
-) -> Iterator[pa.RecordBatch]:
-    """Sum the costs of each text's common events, and list its others with their homes."""
-    # The cost of recent events is remembered. No event is all ones, since UTF-8 has no byte 255.
-    remembered, costs = np.full(1 << MEMO_BITS, ~np.uint64(0)), np.zeros(1 << MEMO_BITS, np.int32)
-    predictors = Predictors(counters.value)
-
-    def measure(events: np.ndarray) -> np.ndarray:
-        """The 32 bits of each cost, which is not negative, or else the complement of the event's home, which is."""
-        homes = np.full(len(events), NO_HOME, np.int32) if is_whole else _homes(events, counters.value)
-        answers, is_common = ~homes, homes == NO_HOME
-        answers[is_common] = _measure(events[is_common], predictors, mixer).astype(np.float32).view(np.int32)
-        return answers
-
-    def places_of(events: np.ndarray) -> np.ndarray:
-        return (events * np.uint64(0x9E3779B97F4A7C15) >> 64 - MEMO_BITS).view(np.int64)
-
-    for chunk in text_chunks(batches, CHUNK_BYTES):
-        events, lengths = byte_events(chunk["text"])
-        places = places_of(events)
-        answers, missed = costs.take(places), np.flatnonzero(remembered.take(places) != events)
-        new, which = np.unique(events[missed], return_inverse=True)
-        measured = measure(new)
-        remembered[places_of(new)], costs[places_of(new)], answers[missed] = new, measured, measured[which]
-        bounds, rare = bounds_of(lengths), np.flatnonzero(answers < 0)
-        listed = pa.StructArray.from_arrays([events[rare].view(np.int64), ~answers[rare]], ["key", "home"])
-        answers[rare] = 0
-        totals = np.add.reduceat(answers.view(np.float32), bounds[:-1], dtype=np.float64)
-        scored = {"doc_id": chunk["doc_id"], "n_bytes": lengths, "bits": totals}
-        if not is_whole:
-            scored["rare"] = pa.ListArray.from_arrays(np.searchsorted(rare, bounds).astype(np.int32), listed)
-        yield pa.record_batch(scored)
-
-
-def _partly_scored(batches: Iterator[pa.RecordBatch], measure: Callable, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Number the texts, and gather the rare events of a bounded number of them at a time."""
-    short = (batch[start : start + PARCEL_TEXTS] for batch in batches for start in range(0, len(batch), PARCEL_TEXTS))
-    first = row = TaskContext.get().partitionId() << 33
-    held, events = [], 0
-    for texts in measure(short):
-        columns = {name: texts[name] for name in ("doc_id", "n_bytes", "bits")}
-        yield _partly_scored_batch(row=row + np.arange(len(texts)), **columns)
-        held.append(texts["rare"])
-        row, events = row + len(texts), events + len(texts["rare"].values)
-        if events > TALLY_KEYS or row - first >= PARCEL_TEXTS:
-            yield _parcels(pa.concat_arrays(held), first, buckets)
-            held, events, first = [], 0, row
-    if events:
-        yield _parcels(pa.concat_arrays(held), first, buckets)
-    release_memory()
-
-
-def _partly_scored_batch(**columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
-    nulls = {field.name: pa.nulls(len(columns["row"]), field.type) for field in _PARTLY_SCORED}
-    return pa.record_batch(nulls | columns, schema=_PARTLY_SCORED)
-
-
-def _parcels(rare: pa.ListArray, first_row: int, buckets: int) -> pa.RecordBatch:
-    events, homes = (column.to_numpy() for column in rare.flatten().flatten())
-    # Equal events are put side by side, where they compress well.
-    places = (homes % buckets).astype(np.uint64) << 32 | scramble(events) >> 32
-    order = np.argsort(places)
-    numbers, events = (places[order] >> 32).astype(np.int32), events[order].astype("<u8")
-    offsets = owners(rare.value_lengths().to_numpy()).astype("<u2")[order]
-    starts = np.flatnonzero(run_starts(numbers))
-    keys, offsets = ([part.tobytes() for part in np.split(column, starts)[1:]] for column in (events, offsets))
-    return _partly_scored_batch(row=np.full(len(starts), first_row), bucket=numbers[starts], keys=keys, offsets=offsets)
-
-
-def _rare_lengths(batches: Iterator[pa.RecordBatch], counters: Broadcast, mixer: Mixer) -> Iterator[pa.RecordBatch]:
-    """The units that rare events cost, by text. Each bucket's training events come before its parcels."""
-
-    def runs() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = np.flatnonzero(run_starts(batch["bucket"].to_numpy()))
-            yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
-
-    def costs(bucket: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        known, predictors = [[np.zeros(0, np.uint64), np.zeros(0, np.int64)]], None
-        for run in bucket:
-            trained, parcels = run[: run["row"].null_count], run[run["row"].null_count :]
-            if len(trained):
-                known.append(_numbers(trained, "count"))
-            if len(parcels) and predictors is None:
-                # Lanes of one bucket that meet in a task each bring a copy of its training events.
-                events, counts = map(np.concatenate, zip(*known))
-                events, first = np.unique(events, return_index=True)
-                predictors = Predictors(counters.value, Counters.of(*_context_tallies(events, counts[first])))
-            sizes = byte_sizes(parcels["keys"]) // 8
-            for part in portions(sizes, TALLY_KEYS):
-                keys, offsets = (b"".join(parcels[part][name].to_pylist()) for name in ("keys", "offsets"))
-                events, which = np.unique(np.frombuffer(keys, "<u8"), return_inverse=True)
-                rows = np.repeat(parcels[part]["row"].to_numpy(), sizes[part]) + np.frombuffer(offsets, "<u2")
-                yield rows, np.rint(_measure(events, predictors, mixer) * UNITS_PER_BIT).astype(np.int64)[which]
-
-    buckets = groupby(runs(), lambda run: run["bucket"][0].as_py())
-    yield from _combined(tally for _, bucket in buckets for tally in costs(bucket))
-    release_memory()
+    order = np.argsort(keys)
+    starts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _shared_tallies(pieces: pa.Table) -> pa.Table:
+    """The slice's counts in its shared contexts. The ``first`` key of each context is marked."""
+    events = Events.of(pieces["piece"], pieces["count"].to_numpy())
+    gram_counts = np.bincount(events.gram, events.counts, len(events.grams)).astype(np.int64)
+    tallies = [_summed(keys, gram_counts) for keys in order_keys(events.grams)]
+    keys, counts = map(np.concatenate, zip(*tallies, (events.keys[events.on_edge], events.counts[events.on_edge])))
+    number = np.full(len(keys), pieces["slice"][0].as_py(), np.int32)
+    return pa.table({"slice": number, "key": keys.view(np.int64), "count": counts, "first": run_starts(keys >> 8)})
+
+
+def _learn(rows: pa.Table) -> pa.Table:
+    """The parameters that one shuffled pass over the slice's training events has moved."""
+    own, learner = _Slice(rows), OnlineLearner(LEARNING_RATE)
+    counts = own.events.counts
+    visits = np.ceil(counts / max(VISIT_WEIGHT, counts.sum() / EXTRA_VISITS)).astype(np.int64)
+    order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(counts)), visits))
+    for start in range(0, len(order), BATCH_EVENTS):
+        chosen = order[start : start + BATCH_EVENTS]
+        learner.learn(own.evidence(chosen, counted=True), counts[chosen] / visits[chosen])
+    values, evidence = np.append(learner.mixer.weights, learner.mixer.refiner), learner.evidence()
+    moved = np.flatnonzero(evidence)
+    return pa.table({"place": moved, "value": values[moved].astype(np.float64), "evidence": evidence[moved]})
+
+
+def _price(rows: pa.Table, mixer: Mixer) -> pa.Table:
+    own = _Slice(rows)
+    events = np.arange(len(own.events.keys))
+    parts = np.split(events, events[EVENTS_AT_ONCE::EVENTS_AT_ONCE])
+    prices = np.rint(np.concatenate([mixer.code_lengths(own.evidence(part)) for part in parts]) * UNITS_PER_BIT)
+    units = np.bincount(own.events.piece, prices[own.events.event], len(own.pieces))
+    return own.pieces.append_column("units", pa.array(units.astype(np.int64)))

@@ -1,12 +1,7 @@
 """The arithmetic of a context-mixing model of bytes: events, bit predictors, a gated mixer and its refiner.
 
-An *event* is one byte with all that the model may know before it, packed into 64 bits: a tag for the word so far
-(24 bits), the four bytes before it (32 bits), and the byte. Text repeats few events very often, so counting,
-learning and scoring all work on different events rather than on every byte.
-
-The predictors' contexts are the last zero to four bytes, and the word so far. A word of under four bytes, with the
-byte before it, is one of the former, and its tag is that order. A longer word is told by its last four bytes and a
-hash as its tag. So of any two contexts of an event, one implies the other.
+The predictors' contexts are the last zero to four bytes, which are their own perfect hash, and a hash of the word
+so far. A *key* is a context (bits 8 up) and the byte that followed it.
 """
 
 from __future__ import annotations
@@ -14,16 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from ebbcast.llm.arrays import bounds_of, ranges, run_starts
-from ebbcast.llm.words import utf8_texts
+from ebbcast.llm.arrays import bounds_of, run_starts
 
-# The bits of an event that each predictor reads: those of orders 0 to 4, and then the word's.
-PREDICTORS = np.array([0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF, 0xFFFFFFFFFF, 0xFFFFFFFFFFFFFFFF], np.uint64)
-WORD = len(PREDICTORS) - 1
+# The bits of a byte and the four before it that the predictors of orders 0 to 4 read. The word's comes after them.
+ORDERS = np.array([0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF, 0xFFFFFFFFFF], np.uint64)
+PREDICTORS = len(ORDERS) + 1
 
-END = b"\n"
 COUNT_PRIOR = 0.3
 MAX_LOGIT = 12
 EVIDENCE_LEVELS = 8
@@ -34,47 +26,24 @@ EXACT_COUNTS = 32
 COUNTS = np.concatenate([np.arange(EXACT_COUNTS), EXACT_COUNTS * 1.06 ** np.arange(256 - EXACT_COUNTS)])
 
 
-def byte_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The events of all texts end to end, and how many each text has.
+def order_keys(grams: np.ndarray) -> np.ndarray:
+    """A row of keys for each order."""
+    return grams & ORDERS[:, None] | np.arange(len(ORDERS), dtype=np.uint64)[:, None] << 40
 
-    A text is spelt as its words, with A to Z lower-cased and each word followed by a space, and then one line feed.
-    """
-    spelt = [b" ".join([*text.lower().split(), END]) for text in utf8_texts(texts)]
-    lengths = np.array([len(text) for text in spelt])
-    # Seven more line feeds before each text keep its first contexts free of the text before it.
-    stream = (END * 7).join([b"", *spelt])
-    places = ranges(bounds_of(lengths + 7)[:-1], lengths)
-    events = np.ndarray(len(stream) - 7, ">u8", stream, strides=1)[places].astype(np.uint64) & 0xFFFFFFFFFF
-
-    previous = (events >> 8).astype(np.uint8)
-    word_starts = np.flatnonzero((previous == ord(" ")) | (previous == ord(END)))
-    sizes = np.diff(word_starts, append=len(events))
-    in_word = ranges(0, sizes).astype(np.uint32)
-    terms = (in_word << 8 | previous) * np.uint32(0x9E3779B1)
-    sums = np.cumsum((terms ^ terms >> 15) * np.uint32(0x85EBCA6B), dtype=np.uint32)
-    so_far = (sums - np.repeat(sums[word_starts], sizes)) >> 8
-    tags = np.where(in_word + 1 < WORD, in_word + 1, np.maximum(so_far, WORD))
-    return events | tags.astype(np.uint64) << 40, lengths
-
-
-def context_keys(events: np.ndarray) -> np.ndarray:
-    """Per predictor and event: the context (bits 8 up) and the byte."""
-    orders, tags = np.arange(WORD, dtype=np.uint64)[:, None], events >> 40
-    word = events & PREDICTORS[np.minimum(tags, WORD)] | tags << 40
-    return np.vstack([events & PREDICTORS[:WORD, None] | orders << 40, word])
-
-
-def bit_paths(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def bit_paths(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A row for each bit of the bytes, highest first: the bits before it under a leading 1, and the bit itself."""
-    led = (events & 0xFF | 0x100).astype(np.uint32) >> np.arange(7, -1, -1, dtype=np.uint32)[:, None]
+    led = (keys & 0xFF | 0x100).astype(np.uint32) >> np.arange(7, -1, -1, dtype=np.uint32)[:, None]
     return led >> 1, led & 1
 
 
-def counter_states(totals: np.ndarray) -> np.ndarray:
+def counter_states(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """The state for each pair of counts. Where one is too large, both are scaled down, which keeps their odds."""
-    scaled = totals / np.maximum(totals.max(1, keepdims=True) / COUNTS[-1], 1)
-    zeros, ones = np.searchsorted((COUNTS[:-1] + COUNTS[1:]) / 2, scaled).T
-    return (zeros << 8 | ones).astype("<u2")
+    states, large = zeros << 8 | ones, np.flatnonzero(np.maximum(zeros, ones) > EXACT_COUNTS)
+    totals = np.stack([zeros[large], ones[large]])
+    rounded = np.searchsorted((COUNTS[:-1] + COUNTS[1:]) / 2, totals / np.maximum(totals.max(0) / COUNTS[-1], 1))
+    states[large] = rounded[0] << 8 | rounded[1]
+    return states.astype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -87,25 +56,18 @@ class Counters:
     @classmethod
     def of(cls, keys: np.ndarray, counts: np.ndarray) -> Counters:
         """``keys`` are sorted and different."""
-        states = np.zeros((len(keys), 8), np.uint16)
+        states, counts_before = np.zeros((len(keys), 8), np.uint16), bounds_of(counts)
         for depth in range(8):
             starts = np.flatnonzero(run_starts(keys >> 8 - depth))
             ones = counts * (keys >> 7 - depth & 1).astype(np.int64)
-            totals = np.stack([np.add.reduceat(counts - ones, starts), np.add.reduceat(ones, starts)])
-            states[:, depth] = np.repeat(counter_states(totals.T), np.diff(starts, append=len(keys)))
+            edges = np.append(starts, len(keys))
+            totals, ones = np.diff(counts_before[edges]), np.diff(bounds_of(ones)[edges])
+            states[:, depth] = np.repeat(counter_states(totals - ones, ones), np.diff(edges))
         return cls(keys, states)
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The eight states for each key, and whether its context is here at all."""
-        if not len(self.keys):
-            return np.zeros((*keys.shape, 8), np.uint16), np.zeros(keys.shape, bool)
-        # A byte that never followed its context passes its nearest neighbour's counters until their bits part.
-        after = np.searchsorted(self.keys, keys)
-        below, above = self.keys.take(after - 1, mode="clip") ^ keys, self.keys.take(after, mode="clip") ^ keys
-        states, difference = self.states.take(after - (below < above), 0, mode="clip"), np.minimum(below, above)
-        unseen = difference > 0
-        states[unseen] *= difference[unseen][:, None] < 256 >> np.arange(8, dtype=np.uint64)
-        return states, difference < 256
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The eight states for each key. All must be listed, if only with a count of 0."""
+        return self.states[np.searchsorted(self.keys, keys)]
 
 
 @dataclass(frozen=True)
@@ -119,21 +81,19 @@ class Evidence:
 
 
 class Predictors:
-    """Looks up what is known about each bit of some events: in ``common``, or for other contexts in ``rare``."""
+    """Turns the states of counters into what the mixer reads."""
 
-    def __init__(self, common: Counters, rare: Counters | None = None):
+    def __init__(self):
         zeros, ones = COUNTS[:, None], COUNTS
-        self._common, self._rare = common, rare
         self._log_odds = np.log((ones + COUNT_PRIOR) / (zeros + COUNT_PRIOR)).astype(np.float32)
         self._levels = np.minimum(np.log1p(zeros + ones), EVIDENCE_LEVELS - 1).astype(np.uint8)
 
-    def evidence(self, events: np.ndarray, counted: bool = False) -> Evidence:
-        """If the events are ``counted`` in the table, one count is taken off, so that they look like new text."""
-        keys, (nodes, bits) = context_keys(events), bit_paths(events)
-        states, found = self._common.look_up(keys)
-        if self._rare is not None:
-            states[~found] = self._rare.look_up(keys[~found])[0]
-        states = np.ascontiguousarray(states.transpose(0, 2, 1))
+    def evidence(self, states: np.ndarray, keys: np.ndarray, counted: bool = False) -> Evidence:
+        """``states`` has eight for each of the keys' bytes and each predictor.
+
+        If the bytes are ``counted`` in them, one count is taken off, so that they look like new text.
+        """
+        states, (nodes, bits) = states.transpose(1, 2, 0).copy(), bit_paths(keys)
         if counted:
             step = np.where(bits, 1, 256).astype(np.uint16)
             own = states & 255 * step
@@ -141,7 +101,7 @@ class Predictors:
         # Weights depend on how often the two longest contexts were seen, and on the half of the byte.
         longest, word = self._levels.take(states[-2:])
         gates = ((longest * EVIDENCE_LEVELS + word) * 2 + (nodes >= 16)).astype(np.int64)
-        inputs = self._log_odds.take(states).reshape(len(keys), -1)
+        inputs = self._log_odds.take(states).reshape(PREDICTORS, -1)
         return Evidence(inputs, gates.ravel(), nodes.ravel(), bits.ravel().astype(np.float32))
 
 
@@ -157,7 +117,7 @@ class Mixer:
 
     @classmethod
     def untrained(cls) -> Mixer:
-        weights = np.full((len(PREDICTORS) + 1, 2 * EVIDENCE_LEVELS**2), 0.25, np.float32)
+        weights = np.full((PREDICTORS + 1, 2 * EVIDENCE_LEVELS**2), 0.25, np.float32)
         weights[[0, 1, -1]] = 0
         return cls(weights, np.zeros(256 * REFINER_KNOTS + 1, np.float32))
 
@@ -199,3 +159,7 @@ class OnlineLearner:
         for parameter, square, gradient in zip((self.mixer.weights, self.mixer.refiner), self._squares, gradients):
             square += gradient**2
             parameter += self.rate * gradient / np.sqrt(square)
+
+    def evidence(self) -> np.ndarray:
+        """For the weights and then the refiner: how large each parameter's gradients have been in all."""
+        return np.sqrt(np.append(*self._squares) - 1)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbcast.functions.sql import aggregate
 from ebbcast.llm import warc
-from ebbcast.llm.byte_model import ByteModel
 from ebbcast.llm.chat import format_windows
 from ebbcast.llm.corpus import in_fold, read_corpus
 from ebbcast.llm.decontamination import contamination
@@ -20,10 +21,10 @@ from ebbcast.llm.mixing import Mix, repeating_weights
 from ebbcast.llm.pii import Pseudonyms
 from ebbcast.llm.positional_index import PositionalIndex
 from ebbcast.llm.quality import REPEATED_WORDS, TOO_SHORT, QualityRules
-from ebbcast.llm.unigrams import UnigramModel
+from ebbcast.llm.scoring import TextModel
 from ebbcast.llm.variants import VariantRules
 from ebbcast.operators.joins import Lookup
-from ebbcast.sources.scratch import new_folder, stage
+from ebbcast.sources.scratch import stage, temporary_folder
 from ebbcast.sources.tables import on_all_cores
 
 # The weights that sources get in turn, in the order of their names.
@@ -34,7 +35,10 @@ SURROGATE_SECRET = "spark.ebbcast.surrogateSecret"
 
 def surrogate_key(spark: SparkSession) -> str:
     """The session's secret for surrogates. The default is public, so set your own before releasing a corpus."""
-    return spark.conf.get(SURROGATE_SECRET, "ebbcast")
+    secret = spark.conf.get(SURROGATE_SECRET, None)
+    if secret is None:
+        warnings.warn(f"{SURROGATE_SECRET} is not set, so anyone can test guesses at the surrogates", stacklevel=2)
+    return "ebbcast" if secret is None else secret
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +58,11 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, data_dir: str, archives: str | None = None) -> DataFrame:
-    """Write the pages as WARC archives, and list each page as it reads back, with revisits resolved."""
-    path = archives or new_folder(spark, "archives")
+    """Write the pages as WARC archives, and list each page as it reads back, with revisits resolved.
+
+    Without a folder for the ``archives``, they last only until the application ends.
+    """
+    path = archives or f"{temporary_folder(spark, 'archives')}/pages"
     warc.write_archives(read_corpus(spark, data_dir, "pages"), path)
     records = stage(
         warc.read_archives(spark, path).select(
@@ -76,21 +83,18 @@ def archive_pages(spark: SparkSession, data_dir: str, archives: str | None = Non
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log probability by context mixing, beside a unigram model's. A tenth is held out of both."""
+    """Each document's log probability by context mixing, beside a unigram model's. A tenth is held out of both.
+
+    Every row is counted and scored on its own, even if its id is null or repeated.
+    """
     documents = on_all_cores(read_corpus(spark, data_dir).select("doc_id", "text"))
     held_out = in_fold(0, 10)
-    training = documents.where(~held_out)
-    mixed = ByteModel.fit(training).score(documents).withColumnRenamed("log10_probability", "score")
-    unigrams = UnigramModel.fit(training)
-    return (
-        unigrams.score(documents)
-        .join(mixed, "doc_id")
-        .select(
-            *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
-            F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
-            F.col("log10_probability").alias("base_score"),
-            *("score", "n_bytes", "bits_per_byte"),
-        )
+    scores = TextModel.fit(documents, learns=~held_out).scores()
+    return scores.select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens"),
+        F.col("unigram_log10_probability").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        *("n_bytes", "bits_per_byte"),
     )
 
 

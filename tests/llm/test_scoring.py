@@ -5,20 +5,24 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ebbcast.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from ebbcast.llm import jobs
-from ebbcast.llm.byte_model import ByteModel
-from ebbcast.llm.context_mixing import Mixer, Predictors, bit_paths, byte_events, context_keys
+from ebbcast.llm.context_mixing import COUNTS, Counters, Mixer, Predictors
 from ebbcast.llm.corpus import read_corpus
-from ebbcast.llm.unigrams import UnigramModel
-from tests.llm.samples import awkward_documents, by_id, prose, strings, texts_table
+from ebbcast.llm.scoring import TextModel
+from tests.llm.samples import awkward_documents, by_id, prose, texts_table
 
 TRAINING = [prose(seed, 300) for seed in range(60)]
+SCORED = [
+    *(TRAINING[0], None, prose(1000, 100), "日本語 \x00", "kalomine " * 300, "a b I\tka É é a b I ka " + "x" * 70),
+    *(prose(5, 30) + " " + prose(5, 40), prose(1, 200, "0123456789")),
+]
 
 
 def tokens_of(text):
-    return [*(text or "").encode().lower().split(), None]
+    return [*(text or "").encode().lower().split(), b""]
 
 
 def unigram_scorer(training):
@@ -32,78 +36,107 @@ def unigram_scorer(training):
     return score, counts.total()
 
 
-def bits_of(text, model, mixer=None):
-    events, _ = byte_events(strings([text]))
-    return (mixer or model.mixer).code_lengths(Predictors(model.counters.value).evidence(events)).sum(dtype=float)
+def plain_bits(text):
+    """For each bit of a text: the number of its token, its six contexts, the byte so far, and the bit."""
+    before = b"    "
+    for number, token in enumerate(tokens_of(text)):
+        for place, byte in enumerate(token + b" "):
+            contexts = [before[4 - order :] for order in range(5)] + [("word", token[:place])]
+            for shift in range(7, -1, -1):
+                yield number, contexts, (256 | byte) >> shift + 1, byte >> shift & 1
+            before = before[1:] + bytes([byte])
+
+
+def plain_guesses(text):
+    """For each token that has a guess: its number, its gate, and whether the guess is right."""
+    tokens, successors, streak = tokens_of(text), {}, 0
+    for number, token in enumerate(tokens):
+        contexts = [tuple(tokens[number - length : number]) for length in (4, 3, 2, 1) if length <= number]
+        match = next((context for context in contexts if context in successors), None)
+        is_hit = successors.get(match) == token
+        if match:
+            yield number, 4 * (len(match) - 1) + sum(streak >= start for start in (1, 4, 12)), is_hit
+        streak = streak + 1 if is_hit else 0
+        successors.update(dict.fromkeys(contexts, token))
+
+
+@pytest.fixture(scope="module")
+def plain_score():
+    """The bits of a text, one at a time and from dictionaries of counts. Only the learned weights are the model's."""
+    bits = (bit for text in TRAINING for bit in plain_bits(text))
+    counts = Counter((context, node, bit) for _, contexts, node, bit in bits for context in contexts)
+    outcomes = Counter((gate, is_hit) for text in TRAINING for _, gate, is_hit in plain_guesses(text))
+
+    def rounded(count):
+        return COUNTS[np.abs(COUNTS - count).argmin()]
+
+    def score(text, mixer):
+        total, own, guessed = 0, Counter(), set()
+        for number, gate, is_hit in plain_guesses(text):
+            rate = (outcomes[gate, is_hit] + 1) / (outcomes[gate, True] + outcomes[gate, False] + 2)
+            total -= math.log2((own[gate, is_hit] + 32 * rate) / (own[gate, True] + own[gate, False] + 32))
+            own[gate, is_hit] += 1
+            guessed |= {number} if is_hit else set()
+        for _, contexts, node, bit in (step for step in plain_bits(text) if step[0] not in guessed):
+            seen = [(rounded(counts[context, node, 0]), rounded(counts[context, node, 1])) for context in contexts]
+            longest, word = (min(int(math.log1p(sum(pair))), 7) for pair in seen[-2:])
+            inputs = [*(math.log((ones + 0.3) / (zeros + 0.3)) for zeros, ones in seen), 1]
+            mixed = min(max(mixer.weights[:, (8 * longest + word) * 2 + (node >= 16)] @ inputs, -12), 12)
+            refined = mixed + np.interp(mixed, range(-12, 13), mixer.refiner[25 * node : 25 * node + 25])
+            total += math.log2(1 + math.exp(-refined if bit else refined))
+        return total
+
+    return score
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return ByteModel.fit(texts_table(spark, TRAINING))
-
-
-def test_every_training_bit_is_counted_by_every_predictor(spark):
-    texts = ["Ab  c", None, "é"]
-    counters = ByteModel.fit(texts_table(spark, texts)).counters.value
-    states = {
-        (predictor, key >> 8, node): state
-        for predictor, keys in enumerate(context_keys(byte_events(strings(texts))[0]))
-        for key, nodes, path in zip(keys, bit_paths(keys)[0].T, counters.look_up(keys)[0])
-        for node, state in zip(nodes, path)
-    }
-    assert np.array(list(states.values())).view(np.uint8).sum() == 6 * 8 * len("ab c \n\né \n".encode())
-
-
-def test_unseen_contexts_read_no_counts_of_others(spark):
-    # Made-up random words. The two alphabets share no context but the empty one.
-    seen, unseen = prose(0, 30_000, "abcdefghijklmnopqrstuvwxyz"), prose(1, 2000, "0123456789")
-    counters = ByteModel.fit(texts_table(spark, [seen])).counters.value
-    events, _ = byte_events(strings([unseen]))
-    after_digit = events[events >> 8 & 0xFF >= ord("0")]
-    assert not Predictors(counters).evidence(after_digit).inputs[1:].any()
-
-
-@pytest.mark.parametrize("bound", [0, 20_000])
-def test_contexts_beyond_the_broadcast_bound_are_joined_exactly(spark, model, configure, bound):
-    configure({MAX_BROADCAST_BYTES: bound, MAX_GROUP_ROWS: 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 700})
-    joined = ByteModel.fit(texts_table(spark, TRAINING))
-    sent = joined.counters.value
-    assert sent.keys.nbytes + sent.states.nbytes <= bound and model.rare is None
-    assert joined.mixer.weights == pytest.approx(model.mixer.weights)
-    texts = {0: TRAINING[0], 1: None, 2: prose(1000, 100), 3: "日本語 \x00", None: "kalomine " * 300}
-    table = texts_table(spark, texts)
-    scored = joined.score(table.unionAll(table)).collect()
-    assert Counter(row.doc_id for row in scored) == dict.fromkeys(texts, 2)
-    assert [row.bits for row in scored] == pytest.approx([bits_of(texts[row.doc_id], model) for row in scored])
+    return TextModel.fit(texts_table(spark, TRAINING))
+
+
+@pytest.mark.parametrize("bound, slice_bytes", [(0, 5000), (20_000, 30_000), (1 << 25, 1 << 20)])
+def test_scores_equal_a_bit_by_bit_version_however_the_work_is_shared(
+    spark, model, plain_score, configure, bound, slice_bytes
+):
+    configure({MAX_BROADCAST_BYTES: bound, MAX_GROUP_ROWS: 50, "spark.sql.execution.arrow.maxRecordsPerBatch": 700})
+    table, (unigrams, total) = texts_table(spark, SCORED), unigram_scorer(TRAINING)
+    scored = sorted(model.applied_to(table.unionAll(table), slice_bytes).scores().collect())
+    assert [row.bits for row in scored[::2]] == [row.bits for row in scored[1::2]]
+    for row, text in zip(scored[::2], SCORED, strict=True):
+        assert row.bits == pytest.approx(plain_score(text, model.mixer), rel=1e-5)
+        assert (row.n_bytes, row.train_tokens) == (sum(len(token) + 1 for token in tokens_of(text)), total)
+        assert (row.n_tokens, row.n_known, row.unigram_log10_probability) == pytest.approx(unigrams(text))
+
+
+def test_the_model_depends_on_the_training_rows_alone(spark, model, no_broadcasts):
+    again = TextModel.fit(texts_table(spark, TRAINING[::-1] * 2, 5), learns=F.col("doc_id") < len(TRAINING))
+    assert again.mixer.weights == pytest.approx(model.mixer.weights, abs=2e-5)
+    assert again.guess_rates.tolist() == model.guess_rates.tolist()
 
 
 def test_the_probabilities_of_all_next_bytes_sum_to_one(model):
-    for event in byte_events(strings(["kalo mine zq"]))[0]:
-        choices = event >> 8 << 8 | np.arange(256, dtype=np.uint64)
-        lengths = model.mixer.code_lengths(Predictors(model.counters.value).evidence(choices))
-        assert (2.0**-lengths).sum() == pytest.approx(1, abs=1e-4)
+    chance, choices = np.random.default_rng(0), np.arange(256, dtype=np.uint64)
+    for most in (1, 2, 50, 10**9):
+        counters = [Counters.of(choices, chance.integers(0, most, 256) * (choices % 3 > 0)) for _ in range(6)]
+        evidence = Predictors().evidence(np.stack([each.states for each in counters], 1), choices)
+        assert (2.0 ** -model.mixer.code_lengths(evidence)).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_learning_shortens_unseen_text_to_near_its_entropy(model):
+def test_learning_shortens_unseen_text_to_near_its_entropy(spark, model, plain_score):
     text = prose(1000, 2000)
+    shuffled = "".join(random.Random(0).sample(text, len(text)))
+    found = by_id(model.applied_to(texts_table(spark, [text, shuffled])).scores())
     entropy = 2000 * (math.log2(3) + 3 * math.log2(10))
-    assert 0.97 * entropy < bits_of(text, model) < min(1.1 * entropy, bits_of(text, model, Mixer.untrained()))
-    assert bits_of("".join(random.Random(0).sample(text, len(text))), model) > 2 * bits_of(text, model)
-    assert model.mixer.refiner.any()
-
-
-def test_a_score_depends_on_its_own_text_alone(spark, model):
-    texts = [prose(1, 50), None, "", prose(2, 100_000), prose(1, 50).upper(), "日本語 \x00"]
-    found = by_id(model.score(texts_table(spark, texts, 1)))
-    assert [found[number].bits for number in range(6)] == pytest.approx([bits_of(text, model) for text in texts])
-    assert found[0].bits == found[4].bits and found[1].n_bytes == 1
+    assert 0.97 * entropy < found[0].bits < min(1.1 * entropy, plain_score(text, Mixer.untrained()))
+    assert found[1].bits > 2 * found[0].bits and model.mixer.refiner.any()
 
 
-def test_rare_words_are_scored_exactly_by_a_join(spark, no_broadcasts):
-    texts = [*TRAINING[:5], None, "", "unseen Unseen É é", *["unseen"] * 30]
-    score, _ = unigram_scorer(TRAINING)
-    found = by_id(UnigramModel.fit(texts_table(spark, TRAINING)).score(texts_table(spark, texts), common_words=50))
-    assert all(found[number][1:] == pytest.approx(score(text)) for number, text in enumerate(texts))
+def test_the_model_adapts_within_a_text_and_to_no_other(spark, model):
+    phrase = "quartz jackdaws vex "
+    texts = [phrase * 2, phrase * 1000, None, "", prose(2, 100_000), phrase.upper() * 2]
+    found = by_id(model.applied_to(texts_table(spark, texts, 1)).scores())
+    assert found[1].bits_per_byte < found[0].bits_per_byte / 100
+    assert found[0].bits == found[5].bits and found[2][1:] == found[3][1:] and found[2].n_bytes == 1
 
 
 def test_the_given_documents_match_the_formula_and_compress(spark, tables):
@@ -118,10 +151,12 @@ def test_the_given_documents_match_the_formula_and_compress(spark, tables):
     assert np.median([found[doc_id].bits_per_byte for doc_id in held_out]) < 2.5
 
 
-def test_awkward_and_empty_tables(spark):
+def test_awkward_and_empty_tables(spark, tmp_path):
     documents = awkward_documents(spark)
-    scored = ByteModel.fit(documents.limit(0)).score(documents).collect()
-    assert [row.bits_per_byte for row in scored] == pytest.approx([8] * 8)
-    found = by_id(UnigramModel.fit(documents.limit(0)).score(documents))
-    assert {doc_id: row.n_tokens for doc_id, row in found.items()} == {1: 81, 2: 1, 3: 1, 4: 1, 5: 60_001, 6: 91}
-    assert UnigramModel.fit(documents).score(documents.limit(0)).count() == 0
+    scored = TextModel.fit(documents, learns=F.lit(False)).scores().collect()
+    assert sorted((row.doc_id or 0, row.n_tokens, row.n_known) for row in scored) == [
+        (doc_id, n_tokens, 0) for doc_id, n_tokens in zip([0, 1, 1, 2, 3, 4, 5, 6], [71, 81, 81, 1, 1, 1, 60_001, 91])
+    ]
+    assert [row.bits for row in scored if row.n_tokens == 1] == pytest.approx([8] * 3)
+    documents.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.score_documents(spark, str(tmp_path)).count() == 0
