@@ -99,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--models-dir", help="a model store, for the jobs that forecast")
     command.add_argument("--data-dir", help="the folder with upload_lines, for dataset_ledger")
     command.add_argument("--parts", type=int, help="how many parts next_forecast hashes its sources into")
+    command.add_argument("--min-windows", type=int, help="how many windows fine_tuning waits for before it tunes")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: catch up)")
     command.set_defaults(command=_stream)
     return parser
