@@ -49,7 +49,8 @@ LOWER_CASE_WORD = r"""(?<![^\s("'])\p{Ll}[\p{L}\p{M}]++(?![\p{N}@_/]|\.[\p{L}\p{
 _PARTICLES = f"(?:(?:{'|'.join(PARTICLES)}) )*+"
 LINK = f"(?:-| {_PARTICLES})"
 _TITLES = "|".join(rf"{title}|{title.upper()}(?=\.)" for titles in TITLES.values() for title in titles)
-_TITLES_AND_INITIALS = rf"(?:(?=\p{{Lu}})(?:(?:{_TITLES})\.? {_PARTICLES})*+(?:\p{{Lu}}\. ?(?=\p{{Lu}}))*+)"
+# Of a longer row, the last eight lead up to the word. Trying all from each of them would take quadratic time.
+_TITLES_AND_INITIALS = rf"(?=\p{{Lu}})(?:(?:{_TITLES})\.? {_PARTICLES}){{0,8}}+(?:\p{{Lu}}\. ?(?=\p{{Lu}})){{0,8}}+"
 LED_WORD = rf"\A{LINK}?{_TITLES_AND_INITIALS}(?!{SHAPES['secret']})({CAPITALISED_WORD})\z"
 
 # Anything that may be personal data, with its lead. A link follows straight on from the match before.

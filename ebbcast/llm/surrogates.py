@@ -111,7 +111,7 @@ def _walk(waiting: DataFrame, taken: DataFrame) -> DataFrame:
     queued = by_format.apply(waiting, lambda rows, steps: steps.with_position(rows, ["turn"]))
     full = queues.table.where(F.col("reach") == capacity(slots)).select("format", widened(kind, slots).alias("wider"))
     served = by_format.join(queued.join(offers, ["format", "pos"], "left"), full, "left")
-    return served.selectExpr(
+    return served.withColumn("wider", F.when(F.isnull("surrogate"), F.col("wider"))).selectExpr(
         *("turn", "kind", "value", "uses", "nvl(wider, slots) as slots", "nvl2(wider, 1, walks + 1) as walks"),
         "surrogate",
     )

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
 
@@ -115,6 +116,16 @@ def test_a_prediction_without_a_template_stays_unconfirmed(spark, model):
     assert row.license == "unknown" and [(found.family, found.confirmed) for found in row.findings] == [("MPL", False)]
 
 
+def test_ties_between_families_are_settled_by_their_order(spark, model):
+    def favouring(*families):
+        return [1000.0 * (family in families) for family in FAMILIES]
+
+    weights = {"mit": favouring("MIT", "ISC"), "apache": favouring("Apache", "ISC")}
+    tied = replace(model, weights=weights, intercepts=favouring())
+    texts = ["no known term", "MIT License", "Apache License.\nMIT License."]
+    assert licenses_of(spark, tied, texts) == ["unknown", "MIT", "MIT"]
+
+
 def test_a_notice_keeps_its_family_however_common_it_is(spark):
     # The footer is made up for the test.
     footer = "This work is licensed under a Creative Commons Attribution 2.5 Generic License."
