@@ -94,11 +94,11 @@ def test_slash_dated_times_become_features_and_the_data_is_reported(spark, tmp_p
     hours = pd.date_range("2025-03-01", periods=200, freq="h").strftime("%Y/%m/%d %H:%M")
     load = [None if row % 5 == 0 else row % 9 for row in range(200)]
     counters = pd.DataFrame({"timestamp": hours, "visits": [*wave(199).round(-1), 90_000], "load": load})
-    counters.to_csv(tmp_path / "counters.csv", index=False)
+    counters.to_csv(tmp_path / "counters.csv", index=False, encoding="utf-16")
     # Other applications may be staging tables in the session's own checkpoint folder.
     monkeypatch.setattr("ebbcast.sources.scratch.shared_folder", lambda _: f"{tmp_path}/shared")
     options = ["--home", f"{tmp_path}/home", "--look-back", "4", "--network", "compact", "--target", "load"]
-    main(["refresh", f"{tmp_path}/counters.csv", *options])
+    main(["refresh", f"{tmp_path}/counters.csv", "--encoding", "utf-16", *options])
 
     def saved(name, *columns):
         return sorted(Output(spark, f"{tmp_path}/home").table(name).read().selectExpr(*columns).collect())
