@@ -63,7 +63,10 @@ class Slices:
         contexts = aggregate(totals, ["context"], entries="collect_list(struct(key, count))", slices="sum(slices)")
         asked = tallies.where("first").select("slice", "context")
         returned = Lookup.of(contexts, ["context"]).join(asked, rows_per_key="slices").select("slice", "entries")
-        return cls(pieces.unionByName(stage(returned), allowMissingColumns=True), apart.count)
+        # Spark takes many times longer to hand Python a long run of null arrays than one of empty ones.
+        listed = pieces.withColumn("entries", F.array().cast(returned.schema["entries"].dataType))
+        returned = stage(returned).withColumn("piece", F.lit(b""))
+        return cls(listed.unionByName(returned, allowMissingColumns=True), apart.count)
 
     def learn(self) -> Mixer:
         """Learn online in every slice, and average each parameter by how much evidence each slice had for it."""

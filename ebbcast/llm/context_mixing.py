@@ -124,7 +124,7 @@ class Mixer:
     def code_lengths(self, evidence: Evidence) -> np.ndarray:
         """The bits needed for each byte."""
         refined, _, _ = self._refine(self._mix(evidence), evidence.nodes)
-        return np.log1p(np.exp(refined * (1 - 2 * evidence.bits))).reshape(8, -1).sum(0) / np.float32(np.log(2))
+        return np.log1p(np.exp(refined * (1 - 2 * evidence.bits))).reshape(8, -1).sum(0, np.float64) / np.log(2)
 
     def gradients(self, evidence: Evidence, occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The directions in which the weights shorten the mixed code, and the refiner the refined one."""

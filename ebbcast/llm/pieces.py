@@ -69,6 +69,33 @@ class Pieces:
         return self.codes[: len(self.text)]
 
 
+class PieceIndex:
+    """Finds pieces among those ``listed``. Of several with the same size and the same two ends, it finds only one."""
+
+    def __init__(self, listed: pa.Array):
+        hashes = self._hashes(listed)
+        self._listed, self._order = listed, np.argsort(hashes)
+        self._sorted = hashes[self._order]
+
+    def find(self, pieces: pa.Array) -> np.ndarray:
+        """Each piece's place in the list, or -1."""
+        if not len(self._listed):
+            return np.full(len(pieces), -1)
+        hashes, places = self._hashes(pieces), np.empty(len(pieces), np.int64)
+        order = np.argsort(hashes)
+        places[order] = self._order.take(np.searchsorted(self._sorted, hashes[order]), mode="clip")
+        return np.where(pc.equal(self._listed.take(places), pieces).to_numpy(zero_copy_only=False), places, -1)
+
+    @staticmethod
+    def _hashes(pieces: pa.Array) -> np.ndarray:
+        _, offsets, content = pa.concat_arrays([pieces, pa.array([bytes(8)])]).buffers()
+        edges, windows = np.frombuffer(offsets, np.int32, len(pieces) + 1), _windows(content.to_pybytes())
+        sizes = np.diff(edges).astype(np.uint64)
+        beyond = 64 - 8 * np.minimum(sizes, 8)
+        start, end = windows[edges[:-1]] >> beyond, windows[np.maximum(edges[1:] - 8, edges[:-1])] >> beyond
+        return scramble(scramble(start) + sizes) + end
+
+
 @dataclass(frozen=True)
 class Events:
     """The different *events* of some pieces: single bytes, each with all that the model may know before it.

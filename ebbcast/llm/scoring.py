@@ -25,7 +25,7 @@ from ebbcast.llm.byte_model import SLICE_BYTES, UNITS_PER_BIT, Slices
 from ebbcast.llm.context_mixing import Mixer
 from ebbcast.llm.corpus import small_batches
 from ebbcast.llm.guesses import GATES, Guesses
-from ebbcast.llm.pieces import OPENING_MARK, Pieces
+from ebbcast.llm.pieces import OPENING_MARK, PieceIndex, Pieces
 from ebbcast.operators.joins import ROW_OVERHEAD_BYTES, Lookup
 from ebbcast.sources.scratch import stage, staging_scope
 
@@ -170,14 +170,14 @@ def _add_common_prices(
     prices = np.append(common.value["units"].to_numpy(), 0.0)
     logs = np.append(np.log10(common.value["count"].to_numpy() + smoothing), 0)
     is_known = np.append(common.value["count"].to_numpy() > 0, False)
-    row = TaskContext.get().partitionId() << 33
+    index, row = PieceIndex(common.value["piece"].combine_chunks()), TaskContext.get().partitionId() << 33
     for chunk in text_chunks(batches, CHUNK_BYTES):
         pieces, texts = Pieces.of(chunk["text"]), len(chunk)
         guesses, per_text = Guesses.of(pieces.tokens, pieces.text), partial(np.bincount, pieces.text)
         is_unguessed = np.ones(len(pieces.text), bool)
         is_unguessed[guesses.places] = ~guesses.hits
 
-        entries = _places_among(pieces.spellings, common.value["piece"])
+        entries = index.find(pieces.spellings)
         spelling = np.bincount(pieces.token, prices[entries][pieces.codes]) * is_unguessed
         guessing = np.bincount(guesses.text, np.rint(guesses.code_lengths(rates) * UNITS_PER_BIT), texts)
         yield pa.record_batch(
@@ -195,13 +195,6 @@ def _add_common_prices(
         row += texts
 
 
-def _places_among(few: pa.Array, many: pa.ChunkedArray) -> np.ndarray:
-    """Where each of the few is among the many, or -1. Arrow hashes one side on every call; it is given the few."""
-    places = np.full(len(few) + 1, -1)
-    places[pc.index_in(many, few).fill_null(len(few)).to_numpy()] = np.arange(len(many))
-    return places[:-1]
-
-
 def _listed(pieces: Pieces, uses: np.ndarray, is_unguessed: np.ndarray, texts: int) -> pa.ListArray:
     """For each text, the different pieces among some uses: how often each is a token, and how often unguessed."""
     token = pieces.token[uses]

@@ -108,6 +108,12 @@ def test_scores_equal_a_bit_by_bit_version_however_the_work_is_shared(
         assert (row.n_tokens, row.n_known, row.unigram_log10_probability) == pytest.approx(unigrams(text))
 
 
+def test_slices_of_single_pieces_give_the_same_scores(spark):
+    table = texts_table(spark, ["abcde abcdef abcdeg é", "z"])
+    whole = TextModel.fit(table)
+    assert by_id(whole.applied_to(table, slice_bytes=2).scores()) == by_id(whole.scores())
+
+
 def test_the_model_depends_on_the_training_rows_alone(spark, model, no_broadcasts):
     again = TextModel.fit(texts_table(spark, TRAINING[::-1] * 2, 5), learns=F.col("doc_id") < len(TRAINING))
     assert again.mixer.weights == pytest.approx(model.mixer.weights, abs=2e-5)
