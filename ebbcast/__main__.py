@@ -28,6 +28,7 @@ from ebbcast.plans import (
     windows,
 )
 from ebbcast.session import get_session
+from ebbcast.sources.csv_files import CsvFormat
 from ebbcast.sources.saved_table import Output
 from ebbcast.streaming.forecasts import LiveFineTuning, NextPacketForecast
 from ebbcast.streaming.ledger import DatasetLedger
@@ -82,6 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--max-epochs", type=int)
     command.add_argument("--time-format", help="a Spark datetime pattern, for times that are not recognised")
     command.add_argument("--encoding", default="utf-8", help="such as latin-1, cp1256, shift-jis or utf-16")
+    command.add_argument("--delimiter", default=",", help="the character between fields")
+    command.add_argument("--decimal", default=".", help="the decimal mark of numbers, a point or a comma")
+    command.add_argument("--max-bad-share", type=float, default=0, help="the share of records that may be set aside")
     command.set_defaults(command=_refresh)
 
     command = commands.add_parser("run", help="run a batch job on a folder of tables")
@@ -114,8 +118,9 @@ def _refresh(options: argparse.Namespace) -> None:
     if limit := options.max_epochs:
         settings = replace(settings, max_epochs=limit, max_tuning_epochs=min(limit, settings.max_tuning_epochs))
     spark, windowing = get_session(), Windowing(options.look_back)
+    written = CsvFormat(options.encoding, options.delimiter, options.decimal, options.time_format)
     run = refresh.refresh_from_csv(
-        spark, options.csv, options.home, options.target, settings, windowing, options.time_format, options.encoding
+        spark, options.csv, options.home, options.target, settings, windowing, written, options.max_bad_share
     )
     outcome = {"data_status": run.plan.data_status, "run_action": run.plan.run_action, "epochs": len(run.history)}
     print(json.dumps({**outcome, "target": run.plan.series.signature.target, **run.metrics}, indent=1))

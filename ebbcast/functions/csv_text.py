@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from ebbcast.functions.sql import sql_string
 
 # The usual spellings of a missing value.
@@ -27,9 +29,7 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-# As above, but a quote that does not start a field is an ordinary character, such as an inch mark.
-_LENIENT_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _INFINITY = r"\A[+-]?(?i:inf|infinity)\z"
@@ -39,21 +39,22 @@ _BOOLEAN = r"\A(?i:true|false)\z"
 _INTEGER_FORM, _DECIMAL_FORM, _BOOLEAN_FORM, _OTHER_FORM, _VAST_INTEGER_FORM = 1, 2, 4, 8, 16
 
 
-def fields_sql(line: str, lenient: bool = False) -> str:
+def fields_sql(line: str, lenient: bool = False, delimiter: str = ",") -> str:
     """A line's fields, still quoted. Null unless each has no quote or is wholly quoted, inner quotes doubled.
 
-    If ``lenient``, a field that does not start with a quote may have some.
+    If ``lenient``, a quote that does not start a field is an ordinary character, such as an inch mark.
     """
-    field = _LENIENT_FIELD if lenient else _FIELD
-    record = rf"\A{field}(?:,{field})*+\z"
+    field, gap = _field_pattern(lenient, delimiter), re.escape(delimiter)
+    record, ended = rf"\A{field}(?:{gap}{field})*+\z", f"{line} || {sql_string(delimiter)}"
     return f"""case
-        when not contains({line}, '"') then split({line}, ',')
-        when {_is(line, record)} then regexp_extract_all({line} || ',', {sql_string(f"({field}),")}) end"""
+        when not contains({line}, '"') then split({line}, {sql_string(gap)})
+        when {_is(line, record)} then regexp_extract_all({ended}, {sql_string(f"({field}){gap}")}) end"""
 
 
-def ends_inside_quotes_sql(line: str) -> str:
+def ends_inside_quotes_sql(line: str, delimiter: str = ",") -> str:
     """Whether a field of the line starts with a quote that the line does not close."""
-    closed = rf"\A{_LENIENT_FIELD}[^,]*+(?:,{_LENIENT_FIELD}[^,]*+)*+\z"
+    field, gap = _field_pattern(True, delimiter), re.escape(delimiter)
+    closed = rf"\A{field}[^{gap}]*+(?:{gap}{field}[^{gap}]*+)*+\z"
     return f"""(contains({line}, '"') and not {_is(line, closed)})"""
 
 
@@ -110,5 +111,11 @@ def inferred_type_sql(form: str) -> str:
         else 'double' end"""
 
 
+def _field_pattern(lenient: bool, delimiter: str) -> str:
+    gap = re.escape(delimiter)
+    bare = f'(?!")[^{gap}]*+' if lenient else f'[^"{gap}]*+'
+    return f"(?:{_QUOTED_FIELD}|{bare})"
+
+
 def _is(text: str, form: str) -> str:
     return f"{text} rlike {sql_string(form)}"
