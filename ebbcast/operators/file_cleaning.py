@@ -13,7 +13,7 @@ from ebbcast.functions.roles import TIME_WORDS, has_word_sql
 from ebbcast.functions.sql import aggregate, sql_double, sql_string, sql_strings
 from ebbcast.functions.times import CALENDAR_PARTS, calendar_sql, parse_time_sql
 from ebbcast.operators.grouped_cleaning import with_failed_step
-from ebbcast.operators.groups import GroupSteps
+from ebbcast.operators.groups import GroupSteps, LargeGroups
 from ebbcast.operators.imputation import NO_NUMBER, NO_TEXT
 from ebbcast.operators.profiling import cell_profile, is_high_missing
 from ebbcast.operators.pruning import PruningRules
@@ -34,12 +34,16 @@ _TYPED_CELL = """struct(
 
 @dataclass(frozen=True)
 class FileCleaning:
-    """Typed files after pruning and filling. ``columns`` has the verdict on each column, and ``filled`` the rows."""
+    """Typed files after pruning and filling. ``columns`` has the verdict on each column, and ``filled`` the rows.
+
+    ``small_width`` and ``large_width`` are the most numeric columns that any small and any large file has kept.
+    """
 
     uploaded: UploadedFiles
     columns: DataFrame
     filled: DataFrame
-    most_numbers: int
+    small_width: int
+    large_width: int
 
     @classmethod
     def fit(cls, uploaded: UploadedFiles, rules: PruningRules = PruningRules()) -> FileCleaning:
@@ -49,7 +53,8 @@ class FileCleaning:
         columns = stage(_judge_columns(rows, uploaded, rules))
         # A layout lists a file's kept columns and their fills in the order of the features.
         layouts = aggregate(columns.where("kept"), ["upload_id"], layout="sort_array(collect_list(entry))")
-        most_numbers = layouts.agg(F.expr("max(size(filter(layout, entry -> entry.is_number)))")).first()[0] or 0
+        widths = aggregate(columns, ["upload_id"], width="count_if(kept and entry.is_number)")
+        widest = dict(aggregate(uploaded.groups.with_is_large(widths), ["is_large"], width="max(width)").collect())
         filled = uploaded.groups.join(rows, layouts).selectExpr(
             "dataset_id",
             "upload_id",
@@ -59,7 +64,8 @@ class FileCleaning:
                    coalesce(cells[entry.place].number, entry.number) as number,
                    coalesce(cells[entry.place].text, entry.text) as text)) as cells""",
         )
-        return cls(uploaded, columns, filled.withColumn("numbers", F.expr("array_compact(cells.number)")), most_numbers)
+        filled = filled.withColumn("numbers", F.expr("array_compact(cells.number)"))
+        return cls(uploaded, columns, filled, small_width=widest.get(False, 0), large_width=widest.get(True, 0))
 
     def features(self) -> DataFrame:
         """One row per surviving line and feature.
@@ -114,9 +120,9 @@ class FileCleaning:
         )
 
     def _fenced(self, part: DataFrame, steps: GroupSteps) -> DataFrame:
-        # A file with fewer numeric columns sees a constant in the later steps, which drops nothing.
-        values = [f"coalesce(get(numbers, {step}), 0D)" for step in range(self.most_numbers)]
-        return with_failed_step(part, steps, values).drop("numbers")
+        # Each step scans the large files again, so a wide but small file must not add to their steps.
+        width = self.large_width if isinstance(steps, LargeGroups) else self.small_width
+        return with_failed_step(part, steps, [f"get(numbers, {step})" for step in range(width)]).drop("numbers")
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +50,19 @@ def clean_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fea
 
 
 def with_failed_step(rows: DataFrame, steps: GroupSteps, values: Sequence[str]) -> DataFrame:
-    """Add the index of the first value that lies outside its fences, each fitted on the rows that passed so far."""
-    rows = rows.withColumn("failed_step", F.lit(None).cast("int"))
+    """Add the index of the first value that lies outside its fences, each fitted on the rows that passed so far.
+
+    A group with fewer values has nulls from there on. Its rows leave the loop at the next staging, as do the rows
+    that have failed, so one very wide group does not have all the others rewritten again and again.
+    """
+    rows, finished = rows.withColumn("failed_step", F.lit(None).cast("int")), []
     for step, value in enumerate(values):
+        candidate = F.expr(f"nvl2(failed_step, null, {value})")
         if step and step % STEPS_PER_PLAN == 0:
-            rows = stage(rows)
-        fenced = steps.with_quantiles(rows, "_quartiles", F.expr(f"nvl2(failed_step, null, {value})"), OUTER_QUARTILES)
-        failed = F.expr(f"nvl(failed_step, if({typical_sql(value, '_quartiles')}, null, {step}))")
+            staged = stage(rows)
+            finished.append(staged.where(candidate.isNull()))
+            rows = staged.where(candidate.isNotNull())
+        fenced = steps.with_quantiles(rows, "_quartiles", candidate, OUTER_QUARTILES)
+        failed = F.expr(f"nvl(failed_step, if(not ({typical_sql(value, '_quartiles')}), {step}, null))")
         rows = fenced.withColumn("failed_step", failed).drop("_quartiles")
-    return rows
+    return reduce(DataFrame.unionByName, finished, rows)

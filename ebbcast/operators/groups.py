@@ -159,6 +159,12 @@ class Groups:
         large = recipe(stage(self.large.join(rows, "left_semi")), LargeGroups(self.keys, self.large_count))
         return small.unionByName(large)
 
+    def with_is_large(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_large``: whether ``apply`` would hand the row to ``LargeGroups``."""
+        if self.large is None:
+            return rows.withColumn("is_large", F.lit(False))
+        return self.large.join(rows, "left").withColumn("is_large", F.isnotnull("_shares")).drop("_shares")
+
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table of any size with at most one row per group, salting only the large groups."""
         if self.large is None:
