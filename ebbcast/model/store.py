@@ -72,7 +72,7 @@ class ModelStore:
         notes: Mapping[str, Any] | None = None,
     ) -> int:
         """Store weights, optimiser state and fitted cleaning as the next version, and return its number."""
-        version = self._versions.next_number()
+        version = max(self.versions(), default=0) + 1
         folder = f"data-{uuid.uuid4().hex}/version={version}"
         records = [
             {"model_id": version, "tensor_name": name, "shape": values.shape, "weights": values.ravel()}

@@ -29,6 +29,9 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
+    def has(self, name: str) -> bool:
+        return self.file_system.exists(self._hadoop_path(self.location, name))
+
     def read(self, name: str) -> bytes:
         stream = self.file_system.open(self._hadoop_path(self.location, name))
         try:
@@ -56,22 +59,36 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._last_seen = 0
 
     def numbers(self) -> list[int]:
         matches = map(self._ENTRY.fullmatch, self._folder.names())
         return sorted(int(match[1]) for match in matches if match)
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=0) + 1
+        """One more than the highest number, provided that other writers leave no gaps.
+
+        The folder is listed only if the entry last seen is no longer the newest, so a stream that adds an entry per
+        batch does not slow down as they pile up.
+        """
+        last = self._last_seen
+        if not last or self._folder.has(_entry_name(last + 1)) or not self._folder.has(_entry_name(last)):
+            last = self._last_seen = max(self.numbers(), default=0)
+        return last + 1
 
     def read(self, number: int) -> dict[str, Any]:
-        return json.loads(self._folder.read(f"{number:08d}.json"))
+        return json.loads(self._folder.read(_entry_name(number)))
 
     def latest(self) -> dict[str, Any] | None:
-        numbers = self.numbers()
-        return self.read(numbers[-1]) if numbers else None
+        last = self.next_number() - 1
+        return self.read(last) if last else None
 
     def add(self, entry: dict[str, Any], number: int | None = None) -> int:
-        number = self.next_number() if number is None else number
-        self._folder.create(f"{number:08d}.json", json.dumps(entry, indent=1).encode())
-        return number
+        added = self.next_number() if number is None else number
+        self._folder.create(_entry_name(added), json.dumps(entry, indent=1).encode())
+        self._last_seen = added if number is None else 0
+        return added
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:08d}.json"

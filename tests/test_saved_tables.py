@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from ebbcast.operators.forecast_table import ForecastTable
-from ebbcast.sources.files import Journal
+from ebbcast.sources.files import Folder, Journal
 from ebbcast.sources.saved_table import Output, SavedTable, id_ranges
 from ebbcast.sources.scratch import shared_folder, stage, staging_scope
 from ebbcast.sources.tables import SCHEMAS, small_table
@@ -87,3 +87,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_journal_lists_its_folder_only_when_another_writer_has_added_to_it(spark, tmp_path, monkeypatch):
+    journal = Journal(spark, str(tmp_path))
+    journal.add({"batch": 1})
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        for batch in range(2, 20):
+            assert journal.add({"batch": batch}) == batch and journal.latest() == {"batch": batch}
+    Journal(spark, str(tmp_path)).add({"batch": 20})
+    assert journal.latest() == {"batch": 20}
+    journal.add({"batch": 50}, 50)
+    assert journal.next_number() == 51
