@@ -23,6 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands.choices["archive_pages"].add_argument("--archives", required=True, help="a new folder for the archives")
     for name in ("write_manifest", "verify_documents"):
         commands.choices[name].add_argument("--manifest", required=True, help="the folder of the manifest")
+    commands.choices["verify_documents"].add_argument("--root", help="refuse a manifest that has any other root")
 
     options = vars(parser.parse_args(arguments))
     job, output = options.pop("job"), Output(get_session(), options.pop("output"))

@@ -162,6 +162,7 @@ def write_manifest(spark: SparkSession, data_dir: str, manifest: str) -> DataFra
     return built.sources.select(F.lit(built.root).cast("string").alias("root"), "source", "documents", "subroot")
 
 
-def verify_documents(spark: SparkSession, data_dir: str, manifest: str) -> DataFrame:
-    """Tell of each document whether it is intact, altered, unlisted or missing, by a saved manifest."""
-    return Manifest.load(spark, manifest).verify(read_corpus(spark, data_dir)).select("source", "doc_id", "status")
+def verify_documents(spark: SparkSession, data_dir: str, manifest: str, root: str | None = None) -> DataFrame:
+    """Tell of each document whether it is intact, altered, unlisted, missing or unproven, by a saved manifest."""
+    verified = Manifest.load(spark, manifest, root).verify(read_corpus(spark, data_dir))
+    return verified.select("source", "doc_id", "status")

@@ -34,7 +34,7 @@ FAN_OUT = 16
 DIGEST_BYTES = 128
 
 _TABLES = ("records", "sources", "leaves")
-_IDENTITY = ("source", "doc_id", "copy")
+_IDENTITY = ("source", "doc_id")
 
 
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
@@ -111,11 +111,14 @@ class Manifest:
         output.reports.add(report)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Manifest:
+    def load(cls, spark: SparkSession, path: str, root: str | None = None) -> Manifest:
+        """Whoever can alter a corpus may be able to rewrite its manifest, so pass the ``root`` that you trust."""
         output = Output(spark, path)
         report = output.reports.latest()
         if report is None:
             raise FileNotFoundError(f"There is no manifest in {path}")
+        if root is not None and root.lower() != report["root"]:
+            raise ValueError(f"The manifest in {path} has the root {report['root']}, not {root}")
         return cls(**report | {name: spark.read.parquet(output.path + report[name]) for name in _TABLES})
 
     def proofs(self, requests: DataFrame | None = None) -> DataFrame:
@@ -144,20 +147,36 @@ class Manifest:
 
         Gives ``source``, ``doc_id``, the listed ``leaf``, the ``presented_leaf``, ``subroot``, ``proof``, the
         ``folded_root`` to which the presented leaf leads, and a ``status``: 'intact' if that is the root, else
-        'altered', 'unlisted' or 'missing'. Rows that share a source and an id are matched with their leaves in
-        the order of their digests, so altering one of them may fail the others too.
+        'altered', 'unlisted' or 'missing'. A row is 'unproven' if it equals its listed leaf but does not lead to
+        the root, which means that the manifest itself is damaged.
+
+        Rows that share a source and an id take an equal leaf where there is one, so a change to one of them leaves
+        the others intact. The rest are matched in the order of their digests.
         """
-        presented = _leaves(documents, self.fields).withColumnRenamed("leaf", "presented_leaf")
-        both = self.leaves.unionByName(presented, allowMissingColumns=True)
-        paired = aggregate(both, _IDENTITY, rank="max(rank)", leaf="max(leaf)", presented_leaf="max(presented_leaf)")
-        folded = self.proofs(stage(paired)).withColumn("folded_root", fold(F.col("presented_leaf"), F.col("proof")))
+        paired = _match(self.leaves, _hashed(documents, self.fields))
+        folded = self.proofs(paired).withColumn("folded_root", fold(F.col("presented_leaf"), F.col("proof")))
         status = (
             F.when(F.isnull("leaf"), "unlisted")
             .when(F.isnull("presented_leaf"), "missing")
             .when(F.col("folded_root") == self.root, "intact")
+            .when(F.col("presented_leaf") == F.col("leaf"), "unproven")
             .otherwise("altered")
         )
-        return folded.withColumn("status", status).drop("copy", "rank")
+        return folded.withColumn("status", status).drop("rank")
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """The ``source``, ``doc_id`` and ``change`` of each row that was 'added', 'removed' or 'altered'.
+
+        No text is read, and the leaves of a source whose subroot is unchanged are not compared. A row that moved to
+        another source is removed from one and added to the other.
+        """
+        if list(earlier.fields) != list(self.fields):
+            raise ValueError("Only manifests that cover the same fields can be compared")
+        subroots = [version.sources.select("source", "subroot") for version in (earlier, self)]
+        unchanged = Lookup.of(subroots[0].intersect(subroots[1]).select("source"), ["source"])
+        paired = _match(*(unchanged.join(version.leaves, "left_anti") for version in (earlier, self)))
+        change = "case when leaf is null then 'added' when presented_leaf is null then 'removed' else 'altered' end"
+        return paired.where("leaf is distinct from presented_leaf").selectExpr(*_IDENTITY, f"{change} as change")
 
     def _digits(self, rank: str, height: Column) -> Column:
         """A rank in base ``fan_out``, highest digit first."""
@@ -196,14 +215,38 @@ class Manifest:
         return stage(opened.select("node", "children", "segments"))
 
 
+def _hashed(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return stage(documents.select(F.col("source").cast("string"), "doc_id", leaf_digest(fields).alias("leaf")))
+
+
 def _leaves(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each row's ``leaf``, and its ``copy`` number among the rows with its source and id."""
-    hashed = stage(documents.select(F.col("source").cast("string"), "doc_id", leaf_digest(fields).alias("leaf")))
-    namesakes = Groups.measure(hashed, ["source", "doc_id"])
-    numbered = namesakes.apply(hashed, lambda rows, steps: steps.with_position(rows, ["leaf"]))
+    return _with_copy(_hashed(documents, fields), _IDENTITY, ["leaf"])
+
+
+def _with_copy(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    numbered = Groups.measure(rows, keys).apply(rows, lambda part, steps: steps.with_position(part, order))
     return numbered.withColumnRenamed("pos", "copy")
 
 
+def _match(listed: DataFrame, presented: DataFrame) -> DataFrame:
+    """Pair listed and presented leaves one to one within each source and id, equal ones first.
+
+    Gives the listed ``leaf`` with its ``rank``, and the ``presented_leaf``. Either is null if it has no partner.
+    """
+
+    def pair_up(singles: DataFrame, keys: Sequence[str]) -> DataFrame:
+        sided = singles.selectExpr("*", "leaf is null as side", "nvl(leaf, presented_leaf) as digest")
+        numbered = _with_copy(sided, [*keys, "side"], ["rank", "presented_leaf"])
+        kept = {name: f"max({name})" for name in ("rank", "leaf", "presented_leaf")}
+        return stage(aggregate(numbered, [*keys, "copy"], **kept).select(*_IDENTITY, *kept))
+
+    presented = presented.selectExpr(*_IDENTITY, "leaf as presented_leaf")
+    both = listed.select(*_IDENTITY, "rank", "leaf").unionByName(presented, allowMissingColumns=True)
+    by_digest, is_equal = pair_up(both, [*_IDENTITY, "digest"]), F.expr("leaf <=> presented_leaf")
+    return by_digest.where(is_equal).unionByName(pair_up(by_digest.where(~is_equal), _IDENTITY))
+
+
 def _grow(nodes: DataFrame, digest: str, fan_out: int) -> tuple[DataFrame, DataFrame]:
     """Grow a tree over each ``source``'s ``leaves`` digests, by their ``rank``. No group is larger than one node.
 

@@ -92,6 +92,34 @@ def test_every_kind_of_change_is_told(spark, manifest):
     assert all((row.proof is None) == (row.status == "unlisted") for row in found)
 
 
+def test_a_change_to_one_of_several_rows_with_an_id_leaves_the_others_intact(spark, any_group_size):
+    rows = sorted([(None, "a", "en", 1, f"text {number % 15}") for number in range(30)], key=plain_leaf)
+    manifest = Manifest.build(small_table(spark, rows, SCHEMA))
+    found = manifest.verify(small_table(spark, [(None, "a", "en", 1, "edited"), *rows[3:]], SCHEMA)).collect()
+    assert Counter(row.status for row in found) == {"intact": 27, "altered": 1, "missing": 2}
+    assert sorted(row.leaf for row in found if row.status != "intact") == [plain_leaf(row) for row in rows[:3]]
+
+
+def test_damage_to_the_manifest_is_not_blamed_on_the_documents(spark, manifest):
+    subroots = dict(manifest.sources.select("source", "subroot").collect())
+    swapped = F.when(F.col("digest") == subroots["Z"], F.reverse("children")).otherwise(F.col("children"))
+    records = manifest.records.where(F.col("digest") != subroots["a"]).withColumn("children", swapped)
+    found = replace(manifest, records=records).verify(small_table(spark, ROWS, SCHEMA)).collect()
+    assert len(found) == len(ROWS)
+    assert all(row.status == ("unproven" if row.source in ("Z", "a") else "intact") for row in found)
+
+
+def test_two_versions_are_compared_without_their_texts(spark, manifest):
+    edited, moved, inserted = (*ROWS[0][:4], "edited"), (ROWS[1][0], "new", *ROWS[1][2:]), (-99, *ROWS[-1][1:])
+    later = Manifest.build(small_table(spark, [edited, moved, inserted, *ROWS[2:]], SCHEMA), fan_out=8)
+    expected = zip([edited, ROWS[1], moved, inserted], ["altered", "removed", "added", "added"])
+    found = later.changes_since(manifest).select("doc_id", "source", "change").collect()
+    assert Counter(map(tuple, found)) == {(*row[:2], change): 1 for row, change in expected}
+    assert manifest.changes_since(manifest).isEmpty()
+    with pytest.raises(ValueError, match="same fields"):
+        later.changes_since(replace(manifest, fields=["text"]))
+
+
 def test_one_proof_needs_only_the_records_on_its_path(manifest):
     root, entries = plain_manifest(ROWS, 8)
     _, node, _, proof = entries[-1]
@@ -110,7 +138,10 @@ def test_the_command_line_verifies_against_a_saved_manifest(spark, tables, tmp_p
     for job in ("write_manifest", "verify_documents"):
         main([job, tables, "--output", f"{tmp_path}/{job}", "--manifest", f"{tmp_path}/manifest"])
     rows = read_corpus(spark, tables).select(*FIELDS).collect()
-    assert Manifest.load(spark, f"{tmp_path}/manifest").root == plain_manifest(rows)[0]
+    root, saved = plain_manifest(rows)[0], f"{tmp_path}/manifest"
+    assert Manifest.load(spark, saved).root == Manifest.load(spark, saved, root).root == root
+    with pytest.raises(ValueError, match=f"has the root {root}"):
+        main(["verify_documents", tables, "--output", f"{tmp_path}/none", "--manifest", saved, "--root", digest("")])
     statuses = Output(spark, f"{tmp_path}/verify_documents").table("result").read().groupBy("status").count()
     assert statuses.collect() == [("intact", len(rows))]
 
