@@ -7,7 +7,9 @@
    a bucket with. Two blocks make a *tile*, so a pair meets in one tile however many bands it agrees in.
 4. A tile verifies its pairs on the full n-gram sets, and passes on only link counts and a spanning forest.
 
-No bucket is capped. A large group of near copies costs many tiles, but no task is larger than two blocks.
+No bucket is capped, and no task is larger than two blocks. In a home of several blocks, each text is first compared
+with the text that the home is named after. Those within half the allowed distance form its *core*. Jaccard distance
+obeys the triangle inequality, so they all link to each other, and their links are counted without any tile.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -65,7 +67,8 @@ class JaccardJoin:
     """
 
     membership: DataFrame
-    tiles: DataFrame
+    routes: Lookup
+    candidates: DataFrame
     similarity: Similarity
 
     @classmethod
@@ -79,24 +82,32 @@ class JaccardJoin:
         copied = aggregate(sketches.where("ngrams > 0"), ["digest"], text_id="min(doc_id)", copies="count(*)")
         marked = Lookup.of(copied.where("copies > 1"), ["digest"]).join(sketches, "left")
         marked = marked.withColumns({"text_id": F.coalesce("text_id", "doc_id"), "copies": F.expr("nvl(copies, 1)")})
-        routes = _routes(marked.where("doc_id = text_id and ngrams > 0"), similarity)
         worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-        sent = routes.join(worded, rows_per_key="1").withColumn("partner", F.explode("partners"))
-        tiles = sent.selectExpr(
+        routes = _routes(marked.where("doc_id = text_id and ngrams > 0"), worded, similarity)
+        candidates = routes.join(worded, rows_per_key="1")
+        return cls(marked.select("doc_id", "text_id", "copies"), routes, candidates, similarity)
+
+    def tiles(self, within_cores: bool = False) -> DataFrame:
+        """Each candidate's text, once for every tile of a ``low`` and a ``high`` block in which it is compared."""
+        homes = "homes" if within_cores else "filter(homes, other -> not (home.is_core and other = home))"
+        visits = self.candidates.withColumn("other", F.expr(f"explode({homes})"))
+        sent = visits.withColumn("part", F.expr("explode(sequence(0L, other.parts - 1))"))
+        return sent.withColumn("partner", F.expr(_block_sql("other", "part"))).selectExpr(
             "least(block, partner) as low", "greatest(block, partner) as high", "block", "doc_id", "copies", "text"
         )
-        return cls(marked.select("doc_id", "text_id", "copies"), tiles, similarity)
 
     def pairs(self) -> DataFrame:
         """Each link between different texts once: ``text_id`` below ``other_id``, and their ``jaccard``."""
-        return self._verify(_Links.pairs, "text_id long, other_id long, jaccard double")
+        return self._verify(self.tiles(within_cores=True), _Links.pairs, "text_id long, other_id long, jaccard double")
 
     def classes(self) -> DataFrame:
         """Per document: its ``class_id``, which is the smallest id that links lead to, and ``n_links``.
 
         ``n_links`` counts the other documents that are similar enough to it, its copies included.
         """
-        found = stage(self._verify(_Links.summary, "text_id long, links long, leader long"))
+        verified = self._verify(self.tiles(), _Links.summary, "text_id long, links long, leader long")
+        certain = self.routes.table.where("home.is_core").selectExpr("doc_id", "home_copies - copies", "home.id")
+        found = stage(verified.union(certain))
         roots = component_roots(found.selectExpr("text_id as node", "leader as other"))
         linked = aggregate(found, ["text_id"], links="sum(links)")
         linked = linked.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
@@ -106,12 +117,9 @@ class JaccardJoin:
             .selectExpr("doc_id", "nvl(root, text_id) as class_id", "copies - 1 + nvl(links, 0) as n_links")
         )
 
-    def _verify(self, report: Callable[[_Links], pa.Table], schema: str) -> DataFrame:
+    def _verify(self, tiles: DataFrame, report: Callable[[_Links], pa.Table], schema: str) -> DataFrame:
         similarity = self.similarity
-        # Copies compress so well that adaptive execution would merge much work into few tasks.
-        tasks = int(self.tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tiles = self.tiles.repartition(tasks, "low", "high").groupBy("low", "high")
-        return tiles.applyInArrow(lambda tile: report(_Links.of(tile, similarity)), schema)
+        return _spread(tiles, "low", "high").applyInArrow(lambda tile: report(_Links.of(tile, similarity)), schema)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -128,33 +136,64 @@ def _sketch(batches: Iterator[pa.RecordBatch], ngram_words: int, banding: Bandin
         yield pa.record_batch({"doc_id": chunk["doc_id"], "digest": digests, "ngrams": counts, "bands": bands})
 
 
-def _routes(texts: DataFrame, similarity: Similarity) -> Lookup:
-    """For each text that shares a bucket: its own ``block``, and the ``partners`` that it must be compared with."""
-    entries = texts.selectExpr("doc_id", "explode(bands) as bucket")
+def _routes(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> Lookup:
+    """For each text that shares a bucket: its ``home`` and ``block``, and the ``homes`` with which it may link."""
+    entries = sketches.selectExpr("doc_id", "explode(bands) as bucket")
     buckets = aggregate(entries, ["bucket"], size="count(*)", leader="min(doc_id)").where("size > 1")
     members = Lookup.of(buckets, ["bucket"]).join(entries, rows_per_key="size")
     homed = aggregate(members, ["doc_id"], home="min(struct(-size, leader)).leader", buckets="collect_list(bucket)")
-    homed = stage(homed.join(texts.select("doc_id", "copies", "ngrams"), "doc_id"))
+    homed = stage(homed.join(sketches.select("doc_id", "copies", "ngrams"), "doc_id"))
 
-    load = f"greatest(count(*) / {similarity.block_texts}, sum(ngrams) / {similarity.block_ngrams})"
-    homes = Lookup.of(aggregate(homed, ["home"], parts=f"ceil({load})", size="count(*)"), ["home"])
-    placed = homes.join(homed, rows_per_key="size").withColumn("home", F.struct(F.col("home").alias("id"), "parts"))
+    parts = f"ceil(greatest(count(*) / {similarity.block_texts}, sum(ngrams) / {similarity.block_ngrams}))"
+    crowded = Lookup.of(aggregate(homed, ["home"], parts=parts, size="count(*)").where("parts > 1"), ["home"])
+    homed, place = _with_cores(homed, crowded, texts, similarity), ["home", "is_core"]
+    homes = Lookup.of(aggregate(homed, place, parts=parts, size="count(*)", home_copies="sum(copies)"), place)
+    placed = homes.join(homed, rows_per_key="size").withColumn("home", F.expr("struct(home as id, is_core, parts)"))
 
     # A bucket's homes all come from buckets at least as large, so even a huge bucket has few.
     visits = placed.selectExpr("doc_id", "home", "explode(buckets) as bucket")
     mixed = aggregate(visits, ["bucket"], homes="collect_set(home)", size="count(*)").where("size(homes) > 1")
     met = Lookup.of(mixed, ["bucket"]).join(visits, rows_per_key="size")
     met = aggregate(met, ["doc_id"], homes="array_distinct(flatten(collect_set(homes)))")
-    blocks = "transform(sequence(0L, other.parts - 1), part -> concat(other.id, '/', part))"
+    block = _block_sql("home", "pmod(xxhash64(doc_id), home.parts)")
     routes = placed.join(met, "doc_id", "left").selectExpr(
-        "doc_id",
-        "copies",
-        "concat(home.id, '/', pmod(xxhash64(doc_id), home.parts)) as block",
-        f"flatten(transform(nvl(homes, array(home)), other -> {blocks})) as partners",
+        "doc_id", "copies", "home", "home_copies", f"{block} as block", "nvl(homes, array(home)) as homes"
     )
     return Lookup.of(routes, ["doc_id"])
 
 
+def _with_cores(homed: DataFrame, crowded: Lookup, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``is_core``. Each text of a crowded home is shuffled once, and the home's own text once per block."""
+    if not crowded.size_bytes:
+        return homed.withColumn("is_core", F.lit(False))
+    members = crowded.join(homed, rows_per_key="size").selectExpr(
+        "doc_id", "home", "pmod(xxhash64(doc_id), parts) as part", "false as is_centre"
+    )
+    centres = crowded.table.selectExpr("home as doc_id", "home", "explode(sequence(0L, parts - 1))", "true")
+    seated = Lookup.of(members.union(centres), ["doc_id"]).join(texts, rows_per_key="1")
+
+    def near_centre(block: pa.Table) -> pa.Table:
+        centre = block.filter(block["is_centre"]).sort_by("text")[:1]
+        _, once = np.unique(block["doc_id"].to_numpy(), return_index=True)
+        block = pa.concat_tables([centre, block.take(once)])
+        (jaccard,) = jaccard_matrix(block["text"], similarity.ngram_words, slice(0, 1), slice(1, len(block)))
+        # The margin keeps rounding from admitting a text that lies just beyond half the distance.
+        return block[1:].select(["doc_id", "home"]).filter(jaccard > (1 + similarity.threshold) / 2 + 1e-12)
+
+    cores = _spread(seated, "home", "part").applyInArrow(near_centre, "doc_id long, home long").distinct()
+    marked = homed.join(cores.withColumn("is_core", F.lit(True)), ["doc_id", "home"], "left")
+    return stage(marked.fillna({"is_core": False}))
+
+
+def _block_sql(home: str, part: str) -> str:
+    return f"concat({home}.id, if({home}.is_core, '/core/', '/'), {part})"
+
+
+def _spread(texts: DataFrame, *keys: str) -> GroupedData:
+    # Copies compress so well that adaptive execution would merge much work into few tasks.
+    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
+
+
 @dataclass(frozen=True)
 class _Links:
     """The verified links of one tile. ``first`` and ``second`` index ``ids`` and ``copies``."""

@@ -58,6 +58,24 @@ def test_classes_and_pairs_equal_brute_force_across_many_tiles(spark):
     assert sorted(map(tuple, joined.pairs().collect())) == expected
 
 
+def test_a_tight_group_is_linked_without_comparing_its_texts_with_each_other(spark):
+    page = prose(0, 200)
+    joined = JaccardJoin.of(texts_table(spark, [f"{page} {stamp}" for stamp in range(600)]), Similarity(block_texts=50))
+    assert sorted(map(tuple, joined.classes().collect())) == [(number, 0, 599) for number in range(600)]
+    assert joined.tiles().count() == 0 and joined.tiles(within_cores=True).count() == 600 * 12
+
+
+def test_a_core_its_fringe_and_their_copies_equal_brute_force_without_broadcasts(spark, no_broadcasts):
+    chance, words = random.Random(0), prose(0, 250).split()
+    changes = [chance.sample(range(250), number % 6) for number in range(90)]
+    edited = [" ".join("x" if place in places else word for place, word in enumerate(words)) for places in changes]
+    texts = dict(enumerate([*edited, *edited[:10]]))
+    documents = texts_table(spark, texts)
+    joined = JaccardJoin.of(documents.union(documents.where("doc_id < 3")), Similarity(block_texts=10))
+    assert sorted(map(tuple, joined.classes().collect())) == brute_force_classes(texts)
+    assert 0 < joined.tiles().count() < joined.tiles(within_cores=True).count()
+
+
 def test_the_given_documents_equal_brute_force_without_broadcasts(spark, tables, no_broadcasts):
     texts = dict(read_corpus(spark, tables).select("doc_id", "text").collect())
     assert sorted(map(tuple, jobs.link_similar_documents(spark, tables).collect())) == brute_force_classes(texts)
