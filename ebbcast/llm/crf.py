@@ -8,6 +8,12 @@ import numpy as np
 
 from ebbcast.llm.arrays import bounds_of, ranges
 
+# A longer sequence is cut into blocks of this many words, which are all walked at once.
+BLOCK_WORDS = 512
+
+# A block's transfer matrix costs one walk per label. With more labels, walking a sequence whole is cheaper.
+MAX_BLOCK_LABELS = 16
+
 
 @dataclass(frozen=True)
 class Lattice:
@@ -35,21 +41,46 @@ class Lattice:
 def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> Lattice:
     """``scores`` holds sequences of the given lengths end to end. Both it and ``transitions`` are log potentials."""
     evidence, moves = np.exp(scores - scores.max(1, keepdims=True)), np.exp(transitions)
-    # Words are laid out step by step, longest sequence first, so each step of all sequences is one slice.
-    steps = ranges(0, lengths)
+    forward = _arriving(evidence, moves, lengths) * evidence
+    backward = _arriving(evidence[::-1], moves.T, lengths[::-1])[::-1]
+    return Lattice(forward, backward, evidence, moves, ranges(0, lengths))
+
+
+def _arriving(evidence: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The message that each word gets from all the words before it in its sequence."""
+    size = BLOCK_WORDS if len(moves) <= MAX_BLOCK_LABELS else lengths.max(initial=1)
+    counts = -(-lengths // size)
+    block_no = ranges(0, counts)
+    blocks = np.minimum(np.repeat(lengths, counts) - block_no * size, size)
+    entering, later = np.ones((len(blocks), len(moves))), np.flatnonzero(block_no)
+    if len(later):
+        for block, transfer in zip(later, _transfers(evidence, moves, bounds_of(blocks)[later - 1], size)):
+            message = entering[block - 1] @ transfer
+            entering[block] = message / message.sum()
+    return _walk(evidence, moves, blocks, entering)
+
+
+def _transfers(evidence: np.ndarray, moves: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """For the ``size`` words from each start, the rescaled matrix that carries a message across them."""
+    transfers = np.tile(np.eye(len(moves)), (len(starts), 1, 1))
+    for step in range(size):
+        weighted = transfers * evidence[starts + step, None]
+        transfers = (weighted.reshape(-1, len(moves)) @ moves).reshape(weighted.shape)
+        transfers /= transfers.sum((1, 2), keepdims=True)
+    return transfers
+
+
+def _walk(evidence: np.ndarray, moves: np.ndarray, lengths: np.ndarray, entering: np.ndarray) -> np.ndarray:
+    """Pass the message ``entering`` each non-empty block on from word to word."""
+    # Words are laid out step by step, longest block first, so each step of all blocks is one slice.
+    steps, order = ranges(0, lengths), np.argsort(-lengths, kind="stable")
     edges = bounds_of(np.bincount(steps))
-    slots = edges[steps] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
-    by_step = np.empty_like(evidence)
-    by_step[slots] = evidence
-    cuts = edges.tolist()
-    links = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(cuts, cuts[1:], cuts[2:])]
-
-    forward, backward = by_step.copy(), np.ones_like(by_step)
-    total = np.ones((len(moves), 1))
-    for before, now in links:
-        message = forward[before] @ moves * by_step[now]
-        forward[now] = message / (message @ total)
-    for before, now in reversed(links):
-        message = (by_step[now] * backward[now]) @ moves.T
-        backward[before] = message / (message @ total)
-    return Lattice(forward[slots], backward[slots], evidence, moves, steps)
+    slots = edges[steps] + np.repeat(np.argsort(order), lengths)
+    by_step, arriving = np.empty(evidence.shape), np.empty(evidence.shape)
+    by_step[slots], arriving[: len(order)] = evidence, entering[order]
+    cuts, total = edges.tolist(), np.ones((len(moves), 1))
+    for previous, start, stop in zip(cuts, cuts[1:], cuts[2:]):
+        before = slice(previous, previous + stop - start)
+        message = (arriving[before] * by_step[before]) @ moves
+        arriving[start:stop] = message / (message @ total)
+    return arriving.take(slots, 0)

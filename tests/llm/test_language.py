@@ -32,7 +32,9 @@ def model(labelled):
     return fit_languages(labelled, LanguageTraining(updates=60))
 
 
-def test_forward_backward_equals_summing_over_all_labellings():
+@pytest.mark.parametrize("block_words", [1, 2, 3, 512])
+def test_forward_backward_equals_summing_over_all_labellings(monkeypatch, block_words):
+    monkeypatch.setattr("ebbcast.llm.crf.BLOCK_WORDS", block_words)
     random = np.random.default_rng(0)
     lengths, transitions = np.array([2, 0, 4, 1, 3]), random.normal(size=(3, 3))
     scores = random.normal(size=(lengths.sum(), 3))
@@ -49,6 +51,16 @@ def test_forward_backward_equals_summing_over_all_labellings():
     np.testing.assert_allclose(lattice.expected_moves(), moves)
 
 
+@pytest.mark.parametrize("sharpness", [0.001, 1, 2000])
+def test_blocks_carry_faint_and_overwhelming_evidence_as_a_whole_walk_does(monkeypatch, sharpness):
+    lengths, transitions = np.array([5000, 0, 512, 513, 1]), 12 * np.eye(4)
+    scores = sharpness * np.random.default_rng(0).normal(size=(lengths.sum(), 4))
+    in_blocks = forward_backward(scores, transitions, lengths).marginals()
+    monkeypatch.setattr("ebbcast.llm.crf.MAX_BLOCK_LABELS", 0)
+    whole = forward_backward(scores, transitions, lengths).marginals()
+    np.testing.assert_allclose(in_blocks, whole, atol=1e-12, equal_nan=False)
+
+
 def test_switches_are_found_and_a_shared_word_follows_its_neighbours(spark, model):
     sizes = {"bb": 5, "cc": 12, "aa": 4}
     parts = [f"{speak(lang, 100, size)} oo {speak(lang, 101, size)} — " for lang, size in sizes.items()]
