@@ -98,6 +98,16 @@ def lenient_form_sql(text: str) -> str:
         when {text} is not null then {_OTHER_FORM} end"""
 
 
+def fits_type_sql(text: str, kind: str) -> str:
+    """Whether a cell that is not missing can be read as a 'long', a 'double' or a 'boolean'."""
+    forms = {
+        "long": _INTEGER_FORM,
+        "double": _INTEGER_FORM | _DECIMAL_FORM | _VAST_INTEGER_FORM,
+        "boolean": _BOOLEAN_FORM,
+    }
+    return f"({lenient_form_sql(text)} & {forms[kind]} > 0)"
+
+
 def inferred_type_sql(form: str) -> str:
     """Aggregate: the first of long, double, boolean and string that fits all forms; double if there is none.
 
