@@ -1,4 +1,4 @@
-"""The command line: refresh a forecast from a CSV file, or run any batch or streaming job."""
+"""The command line: learn from a CSV file, forecast what follows one, or run any batch or streaming job."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from ebbcast.model.outlook import LEVEL
 from ebbcast.model.settings import COMPACT, FULL
 from ebbcast.operators.windows import LOOK_BACK, Windowing
 from ebbcast.plans import (
@@ -28,7 +29,7 @@ from ebbcast.plans import (
     windows,
 )
 from ebbcast.session import get_session
-from ebbcast.sources.csv_files import CsvFormat
+from ebbcast.sources.csv_files import COLUMN_TYPES, CsvFormat
 from ebbcast.sources.saved_table import Output
 from ebbcast.streaming.forecasts import LiveFineTuning, NextPacketForecast
 from ebbcast.streaming.ledger import DatasetLedger
@@ -86,8 +87,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--delimiter", default=",", help="the character between fields")
     command.add_argument("--decimal", default=".", help="the decimal mark of numbers, a point or a comma")
     command.add_argument("--max-bad-share", type=float, default=0, help="the share of records that may be set aside")
+    types = f"read a column as one of: {', '.join(COLUMN_TYPES)} (may be repeated)"
+    command.add_argument("--type", type=_declaration, action="append", default=[], metavar="COLUMN=TYPE", help=types)
     command.set_defaults(command=_refresh)
 
+    command = commands.add_parser("predict", help="forecast the values that follow a CSV file, without training")
+    command.add_argument("csv", help="a file, or a folder of them, written like that of the last refresh")
+    command.add_argument("--home", required=True, help="the folder of that refresh")
+    command.add_argument("--horizon", type=int, default=1, help="how many rows to forecast")
+    command.add_argument("--level", type=float, default=LEVEL, help="the share of values that an interval should hold")
+    command.add_argument("--max-bad-share", type=float, default=0, help="the share of records that may be left out")
+    command.set_defaults(command=_predict)
+
     command = commands.add_parser("run", help="run a batch job on a folder of tables")
     command.add_argument("job", choices=batch_jobs(), metavar="job")
     command.add_argument("data_dir")
@@ -109,6 +120,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _declaration(text: str) -> tuple[str, str]:
+    name, _, kind = text.rpartition("=")
+    if not name or kind not in COLUMN_TYPES:
+        raise argparse.ArgumentTypeError(f"write COLUMN=TYPE, with one of: {', '.join(COLUMN_TYPES)}")
+    return name, kind
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in batch_jobs().items()))
 
@@ -118,7 +136,7 @@ def _refresh(options: argparse.Namespace) -> None:
     if limit := options.max_epochs:
         settings = replace(settings, max_epochs=limit, max_tuning_epochs=min(limit, settings.max_tuning_epochs))
     spark, windowing = get_session(), Windowing(options.look_back)
-    written = CsvFormat(options.encoding, options.delimiter, options.decimal, options.time_format)
+    written = CsvFormat(options.encoding, options.delimiter, options.decimal, options.time_format, dict(options.type))
     run = refresh.refresh_from_csv(
         spark, options.csv, options.home, options.target, settings, windowing, written, options.max_bad_share
     )
@@ -126,6 +144,13 @@ def _refresh(options: argparse.Namespace) -> None:
     print(json.dumps({**outcome, "target": run.plan.series.signature.target, **run.metrics}, indent=1))
 
 
+def _predict(options: argparse.Namespace) -> None:
+    ahead = refresh.predict_from_csv(
+        get_session(), options.csv, options.home, options.horizon, options.level, options.max_bad_share
+    )
+    print(json.dumps([step.asDict() for step in ahead.orderBy("step_no").collect()], indent=1))
+
+
 def _run(options: argparse.Namespace) -> None:
     job = batch_jobs()[options.job]
     given = _arguments(job, output_dir=options.output, settings=NETWORKS.get(options.network), **vars(options))

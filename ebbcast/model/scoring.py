@@ -8,6 +8,7 @@ forecast does not depend on which other windows share its batch.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from ebbcast.functions.sql import quoted
 from ebbcast.limits import task_count
 from ebbcast.model.learner import SCORING_BATCH, BlockWindows
 from ebbcast.model.network import Network
-from ebbcast.model.series import Signature, WindowSet
+from ebbcast.model.series import Series, Signature, WindowSet
 from ebbcast.operators.windows import BLOCK_ROWS, MAX_TASK_WINDOWS, block_targets
 
 
@@ -64,16 +65,56 @@ def forecast_ahead(
         ahead = np.empty((len(windows), horizon))
         for start in range(0, len(windows), SCORING_BATCH):
             chosen = slice(start, start + SCORING_BATCH)
-            known = windows[chosen].transpose(1, 2, 0).astype(precision)
-            steps = np.pad(known, [(0, horizon), (0, 0), (0, 0)], "edge")
-            for step in range(horizon):
-                steps[look_back + step, target_no] = network.predict(steps[step : look_back + step])
-            ahead[chosen] = steps[look_back:, target_no].T
+            ahead[chosen] = _continued(network, windows[chosen].transpose(1, 2, 0), target_no, horizon)
         return pa.ListArray.from_arrays(np.arange(len(ahead) + 1) * horizon, ahead.ravel())
 
     return continue_series(window)
 
 
+def forecast_horizons(series: Series, span: range, network: Network, horizon: int) -> DataFrame:
+    """Forecast like ``forecast_ahead`` from every position that has ``horizon`` rows left in ``span``.
+
+    Gives that ``pos``, the target value ``last_seen`` before it, and the arrays ``actual`` and ``predicted`` from it
+    on. Nothing from ``pos`` on is an input. Rows are shuffled once, in blocks, however long the horizon is.
+    """
+    if horizon < 1:
+        raise ValueError("The horizon must be at least one step")
+    network = _cast(network, np.float64)
+    look_back, target_no = series.signature.look_back, series.signature.target_no
+    # A window that ends with the last forecast row covers the known rows and all that are forecast from them.
+    reach = look_back + horizon - 1
+    windows = WindowSet.of_span(series.rows, replace(series.signature, look_back=reach), span[horizon - 1 :])
+
+    def continue_block(block: pa.ListScalar) -> np.ndarray:
+        own = BlockWindows([block], network.feature_count, reach)
+        batches = (own.batch(own.targets[start : start + SCORING_BATCH]) for start in range(0, len(own), SCORING_BATCH))
+        return np.concatenate([_continued(network, steps[:look_back], target_no, horizon).ravel() for steps in batches])
+
+    @F.arrow_udf("array<double>")
+    def continue_blocks(blocks: pa.Array) -> pa.Array:
+        return pa.array([continue_block(block) for block in blocks], pa.list_(pa.float64()))
+
+    tasks = task_count(series.rows.sparkSession, windows.count, BLOCK_ROWS // 2, max(MAX_TASK_WINDOWS // horizon, 1))
+    blocks = windows.blocks(tasks, ["actual"]).select(
+        "steps", F.col("steps.actual").alias("targets"), continue_blocks("values").alias("ahead")
+    )
+    return blocks.select("targets", "ahead", block_targets(reach)).selectExpr(
+        f"target.pos - {horizon - 1} as pos",
+        f"targets[window_no + {look_back - 1}] as last_seen",
+        f"slice(targets, window_no + {look_back + 1}, {horizon}) as actual",
+        f"slice(ahead, window_no * {horizon} + 1, {horizon}) as predicted",
+    )
+
+
+def _continued(network: Network, known: np.ndarray, target_no: int, horizon: int) -> np.ndarray:
+    """From windows shaped (step, feature, window) to their next target values, shaped (window, step)."""
+    look_back = len(known)
+    steps = np.pad(known.astype(network.weights.dtype), [(0, horizon), (0, 0), (0, 0)], "edge")
+    for step in range(horizon):
+        steps[look_back + step, target_no] = network.predict(steps[step : look_back + step])
+    return steps[look_back:, target_no].T
+
+
 def _block_forecasts(network: Network, look_back: int) -> Column:
     @F.arrow_udf("array<double>")
     def forecast_blocks(blocks: pa.Array) -> pa.Array:

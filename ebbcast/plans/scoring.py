@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbcast.model.network import Network
+from ebbcast.model.outlook import LEVEL, error_margins, horizon_errors, with_interval
 from ebbcast.model.scoring import forecast, forecast_ahead
 from ebbcast.model.tensors import load_networks, loadable_ids, validate_models
 from ebbcast.operators.evaluation import error_summary, scorecard
 from ebbcast.operators.imputation import fill_missing
+from ebbcast.operators.ordering import number_rows
 from ebbcast.operators.windows import latest_steps
 from ebbcast.plans.capture import PACKET_SERIES, PACKET_SIGNATURE, capture_series, newest_packet_model, packet_vectors
 from ebbcast.sources.saved_table import Output
+from ebbcast.sources.scratch import stage, temporary_folder
 from ebbcast.sources.tables import read_table, small_table
 
 FEATURE_COUNT = len(PACKET_SIGNATURE.features)
@@ -28,7 +31,11 @@ EVALUATION_SCHEMA = """
     improvement_pct double, residual_mean double, residual_std double, within_pct double"""
 PROTOCOL_ERRORS_SCHEMA = """
     protocol string, sample_count bigint, mean_actual_bytes double, mean_predicted_bytes double, mae_bytes double"""
-COMPARISON_SCHEMA = "model_id bigint, sample_count bigint, val_mse double, val_mae double, rank_no int"
+MODEL_SCORES_SCHEMA = "model_id bigint, sample_count bigint, val_mse double, val_mae double"
+INTERVALS_SCHEMA = """
+    pos bigint, frame_no bigint, actual double, predicted double, lower double, upper double, is_unusual boolean"""
+HORIZONS_SCHEMA = """
+    step_no int, sample_count bigint, mae double, last_value_mae double, margin double, coverage_pct double"""
 
 
 def validate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,19 +94,22 @@ def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     tensors = read_table(spark, data_dir, "model_tensors")
     series = capture_series(spark, data_dir)
     windows = series.windows(series.split.validation)
-    loadable = [row.model_id for row in loadable_ids(tensors, FEATURE_COUNT).collect()]
-    scores = []
-    for first in range(0, len(loadable), MODELS_PER_PASS):
-        model_ids = loadable[first : first + MODELS_PER_PASS]
+    loadable = waiting = stage(loadable_ids(tensors, FEATURE_COUNT))
+    scores = temporary_folder(spark, "scores")
+    while model_ids := [row.model_id for row in waiting.orderBy("model_id").take(MODELS_PER_PASS)]:
         loaded = load_networks(tensors, model_ids)
         networks = {f"model_{place}": loaded[model_id] for place, model_id in enumerate(model_ids)}
         pairs = forecast(windows, networks, ["actual"]).select(
             "actual", F.posexplode(F.array(*networks)).alias("place", "predicted")
         )
-        summary = error_summary(pairs, ["place"]).select("place", "sample_count", "mse", "mae")
-        scores += [(model_ids[place], *measures) for place, *measures in summary.collect()]
-    scores.sort(key=lambda score: (score[2], -score[0]))
-    return small_table(spark, [(*score, rank_no) for rank_no, score in enumerate(scores, start=1)], COMPARISON_SCHEMA)
+        error_summary(pairs, ["place"]).select(
+            F.lit(model_ids).cast("array<bigint>")[F.col("place")].alias("model_id"),
+            *map(F.expr, ("sample_count", "mse as val_mse", "mae as val_mae")),
+        ).write.mode("append").parquet(scores)
+        waiting = loadable.where(F.col("model_id") > model_ids[-1])
+    aged = spark.read.schema(MODEL_SCORES_SCHEMA).parquet(scores).withColumn("age", F.bitwise_not("model_id"))
+    ranked, _ = number_rows(aged, ["val_mse", "age"])
+    return ranked.selectExpr("* except (age, pos)", "int(pos + 1) as rank_no")
 
 
 def forecast_next_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +128,34 @@ def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) ->
     return _continue_sources(spark, data_dir, stored[1], horizon).select("src_addr", "step_no", "predicted")
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, level: float = LEVEL) -> DataFrame:
+    """Give each packet of the test span an interval for its size, in bytes, and flag those that fall outside.
+
+    The interval is as wide as it must be to hold the share ``level`` of the validation packets.
+    """
+    stored = newest_packet_model(spark, data_dir)
+    if stored is None:
+        return small_table(spark, [], INTERVALS_SCHEMA)
+    series = capture_series(spark, data_dir)
+    (margin,) = error_margins(series, series.split.validation, stored[1], 1, level)
+    forecasts = forecast(series.windows(series.split.test), {"predicted": stored[1]}, ["frame_no", "actual"])
+    lengths = series.cleaning.range_of("frame_length")
+    bounded = with_interval(forecasts, F.lit(margin), lengths).withColumn("actual", lengths.unscale(F.col("actual")))
+    return bounded.withColumn("is_unusual", F.expr("actual not between lower and upper"))
+
+
+def horizon_backtest(spark: SparkSession, data_dir: str, horizon: int = 12, level: float = LEVEL) -> DataFrame:
+    """Show how far ahead the stored forecaster can be trusted, by forecasting on from every test packet.
+
+    Each step has its error in bytes beside that of repeating the last size seen, the margin of its interval as set on
+    the validation span, and the share of test packets that the interval really holds.
+    """
+    stored = newest_packet_model(spark, data_dir)
+    if stored is None:
+        return small_table(spark, [], HORIZONS_SCHEMA)
+    return horizon_errors(capture_series(spark, data_dir), stored[1], horizon, level)
+
+
 def _continue_sources(spark: SparkSession, data_dir: str, network: Network, horizon: int) -> DataFrame:
     packets = read_table(spark, data_dir, "packets")
     cleaning = PACKET_SERIES.fit_cleaning(packets)

@@ -96,10 +96,37 @@ def test_sources_are_continued_from_their_own_last_window(spark, tables, capture
         assert in_bytes == pytest.approx(capture.bytes.min() + predicted * np.ptp(capture.bytes))
 
 
+def test_intervals_are_as_wide_as_the_validation_errors_ask(spark, tables, capture):
+    validation, test = capture.query("split == 'validation'"), capture.query("split == 'test'")
+    errors = sorted((validation.frame_length - validation.predicted).abs())
+    margin = errors[-(-(len(errors) + 1) * 9 // 10) - 1]
+    found = fetch(scoring.forecast_intervals(spark, tables), "pos")
+    np.testing.assert_allclose(found[["pos", "frame_no", "actual"]], test[["pos", "frame_no", "bytes"]])
+    for name, shift in {"lower": -margin, "predicted": 0, "upper": margin}.items():
+        np.testing.assert_allclose(found[name], capture.bytes.min() + (test.predicted + shift) * np.ptp(capture.bytes))
+    assert list(found.is_unusual) == list((test.frame_length - test.predicted).abs() > margin)
+
+    (step,) = scoring.horizon_backtest(spark, tables, horizon=1).collect()
+    expected = len(found), (found.actual - found.predicted).abs().mean(), 100 - 100 * found.is_unusual.mean()
+    assert (step.sample_count, step.mae, step.coverage_pct) == pytest.approx(expected)
+
+
+def test_the_newer_of_two_equal_models_ranks_first(spark, tables, models, tmp_path):
+    tensors = spark.read.parquet(f"{tables}/model_tensors.parquet").where(f"model_id = {min(models)}")
+    twins = tensors.selectExpr(f"explode(array(-5L, {2**40}L)) as model_id", "tensor_name", "shape", "weights")
+    twins.write.parquet(f"{tmp_path}/model_tensors.parquet")
+    spark.read.parquet(f"{tables}/packets.parquet").write.parquet(f"{tmp_path}/packets.parquet")
+    assert list(fetch(scoring.compare_stored_models(spark, str(tmp_path)), "rank_no").model_id) == [2**40, -5]
+
+
 def test_without_a_loadable_model_there_are_no_rows(spark, tables, tmp_path):
     tensors = spark.read.parquet(f"{tables}/model_tensors.parquet")
     tensors.where("tensor_name != 'output/bias'").write.parquet(f"{tmp_path}/model_tensors.parquet")
-    for job in (scoring.predict_windows, scoring.recursive_forecast, training.forecast_by_fine_tuning):
+    spark.read.parquet(f"{tables}/packets.parquet").write.parquet(f"{tmp_path}/packets.parquet")
+    for job in (
+        *(scoring.predict_windows, scoring.recursive_forecast, scoring.compare_stored_models),
+        *(scoring.forecast_intervals, scoring.horizon_backtest, training.forecast_by_fine_tuning),
+    ):
         assert job(spark, str(tmp_path)).select("*").collect() == []
 
 
