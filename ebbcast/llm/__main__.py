@@ -21,8 +21,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             command.add_argument("--output", required=True, help="where the table 'result' is saved")
             command.set_defaults(job=job)
     commands.choices["archive_pages"].add_argument("--archives", required=True, help="a new folder for the archives")
-    for name in ("write_manifest", "verify_documents"):
+    for name in ("write_manifest", "update_manifest", "verify_documents"):
         commands.choices[name].add_argument("--manifest", required=True, help="the folder of the manifest")
+    commands.choices["update_manifest"].add_argument("--removed", help="a Parquet table of sources and ids to take out")
     commands.choices["verify_documents"].add_argument("--root", help="refuse a manifest that has any other root")
 
     options = vars(parser.parse_args(arguments))

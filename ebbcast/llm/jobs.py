@@ -157,12 +157,24 @@ def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_manifest(spark: SparkSession, data_dir: str, manifest: str) -> DataFrame:
     """Save a Merkle manifest of the documents, and list its root with each source's subroot."""
-    built = Manifest.build(read_corpus(spark, data_dir))
-    built.save(manifest)
-    return built.sources.select(F.lit(built.root).cast("string").alias("root"), "source", "documents", "subroot")
+    return _saved_roots(Manifest.build(read_corpus(spark, data_dir)), manifest)
+
+
+def update_manifest(spark: SparkSession, data_dir: str, manifest: str, removed: str | None = None) -> DataFrame:
+    """Enter a delivery of new and changed documents in a saved manifest, without reading the rest of the corpus.
+
+    ``removed`` is the path of a Parquet table with the source and doc_id of each document to take out.
+    """
+    leaving = spark.read.parquet(removed) if removed else None
+    return _saved_roots(Manifest.load(spark, manifest).updated(read_corpus(spark, data_dir), leaving), manifest)
 
 
 def verify_documents(spark: SparkSession, data_dir: str, manifest: str, root: str | None = None) -> DataFrame:
     """Tell of each document whether it is intact, altered, unlisted, missing or unproven, by a saved manifest."""
     verified = Manifest.load(spark, manifest, root).verify(read_corpus(spark, data_dir))
     return verified.select("source", "doc_id", "status")
+
+
+def _saved_roots(manifest: Manifest, path: str) -> DataFrame:
+    manifest.save(path)
+    return manifest.sources.select(F.lit(manifest.root).cast("string").alias("root"), "source", "documents", "subroot")

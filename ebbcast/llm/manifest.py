@@ -13,7 +13,7 @@ are read. All of it is Spark SQL.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -91,14 +91,46 @@ class Manifest:
         if fan_out < 2:
             raise ValueError("A node needs room for two children")
         with staging_scope() as keep:
-            leaves = keep(number_long_series(_leaves(documents, fields), ["source"], ["doc_id", "copy"], "rank"))
-            sizes = Lookup.of(aggregate(leaves, ["source"], leaves="count(*)"), ["source"])
-            lower, subroots = _grow(sizes.join(leaves, rows_per_key="leaves"), "leaf", fan_out)
-            sources, count = number_rows(subroots.toDF("source", "subroot", "height", "documents"), ["source"], "rank")
-            sources = keep(sources)
-            upper, top = _grow(sources.withColumns({"source": F.lit(""), "leaves": F.lit(count)}), "subroot", fan_out)
-            _, root, top_height, _ = top.first() or (None, None, 0, 0)
-            records = keep(lower.unionByName(upper).dropDuplicates(["digest"]))
+            leaves = keep(_ranked(_leaves(documents, fields)))
+            return cls._under_one_root(leaves, *_source_trees(leaves, fan_out), fields, fan_out, keep)
+
+    def updated(self, delivered: DataFrame, removed: DataFrame | None = None) -> Manifest:
+        """The manifest after a delivery, with the root and the proofs that building from all rows would give.
+
+        A ``delivered`` row takes the place of all listed rows with its source and id, nulls being equal, or else is
+        added. The rows whose ``source`` and ``doc_id`` are in ``removed`` go, unless they are delivered too; unlisted
+        ones change nothing. Only the delivered texts are read, and only the sources named are sorted and grown again.
+        The earlier records all stay, and the listed leaves are taken on trust.
+        """
+        with staging_scope() as keep:
+            fresh = _leaves(delivered, self.fields)
+            named = fresh.select(*_IDENTITY)
+            if removed is not None:
+                named = named.union(removed.select(F.col("source").cast("string"), "doc_id"))
+            replaced = Lookup.of(named.distinct(), _IDENTITY)
+            touched = Lookup.of(replaced.table.select("source").distinct(), ["source"])
+            staying = replaced.join(touched.join(self.leaves, "left_semi"), "left_anti").drop("rank")
+            regrown = stage(_ranked(staying.unionByName(fresh)))
+            records, subroots = _source_trees(regrown, self.fan_out)
+            leaves = keep(regrown.unionByName(touched.join(self.leaves, "left_anti")))
+            subroots = subroots.unionByName(touched.join(self.sources, "left_anti").drop("rank"))
+            return self._under_one_root(leaves, records.union(self.records), subroots, self.fields, self.fan_out, keep)
+
+    @classmethod
+    def _under_one_root(
+        cls,
+        leaves: DataFrame,
+        lower: DataFrame,
+        subroots: DataFrame,
+        fields: Sequence[str],
+        fan_out: int,
+        keep: Callable[[DataFrame], DataFrame],
+    ) -> Manifest:
+        sources, count = number_rows(subroots, ["source"], "rank")
+        sources = keep(sources)
+        upper, top = _grow(sources.withColumns({"source": F.lit(""), "leaves": F.lit(count)}), "subroot", fan_out)
+        _, root, top_height, _ = top.first() or (None, None, 0, 0)
+        records = keep(lower.unionByName(upper).dropDuplicates(["digest"]))
         return cls(root, top_height, list(fields), fan_out, records, sources, leaves)
 
     def save(self, path: str) -> None:
@@ -224,6 +256,17 @@ def _leaves(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     return _with_copy(_hashed(documents, fields), _IDENTITY, ["leaf"])
 
 
+def _ranked(leaves: DataFrame) -> DataFrame:
+    return number_long_series(leaves, ["source"], ["doc_id", "copy"], "rank")
+
+
+def _source_trees(leaves: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
+    """The records above ranked leaves, and each ``source``'s ``subroot``, ``height`` and number of ``documents``."""
+    sizes = Lookup.of(aggregate(leaves, ["source"], leaves="count(*)"), ["source"])
+    records, subroots = _grow(sizes.join(leaves, rows_per_key="leaves"), "leaf", fan_out)
+    return records, subroots.toDF("source", "subroot", "height", "documents")
+
+
 def _with_copy(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     numbered = Groups.measure(rows, keys).apply(rows, lambda part, steps: steps.with_position(part, order))
     return numbered.withColumnRenamed("pos", "copy")

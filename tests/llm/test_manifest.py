@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from ebbcast.limits import MAX_BROADCAST_BYTES
 from ebbcast.llm.__main__ import main
 from ebbcast.llm.corpus import read_corpus
 from ebbcast.llm.manifest import FIELDS, Manifest, siblings
@@ -59,8 +60,8 @@ def plain_manifest(rows, fan_out=16):
     ]
 
 
-def assert_matches_plain_manifest(documents, fan_out):
-    manifest = Manifest.build(documents, fan_out=fan_out)
+def assert_matches_plain_manifest(documents, fan_out, manifest=None):
+    manifest = manifest or Manifest.build(documents, fan_out=fan_out)
     root, expected = plain_manifest(documents.select(*FIELDS).collect(), fan_out)
     found = manifest.verify(documents).collect()
     assert manifest.root == root and {(row.status, row.folded_root) for row in found} == {("intact", root)}
@@ -120,6 +121,37 @@ def test_two_versions_are_compared_without_their_texts(spark, manifest):
         later.changes_since(replace(manifest, fields=["text"]))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_an_update_equals_a_plain_tree_over_the_new_corpus(spark, manifest, configure, broadcast_bytes):
+    edited, twice = (*ROWS[0][:4], "edited"), (None, "a", "en", 1, "no id")
+    delivered = [edited, twice, twice, (-99, *ROWS[-1][1:]), (1, "new", None, None, None)]
+    removed = [row[:2] for row in ROWS if row[1] == "Z"] + [ROWS[0][:2], ROWS[1][:2], (5, "unlisted")]
+    configure({MAX_BROADCAST_BYTES: broadcast_bytes})
+    updated = manifest.updated(
+        small_table(spark, delivered, SCHEMA).selectExpr("*", "'extra' as leaf"),
+        small_table(spark, removed, "doc_id long, source string"),
+    )
+    configure({MAX_BROADCAST_BYTES: 1 << 20})
+    corpus = delivered + [row for row in ROWS if row[:2] not in removed]
+    assert_matches_plain_manifest(small_table(spark, corpus, SCHEMA), 8, updated)
+
+
+def test_an_empty_delivery_changes_nothing_and_all_rows_may_be_removed(spark, manifest):
+    nothing = small_table(spark, [], SCHEMA)
+    assert manifest.updated(nothing).root == manifest.root
+    assert manifest.updated(nothing, manifest.leaves).root is None
+
+
+def test_the_command_line_enters_a_delivery_in_a_saved_manifest(spark, manifest, tmp_path):
+    saved, added = f"{tmp_path}/manifest", (10**6, "a", "en", 3, "new")
+    manifest.save(saved)
+    small_table(spark, [added], SCHEMA).write.parquet(f"{tmp_path}/delivery/documents.parquet")
+    small_table(spark, ROWS[:1], SCHEMA).write.parquet(f"{tmp_path}/removed")
+    options = ["--manifest", saved, "--removed", f"{tmp_path}/removed", "--output", f"{tmp_path}/roots"]
+    main(["update_manifest", f"{tmp_path}/delivery", *options])
+    assert Manifest.load(spark, saved).root == plain_manifest([*ROWS[1:], added], 8)[0]
+
+
 def test_one_proof_needs_only_the_records_on_its_path(manifest):
     root, entries = plain_manifest(ROWS, 8)
     _, node, _, proof = entries[-1]
