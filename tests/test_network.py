@@ -1,7 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
-from ebbcast.model.network import Network
+from ebbcast.model.network import Lesson, Network, gradients
+from ebbcast.model.recurrence import Unrolled
 from ebbcast.model.settings import COMPACT, FULL
 from tests.samples import plain_forecasts
 
@@ -57,3 +60,28 @@ def test_single_precision_gradients_reach_the_oldest_step():
         return network.with_weights(gradient).tensors()["gru_1/kernel"][0]
 
     assert np.abs(slopes(np.float32) - slopes(np.float64)).max() < 1e-3 * np.abs(slopes(np.float64)).max()
+
+
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_batch_after_batch_is_learned_in_the_same_room(network):
+    random, unrolled = np.random.default_rng(4), Unrolled(network.tensors(), 128, 64)
+    for windows in (64, 5, 64):
+        batch, targets = random.random((128, 3, windows)), random.random(windows)
+        lesson = Lesson(network, batch, targets, np.random.default_rng(0))
+        alone = network.gradient(batch, targets, 0.2, np.random.default_rng(0))
+        for found, expected in zip(gradients([lesson], 0.2, unrolled)[0], alone):
+            np.testing.assert_allclose(found, expected, rtol=1e-9, atol=1e-15)
+    assert peak_bytes(lambda: gradients([lesson], 0.0, unrolled)) < batch.nbytes
+
+
+def test_forecasting_keeps_no_earlier_steps(network):
+    batch = np.random.default_rng(4).random((128, 3, 256))
+    assert peak_bytes(lambda: network.predict(batch)) < batch.nbytes
