@@ -85,3 +85,18 @@ def test_batch_after_batch_is_learned_in_the_same_room(network):
 def test_forecasting_keeps_no_earlier_steps(network):
     batch = np.random.default_rng(4).random((128, 3, 256))
     assert peak_bytes(lambda: network.predict(batch)) < batch.nbytes
+
+
+def test_a_forgetful_network_is_not_slowed_by_numbers_that_are_nearly_zero():
+    network = Network.fresh(3, COMPACT.widths, seed=42)
+    for layer in ("gru_1", "gru_2"):
+        network.tensors()[f"{layer}/bias"][0, :16] = -2
+    batch = np.random.default_rng(0).random((256, 3, 16), np.float32)
+
+    def gradient(precision):
+        exact = network.with_weights(network.weights.astype(precision))
+        return exact.gradient(batch, np.ones(16, precision), 0.2, np.random.default_rng(0))[1]
+
+    with np.errstate(under="raise"):
+        found = gradient(np.float32)
+    np.testing.assert_allclose(found, gradient(np.float64), rtol=1e-4, atol=1e-7)
