@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from ebbcast.__main__ import main
+from ebbcast.model import scoring
 from ebbcast.model.network import Network
 from ebbcast.model.outlook import error_margins, horizon_errors, outlook
+from ebbcast.model.recurrence import Reader
 from ebbcast.model.runs import ForecastHome
 from ebbcast.model.scoring import forecast_horizons
 from ebbcast.model.series import SeriesSpec
@@ -62,6 +64,22 @@ def test_every_start_is_continued_from_its_past_alone_even_across_blocks(series,
     np.testing.assert_allclose(predicted, plain_ahead(NETWORK, features, starts), rtol=1e-9)
 
 
+@pytest.mark.parametrize("look_back, horizon", [(128, 12), (8, 1), (4, 5), (3, 7), (1, 2)])
+def test_known_rows_are_read_once_however_long_the_horizon_is(features, monkeypatch, look_back, horizon):
+    network, rows = NETWORK.with_weights(NETWORK.weights.astype(float) + 0.05), features[:200]
+    windows = np.stack([rows[start - look_back : start] for start in range(look_back, len(rows) - horizon + 1)], axis=2)
+    expected = scoring._continued(network, windows, 1, horizon)
+    lengths, read = [], Reader.read
+
+    def counted(reader, steps):
+        lengths.append(len(steps))
+        read(reader, steps)
+
+    monkeypatch.setattr(Reader, "read", counted)
+    np.testing.assert_allclose(scoring._continued_along(network, rows, look_back, 1, horizon), expected, rtol=1e-12)
+    assert sum(lengths) == look_back + sum(min(step, look_back) for step in range(horizon))
+
+
 def test_margins_are_set_on_validation_errors_and_judged_on_the_test(series, features):
     margins = plain_margins(plain_errors(NETWORK, features, series.split.validation))
     errors, unit = plain_errors(NETWORK, features, series.split.test), np.ptp(LOG.Length)
