@@ -7,21 +7,22 @@ which are averaged after each pass, and the average is what gets validated. The
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbcast.functions.sql import aggregate
 from ebbcast.limits import task_count
-from ebbcast.model.learner import BlockWindows, Learner
+from ebbcast.model.learner import BlockWindows, Learner, Pass, run_passes
 from ebbcast.model.network import Network
 from ebbcast.model.scoring import unpack_forecasts
 from ebbcast.model.settings import Progress, TrainingSettings
@@ -31,6 +32,9 @@ from ebbcast.sources.scratch import stage
 # Training costs far more per row than a window function, so a task takes fewer rows here.
 SHARD_ROWS = 50_000
 
+# How many of a task's series are in training at a time. It bounds the weights and optimiser states in memory.
+SERIES_AT_ONCE = 96
+
 _MODEL = "feature_count int, widths array<int>, weights array<float>, epochs int, val_loss double"
 _STATE = f"{_MODEL}, learner array<double>, progress array<double>, tuning boolean, goes_on boolean"
 
@@ -76,7 +80,7 @@ class SeriesSet:
         models = self._per_series(seen.where("shards = 1"), starts, fit, _MODEL)
         if not self.has_long_series:
             return models
-        begin = partial(_first_state, settings=settings)
+        begin = _each(_first_state, settings=settings)
         states = stage(self._per_series(seen.where("shards > 1 and pos = 0"), starts, begin, _STATE))
         return models.unionByName(self._train_in_shards(states, settings).select(*models.columns))
 
@@ -111,14 +115,14 @@ class SeriesSet:
         )
         rule = {"look_back": self.look_back, "settings": settings}
         while not (active := states.where("goes_on")).isEmpty():
-            passes = self._apply(training, _per_shard(active), partial(_pass, **rule), "count long, sums array<double>")
+            passes = self._apply(training, _per_shard(active), _each(_pass, **rule), "count long, sums array<double>")
             sums = passes.selectExpr(*self.keys, "count", "posexplode(sums) as (place, total)")
             means = aggregate(sums, [*self.keys, "place"], mean="sum(total) / sum(count)")
             learners = aggregate(means, self.keys, learner="sort_array(collect_list(struct(place, mean))).mean")
             averaged = stage(active.drop("learner").join(learners, list(self.keys)))
-            check = partial(_validation_sums, look_back=self.look_back)
+            check = _each(_validation_sums, look_back=self.look_back)
             errors = self._apply(validation, _per_shard(averaged), check, "count long, squares double")
-            advanced = self._per_series(errors, averaged, partial(_next_state, settings=settings), _STATE)
+            advanced = self._per_series(errors, averaged, _each(_next_state, settings=settings), _STATE)
             states = stage(advanced.unionByName(states.where("not goes_on")))
         return states
 
@@ -126,25 +130,36 @@ class SeriesSet:
         return self._apply(*(table.withColumn("shard", F.lit(0)) for table in (rows, models)), step, result)
 
     def _apply(self, rows: DataFrame, models: DataFrame, step: _Step, result: str) -> DataFrame:
-        """Give each shard that has rows to ``step``, with its row of ``models`` if any, for one row of ``result``."""
+        """Give ``step`` a task's shards that have rows, and their rows of ``models``, for a ``result`` row each."""
         names = [*self.keys, "shards"]
         schema = StructType([*rows.select(*names).schema, *StructType.fromDDL(result)]).toNullable()
         arrow_schema = to_arrow_schema(schema)
 
-        def run_step(group: pa.Table) -> pa.Table:
-            shard, model = group.filter(pc.invert(group["_is_model"])), group.filter(group["_is_model"])
-            found = [key | step(shard, model) for key in shard.select(names)[:1].to_pylist()]
-            return pa.Table.from_pylist(found, arrow_schema)
+        def run_step(task: pa.Table) -> pa.Table:
+            task = task.sort_by("_shard_no")
+            starts = np.unique(task["_shard_no"].to_numpy(), return_index=True)[1]
+            groups = (task[start:stop] for start, stop in pairwise([*starts, len(task)]))
+            groups = [group for group in groups if not pc.all(group["_is_model"]).as_py()]
+            shards = [group.filter(pc.invert(group["_is_model"])) for group in groups]
+            found = step(shards, [group.filter(group["_is_model"]) for group in groups])
+            keyed = (shard.select(names)[:1].to_pylist()[0] | row for shard, row in zip(shards, found))
+            return pa.Table.from_pylist([{name: row[name] for name in schema.names} for row in keyed], arrow_schema)
 
         # A cogroup would shuffle again, and adaptive execution would merge these few but costly bytes into few tasks.
         together = rows.withColumn("_is_model", F.lit(False)).unionByName(
             models.withColumn("_is_model", F.lit(True)), allowMissingColumns=True
         )
         dealt = deal(together, self.keys, "shard", self.tasks)
-        return dealt.groupBy("_task", *self.keys, "shard").applyInArrow(run_step, schema)
+        shard_no = F.dense_rank().over(Window.partitionBy("_task").orderBy(*self.keys, "shard"))
+        return dealt.withColumn("_shard_no", shard_no).groupBy("_task").applyInArrow(run_step, schema)
+
+
+_Step = Callable[[list[pa.Table], list[pa.Table]], Iterable[dict]]
 
 
-_Step = Callable[[pa.Table, pa.Table], dict]
+def _each(step: Callable[..., dict], **constants) -> _Step:
+    """The step that takes a task's shards one at a time."""
+    return partial(map, partial(step, **constants))
 
 
 def _per_shard(models: DataFrame) -> DataFrame:
@@ -191,9 +206,9 @@ class _State:
     def goes_on(self, settings: TrainingSettings) -> bool:
         return settings.schedule.goes_on(self.progress, settings.epoch_limit(self.tuning))
 
-    def after_pass(self, windows: BlockWindows, target_no: int, shard: int, settings: TrainingSettings) -> Learner:
+    def next_pass(self, windows: BlockWindows, target_no: int, shard: int, settings: TrainingSettings) -> Pass:
         seed = [int(self.progress.epoch_no), shard]
-        return self.learner.after_pass(windows, target_no, self.progress.learning_rate, settings, seed)[0]
+        return Pass(self.learner, windows, target_no, self.progress.learning_rate, settings, seed)
 
     def validated(self, val_loss: float, settings: TrainingSettings) -> _State:
         progress = settings.schedule.advance(self.progress, val_loss)
@@ -204,18 +219,32 @@ def _constants(table: pa.Table, *names: str) -> list:
     return [table[name][0].as_py() for name in names]
 
 
-def _fit_whole(rows: pa.Table, start: pa.Table, look_back: int, settings: TrainingSettings) -> dict:
+def _fit_whole(
+    series: list[pa.Table], starts: list[pa.Table], look_back: int, settings: TrainingSettings
+) -> Iterator[dict]:
+    """Train whole series side by side, epoch by epoch, each on its own schedule."""
+    for first in range(0, len(series), SERIES_AT_ONCE):
+        chosen = slice(first, first + SERIES_AT_ONCE)
+        training, validation, target_nos = zip(*(_fitting_windows(rows, look_back) for rows in series[chosen]))
+        states = [_State.first(rows, start, settings) for rows, start in zip(series[chosen], starts[chosen])]
+        while active := [no for no, state in enumerate(states) if state.goes_on(settings)]:
+            passes = [states[no].next_pass(training[no], target_nos[no], 0, settings) for no in active]
+            run_passes(passes)
+            for no, done in zip(active, passes):
+                val_loss = float(np.mean(validation[no].errors(done.learner.network, target_nos[no]) ** 2))
+                states[no] = replace(states[no], learner=done.learner).validated(val_loss, settings)
+        yield from (state.as_row(settings) for state in states)
+
+
+def _fitting_windows(rows: pa.Table, look_back: int) -> tuple[BlockWindows, BlockWindows, int]:
+    """A whole series' training and validation windows, and its ``target_no``."""
     feature_count, target_no, cut = _constants(rows, "feature_count", "target_no", "validation_start")
     features = rows.sort_by("pos")["features"]
     training, validation = (
         BlockWindows(pa.array([pc.list_flatten(span).to_numpy()]), feature_count, look_back)
         for span in (features[:cut], features[cut - look_back :])
     )
-    state = _State.first(rows, start, settings)
-    while state.goes_on(settings):
-        state = replace(state, learner=state.after_pass(training, target_no, 0, settings))
-        state = state.validated(float(np.mean(validation.errors(state.learner.network, target_no) ** 2)), settings)
-    return state.as_row(settings)
+    return training, validation, target_no
 
 
 def _first_state(rows: pa.Table, start: pa.Table, settings: TrainingSettings) -> dict:
@@ -225,8 +254,9 @@ def _first_state(rows: pa.Table, start: pa.Table, settings: TrainingSettings) ->
 def _pass(blocks: pa.Table, state: pa.Table, look_back: int, settings: TrainingSettings) -> dict:
     feature_count, target_no, shard = _constants(blocks, "feature_count", "target_no", "shard")
     windows = BlockWindows(blocks.sort_by("block")["values"], feature_count, look_back)
-    learner = _State.of(state).after_pass(windows, target_no, shard, settings)
-    return {"count": len(windows), "sums": len(windows) * learner.as_vector()}
+    only = _State.of(state).next_pass(windows, target_no, shard, settings)
+    run_passes([only])
+    return {"count": len(windows), "sums": len(windows) * only.learner.as_vector()}
 
 
 def _validation_sums(blocks: pa.Table, state: pa.Table, look_back: int) -> dict:
