@@ -34,6 +34,13 @@ SPLIT_SUMMARY_SCHEMA = """
     split_name string, window_count bigint, share_pct double, first_pos bigint, last_pos bigint,
     look_back int, feature_count int"""
 
+# Neighbouring windows are nearly the same bytes, which compress better than dictionary codes do. Nobody filters on
+# a value inside a window, so statistics on those would only cost time.
+WINDOW_FILE_OPTIONS = {
+    f"parquet.{option}#x.list.element.list.element": False
+    for option in ("enable.dictionary", "column.statistics.enabled", "size.statistics.enabled")
+}
+
 
 def row_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every packet its exact position in the capture, from 0 and without gaps."""
@@ -65,7 +72,7 @@ def prepare_training_windows(spark: SparkSession, data_dir: str, output_dir: str
         rows = series.windows(spans[name]).rows.select("pos", "features")
         windows = sliding_windows(rows, [], "features", signature.look_back, len(spans[name]))
         labelled = windows.selectExpr("pos", f"'{name}' as split_name", "x", f"features[{signature.target_no}] as y")
-        return output.table(name).replace(labelled)
+        return output.table(name, options=WINDOW_FILE_OPTIONS).replace(labelled)
 
     saved = side_by_side(spark, *(partial(save, name) for name in spans))
     shape = [signature.look_back, len(signature.features)]
