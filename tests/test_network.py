@@ -82,6 +82,13 @@ def test_batch_after_batch_is_learned_in_the_same_room(network):
     assert peak_bytes(lambda: gradients([lesson], 0.0, unrolled)) < batch.nbytes
 
 
+def test_dropout_is_drawn_in_place():
+    network = Network.fresh(3, COMPACT.widths, seed=0)
+    unrolled, random = Unrolled(network.tensors(), 128, 128), np.random.default_rng(4)
+    batch = random.random((128, 3, 128), np.float32)
+    assert peak_bytes(lambda: unrolled.load(0, batch, 0.2, random)) < batch.nbytes / 4
+
+
 def test_forecasting_keeps_no_earlier_steps(network):
     batch = np.random.default_rng(4).random((128, 3, 256))
     assert peak_bytes(lambda: network.predict(batch)) < batch.nbytes
