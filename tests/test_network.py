@@ -82,6 +82,16 @@ def test_batch_after_batch_is_learned_in_the_same_room(network):
     assert peak_bytes(lambda: gradients([lesson], 0.0, unrolled)) < batch.nbytes
 
 
+def test_gradients_flow_back_without_a_new_array_for_every_step():
+    network = Network.fresh(3, (16, 8, 4, 4), seed=0)
+    tensors, random = network.tensors(), np.random.default_rng(4)
+    unrolled, slopes = Unrolled(tensors, 128, 32), network.with_weights(np.zeros_like(network.weights)).tensors()
+    unrolled.load(0, random.random((128, 3, 32)), 0.2, random)
+    signals = unrolled.run([tensors]) * 2.0**60
+    assert peak_bytes(lambda: unrolled.flow_back(signals, [slopes])) < 4 * network.weights.nbytes
+    assert slopes["gru_1/kernel"].all()
+
+
 def test_dropout_is_drawn_in_place():
     network = Network.fresh(3, COMPACT.widths, seed=0)
     unrolled, random = Unrolled(network.tensors(), 128, 128), np.random.default_rng(4)
