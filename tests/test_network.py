@@ -25,6 +25,18 @@ def test_forecasts_follow_the_textbook_equations(network):
     np.testing.assert_allclose(network.predict(windows.transpose(1, 2, 0)), expected, rtol=1e-12)
 
 
+@pytest.mark.parametrize("widths, products", [(COMPACT.widths, 1), (FULL.widths, 2)])
+def test_narrow_layers_share_one_product_a_step_and_wide_ones_do_not(monkeypatch, widths, products):
+    fresh, random = Network.fresh(3, widths, seed=0), np.random.default_rng(2)
+    network = fresh.with_weights(fresh.weights + random.normal(0, 0.1, len(fresh.weights)))
+    windows, calls = random.random((9, 40, 3)), []
+    batch, expected = windows.transpose(1, 2, 0), plain_forecasts(network.tensors(), windows)
+    monkeypatch.setattr(np, "matmul", lambda *arrays, matmul=np.matmul: calls.append(matmul(*arrays)))
+    np.testing.assert_allclose(network.predict(batch), expected, rtol=1e-10)
+    assert len(calls) == 41 * products
+    np.testing.assert_allclose(network.gradient(batch, np.zeros(9), 0.0, random)[0], expected, rtol=1e-10)
+
+
 def test_saturated_gates_stay_finite(network):
     batch = np.random.default_rng(2).choice([-1e6, 1e6], (20, 3, 4))
     errors, gradient = network.gradient(batch, np.zeros(4), 0.0, np.random.default_rng(0))
