@@ -8,6 +8,7 @@ from ebbcast.model import learner
 from ebbcast.model.learner import BlockWindows, Learner, Pass, run_passes
 from ebbcast.model.network import Network
 from ebbcast.model.settings import PER_SERIES
+from tests.test_network import peak_bytes
 
 
 @pytest.mark.parametrize("dropout", [0.0, 0.2])
@@ -33,3 +34,19 @@ def test_small_networks_learn_side_by_side_exactly_as_they_do_alone(monkeypatch,
     for together, (expected, errors) in zip(passes, alone):
         np.testing.assert_array_equal(together.learner.as_vector(), expected.as_vector())
         np.testing.assert_array_equal(together.errors, errors)
+
+
+@pytest.fixture
+def two_blocks():
+    return BlockWindows(pa.array(list(np.random.default_rng(0).random((2, 400 * 3), np.float32))), 3, 128)
+
+
+def plain_batch(windows, targets):
+    return np.stack([windows.rows[target - windows.look_back : target] for target in targets], axis=2)
+
+
+def test_neighbouring_windows_share_their_rows(two_blocks):
+    neighbours, across_blocks = two_blocks.targets[:256], two_blocks.targets[256:512]
+    for targets in (neighbours, across_blocks, neighbours[-1:], neighbours[[0, 2, 1, 3]]):
+        np.testing.assert_array_equal(two_blocks.batch(targets), plain_batch(two_blocks, targets))
+    assert peak_bytes(lambda: two_blocks.batch(neighbours)) < two_blocks.batch(neighbours).nbytes / 10
