@@ -3,6 +3,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from ebbcast.model import recurrence
 from ebbcast.model.network import Lesson, Network, gradients
 from ebbcast.model.recurrence import Unrolled
 from ebbcast.model.settings import COMPACT, FULL
@@ -104,6 +105,17 @@ def test_gradients_flow_back_without_a_new_array_for_every_step():
     assert slopes["gru_1/kernel"].all()
 
 
+def test_the_layout_of_the_weights_is_worked_out_once_and_serves_new_weights(network):
+    random = np.random.default_rng(4)
+    windows = random.random((6, 20, 3))
+    recurrence._places.cache_clear()
+    for _ in range(3):
+        network = network.with_weights(network.weights + random.normal(0, 0.1, len(network.weights)))
+        errors, _ = network.gradient(windows.transpose(1, 2, 0), np.zeros(6), 0.0, random)
+        np.testing.assert_allclose(errors, plain_forecasts(network.tensors(), windows), rtol=1e-12)
+    assert recurrence._places.cache_info().misses == 1
+
+
 def test_dropout_is_drawn_in_place():
     network = Network.fresh(3, COMPACT.widths, seed=0)
     unrolled, random = Unrolled(network.tensors(), 128, 128), np.random.default_rng(4)
