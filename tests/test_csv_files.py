@@ -2,6 +2,8 @@ from datetime import datetime
 
 import pytest
 
+from ebbcast.functions.csv_text import inferred_type_sql, lenient_form_sql
+from ebbcast.functions.sql import aggregate
 from ebbcast.operators.time_spellings import TimeSpellings
 from ebbcast.sources.csv_files import ROW_NO, read_csv
 from ebbcast.sources.tables import small_table
@@ -83,3 +85,20 @@ def test_each_column_s_spelling_is_judged_from_all_its_values(spark, configure):
         number = columns[row.name][1]
         assert row[3:] == ((None,) * 7 if number is None else (number, datetime(2025, 3, 9, 2, 30), 2, 6, 1, 3, 9))
     assert {row.name for row in spellings.dropped().collect()} == {"mixed", "void", *unfit}
+
+
+def test_numbers_under_a_time_name_are_not_tried_as_dates(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ebbcast.sources.csv_files.written_time_sql", lambda text, _: f"raise_error({text})")
+    (tmp_path / "elapsed.csv").write_text("Time,date,size\n0.5,20250301,a\n1.25,20250302,b\n")
+    rows = read_csv(spark, str(tmp_path / "elapsed.csv"))
+    assert sorted(rows.collect()) == [(0, 0.5, 20250301, "a"), (1, 1.25, 20250302, "b")]
+
+
+def test_padded_numbers_are_recognised_without_trimming_every_cell(spark, capsys):
+    kinds = {" \t+7\t ": "long", " 1.5e3 ": "double", "\t-Inf": "double", "true": "boolean"}
+    kinds |= dict.fromkeys([" ", "1 2", "7\n", "x inf", "1.5x", " true", f" {2**63} "], "string")
+    cells = small_table(spark, zip(kinds), "text string")
+    found = aggregate(cells, ["text"], kind=inferred_type_sql(lenient_form_sql("text")))
+    assert dict(found.collect()) == kinds
+    found.explain()
+    assert "trim(" not in capsys.readouterr().out
