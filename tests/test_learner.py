@@ -50,3 +50,10 @@ def test_neighbouring_windows_share_their_rows(two_blocks):
     for targets in (neighbours, across_blocks, neighbours[-1:], neighbours[[0, 2, 1, 3]]):
         np.testing.assert_array_equal(two_blocks.batch(targets), plain_batch(two_blocks, targets))
     assert peak_bytes(lambda: two_blocks.batch(neighbours)) < two_blocks.batch(neighbours).nbytes / 10
+
+
+def test_shuffled_windows_are_copied_whole_without_an_index_of_their_rows(two_blocks):
+    targets = np.random.default_rng(1).permutation(two_blocks.targets)
+    expected = plain_batch(two_blocks, targets)
+    np.testing.assert_array_equal(two_blocks.batch(targets), expected)
+    assert peak_bytes(lambda: two_blocks.batch(targets)) < 1.1 * expected.nbytes
