@@ -70,6 +70,19 @@ def test_a_scattered_set_has_exactly_the_chosen_windows(splits, trained):
     assert (epoch.loss, epoch.val_loss) == pytest.approx((mse, mse), rel=1e-4)
 
 
+def test_a_scattered_set_forecasts_no_other_windows_of_its_blocks(splits, trained):
+    class BatchSizes(Network):
+        def with_weights(self, _):
+            return self
+
+        def predict(self, batch):
+            return np.full(batch.shape[2], batch.shape[2])
+
+    scattered = WindowSet.scattered(splits[0].rows, SIGNATURE, "pos in (20, 500, 900, 2000)")
+    found = forecast(scattered, {"size": BatchSizes(1, TINY.widths, trained.network.weights)})
+    assert sorted(found.collect()) == [(20, 3), (500, 3), (900, 3), (2000, 1)]
+
+
 def test_the_validation_loss_covers_every_window_without_dropout(splits, trained):
     scores = error_summary(forecast(splits[1], {"predicted": trained.network}, ["actual"])).first()
     assert scores.sample_count == splits[1].count
