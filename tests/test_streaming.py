@@ -193,6 +193,16 @@ def test_windows_wait_until_there_are_enough_and_are_validated_in_place(
     assert third.serving_loss == pytest.approx(np.mean(errors**2), rel=1e-4)
 
 
+def test_the_newest_tenth_is_held_out_without_sorting_the_windows(spark, saved, tmp_path, monkeypatch):
+    job = LiveFineTuning(spark, f"{tmp_path}/output", settings=replace(TINY, max_tuning_epochs=1), **saved)
+    series = spark.range(10**12, 10**12 + 300).selectExpr(
+        "id as pos", "id as frame_no", "array(0F, 0F, float(sin(id))) as features", "id % 100 >= 33 as unused"
+    )
+    monkeypatch.setattr(type(series), "repartitionByRange", lambda *_: pytest.fail("The windows were sorted"))
+    job.tuner.tune(job.current_model(), series, 0)
+    assert job.tuner.log.read().select("training_windows", "validation_windows").collect() == [(180, 21)]
+
+
 def test_diverged_weights_are_logged_and_never_served(spark, saved, tmp_path):
     wild = replace(TINY, max_tuning_epochs=1, schedule=Schedule(math.inf))
     (row,) = tuning_log(spark, tmp_path, [PACKETS[:100]], settings=wild, **saved)
