@@ -45,12 +45,20 @@ def fields_sql(line: str, lenient: bool = False, delimiter: str = ",") -> str:
     If ``lenient``, a quote that does not start a field is an ordinary character, such as an inch mark.
     """
     field, gap = _field_pattern(lenient, delimiter), re.escape(delimiter)
-    record, ended = rf"\A{field}(?:{gap}{field})*+\z", f"{line} || {sql_string(delimiter)}"
+    record, ended = _record_pattern(lenient, delimiter), f"{line} || {sql_string(delimiter)}"
     return f"""case
         when not contains({line}, '"') then split({line}, {sql_string(gap)})
         when {_is(line, record)} then regexp_extract_all({ended}, {sql_string(f"({field}){gap}")}) end"""
 
 
+def field_count_sql(line: str) -> str:
+    """The size of ``fields_sql``, told from the commas outside quotes without cutting out any field."""
+    separators = f"""regexp_replace({line}, '"[^"]*+"|[^",]++', '')"""
+    return f"""case
+        when not contains({line}, '"') then octet_length({line}) - octet_length(replace({line}, ',', '')) + 1
+        when {_is(line, _record_pattern(False, ","))} then octet_length({separators}) + 1 end"""
+
+
 def ends_inside_quotes_sql(line: str, delimiter: str = ",") -> str:
     """Whether a field of the line starts with a quote that the line does not close."""
     field, gap = _field_pattern(True, delimiter), re.escape(delimiter)
@@ -126,6 +134,11 @@ def _field_pattern(lenient: bool, delimiter: str) -> str:
     return f"(?:{_QUOTED_FIELD}|{bare})"
 
 
+def _record_pattern(lenient: bool, delimiter: str) -> str:
+    field = _field_pattern(lenient, delimiter)
+    return rf"\A{field}(?:{re.escape(delimiter)}{field})*+\z"
+
+
 def _is(text: str, form: str) -> str:
     return f"{text} rlike {sql_string(form)}"
 

@@ -13,7 +13,7 @@ from ebbcast.functions.roles import TIME_WORDS, has_word_sql
 from ebbcast.functions.sql import aggregate, sql_double, sql_string, sql_strings
 from ebbcast.functions.times import CALENDAR_PARTS, calendar_sql, parse_time_sql
 from ebbcast.operators.grouped_cleaning import with_failed_step
-from ebbcast.operators.groups import GroupSteps, LargeGroups
+from ebbcast.operators.groups import Groups, GroupSteps, LargeGroups
 from ebbcast.operators.imputation import NO_NUMBER, NO_TEXT
 from ebbcast.operators.profiling import cell_profile, is_high_missing
 from ebbcast.operators.pruning import PruningRules
@@ -34,14 +34,15 @@ _TYPED_CELL = """struct(
 
 @dataclass(frozen=True)
 class FileCleaning:
-    """Typed files after pruning and filling. ``columns`` has the verdict on each column, and ``filled`` the rows.
+    """The ``rows`` of typed files, the verdict on each of their ``columns``, and the ``layouts`` that prune and fill.
 
     ``small_width`` and ``large_width`` are the most numeric columns that any small and any large file has kept.
     """
 
     uploaded: UploadedFiles
     columns: DataFrame
-    filled: DataFrame
+    rows: DataFrame
+    layouts: DataFrame
     small_width: int
     large_width: int
 
@@ -55,17 +56,7 @@ class FileCleaning:
         layouts = aggregate(columns.where("kept"), ["upload_id"], layout="sort_array(collect_list(entry))")
         widths = aggregate(columns, ["upload_id"], width="count_if(kept and entry.is_number)")
         widest = dict(aggregate(uploaded.groups.with_is_large(widths), ["is_large"], width="max(width)").collect())
-        filled = uploaded.groups.join(rows, layouts).selectExpr(
-            "dataset_id",
-            "upload_id",
-            "line_no",
-            """transform(layout, entry -> struct(
-                   entry.place, entry.column_name, entry.is_time,
-                   coalesce(cells[entry.place].number, entry.number) as number,
-                   coalesce(cells[entry.place].text, entry.text) as text)) as cells""",
-        )
-        filled = filled.withColumn("numbers", F.expr("array_compact(cells.number)"))
-        return cls(uploaded, columns, filled, small_width=widest.get(False, 0), large_width=widest.get(True, 0))
+        return cls(uploaded, columns, rows, layouts, small_width=widest.get(False, 0), large_width=widest.get(True, 0))
 
     def features(self) -> DataFrame:
         """One row per surviving line and feature.
@@ -78,14 +69,14 @@ class FileCleaning:
             survivors = self._fenced(part, steps).where("failed_step is null").drop("failed_step")
             return _scale_cells(steps.with_position(survivors, ["line_no"]), steps)
 
-        return self.uploaded.groups.apply(self.filled, clean)
+        return self.uploaded.groups.apply(self.rows, clean, self._filled)
 
     def report(self) -> DataFrame:
         """One row per header field: why it was kept or not, its ``fate``, and the values, rows and labels affected.
 
         An outlier row is charged to the first column whose fence it fails. A file without data rows has no report.
         """
-        cells = self.uploaded.groups.apply(self.filled, self._fenced).selectExpr(
+        cells = self.uploaded.groups.apply(self.rows, self._fenced, self._filled).selectExpr(
             "upload_id",
             "failed_step is null as survives",
             "get(filter(cells, cell -> cell.number is not null), failed_step).place as failed_place",
@@ -119,6 +110,18 @@ class FileCleaning:
             )
         )
 
+    def _filled(self, rows: DataFrame, files: Groups) -> DataFrame:
+        line = ["dataset_id", "upload_id", "line_no"]
+        values = rows.selectExpr(*line, "cells.number as numbers", "cells.text as texts")
+        filled = files.join(values, self.layouts).selectExpr(
+            *line,
+            """transform(layout, entry -> struct(
+                   entry.place, entry.column_name, entry.is_time,
+                   coalesce(numbers[entry.place], entry.number) as number,
+                   coalesce(texts[entry.place], entry.text) as text)) as cells""",
+        )
+        return filled.withColumn("numbers", F.expr("array_compact(cells.number)"))
+
     def _fenced(self, part: DataFrame, steps: GroupSteps) -> DataFrame:
         # Each step scans the large files again, so a wide but small file must not add to their steps.
         width = self.large_width if isinstance(steps, LargeGroups) else self.small_width
@@ -170,7 +173,8 @@ class CleanFiles:
         """One row per file: its features, its target, its number of windows, and whether it can be trained."""
         targets = self.ranking().where("rank_no = 1").selectExpr("upload_id", "feature_no - 1 as target_no")
         names = "sort_array(collect_list(if(pos = 0, struct(feature_no, feature_name), null))).feature_name"
-        shapes = aggregate(self.cells, ["upload_id"], series_rows="max(pos) + 1", feature_names=names)
+        edges = self.cells.where("pos = 0 or feature_no = 1")
+        shapes = aggregate(edges, ["upload_id"], series_rows="max(pos) + 1", feature_names=names)
         return (
             self.uploaded.files.select("dataset_id", "upload_id")
             .join(shapes.join(targets, "upload_id"), "upload_id", "left")

@@ -10,10 +10,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ebbcast.functions.csv_text import (
     cell_text_sql,
     double_sql,
+    field_count_sql,
     fields_sql,
     form_sql,
     inferred_type_sql,
@@ -22,26 +24,34 @@ from ebbcast.functions.csv_text import (
 )
 from ebbcast.functions.digests import canonical_cell_sql, hash_sum_sql, table_digest_sql
 from ebbcast.functions.sql import aggregate, sql_strings
+from ebbcast.limits import task_count
 from ebbcast.operators.groups import Groups
+from ebbcast.operators.joins import near_ids
 from ebbcast.sources.scratch import stage
 from ebbcast.sources.tables import on_all_cores
 
 _PARSERS = {"long": long_sql, "double": double_sql, "string": str}
 
+# Chosen lines are dealt to tasks in runs of this many line numbers, so that a task sums up a short file on its own.
+RUN_LINES = 1024
+
+# The cells that one task should parse.
+MIN_TASK_CELLS, MAX_TASK_CELLS = 10_000, 8_000_000
+
 
 def _with_width(lines: DataFrame) -> DataFrame:
     """Add each line's number of fields, which is null if its quoting is broken."""
-    return on_all_cores(lines).selectExpr("*", f"array_size({fields_sql('line_text')}) as width")
+    return lines.selectExpr("*", f"{field_count_sql('line_text')} as width")
 
 
 def _non_empty(lines: DataFrame) -> DataFrame:
-    return lines.where("length(line_text) > 0").select("upload_id", "line_no", "line_text")
+    return lines.where("octet_length(line_text) > 0").select("upload_id", "line_no", "line_text")
 
 
 def _line_shapes(lines: DataFrame) -> DataFrame:
     """Each file's ``lines`` counted by the ``forms`` of their fields, which tell both widths and types."""
     texts = f"transform({fields_sql('line_text')}, field -> {cell_text_sql('field')})"
-    shaped = on_all_cores(lines).selectExpr("*", f"transform({texts}, text -> {form_sql('text')}) as forms")
+    shaped = lines.selectExpr("*", f"transform({texts}, text -> {form_sql('text')}) as forms")
     first = {"line_no": "min(line_no)", "line_text": "min_by(line_text, line_no)"}
     return aggregate(shaped, ["upload_id", "forms"], lines="count(*)", **first)
 
@@ -60,14 +70,18 @@ def _column_types(shapes: DataFrame) -> DataFrame:
 
 
 def _outlines(widths: DataFrame) -> DataFrame:
-    """Each file's header and size, from rows that each stand for some ``lines`` of one ``width``."""
-    return aggregate(
-        widths,
-        ["upload_id"],
-        header_line="min(line_no)",
-        header=f"transform({fields_sql('min_by(line_text, line_no)')}, field -> {unquote_sql('field')})",
-        row_count="sum(lines) - 1",
-        readable="count(width) = count(*) and max(width) = min_by(width, line_no)",
+    """Each file's header and size, from rows that each stand for some ``lines`` of one ``width``.
+
+    Headers are fetched afterwards, because an aggregate that keeps a text has Spark sort all the lines.
+    """
+    readable = "count(width) = count(*) and max(width) = min_by(width, line_no)"
+    sizes = aggregate(widths, ["upload_id"], line_no="min(line_no)", row_count="sum(lines) - 1", readable=readable)
+    sizes, line = stage(sizes), ["upload_id", "line_no"]
+    firsts = sizes.join(widths.select(*line, "line_text").where(near_ids(sizes, "line_no")), line, "left")
+    header = f"transform({fields_sql('line_text')}, field -> {unquote_sql('field')})"
+    # A line may have been delivered twice.
+    return aggregate(firsts, sizes.columns, line_text="min(line_text)").selectExpr(
+        "upload_id", "line_no as header_line", f"{header} as header", "row_count", "readable"
     )
 
 
@@ -103,12 +117,13 @@ class UploadedFiles:
     """A choice of files and the means to read them.
 
     ``files`` has one row per upload: ``upload_id``, ``dataset_id``, ``received_at``, ``header_line``,
-    the column names in ``header``, ``row_count`` and ``readable``.
+    the column names in ``header``, ``row_count`` and ``readable``. Lines that are ``dealt`` lie evenly on the tasks.
     """
 
     files: DataFrame
     lines: DataFrame
     groups: Groups
+    dealt: bool = False
 
     @classmethod
     def scan(cls, uploads: DataFrame, lines: DataFrame) -> UploadedFiles:
@@ -120,7 +135,7 @@ class UploadedFiles:
     def scan_typed(cls, uploads: DataFrame, lines: DataFrame) -> UploadedFiles:
         """Like ``scan``, but the same pass also types the files, for jobs that need the types of all."""
         lines = _non_empty(lines)
-        shapes = stage(_line_shapes(lines))
+        shapes = stage(_line_shapes(on_all_cores(lines)))
         found = _outlines(shapes.selectExpr("*", "array_size(forms) as width"))
         return cls._catalogued(uploads, lines, found.join(_column_types(shapes), "upload_id", "left"))
 
@@ -157,7 +172,7 @@ class UploadedFiles:
         """The lines after each header, with their raw ``fields`` and the named columns of ``files``."""
         headers = self.files.select("upload_id", "header_line", *file_columns)
         # If no file is large, spreading by file also spares the later steps their shuffles.
-        lines = on_all_cores(self.lines) if self.groups.large else on_all_cores(self.lines, "upload_id")
+        lines = self._even_lines() if self.groups.large else on_all_cores(self.lines, "upload_id")
         after_header = self.groups.join(lines, headers).where("line_no > header_line")
         return after_header.selectExpr("*", f"{fields_sql('line_text')} as fields")
 
@@ -181,10 +196,13 @@ class UploadedFiles:
 
         Quoting, empty lines, line numbers and the spelling of numbers and missing values play no part.
         """
-        texts = f"transform(fields, field -> {cell_text_sql('field')})"
+        texts = f"transform({fields_sql('line_text')}, field -> {cell_text_sql('field')})"
         cells = f"zip_with({texts}, types, (text, type) -> {canonical_cell_sql('text', 'type')})"
-        spelt = self.records("types").selectExpr("upload_id", "line_no", f"array_join({cells}, ',') as content")
-        numbered = self.groups.apply(spelt, lambda part, steps: steps.with_position(part, ["line_no"]))
+        numbered = self.groups.apply(
+            self.records("types"),
+            lambda part, steps: steps.with_position(part, ["line_no"]),
+            lambda part, _: part.selectExpr("upload_id", "line_no", f"array_join({cells}, ',') as content"),
+        )
         hashed = numbered.selectExpr("upload_id", "sha2(pos || ',' || content, 256) as row_hash")
         sums = aggregate(hashed, ["upload_id"], hash_sum=hash_sum_sql("row_hash"))
         digest = table_digest_sql("header", "row_count", "hash_sum")
@@ -213,14 +231,19 @@ class UploadedFiles:
         return judged.selectExpr("upload_id", "line_no", "outcome", *typed, rejected_text)
 
     def _narrowed(self, files: DataFrame) -> UploadedFiles:
-        """Set some files and their lines apart, so that later passes need not read the others."""
+        """Set some files and their lines apart, so that later passes need neither read the others nor shuffle."""
         files = stage(files)
         lines = self.groups.join(self.lines, files.select("upload_id"), "left_semi")
-        return replace(self, files=files, lines=stage(lines))
+        tasks = task_count(lines.sparkSession, self.groups.row_count, MIN_TASK_CELLS, MAX_TASK_CELLS)
+        runs = lines.repartition(tasks, "upload_id", F.expr(f"line_no div {RUN_LINES}"))
+        return replace(self, files=files, lines=stage(runs), dealt=True)
+
+    def _even_lines(self) -> DataFrame:
+        return self.lines if self.dealt else on_all_cores(self.lines)
 
     def _with_types(self) -> DataFrame:
         files = self.readable().files
-        return files if self._is_typed else files.join(_column_types(_line_shapes(self.lines)), "upload_id")
+        return files if self._is_typed else files.join(_column_types(_line_shapes(self._even_lines())), "upload_id")
 
     @property
     def _is_typed(self) -> bool:

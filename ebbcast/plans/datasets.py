@@ -127,7 +127,9 @@ def refresh_all_datasets(
     stored = stage(stored.join(series.rows.where("pos = 0").select("upload_id", "shards"), "upload_id"))
     trained = series.where("run_action = 'train'").train(settings)
     tuned = series.where("run_action = 'fine_tune'").train(tuning, stored)
-    models = _save_models(output, trained.unionByName(tuned), plan, clean.uploaded)
+    renewed = plan.where("run_action in ('train', 'fine_tune')")
+    # Stored networks may be far wider than fresh ones, so their tasks start first.
+    models = _save_models(output, tuned.unionByName(trained), renewed, clean.uploaded)
 
     serving = models.unionByName(stored.where("run_action = 'reuse'"), allowMissingColumns=True)
     after, before = side_by_side(
@@ -169,11 +171,10 @@ def _test_forecasts(series: SeriesSet, models: DataFrame) -> DataFrame:
 def _save_models(output: Output, fitted: DataFrame, outlines: DataFrame, uploaded: UploadedFiles) -> DataFrame:
     """Add each model as its dataset's next ``version_no``, and only then record the digest of its file."""
     described = outlines.select("upload_id", "dataset_id", "feature_names", "target_name", "centred")
-    trainable = outlines.where("outcome = 'trained'").select("upload_id")
     models, digests = side_by_side(
         output.spark,
         lambda: stage(fitted.join(described, "upload_id")),
-        lambda: stage(uploaded.among(trainable).digests()),
+        lambda: stage(uploaded.among(outlines.select("upload_id")).digests()),
     )
     table, numbered = dataset_table(output, "models"), models.withColumn("version_no", F.lit(1))
     if table.exists():

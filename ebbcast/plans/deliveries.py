@@ -44,12 +44,16 @@ def latest_and_done(spark: SparkSession, data_dir: str, uploaded: UploadedFiles)
 def refresh_states(spark: SparkSession, data_dir: str, uploaded: UploadedFiles) -> DataFrame:
     """Every dataset with its ``data_status`` and the ``model_state`` of its ``model_id``.
 
-    The newest readable file is compared with the one of the last finished run; only those two are hashed.
+    The newest readable file is compared with the one of the last finished run. Only those two are hashed, and only
+    if they agree in header and row count, which are part of a digest.
     """
     pairs = latest_and_done(spark, data_dir, uploaded)
-    to_compare = pairs.where("latest_upload_id != done_upload_id").selectExpr(
+    paired = pairs.where("latest_upload_id != done_upload_id").selectExpr(
         "explode(array(latest_upload_id, done_upload_id)) as upload_id"
     )
+    files = uploaded.readable().files.join(paired, "upload_id", "left_semi")
+    alike = aggregate(files, ["dataset_id", "header", "row_count"], upload_ids="collect_list(upload_id)")
+    to_compare = alike.where("size(upload_ids) > 1").selectExpr("explode(upload_ids) as upload_id")
     digests = uploaded.among(to_compare).typed().digests()
     compared = aggregate(digests, ["dataset_id"], same_content="count(*) = 2 and min(digest) = max(digest)")
 

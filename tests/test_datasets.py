@@ -9,6 +9,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from ebbcast.limits import MAX_GROUP_ROWS
 from ebbcast.model.network import Network
+from ebbcast.operators.uploads import UploadedFiles
 from ebbcast.plans import datasets, datasets_sql, uploads, uploads_sql
 from ebbcast.sources.saved_table import Output
 from tests.comparing import assert_matches_sql, assert_same_table, run_sql
@@ -82,6 +83,36 @@ def test_a_refresh_reuses_tunes_trains_and_skips(spark, feeds, tmp_path):
     assert versions == [(1, 1), *((dataset_id, version) for dataset_id in range(2, 7) for version in (1, 2))]
 
 
+def test_a_refresh_hashes_only_files_that_may_be_equal_or_get_a_model(spark, feeds, tmp_path, monkeypatch):
+    hashed = []
+
+    def noted(uploaded, digests=UploadedFiles.digests):
+        hashed.append({row.upload_id for row in uploaded.files.collect()})
+        return digests(uploaded)
+
+    monkeypatch.setattr(UploadedFiles, "digests", noted)
+    found = sorted(datasets.refresh_all_datasets(spark, feeds, str(tmp_path)).collect())
+    assert [row.data_status for row in found[:4]] == ["unchanged", "changed", "unchanged", "changed"]
+    assert hashed == [{10, 11}, {21, 30, 41, 50, 60}]
+
+
+def test_files_of_one_header_and_length_are_compared_by_content(spark, tmp_path):
+    day, done = datetime(2025, 3, 1), ["a,b", "1,x", "2,y"]
+    newer = [['"a",b', "", "+1.0,x", '2,"y"'], ["a,b", "1,x", "2,z"], ["a,b", "2,y", "1,x"], ["a,B", *done[1:]]]
+    files = {10 * no + place: lines for no, new in enumerate(newer) for place, lines in enumerate([done, new])}
+    tables = save_tables(
+        spark,
+        tmp_path,
+        datasets=[(no, "feed", None) for no in range(len(newer))],
+        uploads=[(upload_id, upload_id // 10, day, None) for upload_id in files],
+        upload_lines=[(upload_id, *line) for upload_id, lines in files.items() for line in enumerate(lines)],
+        forecast_runs=[(no, 10 * no, day, day, None) for no in range(len(newer))],
+        model_tensors=[(1, "output/bias", [1], [0.0])],
+    )
+    found = sorted(uploads.plan_refresh_actions(spark, tables).collect())
+    assert [row.data_status for row in found] == ["unchanged", "changed", "changed", "changed"]
+
+
 @pytest.mark.parametrize("max_cells", [250_000, 1000])
 def test_the_cleaning_report_tells_each_column_s_fate(spark, feeds, configure, tmp_path, max_cells):
     configure({MAX_GROUP_ROWS: max_cells})

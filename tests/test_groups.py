@@ -91,3 +91,15 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark, configure):
 def test_no_rows_get_no_positions(spark):
     numbered, total = number_rows(spark.range(0), ["id"])
     assert (total, numbered.collect()) == (0, [])
+
+
+def test_each_row_is_prepared_once_among_the_groups_of_its_kind(spark):
+    rows, prepared = spark.range(30).selectExpr("least(id, 3) as key", "id"), []
+
+    def prepare(part, groups):
+        prepared.append((part.count(), groups.large_count))
+        return part.selectExpr("key", "-id as id")
+
+    numbered = Groups.measure(rows, ["key"], 20).apply(rows, lambda part, by: by.with_position(part, ["id"]), prepare)
+    assert prepared == [(3, 0), (27, 1)]
+    assert dict(numbered.select("id", "pos").collect()) == {-no: 0 if no < 3 else 29 - no for no in range(30)}

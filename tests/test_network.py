@@ -141,3 +141,19 @@ def test_a_forgetful_network_is_not_slowed_by_numbers_that_are_nearly_zero():
     with np.errstate(under="raise"):
         found = gradient(np.float32)
     np.testing.assert_allclose(found, gradient(np.float64), rtol=1e-4, atol=1e-7)
+
+
+@pytest.mark.parametrize("widths", [FULL.widths, (64, 5, 4, 4), (5, 64, 4, 4)])
+def test_wide_layers_find_the_same_gradients_in_less_room(monkeypatch, widths):
+    random, fresh = np.random.default_rng(5), Network.fresh(3, widths, seed=0)
+    networks = [fresh.with_weights(fresh.weights + random.normal(0, 0.1, len(fresh.weights))) for _ in range(2)]
+    batch, targets, found = random.random((21, 3, 4)), random.random(4), []
+
+    def learn():
+        lessons = [Lesson(network, batch, targets, np.random.default_rng(0)) for network in networks]
+        found.append([slopes for _, slopes in gradients(lessons, 0.2, Unrolled(networks[0].tensors(), 21, 4, 2))])
+
+    as_wide = peak_bytes(learn)
+    monkeypatch.setattr(recurrence, "WIDE_LAYER", 1000)
+    assert as_wide < 0.8 * peak_bytes(learn)
+    np.testing.assert_allclose(*found, rtol=1e-9, atol=1e-14)

@@ -1,11 +1,14 @@
 from datetime import datetime
+from itertools import product
 
 import pytest
 
+from ebbcast.functions.csv_text import field_count_sql, fields_sql
 from ebbcast.limits import MAX_GROUP_ROWS
+from ebbcast.operators.uploads import UploadedFiles
 from ebbcast.operators.versions import fingerprint, ledger_entries, with_versions
 from ebbcast.plans import uploads, uploads_sql
-from ebbcast.plans.deliveries import dataset_table
+from ebbcast.plans.deliveries import dataset_table, scan_uploads
 from ebbcast.sources.saved_table import Output
 from ebbcast.sources.tables import SCHEMAS, small_table
 from tests.comparing import assert_matches_sql
@@ -153,3 +156,25 @@ def test_a_table_digest_depends_on_content_and_not_on_partitioning(spark):
     ]
     assert fingerprint(rows.repartition(7)) == fingerprint(rows)
     assert len({fingerprint(table) for table in [rows, *edits]}) == len(edits) + 1
+
+
+def test_fields_are_counted_as_if_they_were_cut_out(spark):
+    texts = [("".join(marks),) for size in range(7) for marks in product('",é\n', repeat=size)]
+    counts = f"{field_count_sql('line')} as counted", f"array_size({fields_sql('line')}) as cut"
+    assert small_table(spark, texts, "line string").selectExpr(*counts).where("counted is distinct from cut").isEmpty()
+
+
+def test_a_header_is_found_once_wherever_its_line_numbers_start(spark):
+    starts = {1: -5, 2: 0, 3: 1, 4: 10**15}
+    lines = [(no, start + place, text) for no, start in starts.items() for place, text in enumerate([f"h{no}", "7"])]
+    notices = small_table(spark, [(no, no, datetime(2025, 3, 1), None) for no in starts], SCHEMAS["uploads"])
+    files = UploadedFiles.scan(notices, small_table(spark, lines * 2, SCHEMAS["upload_lines"])).files
+    found = sorted(files.select("upload_id", "header_line", "header").collect())
+    assert found == [(no, start, [f"h{no}"]) for no, start in starts.items()]
+
+
+def test_chosen_lines_are_not_spread_again_by_every_pass(spark, delivered, configure):
+    configure({MAX_GROUP_ROWS: 20})
+    records = scan_uploads(spark, delivered).latest().records()
+    assert "RoundRobinPartitioning" not in records._jdf.queryExecution().executedPlan().toString()
+    assert records.count() == sum(len(FILES[upload_id]) - 1 for upload_id in (14, 25, 33, 40, 60))
